@@ -1,6 +1,8 @@
 """Fixtures shared by all tests."""
 
+import functools
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -9,6 +11,7 @@ from pyspark.sql import SparkSession
 from tests import invented_tables
 from tests.helpers import session_settings
 from tritally import settings
+from tritally.plans.catalog import all_queries
 
 
 @pytest.fixture(scope="session")
@@ -20,6 +23,8 @@ def spark(tmp_path_factory):
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        # Without checksum files, writing many tiny tables takes half the time.
+        .config("spark.hadoop.fs.file.impl", "org.apache.hadoop.fs.RawLocalFileSystem")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
@@ -62,3 +67,30 @@ def empty_data(tmp_path_factory) -> str:
 def data_dir(request) -> str:
     """Each of the three sets of input tables in turn."""
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="session")
+def query_outcomes(request, spark):
+    """Run the queries that the selected tests need of one set of tables, side by side.
+
+    On small tables a query mostly waits, so this is several times faster than one after another.
+    """
+
+    def compute(query, data_dir):
+        return all_queries()[query](spark, data_dir).toArrow()
+
+    @functools.cache
+    def run_all(data_name, data_dir):
+        tests = (item for item in request.session.items if "result" in item.fixturenames)
+        cases = (test.callspec.params for test in tests)
+        wanted = {case["query"] for case in cases if case["data_dir"] == data_name}
+        with ThreadPoolExecutor(max_workers=6) as pool:
+            return {query: pool.submit(compute, query, data_dir) for query in sorted(wanted)}
+
+    return run_all
+
+
+@pytest.fixture
+def result(request, query_outcomes, data_dir, query):
+    """What the ready-made query named by the parameter ``query`` returns on ``data_dir``."""
+    return query_outcomes(request.node.callspec.params["data_dir"], data_dir)[query].result()

@@ -1,4 +1,4 @@
-"""Small input tables full of odd rows. Everything here, corrupted text too, is made up for tests."""
+"""Small input tables full of odd rows. All of it, the corrupted text too, is made up for tests."""
 
 import itertools
 import random
@@ -34,11 +34,11 @@ BAD_INTEGERS = [
     "9223372036854775808",
     "-9223372036854775809",
     "9" * 5000,
-    "﻿7",
-    "−7",
-    "٧",
-    "7 ",
-    "7 ",
+    "\ufeff7",
+    "\u22127",
+    "\u0667",
+    "7\u00a0",
+    "7\u2028",
     "7\x85",
     "7\x00",
     "\x1c7",
@@ -76,7 +76,7 @@ def _edge_lines(draws: random.Random) -> list[tuple]:
         complete = (edge for edge in _edges(count, draws) if None not in edge)
         return [f"{_spelled(u, draws)},{_spelled(v, draws)}" for u, v in complete]
 
-    bad = [None, "", " \t", ",", "1,2,3", "1,2,", "1\t2", "1，2", "src,dst", "# note", "1\n,2,"]
+    bad = [None, "", " \t", ",", "1,2,3", "1,2,", "1\t2", "1\uff0c2", "src,dst", "# note", "1\n,2,"]
     bad += [f"{text},1" for text in BAD_INTEGERS] + [f"1,{text}" for text in BAD_INTEGERS]
     files = {
         "clean.txt": lines(250),
@@ -129,7 +129,9 @@ def awkward() -> dict[str, list[tuple]]:
         "graph_edges": _edges(300, draws) + [(n, n + 1) for n in range(100, 140)] + [(-70, -71)],
         "edge_arrivals": [(draws.choice(BATCH_IDS), *edge) for edge in _edges(400, draws)]
         + [(50, 3, 3), (51, None, 3), (52, 0, 1)],
-        "vertex_draws": [(x, draws.randrange(1, 8191), draws.randrange(8191)) for x in drawn_vertices],
+        "vertex_draws": [
+            (vertex, draws.randrange(1, 8191), draws.randrange(8191)) for vertex in drawn_vertices
+        ],
         "item_lines": recorded([None, *BAD_INTEGERS, *(token() for _ in range(900))]),
         "packed_lines": recorded(
             [None, "", *(" ".join(token() for _ in range(size)) for size in [1, 2, 9, 30, 400] * 3)]

@@ -19,20 +19,19 @@ def columns_of(table):
     return [(field.name, str(field.type).replace(", tz=UTC", "")) for field in table.schema]
 
 
-def assert_matches_sql(spark, data_dir, name):
-    actual, expected = QUERIES[name](spark, data_dir).toArrow(), run_sql(data_dir, SQL[name])
+def assert_same_table(actual, expected):
     assert columns_of(actual) == columns_of(expected)
     assert_rows(actual, rows_of(expected))
 
 
-@pytest.mark.parametrize("name", SQL)
-def test_query_matches_its_sql(spark, data_dir, name):
-    assert_matches_sql(spark, data_dir, name)
+@pytest.mark.parametrize("query", SQL)
+def test_query_matches_its_sql(query, data_dir, result):
+    assert_same_table(result, run_sql(data_dir, SQL[query]))
 
 
 @pytest.mark.usefixtures("shuffled_joins")
 @pytest.mark.parametrize(
-    "name",
+    "query",
     [
         "count_sketch_estimate",
         "edge_table_merge",
@@ -48,5 +47,6 @@ def test_query_matches_its_sql(spark, data_dir, name):
         "triangle_listing",
     ],
 )
-def test_query_matches_its_sql_without_broadcasts(spark, awkward_data, name):
-    assert_matches_sql(spark, awkward_data, name)
+def test_query_matches_its_sql_without_broadcasts(spark, awkward_data, query):
+    actual = QUERIES[query](spark, awkward_data).toArrow()
+    assert_same_table(actual, run_sql(awkward_data, SQL[query]))

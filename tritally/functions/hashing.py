@@ -5,6 +5,7 @@ that is run again after losing its executor therefore makes the same choices, an
 depend on partitioning or row order.
 """
 
+import math
 import random
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -46,10 +47,15 @@ def affine_hash(
     return (residue(value, prime) * a + b) % prime % size
 
 
+def _require_prime(prime: int) -> None:
+    in_range = 2 <= prime <= MAX_PRIME
+    if not in_range or any(prime % factor == 0 for factor in range(2, math.isqrt(prime) + 1)):
+        raise ValueError(f"the modulus must be a prime of at most {MAX_PRIME}, not {prime}")
+
+
 def require_coefficients(pairs: Sequence[Coefficients], prime: int) -> None:
     """Raise ``ValueError`` unless every pair defines an affine hash modulo ``prime``."""
-    if not 2 <= prime <= MAX_PRIME:
-        raise ValueError(f"prime must lie between 2 and {MAX_PRIME}, not {prime}")
+    _require_prime(prime)
     for a, b in pairs:
         if not (1 <= a < prime and 0 <= b < prime):
             raise ValueError(f"({a}, {b}) must satisfy 1 <= a < {prime} and 0 <= b < {prime}")
@@ -66,6 +72,7 @@ def coefficient_pairs(
     Without a seed and under the default prime, the draw begins with the ``standard`` pairs. Draws
     that extend different standard pairs are independent of each other, even under one seed.
     """
+    _require_prime(prime)
     pairs = list(standard[:count]) if seed is None and prime == DEFAULT_PRIME else []
     draws = random.Random(f"{seed}/{standard[0]}")
     while len(pairs) < count:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tritally.functions.hashing import DEFAULT_SEED, RandomHash
 from tritally.functions.numeric import pair_count, quotient, total
-from tritally.operators.graph import Graph, each_direction
+from tritally.operators.graph import Graph, each_direction, is_inner
 from tritally.operators.joins import skew_safe_join, with_zero_rows
 from tritally.operators.triangles import count_triangles, each_corner, each_side, list_triangles
 from tritally.storage.scratch import materialize
@@ -63,7 +63,7 @@ def _random_wedges(graph: Graph, n_centers: int, n_wedges: int, seed: int) -> Da
     centers are sampled; with fewer, each gives the same number of wedges.
     """
     chosen = RandomHash(n_centers, seed)("vertex") < n_wedges
-    centers = materialize(graph.degrees.rows.where((F.col("degree") >= 2) & chosen))
+    centers = materialize(graph.degrees.rows.where(is_inner() & chosen))
     per_center = math.ceil(n_wedges / n_centers)
 
     neighbors = graph.edges.select(each_direction())
@@ -98,7 +98,7 @@ def estimate_average_clustering(
     if not (0 < error < 1 and 0 < failure_odds < 1):
         raise ValueError("error and failure_odds must lie strictly between 0 and 1")
     n_wedges = math.ceil(math.log(2 / failure_odds) / (2 * error**2))
-    n_centers = graph.degrees.rows.where(F.col("degree") >= 2).count()
+    n_centers = graph.degrees.stats["n_inner"]
     wedges = _random_wedges(graph, max(n_centers, 1), n_wedges, seed)
     wanted = materialize(wedges.groupBy("u", "v").count(), n_drawn=total("count"))
     closed = skew_safe_join(graph.edges, wanted.rows, ["u", "v"], table_rows=wanted.n_rows)

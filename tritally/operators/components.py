@@ -1,6 +1,6 @@
 """Connected components, of vertices joined by edges and of triangles joined by shared edges."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tritally.functions.numeric import quotient, total
@@ -10,32 +10,47 @@ from tritally.operators.joins import skew_safe_join
 from tritally.operators.triangles import each_side, list_triangles
 from tritally.storage.scratch import ScratchTable, materialize
 
+# Two doublings follow four pointers, which brings nearly every vertex to the end of its path.
+_POINTER_DOUBLINGS = 2
 
-def _choose_leaders(edges: DataFrame, step: int) -> ScratchTable:
-    """Give each ``vertex`` the ``label`` of whoever hashes lowest among it and its neighbors."""
 
-    def priority(vertex: str) -> Column:
-        return F.xxhash64(F.lit(step), vertex)
+def _choose_leaders(edges: DataFrame) -> ScratchTable:
+    """Give each ``vertex`` the ``label`` of a leader that a short path joins it to.
 
-    lower_end = F.when(priority("u") <= priority("v"), F.col("u")).otherwise(F.col("v"))
+    Each vertex points to whoever hashes lowest among it and its neighbors, and the pointers are
+    then followed. In hashed order their paths are short even where ids rise along a chain.
+    """
+    lower_end = F.when(F.xxhash64("u") <= F.xxhash64("v"), F.col("u")).otherwise(F.col("v"))
     offers = edges.withColumn("label", lower_end).select(each_end(), "label")
-    leader = F.min_by("label", priority("label"))
-    return materialize(offers.groupBy("vertex").agg(leader.alias("label")))
+    lowest = F.min_by("label", F.xxhash64("label")).alias("label")
+    leaders = materialize(offers.groupBy("vertex").agg(lowest))
+    for _ in range(_POINTER_DOUBLINGS):
+        pointers = leaders
+        leaders = materialize(_follow(pointers.rows, pointers.rows, pointers.n_rows))
+        pointers.discard()
+    return leaders
+
+
+def _follow(labels: DataFrame, onward: DataFrame, n_onward: int) -> DataFrame:
+    """Replace each label with the one that it has as a vertex of ``onward``, if it has one."""
+    next_labels = onward.toDF("label", "next")
+    followed = skew_safe_join(labels, next_labels, ["label"], "left", table_rows=n_onward)
+    return followed.select("vertex", F.coalesce("next", "label").alias("label"))
 
 
 def component_labels(edges: DataFrame) -> DataFrame:
     """Each ``vertex`` of complete edges with a ``label`` shared by just its connected component.
 
-    Each step merges every vertex into a randomly chosen leader next to it. That shrinks the graph
-    by a constant factor on average, so even a long chain takes logarithmically many steps, and all
-    steps together cost a small multiple of the first. ``edges`` is scanned several times.
+    Each step merges every vertex into a leader near it. That shrinks the graph geometrically, so
+    even a long chain takes few steps, and all steps together cost a small multiple of the first.
+    ``edges`` is scanned several times.
 
-    See Bögeholz, Brand and Todor, "In-database connected component analysis", 2020.
+    See Shiloach and Vishkin, "An O(log n) parallel connectivity algorithm", 1982.
     """
     levels: list[ScratchTable] = []
     contracted = None
     while contracted is None or contracted.n_rows:
-        leaders = _choose_leaders(edges, step=len(levels))
+        leaders = _choose_leaders(edges)
         levels.append(leaders)
         merged = join_both_ends(edges, leaders.rows, "label", leaders.n_rows)
         smaller = materialize(simple_edges(merged.select("u_label", "v_label").toDF("u", "v")))
@@ -46,11 +61,7 @@ def component_labels(edges: DataFrame) -> DataFrame:
     # Following the leaders from the last step back to the first keeps most of the joins small.
     labels, n_labels = levels[-1].rows, levels[-1].n_rows
     for level in reversed(levels[:-1]):
-        followed = skew_safe_join(
-            level.rows, labels.toDF("label", "final"), ["label"], "left", table_rows=n_labels
-        )
-        labels = followed.select("vertex", F.coalesce("final", "label").alias("label"))
-        n_labels = level.n_rows
+        labels, n_labels = _follow(level.rows, labels, n_labels), level.n_rows
     return labels
 
 

@@ -40,7 +40,9 @@ def _bucket_estimate(side_buckets: Sequence[Column], buckets: int) -> Column:
     return F.count_if((first == second) & (first == third)) * buckets**2
 
 
-def compare_methods(edges: DataFrame, colors: int, runs: int, seed: int = DEFAULT_SEED) -> DataFrame:
+def compare_methods(
+    edges: DataFrame, colors: int, runs: int, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """The exact count of an edge list and all four estimates, one row per ``method``.
 
     ``colors`` is also the number of buckets. The color methods give the median of ``runs`` runs.

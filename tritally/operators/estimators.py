@@ -7,7 +7,6 @@ in a single plan, as the groups of one :class:`Graph`, and no subgraph has to fi
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame
@@ -19,13 +18,14 @@ from tritally.functions.numeric import array_median, total
 from tritally.operators.buckets import balanced_buckets, random_buckets
 from tritally.operators.coloring import monochromatic_by_table, share_a_color
 from tritally.operators.graph import Graph
-from tritally.operators.joins import with_zero_rows
+from tritally.operators.joins import stack, with_zero_rows
 from tritally.operators.triangles import count_edges_and_triangles, count_triangles
+from tritally.storage.scratch import materialize
 
 
 class Estimator(Protocol):
     def subgraphs(self, graph: Graph) -> DataFrame:
-        """The edges to count, each with the number of its ``subgraph``."""
+        """The edges to count, each with the number of its ``subgraph``; cheap to scan again."""
 
     def combine(self, triangles: Column) -> Column:
         """The aggregate that makes the estimate of one count per subgraph. Zeros may be absent."""
@@ -73,7 +73,7 @@ class EdgeBuckets:
 
     def subgraphs(self, graph: Graph) -> DataFrame:
         if self.balanced:
-            dealt = balanced_buckets(graph, self.buckets, self.seed)
+            dealt = materialize(balanced_buckets(graph, self.buckets, self.seed)).rows
         else:
             dealt = random_buckets(graph.edges, self.buckets, self.seed)
         return dealt.withColumnRenamed("bucket", "subgraph")
@@ -95,8 +95,7 @@ def estimate_triangles(graph: Graph, **estimators: Estimator) -> DataFrame:
         )
         for index, estimator in enumerate(estimators.values())
     )
-    sampled = reduce(DataFrame.unionByName, samples)
-    counts = count_triangles(Graph.from_simple_edges(sampled, [*graph.by, "subgraph"]))
+    counts = count_triangles(Graph(stack(*samples), [*graph.by, "subgraph"]))
     owner = F.col("subgraph") % len(estimators)
     return counts.groupBy(*graph.by).agg(
         *(
@@ -111,7 +110,7 @@ def estimates_by_run(graph: Graph, colorings: Sequence[Coloring]) -> DataFrame:
     graph.require_single()
     estimator = VertexColors(colorings)
     kept = estimator.subgraphs(graph).withColumnRenamed("subgraph", "run")
-    counts = count_edges_and_triangles(Graph.from_simple_edges(kept, ["run"]))
+    counts = count_edges_and_triangles(Graph(kept, ["run"]))
     runs = kept.sparkSession.range(len(colorings)).select(F.col("id").cast("int").alias("run"))
     return with_zero_rows(runs, counts, ["run"]).select(
         "run",

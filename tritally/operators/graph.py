@@ -5,14 +5,13 @@ repeated or reversed rows.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tritally.functions.numeric import total
-from tritally.operators.joins import skew_safe_join
+from tritally.operators.joins import HotKeys, skew_safe_join
 from tritally.storage.scratch import ScratchTable, materialize
 
 
@@ -20,6 +19,11 @@ def has_both_ends() -> Column:
     return F.col("u").isNotNull() & F.col("v").isNotNull()
 
 
+def is_inner() -> Column:
+    """True for a vertex with two or more neighbors. No other can lie in a triangle."""
+    return F.col("degree") >= 2
+
+
 def each_end() -> Column:
     """A generator of two rows per edge, with one end each in ``vertex``."""
     return F.explode(F.array("u", "v")).alias("vertex")
@@ -53,17 +57,16 @@ def vertex_degrees(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return edges.select(*by, each_end()).groupBy(*by, "vertex").agg(F.count("*").alias("degree"))
 
 
-@dataclass(frozen=True)
 class Graph:
     """A simple undirected graph, or one for each value of the columns ``by``.
 
-    ``edges`` holds every edge once with ``u < v`` and is cheap to scan again. ``n_edges`` is its
-    row count. Several operators can share one ``Graph`` and so the work of preparing it.
+    ``edges`` must hold every edge once with ``u < v`` and be cheap to scan again;
+    :meth:`from_edges` sees to both. Operators that share a ``Graph`` share that preparation.
     """
 
-    edges: DataFrame
-    n_edges: int
-    by: tuple[str, ...] = ()
+    def __init__(self, edges: DataFrame, by: Sequence[str] = ()) -> None:
+        self.edges = edges
+        self.by = tuple(by)
 
     @classmethod
     def from_edges(cls, edges: DataFrame, by: Sequence[str] = ()) -> "Graph":
@@ -74,12 +77,19 @@ class Graph:
     def from_simple_edges(cls, edges: DataFrame, by: Sequence[str] = ()) -> "Graph":
         """Store edges that are clean already. Further columns stay with them as labels."""
         table = materialize(edges)
-        return cls(table.rows, table.n_rows, tuple(by))
+        graph = cls(table.rows, by)
+        graph.n_edges = table.n_rows
+        return graph
+
+    @cached_property
+    def n_edges(self) -> int:
+        """The number of edges, over all groups."""
+        return self.edges.count()
 
     @cached_property
     def degrees(self) -> ScratchTable:
-        """The stored table of ``vertex, degree``."""
-        return materialize(vertex_degrees(self.edges, self.by))
+        """The stored ``vertex, degree``, with ``n_inner``: the number of degrees above 1."""
+        return materialize(vertex_degrees(self.edges, self.by), n_inner=F.count_if(is_inner()))
 
     def require_single(self) -> None:
         """Raise ``ValueError`` on behalf of an operator that handles one graph at a time."""
@@ -99,11 +109,12 @@ def join_both_ends(
 
     The edges of a hub are spread over several tasks; see :func:`skew_safe_join`.
     """
+    hubs = HotKeys(edges.select(*by, each_end()))
     joined = edges
     for end in ("u", "v"):
         on = [*by, end]
         table = vertex_table.select(*by, "vertex", value).toDF(*on, f"{end}_{value}")
-        joined = skew_safe_join(joined, table, on, how, table_rows=table_rows, keys_from=edges)
+        joined = skew_safe_join(joined, table, on, how, table_rows=table_rows, hot_keys=hubs)
     return joined
 
 

@@ -1,14 +1,15 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
 from tritally import settings
-from tritally.storage.scratch import ScratchTable, materialize
+from tritally.functions.numeric import total
+from tritally.storage.scratch import materialize
 
 # A hot key is cut into pieces of at most a quarter of an average partition.
 _PIECES_PER_PARTITION = 4
@@ -16,26 +17,36 @@ _PIECES_PER_PARTITION = 4
 _SAMPLE_HITS = 200
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> ScratchTable:
-    """The keys too frequent for one task, each with the number of ``_pieces`` to cut it into.
+class HotKeys:
+    """The rows of ``keys`` that recur too often for one task. They are looked for on first use.
 
-    A hot key has more than ``1 / (4 * partitions)`` of the sampled rows, so there are fewer than
-    ``4 * partitions`` of them, whatever the size of the input. The result is stored because both
-    sides of a join must see the very same sample.
+    A hot key has more than ``1 / (4 * partitions)`` of the sampled rows. So there are fewer than
+    ``4 * partitions`` of them whatever the size of the input, and they can always be broadcast.
     """
-    spark = rows.sparkSession
-    min_rows = settings.min_hot_key_rows(spark)
-    fraction = min(1.0, _SAMPLE_HITS / min_rows)
-    counts = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).count()
-    max_pieces = _PIECES_PER_PARTITION * settings.shuffle_partitions(spark)
-    piece_size = counts.agg(F.greatest(F.sum("count") / max_pieces, F.lit(min_rows * fraction)))
-    pieces = F.ceil(F.col("count") / piece_size.scalar()).cast("int")
-    return materialize(counts.select(*keys, pieces.alias("_pieces")).where(F.col("_pieces") > 1))
 
-
-def _with_pieces(rows: DataFrame, hot: ScratchTable, keys: Sequence[str]) -> DataFrame:
+    def __init__(self, keys: DataFrame) -> None:
+        self._keys = keys
+
+    @cached_property
+    def table(self) -> DataFrame | None:
+        """Each hot key with the number of ``_pieces`` to cut it into, or None if there is none."""
+        spark = self._keys.sparkSession
+        min_rows = settings.min_hot_key_rows(spark)
+        fraction = min(1.0, _SAMPLE_HITS / min_rows)
+        sample = self._keys.sample(fraction, seed=0).groupBy(*self._keys.columns).count()
+        # Both sides of a join must see the very same sample, so it is stored.
+        counts = materialize(sample, sampled=total("count"), largest=F.max("count"))
+        max_pieces = _PIECES_PER_PARTITION * settings.shuffle_partitions(spark)
+        piece_size = max(counts.stats["sampled"] / max_pieces, min_rows * fraction)
+        if not counts.n_rows or counts.stats["largest"] <= piece_size:
+            return None
+        pieces = F.ceil(F.col("count") / piece_size).cast("int").alias("_pieces")
+        return counts.rows.where(F.col("count") > piece_size).select(*self._keys.columns, pieces)
+
+
+def _with_pieces(rows: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add each row's number of ``_pieces``. A null key matches nothing, but it too can be hot."""
-    listed = hot.rows.toDF(*(f"_hot_{key}" for key in keys), "_pieces")
+    listed = hot.toDF(*(f"_hot_{key}" for key in keys), "_pieces")
     same_key = [F.col(key).eqNullSafe(F.col(f"_hot_{key}")) for key in keys]
     return rows.join(F.broadcast(listed), same_key, "left").fillna(1, "_pieces")
 
@@ -47,7 +58,7 @@ def skew_safe_join(
     how: str = "inner",
     *,
     table_rows: int,
-    keys_from: DataFrame | None = None,
+    hot_keys: HotKeys | None = None,
 ) -> DataFrame:
     """Join ``facts``, where a key may be hot, to ``table``, where each key has few rows.
 
@@ -56,8 +67,8 @@ def skew_safe_join(
     tasks and the table's rows for that key copied to each of them. The strategy is always pinned,
     since Spark underestimates exploded facts and might try to broadcast those.
 
-    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. If ``facts`` is costly to
-    compute, ``keys_from`` names a cheaper DataFrame with the same keys to look for hot ones in.
+    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. Finding the hot keys takes a
+    scan of ``facts``, unless ``hot_keys`` offers a cheaper source or one that joins can share.
     """
     spark = facts.sparkSession
     on = list(on)
@@ -69,8 +80,8 @@ def skew_safe_join(
     # A hash join spares sorting the facts, but cannot spill.
     fits_in_tasks = n_values <= limit * settings.shuffle_partitions(spark)
     strategy = "shuffle_hash" if fits_in_tasks else "merge"
-    hot = hot_keys(facts if keys_from is None else keys_from, on)
-    if not hot.n_rows:
+    hot = (hot_keys or HotKeys(facts.select(*on))).table
+    if hot is None:
         return facts.join(table.hint(strategy), on, how)
 
     # The partition id spreads even identical rows. Unlike a row counter it does not depend on the

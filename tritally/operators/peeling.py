@@ -19,7 +19,7 @@ from tritally import settings
 from tritally.arguments import require_positive
 from tritally.operators.clustering import edge_support
 from tritally.operators.graph import Graph
-from tritally.operators.joins import skew_safe_join
+from tritally.operators.joins import HotKeys, skew_safe_join
 from tritally.operators.triangles import SIDES, list_triangles
 from tritally.storage.scratch import ScratchTable, materialize
 
@@ -77,23 +77,26 @@ class _Peeler:
         can_broadcast = n_values <= settings.max_broadcast_values(support.rows.sparkSession)
         return can_broadcast and n_removed <= _REWRITE_SHARE * support.n_rows
 
-    def _count(self, cliques: DataFrame, name: str) -> DataFrame:
+    def _members(self, cliques: DataFrame) -> DataFrame:
         members = (
             F.struct(*(F.col(old).alias(new) for old, new in zip(role, self.member, strict=True)))
             for role in self.roles
         )
-        listed = cliques.select(*self.by, F.inline(F.array(*members)))
-        return listed.groupBy(*self._keys).agg(F.count("*").alias(name))
+        return cliques.select(*self.by, F.inline(F.array(*members)))
+
+    def _count(self, cliques: DataFrame, name: str) -> DataFrame:
+        return self._members(cliques).groupBy(*self._keys).agg(F.count("*").alias(name))
 
     def _mark_lost(self, cliques: DataFrame, removed: DataFrame, n_removed: int) -> DataFrame:
         """The cliques with ``is_lost``, which is true if one of their members is removed."""
         flagged = removed.select(*self._keys, F.lit(True))
         flags = [f"_lost_{index}" for index in range(len(self.roles))]
+        hot_keys = HotKeys(self._members(cliques))
         marked = cliques
         for role, flag in zip(self.roles, flags, strict=True):
             on = [*self.by, *role]
             marked = skew_safe_join(
-                marked, flagged.toDF(*on, flag), on, "left", table_rows=n_removed, keys_from=cliques
+                marked, flagged.toDF(*on, flag), on, "left", table_rows=n_removed, hot_keys=hot_keys
             )
         return marked.select(*cliques.columns, F.coalesce(*flags, F.lit(False)).alias("is_lost"))
 

@@ -71,9 +71,9 @@ def answer_requests(items: DataFrame, requests: DataFrame) -> DataFrame:
 def summarize_ports(items: DataFrame) -> DataFrame:
     """Each port's exact ``n_total`` and a mergeable quantile ``summary`` of about 100 kB.
 
-    Unlike ``percentile_approx``, the summary keeps items as 64-bit integers, so it tells neighboring
-    items apart even beyond ``2 ** 53``. See Karnin, Lang and Liberty, "Optimal quantile
-    approximation in streams", 2016.
+    Unlike ``percentile_approx``, the summary keeps items as 64-bit integers, so it tells
+    neighboring items apart even beyond ``2 ** 53``. See Karnin, Lang and Liberty, "Optimal
+    quantile approximation in streams", 2016.
     """
     summary = F.kll_sketch_agg_bigint("item", _SUMMARY_SIZE)
     return (

@@ -36,7 +36,7 @@ def join_sizes(freqs: DataFrame, spec: SketchSpec, stream: str) -> DataFrame:
     """
     cells = materialize(Sketch.build(freqs, spec, [stream]).cells).rows
     # A zero in a bucket of its own lets two streams meet in every row even if they share no bucket.
-    zeros = cells.groupBy(stream, "row_id").agg(F.lit(-1).alias("bucket"), F.lit(0).alias("counter"))
+    zeros = cells.withColumns({"bucket": F.lit(-1), "counter": F.lit(0)}).distinct()
     by_row = _inner_products(cells.unionByName(zeros), stream, "bucket", "counter", ["row_id"])
     exact = _inner_products(freqs, stream, "item", "freq").withColumnRenamed("product", "exact")
     return (
@@ -86,7 +86,7 @@ def estimate_with_exact_counters(
 
 
 def sketched_hubs(degrees: DataFrame, spec: SketchSpec, k: int) -> DataFrame:
-    """The ``k`` vertices of highest ``degree``, with its ``estimate`` from a sketch of edge ends."""
+    """The ``k`` vertices of highest ``degree``, with an ``estimate`` from a sketch of all ends."""
     freqs = degrees.select(F.col("vertex").alias("item"), F.col("degree").alias("freq"))
     hubs = Sketch.build(freqs, spec).with_estimate(top_items(freqs, k))
     return hubs.withColumnsRenamed({"item": "vertex", "freq": "degree"})

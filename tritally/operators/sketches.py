@@ -91,19 +91,17 @@ class SketchSpec:
     def is_signed(self) -> bool:
         return bool(self.sign_pairs)
 
-    def each_cell(self, item: str, width: Column | None = None) -> Column:
-        """A generator of the item's ``row_id, bucket, sign`` in every sketch row."""
-        size = self.width if width is None else width
-        cells = []
-        for row_id, bucket_pair in enumerate(self.bucket_pairs):
-            bucket = affine_hash(item, *bucket_pair, size, self.prime)
-            sign = F.lit(1)
-            if self.is_signed:
-                sign = 1 - 2 * affine_hash(item, *self.sign_pairs[row_id], 2, self.prime)
-            cells.append(
-                F.struct(F.lit(row_id).alias("row_id"), bucket.alias("bucket"), sign.alias("sign"))
-            )
-        return F.inline(F.array(*cells))
+    def with_cells(self, rows: DataFrame, item: str, width: Column | None = None) -> DataFrame:
+        """Each row once per sketch row, with the ``row_id, bucket, sign`` of its ``item``."""
+
+        def row_hash(pairs: Sequence[Coefficients], size: Column | int) -> Column:
+            a, b = (F.get(F.lit(list(values)), "row_id") for values in zip(*pairs, strict=True))
+            return affine_hash(item, a, b, size, self.prime)
+
+        bucket = row_hash(self.bucket_pairs, self.width if width is None else width)
+        sign = 1 - 2 * row_hash(self.sign_pairs, 2) if self.is_signed else F.lit(1)
+        numbered = rows.withColumn("row_id", F.explode(F.lit(list(range(self.depth)))))
+        return numbered.withColumns({"bucket": bucket, "sign": sign})
 
     def combine(self, readings: Column | str) -> Column:
         """An item's estimate from the array of what each sketch row says about it."""
@@ -178,7 +176,7 @@ class Sketch:
         reading = F.col("sign") * F.coalesce("counter", F.lit(0))
         by_row = (F.max(F.when(F.col("row_id") == row, reading)) for row in range(self.spec.depth))
         return (
-            residues.select("*", self.spec.each_cell("_residue", width))
+            self.spec.with_cells(residues, "_residue", width)
             .join(self.cells, [*self.by, *_CELL], "left")
             .groupBy(*self.by, "_residue")
             .agg(F.array(*by_row).alias("readings"))
@@ -197,7 +195,7 @@ def _spread_over_cells(
     sums: DataFrame, spec: SketchSpec, by: Sequence[str], width: Column | None = None
 ) -> DataFrame:
     return (
-        sums.select("*", spec.each_cell("residue", width))
+        spec.with_cells(sums, "residue", width)
         .groupBy(*by, *_CELL)
         .agg(F.sum(F.col("sign") * F.col("freq")).alias("counter"))
     )

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from tritally import settings
 from tritally.functions.numeric import total
-from tritally.operators.graph import Graph, join_both_ends, ordered_ends
+from tritally.operators.graph import Graph, is_inner, join_both_ends, ordered_ends
 from tritally.operators.joins import skew_safe_join, with_zero_rows
-from tritally.storage.scratch import materialize
+from tritally.storage.scratch import ScratchTable, materialize
 
 # The three edges of a listed triangle u < v < w.
 SIDES = (("u", "v"), ("u", "w"), ("v", "w"))
@@ -33,17 +33,18 @@ def each_side() -> Column:
     return F.inline(F.array(*sides))
 
 
-def _target_lists(graph: Graph, label: str | None) -> DataFrame:
+def _target_lists(graph: Graph, label: str | None) -> ScratchTable:
     """One stored row per ``source``: its ``targets`` by rising rank, and their edges' labels."""
-    degrees = graph.degrees
-    edges = join_both_ends(graph.edges, degrees.rows, "degree", degrees.n_rows, graph.by)
+    inner, n_inner = graph.degrees.rows.where(is_inner()), graph.degrees.stats["n_inner"]
+    edges = join_both_ends(graph.edges, inner, "degree", n_inner, graph.by)
     u_is_lower = F.col("u_degree") <= F.col("v_degree")
     target = F.struct(
         F.greatest("u_degree", "v_degree").alias("degree"),
         F.when(u_is_lower, F.col("v")).otherwise(F.col("u")).alias("vertex"),
         *([F.col(label).alias("label")] if label else []),
     )
-    keys = [*graph.by, "source"]
+    # Grouping into lists sorts the rows, which is fastest with the most selective key first.
+    keys = ["source", *graph.by]
     lists = (
         edges.select(
             *graph.by,
@@ -61,7 +62,7 @@ def _target_lists(graph: Graph, label: str | None) -> DataFrame:
             *([F.col("ranked.label").alias("labels")] if label else []),
         )
     )
-    return materialize(lists).rows
+    return materialize(lists, n_entries=total(F.size("targets")))
 
 
 def _edges_with_lists(graph: Graph, label: str | None = None) -> DataFrame:
@@ -80,12 +81,12 @@ def _edges_with_lists(graph: Graph, label: str | None = None) -> DataFrame:
     if label:
         columns += [F.get("labels", position).alias("label"), rest("labels").alias("own_labels")]
     edges = (
-        lists.select("*", F.posexplode("targets").alias("position", "middle"))
+        lists.rows.select("*", F.posexplode("targets").alias("position", "middle"))
         .where(position < F.size("targets") - 1)
         .select(*graph.by, F.col("source").alias("lowest"), *columns)
     )
-    # The lists hold one entry per edge, so that is their size.
-    return skew_safe_join(edges, lists, [*graph.by, "source"], table_rows=graph.n_edges)
+    on = [*graph.by, "source"]
+    return skew_safe_join(edges, lists.rows, on, table_rows=lists.stats["n_entries"])
 
 
 def _closing_vertices() -> Column:

@@ -2,7 +2,8 @@
 
 from tritally.plans.shared_sql import EDGE_LINES, HASHES, PADDING, graph, one_colored
 
-_DATASETS = "datasets AS (SELECT dataset, count(*) FILTER (is_edge) AS n_edges FROM parsed GROUP BY 1)"
+_DATASETS = """datasets AS (
+    SELECT dataset, count(*) FILTER (is_edge) AS n_edges FROM parsed GROUP BY dataset)"""
 
 EDGE_LIST_SCAN = f"WITH {EDGE_LINES} SELECT dataset, u, v FROM valid"
 

@@ -33,7 +33,9 @@ SELECT k, (SELECT min(freq) FROM freqs WHERE place <= k) AS kth_freq
 FROM (VALUES (1), (13), (20), (1000), (100000)) AS x(k)
 """
 
-HEAVY_HITTERS_WITH_TIES = f"WITH {FEED_HISTOGRAM} SELECT item, freq FROM freqs WHERE tied_place <= 13"
+HEAVY_HITTERS_WITH_TIES = f"""
+WITH {FEED_HISTOGRAM} SELECT item, freq FROM freqs WHERE tied_place <= 13
+"""
 
 HASH_ALIAS_AUDIT = f"""
 WITH {FEED_HISTOGRAM}
@@ -53,7 +55,8 @@ FROM freqs GROUP BY g HAVING count(*) > 1
 RANGE_REQUEST_REPORT = f"""
 WITH {FEED_ITEMS}, {histogram(group="port")},
 valid AS (
-    SELECT * FROM range_requests WHERE port IS NOT NULL AND range_left <= range_right AND top_k >= 1),
+    SELECT * FROM range_requests
+    WHERE port IS NOT NULL AND range_left <= range_right AND top_k >= 1),
 matched AS (
     SELECT request_id, port, top_k, freq,
            row_number() OVER (PARTITION BY request_id ORDER BY freq DESC) AS nth

@@ -23,7 +23,9 @@ _PROBES = "probes AS (SELECT 0 AS g, item FROM item_probes)"
 _PERIODS = """periods AS (
     SELECT batch_id, row_number() OVER (ORDER BY batch_id) > count(*) OVER () // 2 AS is_later
     FROM (SELECT DISTINCT batch_id FROM item_feed)),
-items AS (SELECT item, is_later FROM item_feed JOIN periods USING (batch_id) WHERE item IS NOT NULL)"""
+items AS (
+    SELECT item, is_later FROM item_feed JOIN periods USING (batch_id) WHERE item IS NOT NULL)"""
+_DOUBLING_WIDTHS = "[16, 32, 64, 128, 256, 512, 1024, 2048, 4096, 8192]"
 
 COUNT_SKETCH_BUILD = f"WITH {_SKETCHES} SELECT row_id, bucket, counter FROM signed_cells"
 
@@ -93,7 +95,7 @@ SELECT * FROM lengths LEFT JOIN errors USING (port)
 
 SKETCH_WIDTH_SEARCH = f"""
 WITH {_PORT_HISTOGRAMS}, top AS (SELECT * FROM freqs WHERE tied_place <= 13),
-{sketch("signed", True, probes="top", widths="[16, 32, 64, 128, 256, 512, 1024, 2048, 4096, 8192]")},
+{sketch("signed", True, probes="top", widths=_DOUBLING_WIDTHS)},
 errors AS (
     SELECT g AS port, width, round({TOP_ERROR}, 9) <= 0.05 AS reached,
            {TOP_ERROR} AS avg_relative_error
@@ -141,7 +143,8 @@ FROM changes JOIN signed_estimates USING (item) ORDER BY abs(freq) DESC, item LI
 LEARNED_COUNT_MIN = f"""
 WITH {_PERIODS}, {HASHES}, {histogram(group="is_later")},
 later AS (
-    SELECT g, item, freq, item IN (SELECT item FROM freqs WHERE NOT g AND place <= 100) AS is_learned
+    SELECT g, item, freq,
+           item IN (SELECT item FROM freqs WHERE NOT g AND place <= 100) AS is_learned
     FROM freqs WHERE g),
 unlearned AS (SELECT * FROM later WHERE NOT is_learned),
 {sketch("plain", False, counts="later")}, {sketch("rest", False, counts="unlearned")}

@@ -46,7 +46,8 @@ _LENGTHS = """(SELECT count(*) FROM items) AS n_total,
 def _admitted(threshold: str) -> str:
     return f"""{_LINE_ITEMS},
 items AS (
-    SELECT * FROM line_items JOIN batches USING (batch_id) WHERE n_so_far - n_items < {threshold})"""
+    SELECT * FROM line_items JOIN batches USING (batch_id)
+    WHERE n_so_far - n_items < {threshold})"""
 
 
 STREAM_ITEM_SOURCE = f"WITH {_LINE_ITEMS} SELECT line_id, batch_id, item FROM line_items"
@@ -144,7 +145,8 @@ judged AS (
         WHERE latest.batch_id < timed.batch_id AND latest.sent >= window_start + INTERVAL 20 SECONDS
     ) AS is_late
     FROM timed)
-SELECT window_start, count(*) FILTER (NOT is_late) AS n_on_time, count(*) FILTER (is_late) AS n_late,
+SELECT window_start, count(*) FILTER (NOT is_late) AS n_on_time,
+       count(*) FILTER (is_late) AS n_late,
        count(DISTINCT item) FILTER (NOT is_late) AS n_distinct
 FROM judged GROUP BY window_start
 """

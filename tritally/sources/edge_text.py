@@ -59,7 +59,9 @@ def check_edge_lines(lines: DataFrame) -> DataFrame:
     blank, wrong_fields, bad_number = PROBLEMS
     problem = F.when(is_blank(line), blank).when(~has_two_fields(line), wrong_fields)
     is_bad = ~has_both_ends()
-    return lines.withColumns({"u": u, "v": v}).withColumns(
+    # A filter pushed below a plain projection would parse each line again; a generator stops it.
+    parsed = lines.select("*", F.inline(F.array(F.struct(u.alias("u"), v.alias("v")))))
+    return parsed.withColumns(
         {"problem": F.when(is_bad, problem.otherwise(bad_number)), "line": F.when(is_bad, line)}
     )
 
@@ -71,7 +73,8 @@ def good_edges(checked: DataFrame) -> DataFrame:
 
 def bad_lines(checked: DataFrame) -> DataFrame:
     """The lines that hold no edge, with where they stand and what is wrong with them."""
-    return checked.where(F.col("problem").isNotNull()).select("dataset", "line_id", "line", "problem")
+    bad = checked.where(F.col("problem").isNotNull())
+    return bad.select("dataset", "line_id", "line", "problem")
 
 
 def verdicts(checked: DataFrame) -> DataFrame:

@@ -22,7 +22,8 @@ def parse_tokens(lines: DataFrame, packed: bool = False) -> DataFrame:
         tokens = lines.select("*", pieces).drop("line")
     else:
         tokens = lines.withColumnRenamed("line", "token")
-    return tokens.withColumn("item", parse_integer(F.col("token")))
+    # A filter pushed below a plain projection would parse each token again; a generator stops it.
+    return tokens.withColumn("item", F.explode(F.array(parse_integer(F.col("token")))))
 
 
 def good_items(tokens: DataFrame) -> DataFrame:

@@ -1,12 +1,12 @@
 """Where streams come from: files, a socket, or a recording that is played back in order."""
 
+import uuid
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, replace
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tritally.arguments import require_positive
 from tritally.storage.folders import Location
@@ -86,7 +86,8 @@ class Replay(StreamSource):
     one micro-batch. What has not been delivered stays in place for a later run.
     """
 
-    folder: Location
+    pending: Location
+    inbox: Location
     max_deliveries: int | None = None
 
     @classmethod
@@ -95,45 +96,43 @@ class Replay(StreamSource):
     ) -> "Replay":
         """Cut ``recording`` into slices under ``path``, which is a scratch folder by default.
 
-        This takes one pass and no shuffle. Use :meth:`reopen` to go on in another application.
+        This needs no shuffle. If ``path`` holds a playback already, that one is continued.
         """
         spark = recording.sparkSession
-        first, last, n_rows = recording.agg(
-            F.min("batch_id"), F.max("batch_id"), F.count("*")
-        ).first()
-        if slices is None:
-            slices = max(_MIN_SLICES, n_rows // _ROWS_PER_SLICE)
-        require_positive(slices=slices)
-
         folder = Location(spark, path or scratch_path(spark, "replay"))
-        # Any rising function of the batch id keeps batches whole and in order, so it does no harm
-        # that doubles cannot tell all large ids apart.
-        start, span = (float(first), float(last - first + 1)) if n_rows else (0.0, 1.0)
-        number = F.floor((F.col("batch_id") - start) * slices / span)
-        sliced = recording.withColumn("slice", F.least(number, F.lit(slices - 1)))
-        sliced.write.partitionBy("slice").parquet((folder / "pending").path)
-        (folder / "inbox").make_folder()
-        (folder / "schema.json").write_json(recording.schema.jsonValue())
-        return cls.reopen(spark, folder.path)
-
-    @classmethod
-    def reopen(cls, spark: SparkSession, path: str) -> "Replay":
-        """Continue with the slices that :meth:`record` left under ``path``."""
-        folder = Location(spark, path)
-        schema = StructType.fromJson((folder / "schema.json").read_json())
-        reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
-        return cls(reader.parquet((folder / "inbox").path), folder=folder)
+        index = folder / "index.json"
+        if not index.exists():
+            # A new name per attempt, so that an interrupted one is not in the way.
+            name = f"pending-{uuid.uuid4().hex}"
+            _write_slices(recording, (folder / name).path, slices)
+            (folder / "inbox").make_folder()
+            index.write_json({"pending": name})
+        reader = spark.readStream.schema(recording.schema).option("recursiveFileLookup", True)
+        pending, inbox = folder / index.read_json()["pending"], folder / "inbox"
+        return cls(reader.parquet(inbox.path), pending=pending, inbox=inbox)
 
     def pausing_after(self, slices: int) -> "Replay":
         """The same playback, but a run over it ends after this many further slices."""
         return replace(self, max_deliveries=slices)
 
     def deliveries(self) -> Iterator[None]:
-        pending, inbox = self.folder / "pending", self.folder / "inbox"
-        if inbox.numbered_children(_SLICE_PREFIX):
+        if self.inbox.numbered_children(_SLICE_PREFIX):
             # An earlier run may have stopped before it finished the last slice delivered.
             yield
-        for number in pending.numbered_children(_SLICE_PREFIX)[: self.max_deliveries]:
+        for number in self.pending.numbered_children(_SLICE_PREFIX)[: self.max_deliveries]:
             name = f"{_SLICE_PREFIX}{number}"
-            (pending / name).move_to(inbox / name)
+            (self.pending / name).move_to(self.inbox / name)
             yield
+
+
+def _write_slices(recording: DataFrame, path: str, slices: int | None) -> None:
+    """Write one folder per slice. The slices cover equal spans of batch ids."""
+    if slices is not None:
+        require_positive(slices=slices)
+    first, last, n_rows = recording.agg(F.min("batch_id"), F.max("batch_id"), F.count("*")).first()
+    slices = slices or max(_MIN_SLICES, n_rows // _ROWS_PER_SLICE)
+    # Any rising function of the batch id keeps batches whole and in order, so it does no harm that
+    # doubles cannot tell all large ids apart.
+    start, span = (float(first), float(last - first + 1)) if n_rows else (0.0, 1.0)
+    number = F.least(F.floor((F.col("batch_id") - start) * slices / span), F.lit(slices - 1))
+    recording.withColumn("slice", number).write.partitionBy("slice").parquet(path)

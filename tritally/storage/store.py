@@ -81,6 +81,8 @@ class Store:
     def commit(self) -> Iterator["Commit"]:
         """Gather changes, and publish them all if the ``with`` block ends without an error."""
         number = self._numbers[-1] + 1 if self._numbers else 0
+        if Location(self.spark, self._part(number, "")).exists():
+            raise FileExistsError(f"another process has written to {self.path} since it was opened")
         self._numbers.append(number)
         manifest = copy.deepcopy(self._manifest) | {"commit": number}
         yield Commit(self, manifest)
@@ -91,7 +93,8 @@ class Store:
         """Table folders that no longer count, for a retention policy to act on."""
         paths = []
         for table in self.tables:
-            replaced = set(range(self._manifest["commit"])) - set(_commits_of(self._manifest, table))
+            current = _commits_of(self._manifest, table)
+            replaced = set(range(self._manifest["commit"])).difference(current)
             paths += [self._part(number, table) for number in sorted(replaced)]
         return [path for path in paths if Location(self.spark, path).exists()]
 

@@ -10,13 +10,11 @@ from tritally.functions.numeric import total
 from tritally.operators.frequencies import (
     COUNT_SCHEMA,
     as_counts,
-    frequencies,
     items_in_range,
     merge_counts,
     non_null_items,
 )
 from tritally.operators.joins import stack
-from tritally.storage.scratch import materialize
 from tritally.storage.store import Commit
 from tritally.streaming.job import StreamJob
 
@@ -70,24 +68,20 @@ class DeduplicatedHistogram(StreamJob):
     """Count each message once, however often and however far apart it is delivered.
 
     A message is a pair of ``message_id`` and ``item``. None is ever forgotten, but a micro-batch
-    consults only the stored messages within its own span of ids. Where ids rise with time, Parquet's
-    statistics let it skip nearly all of them.
+    consults only the stored messages within its own span of ids. Where ids rise with time,
+    Parquet's statistics let it skip nearly all of them.
     """
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return non_null_items(stream).select("message_id", "item")
 
     def update(self, rows: DataFrame, commit: Commit) -> None:
-        message = ["message_id", "item"]
-        deliveries = materialize(
-            frequencies(rows, ["message_id"]).withColumnRenamed("freq", "n_rows"),
-            lowest=F.min("message_id"),
-            highest=F.max("message_id"),
-        )
-        in_span = F.col("message_id").between(deliveries.stats["lowest"], deliveries.stats["highest"])
-        seen = self.store.read("messages", "message_id bigint, item bigint").where(in_span)
-        new = commit.append("messages", deliveries.rows.select(message).join(seen, message, "anti"))
-        counts = stack(as_counts(new.rows), deliveries.rows).drop("message_id")
+        deliveries = rows.select("message_id", "item")
+        lowest, highest = deliveries.agg(F.min("message_id"), F.max("message_id")).first()
+        stored = self.store.read("messages", "message_id bigint, item bigint")
+        seen = stored.where(F.col("message_id").between(lowest, highest))
+        new = commit.append("messages", deliveries.distinct().join(seen, seen.columns, "anti"))
+        counts = stack(as_counts(new.rows), deliveries.withColumn("n_rows", F.lit(1)))
         commit.upsert("histogram", counts, _merge_deliveries)
 
     def histogram(self) -> DataFrame:

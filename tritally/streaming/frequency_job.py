@@ -85,7 +85,8 @@ class ThresholdJob(StreamJob):
         if self._threshold is None or self.n_total + n_items < self._threshold:
             return F.lit(True), n_items
         sizes = merge_counts(counts.rows.drop("item"))
-        ranked = sum_before(sizes, {"ahead": F.col("freq")}, shard=batch_shard(), order=["batch_id"])
+        ahead = {"ahead": F.col("freq")}
+        ranked = sum_before(sizes, ahead, shard=batch_shard(), order=["batch_id"])
         admitted = ranked.where(F.col("ahead") < self._threshold - self.n_total)
         last_batch_id, n_admitted = admitted.agg(F.max("batch_id"), F.sum("freq")).first()
         return F.col("batch_id") <= last_batch_id, n_admitted
@@ -195,5 +196,6 @@ def run_count_min_job(
     """Consume lines of space-separated integers with a Count-Min sketch, then write the report."""
     require_positive(k=k)
     spec, item_range = SketchSpec.count_min(depth, width, seed, prime), ItemRange(left, right)
-    job = FrequencyJob(source.rows.sparkSession, state_dir, spec, item_range, threshold, packed=True)
+    spark = source.rows.sparkSession
+    job = FrequencyJob(spark, state_dir, spec, item_range, threshold, packed=True)
     return job.run(source).write_report(k)

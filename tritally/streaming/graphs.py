@@ -1,4 +1,4 @@
-"""Following the triangles of a graph while its edges arrive. Batches must come whole and in order."""
+"""Following a graph's triangles while its edges arrive. Batches must come whole and in order."""
 
 from dataclasses import asdict
 from typing import Self
@@ -58,7 +58,7 @@ class TriangleLog(StreamJob):
         if not self.store.tables:
             with self.store.commit() as commit:
                 stored = commit.append("edges", simple_edges(edges.where(self._is_kept())))
-                counted = count_triangles(Graph(stored.rows, stored.n_rows)).first()
+                counted = count_triangles(Graph(stored.rows)).first()
                 commit.add("n_edges", stored.n_rows)
                 commit.add("triangles", counted["triangles"])
         return self
@@ -117,7 +117,7 @@ class SampledTriangleLog(StreamJob):
     def update(self, rows: DataFrame, commit: Commit) -> None:
         priority = self._priority("u", "v")
         limit = commit.values.get("priority_limit", self._PRIORITIES)
-        offered = ordered_ends(rows, ["batch_id"]).where(priority < limit).unionByName(self.sample())
+        offered = stack(self.sample(), ordered_ends(rows, ["batch_id"]).where(priority < limit))
         candidates = materialize(offered.groupBy("u", "v").agg(F.min("batch_id").alias("batch_id")))
         if candidates.n_rows > self._capacity:
             ranked = candidates.rows.select(priority.alias("priority")).orderBy("priority")
@@ -125,7 +125,7 @@ class SampledTriangleLog(StreamJob):
         commit.values["priority_limit"] = limit
         sample = commit.replace("sample", candidates.rows.where(priority < limit))
 
-        growth = materialize(_growth_by_batch(Graph(sample.rows, sample.n_rows), rows)).rows
+        growth = materialize(_growth_by_batch(Graph(sample.rows), rows)).rows
         earlier = {"edges": F.col("new_edges"), "triangles": F.col("new_triangles")}
         rate = limit / self._PRIORITIES
         log = (

@@ -44,8 +44,7 @@ class RunningSketch(StreamJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return (
-            items_in_range(stream, self._range)
-            .select(self._spec.each_cell("item"))
+            self._spec.with_cells(items_in_range(stream, self._range), "item")
             .groupBy("row_id", "bucket")
             .agg(F.sum("sign").alias("counter"))
         )
@@ -62,8 +61,8 @@ class FrequentItems(StreamJob):
 
     A micro-batch's counts are added to the counters. If that makes too many, all are lowered by the
     first one that does not fit, and those at zero go. No counter falls short of the truth by more
-    than ``n_total / (capacity + 1)``, and since nothing is hashed, no items can collide. See Agarwal
-    and others, "Mergeable summaries", 2012, on the summary of Misra and Gries.
+    than ``n_total / (capacity + 1)``, and since nothing is hashed, no items can collide. See
+    Agarwal and others, "Mergeable summaries", 2012, on the summary of Misra and Gries.
     """
 
     def __init__(self, spark: SparkSession, state_dir: str, capacity: int) -> None:
