@@ -7,7 +7,7 @@ import pytest
 from tests.helpers import assert_rows, edge_frame, frame, session_settings
 from tritally.jobs import edge_loading, triangle_counts
 from tritally.jobs.edge_table import EdgeTable
-from tritally.sources.edge_text import read_edge_lines
+from tritally.sources.edge_text import EdgeFiles, bad_lines, read_checked_lines
 from tritally.sources.tables import SCHEMAS
 from tritally.storage.folders import Location
 
@@ -40,15 +40,15 @@ def test_strict_loading_writes_no_edge_of_a_refused_file(spark, edge_files, tmp_
 
 
 def test_lines_keep_their_numbers_when_files_are_read_in_blocks(spark, tmp_path):
-    text = "".join(f"{n},0\n" for n in range(1, 3001))
+    text = "".join(f"{n},0\n" if n % 3 else f"{n}\n" for n in range(1, 3001))
     (tmp_path / "a.txt").write_text(text)
     (tmp_path / "b.txt").write_text(text)
     (tmp_path / "c.txt.gz").write_bytes(gzip.compress(text.encode()))
     small_blocks = {"spark.sql.files.maxPartitionBytes": 3000, "spark.sql.files.openCostInBytes": 0}
     with session_settings(spark, small_blocks):
-        lines = read_edge_lines(spark, f"{tmp_path}/*.txt*")
-        names = ("a.txt", "b.txt", "c.txt.gz")
-        assert_rows(lines, [(n, name, f"{n},0") for name in names for n in range(1, 3001)])
+        bad = bad_lines(read_checked_lines(spark, f"{tmp_path}/*.txt*")).drop("problem")
+    names = ("a.txt", "b.txt", "c.txt.gz")
+    assert_rows(bad, [(name, n, str(n)) for name in names for n in range(3, 3001, 3)])
 
 
 def test_exact_job_reads_one_file_or_many(spark, edge_files, tmp_path):
@@ -58,6 +58,7 @@ def test_exact_job_reads_one_file_or_many(spark, edge_files, tmp_path):
 
     assert_rows(report(edge_files), [(GOOD, 4, 1), ("bad.txt", 2, 0)])
     assert_rows(report(f"{edge_files}/bad.txt"), [("bad.txt", 2, 0)])
+    assert_rows(report(EdgeFiles(edge_files, dataset="whole")), [("whole", 6, 1)])
 
 
 @pytest.mark.parametrize(

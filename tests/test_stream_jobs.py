@@ -10,12 +10,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import brute_force, graphs
-from tests.helpers import assert_rows, edge_frame, frame, rows_of, run_sql
+from tests.helpers import assert_rows, edge_frame, frame, rows_of, run_sql, session_settings
 from tritally.arguments import ItemRange
 from tritally.functions.hashing import AffineHash
 from tritally.jobs.summaries import load_sketch
 from tritally.operators.sketches import SketchSpec
-from tritally.sources.item_text import LINE_SCHEMA
+from tritally.settings import SHUFFLE_PARTITIONS, shuffle_partitions
+from tritally.sources.item_text import LINE_SCHEMA, parse_items
 from tritally.sources.streams import Replay, StreamSource
 from tritally.sources.tables import SCHEMAS
 from tritally.storage.store import SettingsMismatch
@@ -28,7 +29,7 @@ from tritally.streaming.frequency_job import (
 )
 from tritally.streaming.graphs import SampledTriangleLog, TriangleLog
 from tritally.streaming.ingest import ItemIngest
-from tritally.streaming.summaries import FrequentItems
+from tritally.streaming.summaries import FrequentItems, RunningSketch
 from tritally.streaming.windows import ClosingWindows
 
 BATCHES = [["1", "2", "1", "3", "oops"], ["9", "1", "2", "4"], ["3", "1", "0", "5", ""]]
@@ -159,6 +160,15 @@ def test_a_batch_that_comes_split_or_out_of_order_fails_the_job(spark, tmp_path)
     assert_rows(job.log(), [(4, 1, 1), (5, 1, 2)])
 
 
+def test_a_sketch_keeps_few_state_partitions_and_the_session_its_many(spark, tmp_path):
+    source = replay(spark, slices=1).transform(parse_items)
+    with session_settings(spark, {SHUFFLE_PARTITIONS: 5000}):
+        RunningSketch(spark, tmp_path, SPEC).run(source)
+        assert shuffle_partitions(spark) == 5000
+    assert len(list(tmp_path.glob("_checkpoint/state/0/[0-9]*"))) == 16
+    assert load_sketch(spark, tmp_path).spec == SPEC
+
+
 def test_closed_windows_leave_the_state_and_late_rows_are_kept(spark, tmp_path):
     def at(second):
         return datetime.fromtimestamp(second, UTC)

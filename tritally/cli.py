@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tritally.functions.hashing import DEFAULT_PRIME, DEFAULT_SEED
 from tritally.jobs import edge_loading, triangle_counts
 from tritally.plans.catalog import all_queries
+from tritally.sources.edge_text import EdgeFiles
 from tritally.sources.item_text import LINE_SCHEMA
 from tritally.sources.streams import Replay, StreamSource
 from tritally.storage.folders import Location
@@ -35,9 +36,13 @@ def _print_sizes(store: Store) -> None:
         print(f"{table}: {store.read(table).count()} rows")
 
 
+def _files(args: argparse.Namespace) -> EdgeFiles:
+    return EdgeFiles(args.input, args.dataset)
+
+
 def _load_edges(spark: SparkSession, args: argparse.Namespace) -> None:
     load = edge_loading.load_edges_strictly if args.strict else edge_loading.load_edges
-    store = load(spark, args.input, args.output)
+    store = load(spark, _files(args), args.output)
     if args.strict:
         _show(store.read("verdicts"))
     _print_sizes(store)
@@ -45,17 +50,17 @@ def _load_edges(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _triangles(spark: SparkSession, args: argparse.Namespace) -> None:
     options = _pick(args, "colors", "runs", "exact", "seed")
-    _show(triangle_counts.report_triangles(spark, args.input, args.output, **options))
+    _show(triangle_counts.report_triangles(spark, _files(args), args.output, **options))
 
 
 def _compare(spark: SparkSession, args: argparse.Namespace) -> None:
     options = _pick(args, "colors", "runs", "balanced", "seed")
-    _show(triangle_counts.report_colors_and_buckets(spark, args.input, args.output, **options))
+    _show(triangle_counts.report_colors_and_buckets(spark, _files(args), args.output, **options))
 
 
 def _buckets(spark: SparkSession, args: argparse.Namespace) -> None:
     options = _pick(args, "buckets", "seed")
-    _show(triangle_counts.report_buckets(spark, args.input, args.output, **options))
+    _show(triangle_counts.report_buckets(spark, _files(args), args.output, **options))
 
 
 def _open_lines(spark: SparkSession, args: argparse.Namespace) -> StreamSource:
@@ -100,6 +105,7 @@ def _add_edge_commands(commands: argparse._SubParsersAction) -> None:
     files = argparse.ArgumentParser(add_help=False)
     files.add_argument("input", help="a file, folder or glob of text files with one u,v per line")
     files.add_argument("output", help="the folder for the job's tables")
+    files.add_argument("--dataset", help="take all files as parts of one graph with this name")
     colors = argparse.ArgumentParser(add_help=False, parents=[files])
     colors.add_argument("--colors", type=int, default=4, help="default: %(default)s")
     colors.add_argument("--runs", type=int, default=5, help="default: %(default)s")

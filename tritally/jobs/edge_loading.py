@@ -1,28 +1,23 @@
 """Loading edge text files into a typed table, leniently or strictly."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from tritally.operators.joins import skew_safe_join
 from tritally.sources.edge_text import (
     EdgeInput,
     bad_lines,
-    check_edge_lines,
     good_edges,
-    read_edge_lines,
+    read_checked_lines,
     verdicts,
 )
-from tritally.storage.scratch import materialize
+from tritally.storage.scratch import scratch_scope
 from tritally.storage.store import Store
 
 
-def parse_once(spark: SparkSession, source: EdgeInput) -> DataFrame:
-    """The checked lines of the input, stored so that several outputs need not parse them again."""
-    return materialize(check_edge_lines(read_edge_lines(spark, source))).rows
-
-
+@scratch_scope()
 def load_edges(spark: SparkSession, source: EdgeInput, output_dir: str) -> Store:
     """Write every valid line to the table ``edges`` and every other line to ``quarantine``."""
-    checked = parse_once(spark, source)
+    checked = read_checked_lines(spark, source)
     store = Store(spark, output_dir)
     with store.commit() as commit:
         commit.replace("edges", good_edges(checked))
@@ -31,12 +26,13 @@ def load_edges(spark: SparkSession, source: EdgeInput, output_dir: str) -> Store
     return store
 
 
+@scratch_scope()
 def load_edges_strictly(spark: SparkSession, source: EdgeInput, output_dir: str) -> Store:
     """Like :func:`load_edges`, but one bad line keeps its whole dataset out of ``edges``.
 
     The table ``verdicts`` says what is wrong with each refused dataset.
     """
-    checked = parse_once(spark, source)
+    checked = read_checked_lines(spark, source)
     store = Store(spark, output_dir)
     with store.commit() as commit:
         judged = commit.replace("verdicts", verdicts(checked))

@@ -12,15 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tritally.functions.hashing import DEFAULT_SEED, affine_colorings, independent_colorings
-from tritally.jobs.edge_loading import parse_once
 from tritally.operators.estimators import EdgeBuckets, VertexColors, estimate_triangles
 from tritally.operators.graph import Graph, count_edges
 from tritally.operators.joins import with_zero_rows
 from tritally.operators.triangles import count_triangles
-from tritally.sources.edge_text import EdgeInput, bad_lines, good_edges
+from tritally.sources.edge_text import EdgeInput, bad_lines, good_edges, read_checked_lines
+from tritally.storage.scratch import scratch_scope
 from tritally.storage.store import Store
 
 
+@scratch_scope()
 def _write_report(
     spark: SparkSession,
     source: EdgeInput,
@@ -28,7 +29,7 @@ def _write_report(
     measure: Callable[[Graph], DataFrame],
     **parameters: int,
 ) -> DataFrame:
-    checked = parse_once(spark, source)
+    checked = read_checked_lines(spark, source)
     graph = Graph.from_edges(good_edges(checked), ["dataset"])
     datasets = count_edges(checked, graph.by).withColumns(
         {name: F.lit(value) for name, value in parameters.items()}

@@ -88,8 +88,15 @@ class Graph:
 
     @cached_property
     def degrees(self) -> ScratchTable:
-        """The stored ``vertex, degree``, with ``n_inner``: the number of degrees above 1."""
-        return materialize(vertex_degrees(self.edges, self.by), n_inner=F.count_if(is_inner()))
+        """The stored ``vertex, degree``.
+
+        Its statistics count the ``n_inner`` vertices of degree above 1 and their ``inner_ends``.
+        """
+        return materialize(
+            vertex_degrees(self.edges, self.by),
+            n_inner=F.count_if(is_inner()),
+            inner_ends=total(F.when(is_inner(), F.col("degree"))),
+        )
 
     def require_single(self) -> None:
         """Raise ``ValueError`` on behalf of an operator that handles one graph at a time."""

@@ -20,6 +20,7 @@ from tritally.storage.scratch import ScratchTable, materialize
 
 # The three edges of a listed triangle u < v < w.
 SIDES = (("u", "v"), ("u", "w"), ("v", "w"))
+_MIN_EDGES_PER_TASK = 20_000
 
 
 def each_corner() -> Column:
@@ -33,6 +34,12 @@ def each_side() -> Column:
     return F.inline(F.array(*sides))
 
 
+def _partitions(graph: Graph) -> int:
+    """Tasks for the lists. Spark would choose their number by bytes, which understate the work."""
+    needed = graph.degrees.stats["inner_ends"] // (2 * _MIN_EDGES_PER_TASK) + 1
+    return min(needed, settings.shuffle_partitions(graph.edges.sparkSession))
+
+
 def _target_lists(graph: Graph, label: str | None) -> ScratchTable:
     """One stored row per ``source``: its ``targets`` by rising rank, and their edges' labels."""
     inner, n_inner = graph.degrees.rows.where(is_inner()), graph.degrees.stats["n_inner"]
@@ -51,9 +58,7 @@ def _target_lists(graph: Graph, label: str | None) -> ScratchTable:
             F.when(u_is_lower, F.col("u")).otherwise(F.col("v")).alias("source"),
             target.alias("target"),
         )
-        # Intersecting costs far more than the lists' bytes suggest, so the number of partitions
-        # is fixed here and not left to be coalesced by size.
-        .repartition(settings.shuffle_partitions(edges.sparkSession), *keys)
+        .repartition(_partitions(graph), *keys)
         .groupBy(*keys)
         .agg(F.sort_array(F.collect_list("target")).alias("ranked"))
         .select(

@@ -1,10 +1,17 @@
 """The Spark settings that steer the library. All are read from the caller's session."""
 
+import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 MAX_BROADCAST_VALUES = "spark.tritally.maxBroadcastValues"
 MIN_HOT_KEY_ROWS = "spark.tritally.minHotKeyRows"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+_partitions_lock = threading.Lock()
 
 
 def max_broadcast_values(spark: SparkSession) -> int:
@@ -19,4 +26,16 @@ def min_hot_key_rows(spark: SparkSession) -> int:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session wants after a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
+
+
+@contextmanager
+def at_most_shuffle_partitions(spark: SparkSession, limit: int) -> Iterator[None]:
+    """Lower the session's shuffle partitions for the duration of a short block."""
+    with _partitions_lock:
+        before = shuffle_partitions(spark)
+        spark.conf.set(SHUFFLE_PARTITIONS, min(before, limit))
+        try:
+            yield
+        finally:
+            spark.conf.set(SHUFFLE_PARTITIONS, before)

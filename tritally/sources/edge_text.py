@@ -1,55 +1,77 @@
-"""Headerless text files with one edge ``u,v`` per line. Each file is a dataset of its own."""
+"""Headerless text files with one edge ``u,v`` per line."""
+
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tritally.functions.parsing import has_two_fields, is_blank, parse_integer_pair
 from tritally.operators.graph import has_both_ends
-from tritally.operators.joins import skew_safe_join
+from tritally.operators.joins import skew_safe_join, stack
 from tritally.storage.folders import Location
 from tritally.storage.scratch import materialize
 
-# A path or glob pattern of text files, or their lines as rows ``line_id, dataset, line``.
-EdgeInput = str | DataFrame
-
 # What can be wrong with a line. It is given the first of these that fits.
 PROBLEMS = ("blank", "wrong_fields", "bad_number")
 
 
-def read_edge_lines(spark: SparkSession, source: EdgeInput) -> DataFrame:
-    """The rows ``line_id, dataset, line`` of the input. A missing input is refused.
+@dataclass(frozen=True)
+class EdgeFiles:
+    """The text files at a path or glob pattern.
+
+    Each is a dataset of its own under its file name, unless ``dataset`` names a single graph that
+    they are all parts of.
+    """
+
+    path: str
+    dataset: str | None = None
+
+
+# Files, just their path, or lines that were read already as rows ``line_id, dataset, line``.
+EdgeInput = EdgeFiles | str | DataFrame
+
+
+def read_checked_lines(spark: SparkSession, source: EdgeInput) -> DataFrame:
+    """Apply :func:`check_edge_lines` to the input. A missing input is refused.
 
-    For files, ``dataset`` is the file's name and ``line_id`` the line's number in it, from 1. Large
-    files are read in parallel; a first pass counts the lines of each block to number them.
+    The text is read and parsed once, and the result is stored for all outputs to share. A bad line
+    of a file has its line number, from 1, as ``line_id``.
     """
     if isinstance(source, DataFrame):
-        return source.select("line_id", "dataset", "line")
-    if not source or not Location(spark, source).has_matches():
-        raise FileNotFoundError(f"no edge files at {source!r}")
+        return materialize(check_edge_lines(source.select("line_id", "dataset", "line"))).rows
+    files = source if isinstance(source, EdgeFiles) else EdgeFiles(source)
+    return _number_bad_lines(materialize(check_edge_lines(_scan(spark, files))).rows)
 
-    block = ["file", "block"]
-    lines = spark.read.text(str(source)).select(
-        F.col("_metadata.file_path").alias("file"),
+
+def _scan(spark: SparkSession, files: EdgeFiles) -> DataFrame:
+    """Every line with the ``block`` of its ``file``, within which ``position`` counts up by one."""
+    if not files.path or not Location(spark, files.path).has_matches():
+        raise FileNotFoundError(f"no edge files at {files.path!r}")
+    path = F.col("_metadata.file_path")
+    # Paths come percent-encoded, but with plus signs that stand for themselves.
+    file_name = F.url_decode(F.replace(F.substring_index(path, "/", -1), F.lit("+"), F.lit("%2B")))
+    return spark.read.text(str(files.path)).select(
+        path.alias("file"),
         F.col("_metadata.file_block_start").alias("block"),
-        # The lines of a block get consecutive values, the same in every scan of these files.
         F.monotonically_increasing_id().alias("position"),
+        (file_name if files.dataset is None else F.lit(files.dataset)).alias("dataset"),
         F.col("value").alias("line"),
     )
+
+
+def _number_bad_lines(checked: DataFrame) -> DataFrame:
+    """Turn positions into line numbers, from the number of lines in each block of a file."""
+    block = ["file", "block"]
     up_to_block = Window.partitionBy("file").orderBy("block")
-    # Paths come percent-encoded, but with plus signs that stand for themselves.
-    file_name = F.replace(F.substring_index("file", "/", -1), F.lit("+"), F.lit("%2B"))
-    blocks = materialize(
-        lines.groupBy(*block)
+    shifts = materialize(
+        checked.groupBy(*block)
         .agg(F.count("*").alias("n_lines"), F.max("position").alias("last"))
-        .select(
-            *block,
-            F.url_decode(file_name).alias("dataset"),
-            (F.sum("n_lines").over(up_to_block) - F.col("last")).alias("shift"),
-        )
-    )
-    return skew_safe_join(lines, blocks.rows, block, table_rows=blocks.n_rows).select(
-        (F.col("position") + F.col("shift")).alias("line_id"), "dataset", "line"
+        .select(*block, (F.sum("n_lines").over(up_to_block) - F.col("last")).alias("shift"))
     )
+    is_bad = F.col("problem").isNotNull()
+    bad = skew_safe_join(checked.where(is_bad), shifts.rows, block, table_rows=shifts.n_rows)
+    numbered = bad.withColumn("line_id", F.col("position") + F.col("shift"))
+    return stack(checked.where(~is_bad), numbered).drop(*block, "position", "shift")
 
 
 def check_edge_lines(lines: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tritally.functions.numeric import wide_product
 from tritally.operators.frequencies import COUNT_SCHEMA, frequencies, merge_counts, non_null_items
-from tritally.operators.joins import skew_safe_join, stack
+from tritally.operators.joins import stack
 from tritally.storage.scratch import materialize
 from tritally.storage.store import Commit
 from tritally.streaming.job import StreamJob, append_to_log, keep_columns
@@ -36,18 +36,13 @@ class SecondMomentLog(StreamJob):
         return keep_columns(non_null_items(stream), "batch_id", "item")
 
     def update(self, rows: DataFrame, commit: Commit) -> None:
-        counts = materialize(frequencies(rows, ["batch_id"]))
-        known = skew_safe_join(
-            self.store.read("histogram", COUNT_SCHEMA),
-            counts.rows.select("item").distinct(),
-            ["item"],
-            "left_semi",
-            table_rows=counts.n_rows,
-        )
+        counts = materialize(frequencies(rows, ["batch_id"])).rows
+        histogram = self.store.read("histogram", COUNT_SCHEMA)
+        known = histogram.join(counts.select("item").distinct(), "item", "left_semi")
         # Known counts have no batch id and so come first. An item has one row per batch after them.
         so_far = Window.partitionBy("item").orderBy(F.asc_nulls_first("batch_id"))
         increments = (
-            stack(counts.rows, known)
+            stack(counts, known)
             .withColumn("before", F.sum("freq").over(so_far) - F.col("freq"))
             .where(F.col("batch_id").isNotNull())
             .groupBy("batch_id")
@@ -60,7 +55,7 @@ class SecondMomentLog(StreamJob):
         append_to_log(
             commit, increments, n_items="added_items", n_distinct="added_distinct", f2="added_f2"
         )
-        commit.upsert("histogram", counts.rows.drop("batch_id"), merge_counts)
+        commit.upsert("histogram", counts.drop("batch_id"), merge_counts)
 
     def log(self) -> DataFrame:
         schema = "batch_id bigint, n_items bigint, n_distinct bigint, f2 decimal(38,0)"

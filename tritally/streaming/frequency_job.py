@@ -22,7 +22,7 @@ from tritally.operators.sketch_accuracy import accuracy, moments_from_cells
 from tritally.operators.sketches import CELL_SCHEMA, Sketch, SketchSpec, merge_sketches
 from tritally.sources.item_text import bad_tokens, parse_tokens
 from tritally.sources.streams import StreamSource
-from tritally.storage.scratch import ScratchTable, materialize
+from tritally.storage.scratch import ScratchTable, materialize, scratch_scope
 from tritally.storage.store import Commit, Store
 from tritally.streaming.job import StreamJob, batch_bounds, require_batch_order
 
@@ -46,12 +46,12 @@ class ThresholdJob(StreamJob):
         item_range: ItemRange,
         threshold: int | None = DEFAULT_THRESHOLD,
         packed: bool = False,
-        **settings: Any,
+        **parameters: Any,
     ) -> None:
         if threshold is not None:
             require_positive(threshold=threshold)
-        settings |= {"item_range": asdict(item_range), "threshold": threshold, "packed": packed}
-        super().__init__(spark, state_dir, **settings)
+        parameters |= {"item_range": asdict(item_range), "threshold": threshold, "packed": packed}
+        super().__init__(spark, state_dir, **parameters)
         self._range = item_range
         self._threshold = threshold
         self._packed = packed
@@ -129,6 +129,7 @@ class FrequencyJob(ThresholdJob):
     def sketch(self) -> Sketch:
         return Sketch(self._spec, self.store.read("sketch", CELL_SCHEMA))
 
+    @scratch_scope()
     def write_report(self, k: int) -> Store:
         """Write the one-row table ``report`` and, for a small ``k``, the table ``top_items``."""
         require_positive(k=k)

@@ -118,10 +118,11 @@ class SampledTriangleLog(StreamJob):
         priority = self._priority("u", "v")
         limit = commit.values.get("priority_limit", self._PRIORITIES)
         offered = stack(self.sample(), ordered_ends(rows, ["batch_id"]).where(priority < limit))
-        candidates = materialize(offered.groupBy("u", "v").agg(F.min("batch_id").alias("batch_id")))
+        distinct = offered.groupBy("u", "v").agg(F.min("batch_id").alias("batch_id"))
+        lowest = distinct.orderBy(priority).limit(self._capacity + 1)
+        candidates = materialize(lowest, highest=F.max(priority))
         if candidates.n_rows > self._capacity:
-            ranked = candidates.rows.select(priority.alias("priority")).orderBy("priority")
-            limit = ranked.limit(self._capacity + 1).agg(F.max("priority")).first()[0]
+            limit = candidates.stats["highest"]
         commit.values["priority_limit"] = limit
         sample = commit.replace("sample", candidates.rows.where(priority < limit))
 

@@ -6,7 +6,9 @@ from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tritally import settings
 from tritally.functions.numeric import total
 from tritally.operators.ordering import batch_shard, sum_before
 from tritally.sources.streams import StreamSource
@@ -14,21 +16,23 @@ from tritally.storage.scratch import scratch_scope
 from tritally.storage.store import Commit, Store
 
 _POLL_SECONDS = 0.2
+# Enough for any state that is small enough to be published whole after each micro-batch.
+_MAX_STATE_PARTITIONS = 16
 
 
 class StreamJob(ABC):
-    """A job that keeps its checkpoint, tables and settings under ``state_dir``.
+    """A job that keeps its checkpoint, tables and parameters under ``state_dir``.
 
     Each micro-batch becomes one commit that also records the micro-batch's number. If Spark offers
     it again after a failure, it is recognized and skipped. Creating a job on a used ``state_dir``
-    resumes it, and is refused if the ``settings`` differ.
+    resumes it, and is refused if the ``parameters`` differ.
     """
 
     # "append" hands ``update`` the new rows, and "complete" the whole of a streaming aggregate.
     output_mode = "append"
 
-    def __init__(self, spark: SparkSession, state_dir: str, **settings: Any) -> None:
-        self.store = Store(spark, state_dir, {"job": type(self).__name__, **settings})
+    def __init__(self, spark: SparkSession, state_dir: str, **parameters: Any) -> None:
+        self.store = Store(spark, state_dir, {"job": type(self).__name__, **parameters})
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The streaming query whose output goes to :meth:`update`."""
@@ -55,7 +59,7 @@ class StreamJob(ABC):
             .foreachBatch(self._apply)
         )
         for _ in source.deliveries():
-            query = writer.start()
+            query = self._start(writer, source.rows.sparkSession)
             try:
                 # A query cannot stop itself from within a micro-batch, so this thread does it.
                 while not query.awaitTermination(_POLL_SECONDS) and not self.is_finished():
@@ -66,6 +70,13 @@ class StreamJob(ABC):
                 break
         return self
 
+    def _start(self, writer: DataStreamWriter, spark: SparkSession) -> StreamingQuery:
+        if self.output_mode == "append":
+            return writer.start()
+        # A query keeps the partitions it starts with, and each writes a state file per micro-batch.
+        with settings.at_most_shuffle_partitions(spark, _MAX_STATE_PARTITIONS):
+            return writer.start()
+
     def _apply(self, rows: DataFrame, number: int) -> None:
         if number <= self.store.values.get("micro_batch", -1) or self.is_finished():
             if self.output_mode != "append":

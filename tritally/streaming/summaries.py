@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tritally.arguments import ALL_ITEMS, ItemRange, require_positive
-from tritally.functions.numeric import total
 from tritally.operators.frequencies import (
     COUNT_SCHEMA,
     as_counts,
@@ -74,18 +73,14 @@ class FrequentItems(StreamJob):
         return non_null_items(stream).select("item")
 
     def update(self, rows: DataFrame, commit: Commit) -> None:
-        counts = self.counters().unionByName(as_counts(rows.select("item")))
-        merged = materialize(merge_counts(counts), n_counted=total("freq"))
-        commit.add("n_total", merged.stats["n_counted"] - commit.values.get("n_counted", 0))
-
-        cut = 0
-        if merged.n_rows > self._capacity:
-            largest = merged.rows.select("freq").orderBy(F.desc("freq")).limit(self._capacity + 1)
-            cut = largest.agg(F.min("freq")).first()[0]
-        lowered = merged.rows.where(F.col("freq") > cut).withColumn("freq", F.col("freq") - cut)
-        kept = commit.replace("counters", lowered, n_counted=total("freq"))
-        commit.values["n_counted"] = kept.stats["n_counted"]
+        counts = merge_counts(self.counters().unionByName(as_counts(rows.select("item"))))
+        leading = counts.orderBy(F.desc("freq")).limit(self._capacity + 1)
+        largest = materialize(leading, smallest=F.min("freq"))
+        cut = largest.stats["smallest"] if largest.n_rows > self._capacity else 0
+        lowered = largest.rows.withColumn("freq", F.col("freq") - cut).where(F.col("freq") > 0)
+        commit.replace("counters", lowered)
         commit.add("max_shortfall", cut)
+        commit.add("n_total", rows.count())
 
     def counters(self) -> DataFrame:
         return self.store.read("counters", COUNT_SCHEMA)
