@@ -46,8 +46,8 @@ def test_edge_commands(run, edge_file, tmp_path, command, options, printed):
 
 
 def test_count_min_on_a_text_file(run, tmp_path):
-    (tmp_path / "items.txt").write_text("1 2 1\n-3 1 77 2\n")
-    printed = run("count-min", tmp_path / "items.txt", tmp_path / "out", *SKETCH_OPTIONS)
+    (tmp_path / "a,b.txt").write_text("1 2 1\n-3 1 77 2\n")
+    printed = run("count-min", tmp_path / "a,b.txt", tmp_path / "out", *SKETCH_OPTIONS)
     assert "n_total|7" in printed
     assert "|1|1|3|3|" in run("read", tmp_path / "out", "top_items")
 

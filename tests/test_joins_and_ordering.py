@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tests.helpers import assert_rows, final_plan, frame, rows_of, session_settings
 from tritally import settings
 from tritally.operators.joins import HotKeys, skew_safe_join
-from tritally.operators.ordering import in_later_half, max_before, sum_before, top_rows
+from tritally.operators.ordering import RowOrder, in_later_half, top_rows
 
 
 @pytest.mark.usefixtures("shuffled_joins")
@@ -52,13 +52,13 @@ def test_only_keys_beyond_a_share_of_a_partition_are_hot(spark):
     assert [key for key, _ in rows_of(HotKeys(skewed).table)] == [-1]
 
 
-def test_running_sums_and_maxima_carry_over_shards_but_not_groups(spark):
+@pytest.mark.parametrize("sharded", [True, False])
+def test_running_sums_and_maxima_carry_over_shards_but_not_groups(spark, sharded):
     values = {group: [(n * 37 + group) % 11 for n in range(30)] for group in (1, 2)}
     rows = [(group, n - 15, x) for group, xs in values.items() for n, x in enumerate(xs)]
     table = frame(spark, rows, "g bigint, n bigint, x bigint").repartition(5)
-    order = {"shard": F.shiftright("n", 2), "order": ["n"], "by": ["g"]}
-    summed = sum_before(table, {"sum": F.col("x")}, **order)
-    result = max_before(summed, {"max": F.col("x")}, **order)
+    order = RowOrder(["n"], F.shiftright("n", 2) if sharded else None, by=["g"])
+    result = order.max_before(order.sum_before(table, total="x"), largest="x")
     expected = [
         (group, n - 15, x, sum(xs[:n]), max(xs[:n], default=None))
         for group, xs in values.items()
@@ -83,3 +83,9 @@ def test_top_rows_break_ties_by_the_smaller_key(spark, k):
 def test_the_earlier_half_of_the_batches_is_rounded_down(spark, batch_ids, later):
     rows = frame(spark, [(batch_id,) for batch_id in batch_ids], "batch_id bigint")
     assert_rows(rows.where(in_later_half(rows)), [(batch_id,) for batch_id in later])
+
+
+def test_the_later_half_of_more_batches_than_one_window_takes(spark):
+    rows = spark.range(-100_000, 100_001).toDF("batch_id")
+    assert RowOrder.of_batches(rows.count()).shard is not None
+    assert_rows(rows.where(in_later_half(rows)).agg(F.min("batch_id")), [(0,)])

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tritally.arguments import require_positive
 from tritally.functions.hashing import DEFAULT_SEED, RandomHash
 from tritally.operators.graph import Graph
-from tritally.operators.ordering import sum_before
+from tritally.operators.ordering import RowOrder
 
 
 def random_buckets(edges: DataFrame, buckets: int, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -25,6 +25,6 @@ def balanced_buckets(graph: Graph, buckets: int, seed: int = DEFAULT_SEED) -> Da
     """
     require_positive(buckets=buckets)
     shard = RandomHash(math.isqrt(graph.n_edges) + 1, seed, run=1)("u", "v")
-    order = [F.xxhash64(F.lit(seed), "u", "v"), "u", "v"]
-    dealt = sum_before(graph.edges, {"position": F.lit(1)}, shard=shard, order=order, by=graph.by)
+    shuffled = RowOrder([F.xxhash64(F.lit(seed), "u", "v"), "u", "v"], shard, graph.by)
+    dealt = shuffled.sum_before(graph.edges, position=F.lit(1))
     return dealt.select((F.col("position") % buckets).alias("bucket"), *graph.edges.columns)

@@ -1,6 +1,7 @@
 """Running totals and top-K lists that never sort a whole group in one task."""
 
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,72 +10,70 @@ from tritally import settings
 from tritally.arguments import require_positive
 from tritally.storage.scratch import materialize
 
-# Batch ids are sharded into stretches of 2 ** 20: twelve days of one-second batches.
-_BATCH_SHARD_BITS = 20
+# Running totals over batches take 2 ** 16 ids to a shard: 18 hours of one-second batches.
+_BATCH_SHARD_BITS = 16
 
 
-def batch_shard() -> Column:
-    """The shard for running totals over one row per ``batch_id``."""
-    return F.shiftright("batch_id", _BATCH_SHARD_BITS)
+@dataclass(frozen=True)
+class RowOrder:
+    """An order of the rows within each group of ``by``: first by ``shard``, then by ``keys``.
 
-
-def _fold_earlier_rows(
-    rows: DataFrame,
-    values: Mapping[str, Column],
-    fold: Callable[[Column | str], Column],
-    combine: Callable[[Column, Column], Column],
-    shard: Column,
-    order: Sequence[Column | str],
-    by: Sequence[str],
-) -> DataFrame:
-    keys = [*by, "_shard"]
-    earlier = (Window.unboundedPreceding, -1)
-    earlier_shards = Window.partitionBy(*by).orderBy("_shard").rowsBetween(*earlier)
-    earlier_in_shard = Window.partitionBy(*keys).orderBy(*order).rowsBetween(*earlier)
-
-    sharded = rows.withColumn("_shard", shard)
-    carried = (
-        sharded.groupBy(*keys)
-        .agg(*(fold(value).alias(name) for name, value in values.items()))
-        .select(*keys, *(fold(name).over(earlier_shards).alias(f"_{name}") for name in values))
-    )
-    folded = (
-        combine(F.col(f"_{name}"), fold(value).over(earlier_in_shard)).alias(name)
-        for name, value in values.items()
-    )
-    return sharded.join(carried.hint("shuffle_hash"), keys).select(*rows.columns, *folded)
-
-
-def sum_before(
-    rows: DataFrame,
-    values: Mapping[str, Column],
-    *,
-    shard: Column,
-    order: Sequence[Column | str],
-    by: Sequence[str] = (),
-) -> DataFrame:
-    """Add a column for each of ``values``: its sum over the earlier rows of the group, or 0.
-
-    Rows are taken in the order of ``shard`` and then of ``order``. Each shard is summed by a task
-    of its own, and only one total per shard is ever brought together.
+    Each shard is folded by a task of its own, and only one value per shard is ever brought
+    together. That takes two scans of the rows. Without a ``shard`` each group is a single window,
+    which is for groups that are known to be small.
     """
 
-    def add(left: Column, right: Column) -> Column:
-        return F.coalesce(left, F.lit(0)) + F.coalesce(right, F.lit(0))
-
-    return _fold_earlier_rows(rows, values, F.sum, add, shard, order, by)
-
-
-def max_before(
-    rows: DataFrame,
-    values: Mapping[str, Column],
-    *,
-    shard: Column,
-    order: Sequence[Column | str],
-    by: Sequence[str] = (),
-) -> DataFrame:
-    """Like :func:`sum_before` for the maximum, which is null on the first row of a group."""
-    return _fold_earlier_rows(rows, values, F.max, F.greatest, shard, order, by)
+    keys: Sequence[Column | str]
+    shard: Column | None = None
+    by: Sequence[str] = ()
+
+    @classmethod
+    def of_batches(cls, n_batches: int) -> "RowOrder":
+        """The order of a table that has one row for each of ``n_batches`` batch ids."""
+        if n_batches <= 2**_BATCH_SHARD_BITS:
+            return cls(["batch_id"])
+        return cls(["batch_id"], F.shiftright("batch_id", _BATCH_SHARD_BITS))
+
+    def sum_before(self, rows: DataFrame, **values: Column | str) -> DataFrame:
+        """Add a column for each of ``values``: its sum over the earlier rows, or 0."""
+
+        def add(left: Column, right: Column) -> Column:
+            return F.coalesce(left + right, left, right)
+
+        return self._fold_earlier(rows, values, F.sum, add).fillna(0, list(values))
+
+    def max_before(self, rows: DataFrame, **values: Column | str) -> DataFrame:
+        """Add a column for each of ``values``: its maximum over the earlier rows, or null."""
+        return self._fold_earlier(rows, values, F.max, F.greatest)
+
+    def _fold_earlier(
+        self,
+        rows: DataFrame,
+        values: Mapping[str, Column | str],
+        fold: Callable[[Column | str], Column],
+        combine: Callable[[Column, Column], Column],
+    ) -> DataFrame:
+        def earlier(value: Column | str, groups: Sequence[str], order: Sequence) -> Column:
+            window = Window.partitionBy(*groups).orderBy(*order)
+            return fold(value).over(window.rowsBetween(Window.unboundedPreceding, -1))
+
+        if self.shard is None:
+            return rows.withColumns(
+                {name: earlier(value, self.by, self.keys) for name, value in values.items()}
+            )
+
+        shard = ["_shard", *self.by]
+        sharded = rows.withColumn("_shard", self.shard)
+        carried = (
+            sharded.groupBy(*shard)
+            .agg(*(fold(value).alias(name) for name, value in values.items()))
+            .select(*shard, *(earlier(x, self.by, ["_shard"]).alias(f"_{x}") for x in values))
+        )
+        folded = (
+            combine(F.col(f"_{name}"), earlier(value, shard, self.keys)).alias(name)
+            for name, value in values.items()
+        )
+        return sharded.join(carried.hint("shuffle_hash"), shard).select(*rows.columns, *folded)
 
 
 def in_later_half(rows: DataFrame) -> Column:
@@ -83,7 +82,7 @@ def in_later_half(rows: DataFrame) -> Column:
     The boundary is looked up now, so that scans can skip the files of the other half.
     """
     ids = materialize(rows.select("batch_id").distinct())
-    ranked = sum_before(ids.rows, {"position": F.lit(1)}, shard=batch_shard(), order=["batch_id"])
+    ranked = RowOrder.of_batches(ids.n_rows).sum_before(ids.rows, position=F.lit(1))
     boundary = F.min(F.when(F.col("position") == ids.n_rows // 2, F.col("batch_id")))
     return F.col("batch_id") >= F.lit(ranked.agg(boundary).first()[0]).cast("long")
 

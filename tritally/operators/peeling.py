@@ -10,9 +10,8 @@ tables are merely scanned against the small set of removed members, and nothing
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tritally import settings
@@ -27,50 +26,49 @@ from tritally.storage.scratch import ScratchTable, materialize
 _REWRITE_SHARE = 0.1
 
 
-@dataclass(frozen=True)
 class _Peeler:
-    """``roles`` names the columns of each member within a clique; ``member`` those on its own."""
-
-    roles: Sequence[Sequence[str]]
-    member: Sequence[str]
-    min_support: int
-    by: Sequence[str]
+    """Removes members below ``min_support``. ``roles`` names each member's columns in a clique."""
+
+    def __init__(self, roles: Sequence[Sequence[str]], min_support: int, by: Sequence[str]) -> None:
+        self._roles = roles
+        self._min_support = min_support
+        self._by = by
+        # With names of its own, a member is renamed alike for every role. Spark then recognizes
+        # the joins' tables as one and broadcasts it once.
+        member = [f"member_{index}" for index in range(len(roles[0]))]
+        members = (
+            F.struct(*(F.col(old).alias(new) for old, new in zip(role, member, strict=True)))
+            for role in roles
+        )
+        self._keys = [*by, *member]
+        self._each_member = F.inline(F.array(*members))
+        self._is_weak = F.col("support") < min_support
 
     def peel(self, cliques: DataFrame) -> DataFrame:
         """The members that remain in the end, with their ``support`` among the remaining."""
         rewritten = None
         while True:
-            counted = self._count(cliques, "support")
-            support = materialize(counted, n_weak=F.count_if(self._is_weak()))
-            removed, n_removed = support.rows.where(self._is_weak()), support.stats["n_weak"]
+            support = materialize(self._count(cliques, "support"), n_weak=F.count_if(self._is_weak))
+            removed, n_removed = support.rows.where(self._is_weak), support.stats["n_weak"]
             if not n_removed:
                 return support.rows
 
             while self._is_few(n_removed, support):
-                weakened = self._after_removal(cliques, support.rows, removed, n_removed, "inner")
-                weak = materialize(weakened.where(self._is_weak()))
+                left_over = self._support_without(removed, n_removed, cliques, support.rows)
+                weak = materialize(left_over.where(self._is_weak))
                 if weak.n_rows == n_removed:
-                    final = self._after_removal(cliques, support.rows, removed, n_removed, "left")
-                    return final.where(~self._is_weak())
+                    return left_over.where(~self._is_weak)
                 removed, n_removed = weak.rows, weak.n_rows
 
-            marked = self._mark_lost(cliques, removed, n_removed)
-            survivors = materialize(marked.where(~F.col("is_lost")).drop("is_lost"))
+            survivors = materialize(self._cliques_with(removed, n_removed, cliques, wanted=False))
             support.discard()
             if rewritten:
                 rewritten.discard()
             rewritten, cliques = survivors, survivors.rows
 
-    @property
-    def _keys(self) -> list[str]:
-        return [*self.by, *self.member]
-
-    def _is_weak(self) -> Column:
-        return F.col("support") < self.min_support
-
     def _max_weakened(self, n_removed: int) -> int:
         """A bound on the members that lose support: each removal takes few cliques with it."""
-        return n_removed * (self.min_support - 1) * len(self.roles)
+        return n_removed * (self._min_support - 1) * len(self._roles)
 
     def _is_few(self, n_removed: int, support: ScratchTable) -> bool:
         n_values = self._max_weakened(n_removed) * len(support.rows.columns)
@@ -78,45 +76,42 @@ class _Peeler:
         return can_broadcast and n_removed <= _REWRITE_SHARE * support.n_rows
 
     def _members(self, cliques: DataFrame) -> DataFrame:
-        members = (
-            F.struct(*(F.col(old).alias(new) for old, new in zip(role, self.member, strict=True)))
-            for role in self.roles
-        )
-        return cliques.select(*self.by, F.inline(F.array(*members)))
+        return cliques.select(*self._by, self._each_member)
 
     def _count(self, cliques: DataFrame, name: str) -> DataFrame:
         return self._members(cliques).groupBy(*self._keys).agg(F.count("*").alias(name))
 
-    def _mark_lost(self, cliques: DataFrame, removed: DataFrame, n_removed: int) -> DataFrame:
-        """The cliques with ``is_lost``, which is true if one of their members is removed."""
+    def _cliques_with(
+        self, removed: DataFrame, n_removed: int, cliques: DataFrame, wanted: bool = True
+    ) -> DataFrame:
+        """The cliques that have a removed member or, if that is not ``wanted``, the others."""
         flagged = removed.select(*self._keys, F.lit(True))
-        flags = [f"_lost_{index}" for index in range(len(self.roles))]
+        flags = [f"_removed_{index}" for index in range(len(self._roles))]
         hot_keys = HotKeys(self._members(cliques))
         marked = cliques
-        for role, flag in zip(self.roles, flags, strict=True):
-            on = [*self.by, *role]
+        for role, flag in zip(self._roles, flags, strict=True):
+            on = [*self._by, *role]
             marked = skew_safe_join(
                 marked, flagged.toDF(*on, flag), on, "left", table_rows=n_removed, hot_keys=hot_keys
             )
-        return marked.select(*cliques.columns, F.coalesce(*flags, F.lit(False)).alias("is_lost"))
+        return marked.where(F.coalesce(*flags).isNotNull() == wanted).select(*cliques.columns)
 
-    def _after_removal(
-        self, cliques: DataFrame, support: DataFrame, removed: DataFrame, n_removed: int, how: str
+    def _support_without(
+        self, removed: DataFrame, n_removed: int, cliques: DataFrame, support: DataFrame
     ) -> DataFrame:
-        """The support left to the members that lose some (``inner``), or to all (``left``)."""
-        lost = self._count(self._mark_lost(cliques, removed, n_removed).where("is_lost"), "lost")
+        """The support that every member keeps once the cliques of the removed ones are gone."""
+        lost = self._count(self._cliques_with(removed, n_removed, cliques), "lost")
         bound = self._max_weakened(n_removed)
         left_over = F.col("support") - F.coalesce("lost", F.lit(0))
-        return skew_safe_join(support, lost, self._keys, how, table_rows=bound).select(
-            *self._keys, left_over.alias("support")
-        )
+        joined = skew_safe_join(support, lost, self._keys, "left", table_rows=bound)
+        return joined.select(*self._keys, left_over.alias("support"))
 
 
 def k_core(graph: Graph, k: int) -> DataFrame:
     """The largest set of vertices in which each has at least ``k`` neighbors (``core_degree``)."""
     require_positive(k=k)
-    peeler = _Peeler(roles=[["u"], ["v"]], member=["vertex"], min_support=k, by=graph.by)
-    return peeler.peel(graph.edges).withColumnRenamed("support", "core_degree")
+    peeler = _Peeler(roles=[["u"], ["v"]], min_support=k, by=graph.by)
+    return peeler.peel(graph.edges).toDF(*graph.by, "vertex", "core_degree")
 
 
 def k_truss(graph: Graph, k: int) -> DataFrame:
@@ -124,5 +119,5 @@ def k_truss(graph: Graph, k: int) -> DataFrame:
     require_positive(k=k)
     if k <= 2:
         return edge_support(graph)
-    peeler = _Peeler(roles=SIDES, member=["u", "v"], min_support=k - 2, by=graph.by)
-    return peeler.peel(materialize(list_triangles(graph)).rows)
+    peeler = _Peeler(roles=SIDES, min_support=k - 2, by=graph.by)
+    return peeler.peel(materialize(list_triangles(graph)).rows).toDF(*graph.by, "u", "v", "support")

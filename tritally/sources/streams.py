@@ -1,5 +1,6 @@
 """Where streams come from: files, a socket, or a recording that is played back in order."""
 
+import re
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, replace
@@ -64,7 +65,8 @@ class StreamSource:
         if Location(spark, path).is_file():
             # The file source takes folders and patterns only, so a file is named by a pattern.
             folder, slash, name = path.rpartition("/")
-            path = f"{folder}{slash}{{{name}}}"
+            escaped = re.sub(r"[][{},*?\\]", r"\\\g<0>", name)
+            path = f"{folder}{slash}{{{escaped}}}"
         declared = "line string" if source_format == "text" else schema
         return cls(reader.schema(declared).load(path), interval)
 

@@ -17,7 +17,7 @@ from tritally.operators.frequencies import (
     non_null_items,
     top_items,
 )
-from tritally.operators.ordering import batch_shard, sum_before
+from tritally.operators.ordering import RowOrder
 from tritally.operators.sketch_accuracy import accuracy, moments_from_cells
 from tritally.operators.sketches import CELL_SCHEMA, Sketch, SketchSpec, merge_sketches
 from tritally.sources.item_text import bad_tokens, parse_tokens
@@ -84,9 +84,8 @@ class ThresholdJob(StreamJob):
         n_items = counts.stats["n_items"]
         if self._threshold is None or self.n_total + n_items < self._threshold:
             return F.lit(True), n_items
-        sizes = merge_counts(counts.rows.drop("item"))
-        ahead = {"ahead": F.col("freq")}
-        ranked = sum_before(sizes, ahead, shard=batch_shard(), order=["batch_id"])
+        sizes = materialize(merge_counts(counts.rows.drop("item")))
+        ranked = RowOrder.of_batches(sizes.n_rows).sum_before(sizes.rows, ahead="freq")
         admitted = ranked.where(F.col("ahead") < self._threshold - self.n_total)
         last_batch_id, n_admitted = admitted.agg(F.max("batch_id"), F.sum("freq")).first()
         return F.col("batch_id") <= last_batch_id, n_admitted

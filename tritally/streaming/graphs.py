@@ -12,7 +12,7 @@ from tritally.functions.numeric import total
 from tritally.operators.coloring import share_a_color
 from tritally.operators.graph import Graph, each_end, join_both_ends, ordered_ends, simple_edges
 from tritally.operators.joins import stack
-from tritally.operators.ordering import batch_shard, sum_before
+from tritally.operators.ordering import RowOrder
 from tritally.operators.triangles import count_triangles, list_triangles
 from tritally.storage.scratch import materialize
 from tritally.storage.store import Commit
@@ -126,11 +126,11 @@ class SampledTriangleLog(StreamJob):
         commit.values["priority_limit"] = limit
         sample = commit.replace("sample", candidates.rows.where(priority < limit))
 
-        growth = materialize(_growth_by_batch(Graph(sample.rows), rows)).rows
-        earlier = {"edges": F.col("new_edges"), "triangles": F.col("new_triangles")}
+        growth = materialize(_growth_by_batch(Graph(sample.rows), rows))
         rate = limit / self._PRIORITIES
         log = (
-            sum_before(growth, earlier, shard=batch_shard(), order=["batch_id"])
+            RowOrder.of_batches(growth.n_rows)
+            .sum_before(growth.rows, edges="new_edges", triangles="new_triangles")
             .where(F.col("n_rows") > 0)
             .select(
                 "batch_id",

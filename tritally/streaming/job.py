@@ -10,9 +10,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tritally import settings
 from tritally.functions.numeric import total
-from tritally.operators.ordering import batch_shard, sum_before
+from tritally.operators.ordering import RowOrder
 from tritally.sources.streams import StreamSource
-from tritally.storage.scratch import scratch_scope
+from tritally.storage.scratch import materialize, scratch_scope
 from tritally.storage.store import Commit, Store
 
 _POLL_SECONDS = 0.2
@@ -129,15 +129,14 @@ def append_to_log(commit: Commit, increments: DataFrame, **totals: str) -> None:
     ``increments`` has one row per ``batch_id``. ``totals`` maps the name of each running total to
     the column that it adds up. The totals are carried from commit to commit under those names.
     """
-    steps = {name: F.col(step) for name, step in totals.items()}
-    log = sum_before(increments, steps, shard=batch_shard(), order=["batch_id"])
+    added = {name: total(step) for name, step in totals.items()}
+    batches = materialize(increments, **added, **batch_bounds())
+    require_batch_order(commit, batches.stats)
+
+    log = RowOrder.of_batches(batches.n_rows).sum_before(batches.rows, **totals)
     for name, step in totals.items():
         # Passing it as text keeps a total exact beyond 64 bits.
         carried = F.lit(str(commit.values.get(name, 0))).cast(increments.schema[step].dataType)
         log = log.withColumn(name, carried + F.col(name) + F.col(step))
-
-    added = {name: total(step) for name, step in totals.items()}
-    written = commit.append("log", log, **added, **batch_bounds())
-    require_batch_order(commit, written.stats)
-    for name in totals:
-        commit.add(name, written.stats[name])
+        commit.add(name, batches.stats[name])
+    commit.append("log", log)

@@ -13,7 +13,7 @@ from tritally.arguments import require_positive
 from tritally.functions.numeric import total
 from tritally.operators.frequencies import COUNT_SCHEMA, as_counts, merge_counts
 from tritally.operators.joins import skew_safe_join, stack
-from tritally.operators.ordering import batch_shard, max_before
+from tritally.operators.ordering import RowOrder
 from tritally.storage.scratch import materialize
 from tritally.storage.store import Commit
 from tritally.streaming.job import StreamJob, batch_bounds, require_batch_order
@@ -101,9 +101,8 @@ class ClosingWindows(StreamJob):
         require_batch_order(commit, batches.stats)
         commit.values["clock"] = batches.stats["clock"]
 
-        clocks = max_before(
-            batches.rows, {"clock": F.col("latest")}, shard=batch_shard(), order=["batch_id"]
-        ).select("batch_id", F.greatest("clock", carried).alias("clock"))
+        clocks = RowOrder.of_batches(batches.n_rows).max_before(batches.rows, clock="latest")
+        clocks = clocks.select("batch_id", F.greatest("clock", carried).alias("clock"))
         timed = skew_safe_join(rows, clocks, ["batch_id"], table_rows=batches.n_rows)
         is_late = self._is_closed_at(F.col("clock"))
         commit.append("late_rows", timed.where(is_late).select(*rows.columns))
