@@ -1,13 +1,14 @@
 """Committed tables and scratch tables."""
 
+from collections import Counter
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_rows, frame, item_frame, session_settings
-from tritally.operators.frequencies import COUNT_SCHEMA, merge_counts
+from tests.helpers import assert_rows, item_frame, session_settings
+from tritally.operators.frequencies import as_counts, merge_counts
 from tritally.settings import CHECKPOINT_DIR
 from tritally.storage import store as store_module
 from tritally.storage.scratch import materialize, scratch_path, scratch_scope
@@ -58,13 +59,20 @@ def test_the_slower_of_two_writers_fails_instead_of_undoing_the_other(spark, tmp
     assert Store(spark, tmp_path).values == {"seen": 1}
 
 
-def test_upserted_parts_are_folded_without_changing_the_table(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_UPSERT_PARTS", 2)
+def test_small_loads_are_folded_without_rewriting_a_large_part(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store_module, "LOADS_PER_FOLD", 2)
+    loads = [range(100), *([0, -n] for n in range(1, 7))]
     store = Store(spark, tmp_path)
-    for load in range(1, 4):
+    for items in loads:
         with store.commit() as commit:
-            commit.upsert("counts", frame(spark, [(0, 1), (load, 5)], COUNT_SCHEMA), merge_counts)
-    assert_rows(store.read("counts"), [(0, 3), (1, 5), (2, 5), (3, 5)])
+            commit.upsert("counts", as_counts(item_frame(spark, items)), merge_counts)
+            commit.append("log", item_frame(spark, items))
+    everything = [item for items in loads for item in items]
+    assert_rows(merge_counts(store.read("counts")), Counter(everything).items())
+    assert_rows(store.read("log"), [(item,) for item in everything])
+    for table in store.tables:
+        commits = {Path(name).parents[1].name for name in store.read(table).inputFiles()}
+        assert commits == {"commit=2", "commit=6"}
 
 
 def test_other_settings_are_refused_but_a_reader_needs_none(spark, tmp_path):

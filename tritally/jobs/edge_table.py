@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tritally.operators.graph import ordered_ends
 from tritally.operators.joins import skew_safe_join
-from tritally.storage.scratch import materialize
+from tritally.storage.scratch import materialize, scratch_scope
 from tritally.storage.store import Store
 
 
@@ -45,6 +45,7 @@ class EdgeTable:
             commit.upsert("edges", _sightings(edges.withColumn("batch_id", F.lit(None))), _merge)
             commit.values["has_initial_edges"] = True
 
+    @scratch_scope()
     def merge(self, arrivals: DataFrame) -> None:
         """Insert new edges and update known ones, leaving out the batches merged before."""
         merged = self._store.read("batches", "batch_id bigint")
@@ -54,7 +55,7 @@ class EdgeTable:
         load = skew_safe_join(arrivals, fresh.rows, ["batch_id"], table_rows=fresh.n_rows)
         with self._store.commit() as commit:
             commit.upsert("edges", _sightings(load), _merge)
-            commit.upsert("batches", fresh.rows, lambda batches: batches.distinct())
+            commit.append("batches", fresh.rows)
 
     def read(self) -> DataFrame:
         schema = "u bigint, v bigint, times_seen bigint, first_batch_id bigint"

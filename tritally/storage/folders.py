@@ -29,13 +29,15 @@ class Location:
         """True if the path exists or, read as a glob pattern, matches something."""
         return bool(self.file_system.globStatus(self.hadoop_path))
 
+    def folders(self) -> list[str]:
+        """The names of the folders in this one."""
+        entries = self.file_system.listStatus(self.hadoop_path) if self.exists() else []
+        return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
+
     def numbered_children(self, prefix: str) -> list[int]:
-        """The ascending numbers ``n`` of the entries named ``<prefix><n>`` in this folder."""
-        if not self.exists():
-            return []
-        entries = self.file_system.listStatus(self.hadoop_path)
-        names = (entry.getPath().getName() for entry in entries)
-        return sorted(int(name.removeprefix(prefix)) for name in names if name.startswith(prefix))
+        """The ascending numbers ``n`` of the folders named ``<prefix><n>`` in this one."""
+        names = (name for name in self.folders() if name.startswith(prefix))
+        return sorted(int(name.removeprefix(prefix)) for name in names)
 
     def make_folder(self) -> None:
         self.file_system.mkdirs(self.hadoop_path)
@@ -59,7 +61,7 @@ class Location:
         draft = Location(self._spark, f"{self.path}.{uuid.uuid4().hex}.draft")
         stream = self.file_system.create(draft.hadoop_path, False)
         try:
-            stream.write(bytearray(json.dumps(content, indent=1).encode()))
+            stream.write(bytearray(json.dumps(content).encode()))
         finally:
             stream.close()
         draft.move_to(self)

@@ -2,7 +2,7 @@
 
 Plain Parquet has no transactions, yet a job must keep its tables in step and survive being stopped
 at any moment. So every change goes into a new folder ``commit=<n>/<table>``, and a small manifest
-is written last. The newest manifest says which commits make up each table. A commit without a
+is written last. The newest manifest says which folders make up each table. A commit without a
 manifest was interrupted and is never read. Nothing is overwritten or deleted.
 
 One process writes to a store at a time; any number may read it.
@@ -10,9 +10,9 @@ One process writes to a store at a time; any number may read it.
 
 import copy
 import json
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -20,19 +20,25 @@ from pyspark.sql.types import StructType
 from tritally.storage.folders import Location
 from tritally.storage.tables import WrittenTable, write_table
 
+# Reduces any rows of a keyed table to one per key.
+Merge = Callable[[DataFrame], DataFrame]
+
+# After this many loads their parts are folded into one, so that a long stream leaves few files.
+LOADS_PER_FOLD = 16
+# An appended part of this size is never rewritten just to save files.
+_LARGE_PART_ROWS = 10_000_000
 _COMMIT_PREFIX = "commit="
 _MANIFEST = "_manifest.json"
-# An upserted table is rewritten as one part once it has this many.
-MAX_UPSERT_PARTS = 16
 
 
 class SettingsMismatch(ValueError):
     """Stored results were made with other settings than those now asked for."""
 
 
-def _commits_of(manifest: Mapping[str, Any], table: str) -> list[int]:
-    spans = manifest["tables"].get(table, {}).get("commits", [])
-    return [number for first, last in spans for number in range(first, last + 1)]
+class _Part(NamedTuple):
+    folder: str
+    n_rows: int
+    is_folded: bool
 
 
 class Store:
@@ -45,12 +51,12 @@ class Store:
     def __init__(
         self, spark: SparkSession, path: str, settings: Mapping[str, Any] | None = None
     ) -> None:
-        self.spark = spark
-        self.path = str(path).rstrip("/")
-        self._numbers = Location(spark, self.path).numbered_children(_COMMIT_PREFIX)
+        self._spark = spark
+        self._root = Location(spark, path)
+        self.path = self._root.path.rstrip("/")
+        self._numbers = self._root.numbered_children(_COMMIT_PREFIX)
         wanted = json.loads(json.dumps(settings))
-        empty = {"commit": -1, "settings": wanted, "values": {}, "tables": {}}
-        self._manifest = self._newest_manifest() or empty
+        self._manifest = self._newest_manifest() or {"settings": wanted, "values": {}, "tables": {}}
         if settings is not None and self.settings != wanted:
             raise SettingsMismatch(f"{self.path} was written with {self.settings}, not {wanted}")
 
@@ -69,90 +75,114 @@ class Store:
 
     def read(self, table: str, empty_schema: str | None = None) -> DataFrame:
         """The rows of ``table``. Before its first commit it is empty, if a schema is given."""
-        if table in self._manifest["tables"]:
-            schema = StructType.fromJson(self._manifest["tables"][table]["schema"])
-            parts = [self._part(number, table) for number in _commits_of(self._manifest, table)]
-            return self.spark.read.schema(schema).parquet(*parts)
+        if table in self.tables:
+            return self._scan(table, self._parts(table))
         if empty_schema is None:
             raise FileNotFoundError(f"{self.path} has no table {table!r}")
-        return self.spark.createDataFrame([], empty_schema).limit(0)
+        # The limit tells the optimizer that there are no rows, so it drops the branch from plans.
+        return self._spark.createDataFrame([], empty_schema).limit(0)
 
     @contextmanager
     def commit(self) -> Iterator["Commit"]:
         """Gather changes, and publish them all if the ``with`` block ends without an error."""
         number = self._numbers[-1] + 1 if self._numbers else 0
-        if Location(self.spark, self._part(number, "")).exists():
+        folder = f"{_COMMIT_PREFIX}{number}"
+        if (self._root / folder).exists():
             raise FileExistsError(f"another process has written to {self.path} since it was opened")
         self._numbers.append(number)
-        manifest = copy.deepcopy(self._manifest) | {"commit": number}
-        yield Commit(self, manifest)
-        Location(self.spark, self._part(number, _MANIFEST)).write_json(manifest)
+        manifest = copy.deepcopy(self._manifest)
+        yield Commit(self, folder, manifest)
+        (self._root / f"{folder}/{_MANIFEST}").write_json(manifest)
         self._manifest = manifest
 
     def superseded_paths(self) -> list[str]:
-        """Table folders that no longer count, for a retention policy to act on."""
-        paths = []
-        for table in self.tables:
-            current = _commits_of(self._manifest, table)
-            replaced = set(range(self._manifest["commit"])).difference(current)
-            paths += [self._part(number, table) for number in sorted(replaced)]
-        return [path for path in paths if Location(self.spark, path).exists()]
+        """The table folders that no longer count. Ask only while no job writes to the store."""
+        current = {part.folder for table in self.tables for part in self._parts(table)}
+        commits = (f"{_COMMIT_PREFIX}{number}" for number in self._numbers)
+        written = (f"{name}/{child}" for name in commits for child in (self._root / name).folders())
+        return [f"{self.path}/{folder}" for folder in written if folder not in current]
+
+    def _parts(self, table: str) -> list[_Part]:
+        return [_Part(*part) for part in self._manifest["tables"].get(table, {}).get("parts", [])]
 
-    def _part(self, number: int, name: str) -> str:
-        return f"{self.path}/{_COMMIT_PREFIX}{number}/{name}"
+    def _scan(self, table: str, parts: Sequence[_Part]) -> DataFrame:
+        schema = StructType.fromJson(self._manifest["tables"][table]["schema"])
+        paths = (f"{self.path}/{part.folder}" for part in parts)
+        return self._spark.read.schema(schema).parquet(*paths)
 
     def _newest_manifest(self) -> dict[str, Any] | None:
         for number in reversed(self._numbers):
-            manifest = Location(self.spark, self._part(number, _MANIFEST))
+            manifest = self._root / f"{_COMMIT_PREFIX}{number}/{_MANIFEST}"
             if manifest.exists():
                 return manifest.read_json()
         return None
 
 
 class Commit:
-    """Changes to a store that no reader sees yet. Each table may be changed once."""
+    """Changes to a store that no reader sees yet. Each table may be changed once.
 
-    def __init__(self, store: Store, manifest: dict[str, Any]) -> None:
+    Every change returns just the rows that it wrote, with the aggregates ``stats`` over them.
+    """
+
+    def __init__(self, store: Store, folder: str, manifest: dict[str, Any]) -> None:
         self._store = store
-        self._manifest = manifest
+        self._folder = folder
+        self._tables: dict[str, Any] = manifest["tables"]
         self.values: dict[str, Any] = manifest["values"]
 
-    def append(self, table: str, rows: DataFrame, **stats: Column) -> WrittenTable:
-        """Add ``rows`` to the table. Returns just those rows, with the aggregates ``stats``."""
-        number = self._manifest["commit"]
-        written = write_table(rows, self._store._part(number, table), **stats)
-        new_table = {"schema": written.rows.schema.jsonValue(), "commits": []}
-        spans = self._manifest["tables"].setdefault(table, new_table)["commits"]
-        if spans and spans[-1][1] == number - 1:
-            spans[-1][1] = number
-        else:
-            spans.append([number, number])
-        return written
-
     def replace(self, table: str, rows: DataFrame, **stats: Column) -> WrittenTable:
         """Make ``rows`` the whole content of the table."""
-        self.retire(table)
-        return self.append(table, rows, **stats)
+        return self._write(table, [], rows, **stats)
 
-    def retire(self, table: str) -> None:
-        """Stop offering the table to readers."""
-        self._manifest["tables"].pop(table, None)
+    def append(self, table: str, rows: DataFrame, **stats: Column) -> WrittenTable:
+        """Add ``rows`` to the table."""
+        return self._write(table, self._folded_parts(table, None), rows, **stats)
 
-    def upsert(self, table: str, rows: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> None:
+    def upsert(self, table: str, rows: DataFrame, merge: Merge) -> WrittenTable:
         """Merge ``rows`` into a keyed table: new keys are inserted and known ones updated.
 
-        ``merge`` reduces any rows to one per key, and readers apply it to what they read. This lets
-        a small load write only its own keys; now and then the parts are folded into one.
+        A load writes only its own keys, so readers must apply ``merge`` to what they read.
         """
-        if len(_commits_of(self._manifest, table)) < MAX_UPSERT_PARTS:
-            self.append(table, merge(rows))
-        else:
-            self.replace(table, merge(self._store.read(table).unionByName(rows)))
+        return self._write(table, self._folded_parts(table, merge), merge(rows))
+
+    def retire(self, table: str) -> None:
+        """Stop offering the table to readers."""
+        self._tables.pop(table, None)
 
     def add(self, name: str, amount: int) -> None:
         """Add to a running total in ``values``."""
         self.values[name] = self.values.get(name, 0) + int(amount)
 
+    def _write(
+        self, table: str, kept: Sequence[_Part], rows: DataFrame, **stats: Column
+    ) -> WrittenTable:
+        folder = f"{self._folder}/{table}"
+        written = write_table(rows, f"{self._store.path}/{folder}", **stats)
+        parts = [*kept, _Part(folder, written.n_rows, is_folded=False)]
+        self._tables[table] = {"schema": written.rows.schema.jsonValue(), "parts": parts}
+        return written
+
+    def _folded_parts(self, table: str, merge: Merge | None) -> list[_Part]:
+        """The table's parts, after folding the recent ones if enough have gathered.
+
+        An older part is folded along only if it is no larger than the rest of the fold together.
+        So small loads never cause a large table to be rewritten.
+        """
+        parts = self._store._parts(table)
+        foldable = [part for part in parts if merge or part.n_rows < _LARGE_PART_ROWS]
+        chosen = [part for part in foldable if not part.is_folded]
+        if len(chosen) < LOADS_PER_FOLD:
+            return parts
+        for older in sorted(foldable, key=lambda part: part.n_rows):
+            if older.is_folded and older.n_rows <= sum(part.n_rows for part in chosen):
+                chosen.append(older)
+
+        rows = self._store._scan(table, chosen)
+        folder = f"{self._folder}/{table}.folded"
+        folded = write_table(merge(rows) if merge else rows, f"{self._store.path}/{folder}")
+        kept = [part for part in parts if part not in chosen]
+        return [*kept, _Part(folder, folded.n_rows, is_folded=True)]
+
 
 def save_table(
     rows: DataFrame, path: str, table: str, settings: Mapping[str, Any] | None = None

@@ -117,9 +117,8 @@ class FrequencyJob(ThresholdJob):
         self._spec = spec
 
     def absorb(self, counts: DataFrame, commit: Commit) -> None:
-        counts = counts.drop("batch_id")
-        commit.upsert("histogram", counts, merge_counts)
-        updated = merge_sketches(Sketch.build(counts, self._spec), self.sketch())
+        added = commit.upsert("histogram", counts.drop("batch_id"), merge_counts)
+        updated = merge_sketches(Sketch.build(added.rows, self._spec), self.sketch())
         commit.replace("sketch", updated.cells)
 
     def histogram(self) -> DataFrame:
