@@ -17,7 +17,8 @@ from tritally.jobs.summaries import load_sketch
 from tritally.operators.sketches import SketchSpec
 from tritally.settings import SHUFFLE_PARTITIONS, shuffle_partitions
 from tritally.sources.item_text import LINE_SCHEMA, parse_items
-from tritally.sources.streams import Replay, StreamSource
+from tritally.sources.replay import Replay
+from tritally.sources.streams import StreamSource
 from tritally.sources.tables import SCHEMAS
 from tritally.storage.store import SettingsMismatch
 from tritally.streaming.batch_logs import BatchSizeLog
@@ -41,7 +42,7 @@ ARGUMENTS = {"depth": 3, "width": 64, "left": 1, "right": 5, "k": 2}
 def replay(spark, slices, path=None):
     batched = [(batch_id, line) for batch_id, batch in enumerate(BATCHES) for line in batch]
     lines = [(line_id, *row) for line_id, row in enumerate(batched)]
-    return Replay.record(frame(spark, lines, LINE_SCHEMA), path, slices)
+    return Replay.of(frame(spark, lines, LINE_SCHEMA), path, slices)
 
 
 def publish(folder, name, lines):
@@ -69,7 +70,15 @@ def test_a_finished_job_reads_no_further_even_after_a_restart(spark, tmp_path):
         source = replay(spark, slices=3, path=tmp_path / "replay")
         job = BatchHistograms(spark, tmp_path / "state", RANGE, threshold=6).run(source)
     assert job.n_total == 8
-    assert source.pending.numbered_children("slice=") == [2]
+    assert (source.folder / "inbox").folders() == ["slice=0", "slice=1"]
+
+
+def test_a_replay_copies_only_what_a_job_gets_near(spark, tmp_path):
+    recording = spark.range(100).toDF("batch_id")
+    deliveries = Replay.of(recording, tmp_path, slices=50).pausing_after(slices=4).deliveries()
+    assert len(list(deliveries)) == 4
+    assert len(list(tmp_path.glob("*/slice=*"))) == 7
+    assert_rows(spark.read.parquet(f"{tmp_path}/inbox"), [(n, n // 2) for n in range(8)])
 
 
 def test_a_live_source_is_followed_until_the_threshold(spark, tmp_path):
@@ -176,7 +185,7 @@ def test_closed_windows_leave_the_state_and_late_rows_are_kept(spark, tmp_path):
     # Batch 1 falls just short of closing the first window, and batch 2 closes it for later ones.
     times = [(0, 5), (1, 19.999), (2, 6), (2, 20), (3, 7), (3, 11)]
     feed = [(n, 1, batch_id, at(second), n) for n, (batch_id, second) in enumerate(times)]
-    source = Replay.record(frame(spark, feed, SCHEMAS["item_feed"]), slices=2)
+    source = Replay.of(frame(spark, feed, SCHEMAS["item_feed"]), slices=2)
     job = ClosingWindows(spark, tmp_path, window_seconds=10, grace_seconds=10).run(source)
     assert_rows(job.late_rows().select("message_id", "batch_id"), [(4, 3)])
     assert_rows(job.store.read("closed_windows").select("n_on_time"), [(2,)])
@@ -191,7 +200,7 @@ def test_frequent_items_keep_their_bounds_with_few_counters(spark, tmp_path):
         for b in range(5)
     ]
     rows = [(b, item) for b, batch in enumerate(batches) for item in batch]
-    source = Replay.record(frame(spark, rows, "batch_id bigint, item bigint"), slices=5)
+    source = Replay.of(frame(spark, rows, "batch_id bigint, item bigint"), slices=5)
     job = FrequentItems(spark, tmp_path, capacity=39).run(source)
     assert job.counters().count() <= 39
     reported, truth = rows_of(job.above(0.06)), Counter(item for _, item in rows)
@@ -221,7 +230,7 @@ def test_a_colored_triangle_log_stores_only_one_colored_edges(spark, tmp_path):
     arrivals = [(0, 5, 3), (0, 2, 3), (1, 1, 5), (1, 3, 5)]
     job = TriangleLog(spark, tmp_path, AffineHash(1, 0, 2))
     job.start_from(edge_frame(spark, graphs.TRIANGLE))
-    job.run(Replay.record(frame(spark, arrivals, SCHEMAS["edge_arrivals"]), slices=2))
+    job.run(Replay.of(frame(spark, arrivals, SCHEMAS["edge_arrivals"]), slices=2))
     assert_rows(job.edges(), [(1, 3), (3, 5), (1, 5)])
     assert_rows(job.log().select("batch_id", "n_edges", "estimate"), [(0, 2, 0), (1, 3, 4)])
 
@@ -240,7 +249,7 @@ def test_a_fixed_sample_stays_fixed_and_close_despite_repeats(spark, tmp_path):
     edges = graphs.scattered(160, 24_000, seed=9)
     rows = [(n // 6000, *edge) for n, edge in enumerate(edges)]
     arrivals = frame(spark, rows, SCHEMAS["edge_arrivals"])
-    job = SampledTriangleLog(spark, tmp_path, capacity=3000).run(Replay.record(arrivals, slices=2))
+    job = SampledTriangleLog(spark, tmp_path, capacity=3000).run(Replay.of(arrivals, slices=2))
     assert job.sample().count() == 3000
     truths = [len(brute_force.triangles(edges[: 6000 * n])) for n in range(1, 5)]
     assert [row[-1] for row in rows_of(job.log())] == pytest.approx(truths, rel=0.15)

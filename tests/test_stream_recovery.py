@@ -1,12 +1,13 @@
-"""Every streaming job ends with the right result although it fails twice on the way.
+"""Every streaming job ends with the right result although it fails three times on the way.
 
-One failure comes after a micro-batch's tables are written but before they are committed. The other
-comes after the commit but before Spark has noted it, so that Spark offers the micro-batch again.
+The first failure comes while its input is being prepared. The second comes after a micro-batch's
+tables are written but before they are committed. The third comes after the commit but before Spark
+has noted it, so that Spark offers the micro-batch again.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial, partialmethod
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -17,7 +18,7 @@ from tritally.operators.frequencies import second_moment
 from tritally.plans import streams_sql as sql
 from tritally.plans.defaults import COUNT_SKETCH, ITEM_RANGE
 from tritally.sources.item_text import parse_items
-from tritally.sources.streams import Replay
+from tritally.sources.replay import Replay
 from tritally.sources.tables import read_table
 from tritally.storage.folders import Location
 from tritally.streaming import batch_logs, counts, frequency_job, graphs, ingest, summaries, windows
@@ -101,18 +102,33 @@ CASES = {
         lambda job: job.log().select("batch_id", "new_edges", "new_triangles", "triangles"),
         sql.STREAM_TRIANGLE_COUNT,
     ),
+    "edge sample": Case(
+        "edge_arrivals",
+        partial(graphs.SampledTriangleLog, capacity=1000),
+        lambda job: job.sample(),
+        "SELECT least(u, v), greatest(u, v), min(batch_id) FROM edge_arrivals "
+        "WHERE u <> v GROUP BY ALL",
+    ),
 }
 
 
-@pytest.mark.parametrize("case", CASES.values(), ids=CASES)
-def test_job_survives_failures_around_its_commit(spark, awkward_data, tmp_path, monkeypatch, case):
-    source = Replay.record(read_table(spark, awkward_data, case.table)).transform(case.prepare)
+def failing_write(file_name, after_writing):
+    """A stand-in for ``Location.write_json`` that fails on files of the given name."""
     write_json = Location.write_json
 
-    def fail(location, content, committed):
-        if committed:
+    def write(location, content):
+        is_target = file_name in location.path
+        if after_writing or not is_target:
             write_json(location, content)
-        raise OSError("injected failure")
+        if is_target:
+            raise OSError("injected failure")
+
+    return write
+
+
+@pytest.mark.parametrize("case", CASES.values(), ids=CASES)
+def test_job_survives_failures(spark, awkward_data, tmp_path, monkeypatch, case):
+    source = Replay.of(read_table(spark, awkward_data, case.table)).transform(case.prepare)
 
     def open_job():
         job = case.open_job(spark, tmp_path)
@@ -121,10 +137,10 @@ def test_job_survives_failures_around_its_commit(spark, awkward_data, tmp_path,
         return job
 
     open_job().run(source.pausing_after(slices=1))
-    for committed in (False, True):
+    for failure in (("copied-from", False), ("_manifest", False), ("_manifest", True)):
         with monkeypatch.context() as patch:
-            patch.setattr(Location, "write_json", partialmethod(fail, committed=committed))
-            with pytest.raises(StreamingQueryException, match="injected failure"):
+            patch.setattr(Location, "write_json", failing_write(*failure))
+            with pytest.raises((OSError, StreamingQueryException), match="injected failure"):
                 open_job().run(source)
     finished = open_job().run(source)
 

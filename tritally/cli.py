@@ -14,7 +14,8 @@ from tritally.jobs import edge_loading, triangle_counts
 from tritally.plans.catalog import all_queries
 from tritally.sources.edge_text import EdgeFiles
 from tritally.sources.item_text import LINE_SCHEMA
-from tritally.sources.streams import Replay, StreamSource
+from tritally.sources.replay import Replay
+from tritally.sources.streams import StreamSource
 from tritally.storage.folders import Location
 from tritally.storage.store import Store, save_table
 from tritally.streaming import frequency_job
@@ -71,7 +72,7 @@ def _open_lines(spark: SparkSession, args: argparse.Namespace) -> StreamSource:
     if not Location(spark, args.source).has_matches():
         raise FileNotFoundError(f"no recording at {args.source!r}")
     recording = spark.read.format(args.format).schema(LINE_SCHEMA).load(args.source)
-    return Replay.record(recording, f"{args.output}/replay")
+    return Replay.of(recording, f"{args.output}/replay")
 
 
 def _ingest_items(spark: SparkSession, args: argparse.Namespace) -> None:

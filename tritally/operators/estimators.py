@@ -95,7 +95,7 @@ def estimate_triangles(graph: Graph, **estimators: Estimator) -> DataFrame:
         )
         for index, estimator in enumerate(estimators.values())
     )
-    counts = count_triangles(Graph(stack(*samples), [*graph.by, "subgraph"]))
+    counts = count_triangles(Graph(stack(*samples), [*graph.by, "subgraph"], whole=graph))
     owner = F.col("subgraph") % len(estimators)
     return counts.groupBy(*graph.by).agg(
         *(
@@ -110,7 +110,7 @@ def estimates_by_run(graph: Graph, colorings: Sequence[Coloring]) -> DataFrame:
     graph.require_single()
     estimator = VertexColors(colorings)
     kept = estimator.subgraphs(graph).withColumnRenamed("subgraph", "run")
-    counts = count_edges_and_triangles(Graph(kept, ["run"]))
+    counts = count_edges_and_triangles(Graph(kept, ["run"], whole=graph))
     runs = kept.sparkSession.range(len(colorings)).select(F.col("id").cast("int").alias("run"))
     return with_zero_rows(runs, counts, ["run"]).select(
         "run",

@@ -62,11 +62,17 @@ class Graph:
 
     ``edges`` must hold every edge once with ``u < v`` and be cheap to scan again;
     :meth:`from_edges` sees to both. Operators that share a ``Graph`` share that preparation.
+
+    Subgraphs may name the ``whole`` that they were cut from. Triangle counting then ranks their
+    vertices by its degrees, and need not count degrees for each of them.
     """
 
-    def __init__(self, edges: DataFrame, by: Sequence[str] = ()) -> None:
+    def __init__(
+        self, edges: DataFrame, by: Sequence[str] = (), whole: "Graph | None" = None
+    ) -> None:
         self.edges = edges
         self.by = tuple(by)
+        self.whole = whole or self
 
     @classmethod
     def from_edges(cls, edges: DataFrame, by: Sequence[str] = ()) -> "Graph":

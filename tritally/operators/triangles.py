@@ -36,14 +36,15 @@ def each_side() -> Column:
 
 def _partitions(graph: Graph) -> int:
     """Tasks for the lists. Spark would choose their number by bytes, which understate the work."""
-    needed = graph.degrees.stats["inner_ends"] // (2 * _MIN_EDGES_PER_TASK) + 1
-    return min(needed, settings.shuffle_partitions(graph.edges.sparkSession))
+    needed = graph.degrees.stats["inner_ends"] // (2 * _MIN_EDGES_PER_TASK)
+    return min(max(needed, 2), settings.shuffle_partitions(graph.edges.sparkSession))
 
 
 def _target_lists(graph: Graph, label: str | None) -> ScratchTable:
     """One stored row per ``source``: its ``targets`` by rising rank, and their edges' labels."""
-    inner, n_inner = graph.degrees.rows.where(is_inner()), graph.degrees.stats["n_inner"]
-    edges = join_both_ends(graph.edges, inner, "degree", n_inner, graph.by)
+    degrees = graph.whole.degrees
+    inner, n_inner = degrees.rows.where(is_inner()), degrees.stats["n_inner"]
+    edges = join_both_ends(graph.edges, inner, "degree", n_inner, graph.whole.by)
     u_is_lower = F.col("u_degree") <= F.col("v_degree")
     target = F.struct(
         F.greatest("u_degree", "v_degree").alias("degree"),
@@ -58,7 +59,7 @@ def _target_lists(graph: Graph, label: str | None) -> ScratchTable:
             F.when(u_is_lower, F.col("u")).otherwise(F.col("v")).alias("source"),
             target.alias("target"),
         )
-        .repartition(_partitions(graph), *keys)
+        .repartition(_partitions(graph.whole), *keys)
         .groupBy(*keys)
         .agg(F.sort_array(F.collect_list("target")).alias("ranked"))
         .select(

@@ -1,23 +1,16 @@
-"""Where streams come from: files, a socket, or a recording that is played back in order."""
+"""Streams from files or from a socket."""
 
 import re
-import uuid
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, replace
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tritally.arguments import require_positive
 from tritally.storage.folders import Location
-from tritally.storage.scratch import scratch_path
 
 # A backlog is worked off in micro-batches of about this size, so a failure loses little.
 _BYTES_PER_MICRO_BATCH = 64 * 2**30
-_ROWS_PER_SLICE = 4_000_000_000
-_MIN_SLICES = 3
-_SLICE_PREFIX = "slice="
 
 
 @dataclass(frozen=True)
@@ -77,64 +70,3 @@ class StreamSource:
     def deliveries(self) -> Iterator[None]:
         """Yield whenever there is input to read. The reader drains it before asking again."""
         yield
-
-
-@dataclass(frozen=True, kw_only=True)
-class Replay(StreamSource):
-    """A recorded stream, played back as whole batches in ascending ``batch_id``.
-
-    The recording is cut into slices of consecutive batches, each a folder of any number of files.
-    They are moved one by one into an inbox that Spark's file source watches, so that each slice is
-    one micro-batch. What has not been delivered stays in place for a later run.
-    """
-
-    pending: Location
-    inbox: Location
-    max_deliveries: int | None = None
-
-    @classmethod
-    def record(
-        cls, recording: DataFrame, path: str | None = None, slices: int | None = None
-    ) -> "Replay":
-        """Cut ``recording`` into slices under ``path``, which is a scratch folder by default.
-
-        This needs no shuffle. If ``path`` holds a playback already, that one is continued.
-        """
-        spark = recording.sparkSession
-        folder = Location(spark, path or scratch_path(spark, "replay"))
-        index = folder / "index.json"
-        if not index.exists():
-            # A new name per attempt, so that an interrupted one is not in the way.
-            name = f"pending-{uuid.uuid4().hex}"
-            _write_slices(recording, (folder / name).path, slices)
-            (folder / "inbox").make_folder()
-            index.write_json({"pending": name})
-        reader = spark.readStream.schema(recording.schema).option("recursiveFileLookup", True)
-        pending, inbox = folder / index.read_json()["pending"], folder / "inbox"
-        return cls(reader.parquet(inbox.path), pending=pending, inbox=inbox)
-
-    def pausing_after(self, slices: int) -> "Replay":
-        """The same playback, but a run over it ends after this many further slices."""
-        return replace(self, max_deliveries=slices)
-
-    def deliveries(self) -> Iterator[None]:
-        if self.inbox.numbered_children(_SLICE_PREFIX):
-            # An earlier run may have stopped before it finished the last slice delivered.
-            yield
-        for number in self.pending.numbered_children(_SLICE_PREFIX)[: self.max_deliveries]:
-            name = f"{_SLICE_PREFIX}{number}"
-            (self.pending / name).move_to(self.inbox / name)
-            yield
-
-
-def _write_slices(recording: DataFrame, path: str, slices: int | None) -> None:
-    """Write one folder per slice. The slices cover equal spans of batch ids."""
-    if slices is not None:
-        require_positive(slices=slices)
-    first, last, n_rows = recording.agg(F.min("batch_id"), F.max("batch_id"), F.count("*")).first()
-    slices = slices or max(_MIN_SLICES, n_rows // _ROWS_PER_SLICE)
-    # Any rising function of the batch id keeps batches whole and in order, so it does no harm that
-    # doubles cannot tell all large ids apart.
-    start, span = (float(first), float(last - first + 1)) if n_rows else (0.0, 1.0)
-    number = F.least(F.floor((F.col("batch_id") - start) * slices / span), F.lit(slices - 1))
-    recording.withColumn("slice", number).write.partitionBy("slice").parquet(path)

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tritally.operators.graph import Graph
-from tritally.sources.streams import Replay, StreamSource
+from tritally.sources.replay import Replay
+from tritally.sources.streams import StreamSource
 
 SCHEMAS = {
     "edge_lines": "line_id bigint, dataset string, line string",
@@ -42,4 +43,4 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> StreamSource:
 
 def replay_table(spark: SparkSession, data_dir: str, name: str, *columns: str) -> Replay:
     """Stream a table in ascending ``batch_id``: the named columns, or else all."""
-    return Replay.record(read_table(spark, data_dir, name).select(*(columns or ["*"])))
+    return Replay.of(read_table(spark, data_dir, name).select(*(columns or ["*"])))
