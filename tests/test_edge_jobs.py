@@ -29,7 +29,8 @@ def test_a_rerun_replaces_the_loaded_edges_and_the_quarantine(spark, edge_files,
     good = [(GOOD, 1, 2), (GOOD, 2, 3), (GOOD, 3, 1), (GOOD, 3, 3)]
     assert_rows(store.read("edges"), [*good, ("bad.txt", 1, 2), ("bad.txt", 2, 1)])
     bad = [(1, "src,dst", "bad_number"), (3, "", "blank"), (4, "1,2,3", "wrong_fields")]
-    assert_rows(store.read("quarantine"), [("bad.txt", *row) for row in bad])
+    bad_file = f"file:{edge_files}/bad.txt"
+    assert_rows(store.read("quarantine"), [("bad.txt", *row, bad_file) for row in bad])
 
 
 def test_strict_loading_writes_no_edge_of_a_refused_file(spark, edge_files, tmp_path):
@@ -46,7 +47,7 @@ def test_lines_keep_their_numbers_when_files_are_read_in_blocks(spark, tmp_path)
     (tmp_path / "c.txt.gz").write_bytes(gzip.compress(text.encode()))
     small_blocks = {"spark.sql.files.maxPartitionBytes": 3000, "spark.sql.files.openCostInBytes": 0}
     with session_settings(spark, small_blocks):
-        bad = bad_lines(read_checked_lines(spark, f"{tmp_path}/*.txt*")).drop("problem")
+        bad = bad_lines(read_checked_lines(spark, f"{tmp_path}/*.txt*")).drop("problem", "file")
     names = ("a.txt", "b.txt", "c.txt.gz")
     assert_rows(bad, [(name, n, str(n)) for name in names for n in range(3, 3001, 3)])
 

@@ -24,12 +24,14 @@ class HotKeys:
     ``4 * partitions`` of them whatever the size of the input, and they can always be broadcast.
     """
 
-    def __init__(self, keys: DataFrame) -> None:
+    def __init__(self, keys: DataFrame | None) -> None:
         self._keys = keys
 
     @cached_property
     def table(self) -> DataFrame | None:
         """Each hot key with the number of ``_pieces`` to cut it into, or None if there is none."""
+        if self._keys is None:
+            return None
         spark = self._keys.sparkSession
         min_rows = settings.min_hot_key_rows(spark)
         fraction = min(1.0, _SAMPLE_HITS / min_rows)
@@ -44,6 +46,10 @@ class HotKeys:
         return counts.rows.where(F.col("count") > piece_size).select(*self._keys.columns, pieces)
 
 
+# For facts whose keys are known to be unique.
+NO_HOT_KEYS = HotKeys(None)
+
+
 def _with_pieces(rows: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add each row's number of ``_pieces``. A null key matches nothing, but it too can be hot."""
     listed = hot.toDF(*(f"_hot_{key}" for key in keys), "_pieces")

@@ -1,0 +1,66 @@
+"""The triangles that new edges add to a graph, found without going over the rest of it again.
+
+A new edge can only be closed by a neighbor of its lower-degree end. So the rows produced are in
+proportion to those degrees, and an edge to a hub costs no more than any other. As long as the new
+edges are few enough to broadcast, the known ones are scanned but never shuffled.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tritally.functions.numeric import quotient
+from tritally.operators.graph import each_direction, each_end, join_both_ends, ordered_ends
+from tritally.operators.joins import NO_HOT_KEYS, HotKeys, skew_safe_join, stack
+from tritally.storage.scratch import materialize
+
+
+def _join_by_edge(edges: DataFrame, table: DataFrame, n_rows: int, how: str) -> DataFrame:
+    return skew_safe_join(edges, table, ["u", "v"], how, table_rows=n_rows, hot_keys=NO_HOT_KEYS)
+
+
+def first_arrivals(arrivals: DataFrame, known: DataFrame) -> DataFrame:
+    """The edges of ``arrivals`` that are not ``known`` yet, each with its first ``batch_id``."""
+    edges = ordered_ends(arrivals, ["batch_id"]).groupBy("u", "v")
+    offered = materialize(edges.agg(F.min("batch_id").alias("batch_id")))
+    repeats = _join_by_edge(known, offered.rows, offered.n_rows, "left_semi")
+    return _join_by_edge(offered.rows, repeats, offered.n_rows, "left_anti")
+
+
+def added_triangles(known: DataFrame, added: DataFrame, n_added: int) -> DataFrame:
+    """The ``new_triangles`` that each ``batch_id`` completes, if it completes any.
+
+    ``known`` holds simple edges, and ``added`` holds ``n_added`` further ones with their batch.
+    """
+    edges = stack(known, added.withColumnRenamed("batch_id", "since"))
+    is_there = F.col("since").isNull() | (F.col("since") <= F.col("batch_id"))
+    came_along = F.col("since").eqNullSafe(F.col("batch_id")).cast("int")
+
+    neighbors = edges.select("since", each_direction())
+    hubs = HotKeys(neighbors.select("vertex"))
+    ends = added.select(each_end()).distinct()
+    at_ends = skew_safe_join(neighbors, ends, ["vertex"], table_rows=2 * n_added, hot_keys=hubs)
+    degrees = materialize(at_ends.groupBy("vertex").agg(F.count("*").alias("degree")))
+
+    u_is_lower = F.col("u_degree") <= F.col("v_degree")
+    pivots = join_both_ends(added, degrees.rows, "degree", degrees.n_rows).select(
+        F.when(u_is_lower, F.col("u")).otherwise(F.col("v")).alias("vertex"),
+        F.when(u_is_lower, F.col("v")).otherwise(F.col("u")).alias("far_end"),
+        "batch_id",
+    )
+    wedges = (
+        skew_safe_join(neighbors, pivots, ["vertex"], table_rows=n_added, hot_keys=hubs)
+        .where(is_there)
+        .withColumns({"u": F.col("neighbor"), "v": F.col("far_end"), "together": 1 + came_along})
+    )
+    wanted = ordered_ends(wedges, ["batch_id", "together"])
+    closing = materialize(wanted.groupBy(wanted.columns).count())
+
+    # A triangle is found from each of its edges that came in its latest batch. With one, two or
+    # three of those, each finding counts as six, three or two sixths.
+    sixths = F.col("count") * quotient(F.lit(6), F.col("together") + came_along)
+    return (
+        _join_by_edge(edges, closing.rows, closing.n_rows, "inner")
+        .where(is_there)
+        .groupBy("batch_id")
+        .agg(quotient(F.sum(sixths), 6).alias("new_triangles"))
+    )

@@ -35,7 +35,7 @@ def read_checked_lines(spark: SparkSession, source: EdgeInput) -> DataFrame:
     """Apply :func:`check_edge_lines` to the input. A missing input is refused.
 
     The text is read and parsed once, and the result is stored for all outputs to share. A bad line
-    of a file has its line number, from 1, as ``line_id``.
+    of a ``file`` has its line number, from 1, as ``line_id``.
     """
     if isinstance(source, DataFrame):
         return materialize(check_edge_lines(source.select("line_id", "dataset", "line"))).rows
@@ -71,7 +71,7 @@ def _number_bad_lines(checked: DataFrame) -> DataFrame:
     is_bad = F.col("problem").isNotNull()
     bad = skew_safe_join(checked.where(is_bad), shifts.rows, block, table_rows=shifts.n_rows)
     numbered = bad.withColumn("line_id", F.col("position") + F.col("shift"))
-    return stack(checked.where(~is_bad), numbered).drop(*block, "position", "shift")
+    return stack(checked.where(~is_bad), numbered).drop("block", "position", "shift")
 
 
 def check_edge_lines(lines: DataFrame) -> DataFrame:
@@ -96,7 +96,8 @@ def good_edges(checked: DataFrame) -> DataFrame:
 def bad_lines(checked: DataFrame) -> DataFrame:
     """The lines that hold no edge, with where they stand and what is wrong with them."""
     bad = checked.where(F.col("problem").isNotNull())
-    return bad.select("dataset", "line_id", "line", "problem")
+    origin = ["file"] if "file" in checked.columns else []
+    return bad.select("dataset", "line_id", "line", "problem", *origin)
 
 
 def verdicts(checked: DataFrame) -> DataFrame:

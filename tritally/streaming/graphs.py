@@ -10,31 +10,24 @@ from tritally.arguments import require_positive
 from tritally.functions.hashing import DEFAULT_SEED, Coloring, RandomHash
 from tritally.functions.numeric import total
 from tritally.operators.coloring import share_a_color
-from tritally.operators.graph import Graph, each_end, join_both_ends, ordered_ends, simple_edges
+from tritally.operators.graph import Graph, ordered_ends, simple_edges
 from tritally.operators.joins import stack
 from tritally.operators.ordering import RowOrder
+from tritally.operators.triangle_updates import added_triangles, first_arrivals
 from tritally.operators.triangles import count_triangles, list_triangles
-from tritally.storage.scratch import materialize
+from tritally.storage.scratch import materialize, scratch_scope
 from tritally.storage.store import Commit
 from tritally.streaming.job import StreamJob, append_to_log, batch_bounds, require_batch_order
 
 
-def _growth_by_batch(graph: Graph, rows: DataFrame) -> DataFrame:
-    """``new_edges`` and ``new_triangles`` for the batches of ``rows`` and of the graph's edges.
-
-    Edges are labeled with the ``batch_id`` they first came in, and a triangle is due to the latest
-    batch among its edges. Edges with a null label were there before, and so are their triangles.
-    """
-    completions = list_triangles(graph, label="batch_id").select(
-        F.array_max("labels").alias("batch_id"), F.lit(1).alias("new_triangles")
-    )
+def _growth_by_batch(rows: DataFrame, edges: DataFrame, completions: DataFrame) -> DataFrame:
+    """Per ``batch_id``, its ``n_rows``, its ``new_edges`` and the sum of its ``new_triangles``."""
     return (
         stack(
-            completions,
-            graph.edges.select("batch_id", F.lit(1).alias("new_edges")),
             rows.select("batch_id", F.lit(1).alias("n_rows")),
+            edges.select("batch_id", F.lit(1).alias("new_edges")),
+            completions,
         )
-        .where(F.col("batch_id").isNotNull())
         .groupBy("batch_id")
         .agg(*(total(name).alias(name) for name in ("n_rows", "new_edges", "new_triangles")))
     )
@@ -56,27 +49,24 @@ class TriangleLog(StreamJob):
     def start_from(self, edges: DataFrame) -> Self:
         """Begin with this edge list instead of an empty graph. A job under way ignores the call."""
         if not self.store.tables:
-            with self.store.commit() as commit:
-                stored = commit.append("edges", simple_edges(edges.where(self._is_kept())))
+            kept = simple_edges(edges.where(self._is_kept()))
+            no_batch = F.lit(None).cast("long")
+            with scratch_scope(), self.store.commit() as commit:
+                stored = commit.append("edges", kept.withColumn("batch_id", no_batch))
                 counted = count_triangles(Graph(stored.rows)).first()
                 commit.add("n_edges", stored.n_rows)
                 commit.add("triangles", counted["triangles"])
         return self
 
     def update(self, rows: DataFrame, commit: Commit) -> None:
-        arrivals = ordered_ends(rows.where(self._is_kept()), ["batch_id"])
-        only_arrived = F.count("batch_id") == F.count("*")
-        neighborhood = Graph.from_simple_edges(
-            stack(arrivals, self._stored_edges_touching(arrivals))
-            .groupBy("u", "v")
-            .agg(F.when(only_arrived, F.min("batch_id")).alias("batch_id"))
-        )
-        commit.append("edges", neighborhood.edges.dropna(subset="batch_id").select("u", "v"))
-        growth = _growth_by_batch(neighborhood, rows).drop("n_rows")
+        known = self.edges()
+        added = commit.append("edges", first_arrivals(rows.where(self._is_kept()), known))
+        completions = added_triangles(known, added.rows, added.n_rows)
+        growth = _growth_by_batch(rows, added.rows, completions).drop("n_rows")
         append_to_log(commit, growth, n_edges="new_edges", triangles="new_triangles")
 
     def edges(self) -> DataFrame:
-        return self.store.read("edges", "u bigint, v bigint")
+        return self.store.read("edges", "u bigint, v bigint").select("u", "v")
 
     def log(self) -> DataFrame:
         """Per batch, its ``new_edges`` and ``new_triangles`` and the totals after it."""
@@ -88,12 +78,6 @@ class TriangleLog(StreamJob):
     def _is_kept(self) -> Column:
         return share_a_color(self._coloring, "u", "v") if self._coloring else F.lit(True)
 
-    def _stored_edges_touching(self, arrivals: DataFrame) -> DataFrame:
-        """All that a new triangle can use: each of its edges shares an end with the new one."""
-        ends = materialize(arrivals.select(each_end(), F.lit(True).alias("touched")).distinct())
-        marked = join_both_ends(self.edges(), ends.rows, "touched", ends.n_rows, how="left")
-        return marked.where(F.col("u_touched") | F.col("v_touched")).select("u", "v")
-
 
 class SampledTriangleLog(StreamJob):
     """Estimate the triangles so far after every batch, while holding at most ``capacity`` edges.
@@ -126,7 +110,11 @@ class SampledTriangleLog(StreamJob):
         commit.values["priority_limit"] = limit
         sample = commit.replace("sample", candidates.rows.where(priority < limit))
 
-        growth = materialize(_growth_by_batch(Graph(sample.rows), rows))
+        # A triangle is due to the latest batch among its edges.
+        completions = list_triangles(Graph(sample.rows), label="batch_id").select(
+            F.array_max("labels").alias("batch_id"), F.lit(1).alias("new_triangles")
+        )
+        growth = materialize(_growth_by_batch(rows, sample.rows, completions))
         rate = limit / self._PRIORITIES
         log = (
             RowOrder.of_batches(growth.n_rows)
