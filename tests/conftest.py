@@ -2,16 +2,14 @@
 
 import functools
 import os
-from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 from tests import invented_tables
-from tests.helpers import session_settings
+from tests.helpers import SHUFFLED_JOINS, run_queries, session_settings
 from tritally import settings
-from tritally.plans.catalog import all_queries
 
 
 @pytest.fixture(scope="session")
@@ -38,13 +36,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def shuffled_joins(spark):
-    """Make small inputs take the path of large ones: no broadcasts, and hot keys salted."""
-    limits = {
-        settings.MAX_BROADCAST_VALUES: 0,
-        settings.MIN_HOT_KEY_ROWS: 2,
-        "spark.sql.autoBroadcastJoinThreshold": -1,
-    }
-    with session_settings(spark, limits):
+    with session_settings(spark, SHUFFLED_JOINS):
         yield
 
 
@@ -71,21 +63,14 @@ def data_dir(request) -> str:
 
 @pytest.fixture(scope="session")
 def query_outcomes(request, spark):
-    """Run the queries that the selected tests need of one set of tables, side by side.
-
-    On small tables a query mostly waits, so this is several times faster than one after another.
-    """
-
-    def compute(query, data_dir):
-        return all_queries()[query](spark, data_dir).toArrow()
+    """Runs at once all the queries that the selected tests need on one set of tables."""
 
     @functools.cache
     def run_all(data_name, data_dir):
         tests = (item for item in request.session.items if "result" in item.fixturenames)
         cases = (test.callspec.params for test in tests)
         wanted = {case["query"] for case in cases if case["data_dir"] == data_name}
-        with ThreadPoolExecutor(max_workers=6) as pool:
-            return {query: pool.submit(compute, query, data_dir) for query in sorted(wanted)}
+        return run_queries(spark, data_dir, wanted)
 
     return run_all
 

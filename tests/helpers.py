@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Iterable, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
@@ -10,8 +11,17 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from tritally import settings
+from tritally.plans.catalog import all_queries
 from tritally.sources.tables import SCHEMAS, table_path
 
+# These make small inputs take the path of large ones: no broadcasts, and hot keys salted.
+SHUFFLED_JOINS = {
+    settings.MAX_BROADCAST_VALUES: 0,
+    settings.MIN_HOT_KEY_ROWS: 2,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+}
+
 
 @contextmanager
 def session_settings(spark: SparkSession, values: Mapping[str, object]):
@@ -83,6 +93,19 @@ def assert_rows(actual: DataFrame | pa.Table, expected: Iterable[tuple]) -> None
             assert same, f"{row} instead of {wanted_row}"
 
 
+def run_queries(spark: SparkSession, data_dir: str, names: Iterable[str]) -> dict[str, Future]:
+    """Run ready-made queries to their end, each giving an Arrow table or an error.
+
+    On small tables a query mostly waits, so they are run side by side.
+    """
+
+    def compute(name: str) -> pa.Table:
+        return all_queries()[name](spark, data_dir).toArrow()
+
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        return {name: pool.submit(compute, name) for name in sorted(names)}
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """Run DuckDB SQL with the tables of ``data_dir`` as views."""
     with duckdb.connect() as connection:

@@ -4,15 +4,37 @@ import importlib
 
 import pytest
 
-from tests.helpers import assert_rows, rows_of, run_sql
+from tests.helpers import (
+    SHUFFLED_JOINS,
+    assert_rows,
+    rows_of,
+    run_queries,
+    run_sql,
+    session_settings,
+)
 from tritally.plans.catalog import all_queries
 
-QUERIES = all_queries()
 SQL = {
     name: sql
-    for name, query in QUERIES.items()
+    for name, query in all_queries().items()
     if (sql := getattr(importlib.import_module(f"{query.__module__}_sql"), name.upper(), None))
 }
+# One query for each way in which the library joins tables.
+JOINING_QUERIES = [
+    "count_sketch_estimate",
+    "edge_table_merge",
+    "learned_count_min",
+    "monochromatic_edges",
+    "parts_ordered_together_triangles",
+    "range_request_report",
+    "sketch_width_search",
+    "stream_f2_by_batch",
+    "stream_late_items",
+    "stream_triangle_count",
+    "triangle_job_approximate",
+    "triangle_job_exact",
+    "triangle_listing",
+]
 
 
 def columns_of(table):
@@ -29,24 +51,13 @@ def test_query_matches_its_sql(query, data_dir, result):
     assert_same_table(result, run_sql(data_dir, SQL[query]))
 
 
-@pytest.mark.usefixtures("shuffled_joins")
-@pytest.mark.parametrize(
-    "query",
-    [
-        "count_sketch_estimate",
-        "edge_table_merge",
-        "learned_count_min",
-        "monochromatic_edges",
-        "parts_ordered_together_triangles",
-        "range_request_report",
-        "sketch_width_search",
-        "stream_f2_by_batch",
-        "stream_late_items",
-        "stream_triangle_count",
-        "triangle_job_exact",
-        "triangle_listing",
-    ],
-)
-def test_query_matches_its_sql_without_broadcasts(spark, awkward_data, query):
-    actual = QUERIES[query](spark, awkward_data).toArrow()
+@pytest.fixture(scope="module")
+def outcomes_without_broadcasts(spark, awkward_data):
+    with session_settings(spark, SHUFFLED_JOINS):
+        return run_queries(spark, awkward_data, JOINING_QUERIES)
+
+
+@pytest.mark.parametrize("query", JOINING_QUERIES)
+def test_query_matches_its_sql_without_broadcasts(query, awkward_data, outcomes_without_broadcasts):
+    actual = outcomes_without_broadcasts[query].result()
     assert_same_table(actual, run_sql(awkward_data, SQL[query]))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tritally.functions.hashing import DEFAULT_SEED, RandomHash
 from tritally.functions.numeric import pair_count, quotient, total
-from tritally.operators.graph import Graph, each_direction, is_inner
+from tritally.operators.graph import Graph, each_direction, is_inner, join_by_edge
 from tritally.operators.joins import skew_safe_join, with_zero_rows
 from tritally.operators.triangles import count_triangles, each_corner, each_side, list_triangles
 from tritally.storage.scratch import materialize
@@ -101,7 +101,7 @@ def estimate_average_clustering(
     n_centers = graph.degrees.stats["n_inner"]
     wedges = _random_wedges(graph, max(n_centers, 1), n_wedges, seed)
     wanted = materialize(wedges.groupBy("u", "v").count(), n_drawn=total("count"))
-    closed = skew_safe_join(graph.edges, wanted.rows, ["u", "v"], table_rows=wanted.n_rows)
+    closed = join_by_edge(graph.edges, wanted.rows, wanted.n_rows)
     return closed.agg(
         F.lit(n_centers).cast("long").alias("n_vertices"),
         F.try_divide(total("count"), F.lit(wanted.stats["n_drawn"])).alias("avg_clustering"),

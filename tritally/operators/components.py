@@ -8,7 +8,7 @@ from tritally.operators.clustering import local_clustering
 from tritally.operators.graph import Graph, each_end, join_both_ends, ordered_ends, simple_edges
 from tritally.operators.joins import skew_safe_join
 from tritally.operators.triangles import each_side, list_triangles
-from tritally.storage.scratch import ScratchTable, materialize
+from tritally.storage.scratch import ScratchSlot, ScratchTable, materialize
 
 # Two doublings follow four pointers, which brings nearly every vertex to the end of its path.
 _POINTER_DOUBLINGS = 2
@@ -23,11 +23,10 @@ def _choose_leaders(edges: DataFrame) -> ScratchTable:
     lower_end = F.when(F.xxhash64("u") <= F.xxhash64("v"), F.col("u")).otherwise(F.col("v"))
     offers = edges.withColumn("label", lower_end).select(each_end(), "label")
     lowest = F.min_by("label", F.xxhash64("label")).alias("label")
-    leaders = materialize(offers.groupBy("vertex").agg(lowest))
+    slot = ScratchSlot()
+    leaders = slot.fill(offers.groupBy("vertex").agg(lowest))
     for _ in range(_POINTER_DOUBLINGS):
-        pointers = leaders
-        leaders = materialize(_follow(pointers.rows, pointers.rows, pointers.n_rows))
-        pointers.discard()
+        leaders = slot.fill(_follow(leaders.rows, leaders.rows, leaders.n_rows))
     return leaders
 
 
@@ -48,15 +47,15 @@ def component_labels(edges: DataFrame) -> DataFrame:
     See Shiloach and Vishkin, "An O(log n) parallel connectivity algorithm", 1982.
     """
     levels: list[ScratchTable] = []
-    contracted = None
-    while contracted is None or contracted.n_rows:
+    slot = ScratchSlot()
+    while True:
         leaders = _choose_leaders(edges)
         levels.append(leaders)
         merged = join_both_ends(edges, leaders.rows, "label", leaders.n_rows)
-        smaller = materialize(simple_edges(merged.select("u_label", "v_label").toDF("u", "v")))
-        if contracted:
-            contracted.discard()
-        contracted, edges = smaller, smaller.rows
+        contracted = slot.fill(simple_edges(merged.select("u_label", "v_label").toDF("u", "v")))
+        if not contracted.n_rows:
+            break
+        edges = contracted.rows
 
     # Following the leaders from the last step back to the first keeps most of the joins small.
     labels, n_labels = levels[-1].rows, levels[-1].n_rows

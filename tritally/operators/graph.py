@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tritally.functions.numeric import total
-from tritally.operators.joins import HotKeys, skew_safe_join
+from tritally.operators.joins import NO_HOT_KEYS, HotKeys, skew_safe_join
 from tritally.storage.scratch import ScratchTable, materialize
 
 
@@ -131,6 +131,14 @@ def join_both_ends(
     return joined
 
 
+def join_by_edge(
+    edges: DataFrame, table: DataFrame, table_rows: int, how: str = "inner"
+) -> DataFrame:
+    """Join simple edges to a table on ``u, v``. As they are distinct, none of them is hot."""
+    on = ["u", "v"]
+    return skew_safe_join(edges, table, on, how, table_rows=table_rows, hot_keys=NO_HOT_KEYS)
+
+
 def vertices(edges: DataFrame) -> DataFrame:
     """Each ``vertex`` at an end of a complete row, loops included."""
     return edges.where(has_both_ends()).select(each_end()).distinct()

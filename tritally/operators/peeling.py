@@ -20,7 +20,7 @@ from tritally.operators.clustering import edge_support
 from tritally.operators.graph import Graph
 from tritally.operators.joins import HotKeys, skew_safe_join
 from tritally.operators.triangles import SIDES, list_triangles
-from tritally.storage.scratch import ScratchTable, materialize
+from tritally.storage.scratch import ScratchSlot, ScratchTable, materialize
 
 # Removing more than this share of the members makes it worth rewriting the cliques.
 _REWRITE_SHARE = 0.1
@@ -46,25 +46,25 @@ class _Peeler:
 
     def peel(self, cliques: DataFrame) -> DataFrame:
         """The members that remain in the end, with their ``support`` among the remaining."""
-        rewritten = None
+        supports, weak_members, survivors = ScratchSlot(), ScratchSlot(), ScratchSlot()
         while True:
-            support = materialize(self._count(cliques, "support"), n_weak=F.count_if(self._is_weak))
+            counted = self._count(cliques, "support")
+            support = supports.fill(counted, n_weak=F.count_if(self._is_weak))
             removed, n_removed = support.rows.where(self._is_weak), support.stats["n_weak"]
             if not n_removed:
                 return support.rows
 
             while self._is_few(n_removed, support):
                 left_over = self._support_without(removed, n_removed, cliques, support.rows)
-                weak = materialize(left_over.where(self._is_weak))
-                if weak.n_rows == n_removed:
-                    return left_over.where(~self._is_weak)
+                weak = weak_members.fill(left_over.where(self._is_weak))
+                is_settled = weak.n_rows == n_removed
                 removed, n_removed = weak.rows, weak.n_rows
+                if is_settled:
+                    final = self._support_without(removed, n_removed, cliques, support.rows)
+                    return final.where(~self._is_weak)
 
-            survivors = materialize(self._cliques_with(removed, n_removed, cliques, wanted=False))
-            support.discard()
-            if rewritten:
-                rewritten.discard()
-            rewritten, cliques = survivors, survivors.rows
+            intact = self._cliques_with(removed, n_removed, cliques, wanted=False)
+            cliques = survivors.fill(intact).rows
 
     def _max_weakened(self, n_removed: int) -> int:
         """A bound on the members that lose support: each removal takes few cliques with it."""

@@ -9,21 +9,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tritally.functions.numeric import quotient
-from tritally.operators.graph import each_direction, each_end, join_both_ends, ordered_ends
-from tritally.operators.joins import NO_HOT_KEYS, HotKeys, skew_safe_join, stack
+from tritally.operators.graph import (
+    each_direction,
+    each_end,
+    join_both_ends,
+    join_by_edge,
+    ordered_ends,
+)
+from tritally.operators.joins import HotKeys, skew_safe_join, stack
 from tritally.storage.scratch import materialize
 
 
-def _join_by_edge(edges: DataFrame, table: DataFrame, n_rows: int, how: str) -> DataFrame:
-    return skew_safe_join(edges, table, ["u", "v"], how, table_rows=n_rows, hot_keys=NO_HOT_KEYS)
-
-
 def first_arrivals(arrivals: DataFrame, known: DataFrame) -> DataFrame:
     """The edges of ``arrivals`` that are not ``known`` yet, each with its first ``batch_id``."""
     edges = ordered_ends(arrivals, ["batch_id"]).groupBy("u", "v")
     offered = materialize(edges.agg(F.min("batch_id").alias("batch_id")))
-    repeats = _join_by_edge(known, offered.rows, offered.n_rows, "left_semi")
-    return _join_by_edge(offered.rows, repeats, offered.n_rows, "left_anti")
+    repeats = join_by_edge(known, offered.rows, offered.n_rows, "left_semi")
+    return join_by_edge(offered.rows, repeats, offered.n_rows, "left_anti")
 
 
 def added_triangles(known: DataFrame, added: DataFrame, n_added: int) -> DataFrame:
@@ -59,7 +61,7 @@ def added_triangles(known: DataFrame, added: DataFrame, n_added: int) -> DataFra
     # three of those, each finding counts as six, three or two sixths.
     sixths = F.col("count") * quotient(F.lit(6), F.col("together") + came_along)
     return (
-        _join_by_edge(edges, closing.rows, closing.n_rows, "inner")
+        join_by_edge(edges, closing.rows, closing.n_rows)
         .where(is_there)
         .groupBy("batch_id")
         .agg(quotient(F.sum(sixths), 6).alias("new_triangles"))

@@ -71,6 +71,20 @@ def materialize(rows: DataFrame, **stats: Column) -> ScratchTable:
     return table
 
 
+class ScratchSlot:
+    """Holds the current table of an iteration, so that the earlier ones do not pile up."""
+
+    def __init__(self) -> None:
+        self._table: ScratchTable | None = None
+
+    def fill(self, rows: DataFrame, **stats: Column) -> ScratchTable:
+        """Materialize ``rows``, which may scan the table held so far, and then discard that one."""
+        previous, self._table = self._table, materialize(rows, **stats)
+        if previous:
+            previous.discard()
+        return self._table
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Discard, on leaving the block, the scratch tables that this thread made inside it.
