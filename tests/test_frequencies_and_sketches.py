@@ -1,16 +1,19 @@
 """Exact statistics and sketches of small streams that can be worked out by hand."""
 
+import itertools
 import math
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_rows, frame, item_frame, rows_of, run_sql
-from tritally.arguments import ItemRange
+from tritally.arguments import MAX_LONG, MIN_LONG, ItemRange
 from tritally.functions.hashing import MAX_PRIME
 from tritally.jobs import summaries
 from tritally.operators import frequencies, ranges, sketch_accuracy
 from tritally.operators.sketches import Sketch, SketchSpec, merge_sketches
+from tritally.plans.items import range_request_report
+from tritally.plans.items_sql import RANGE_REQUEST_REPORT
 from tritally.sources.tables import SCHEMAS
 
 ITEMS = [1, 2, 1, 3, 9, 1, 2, 4, 3, 1, 0, 5, None]
@@ -128,6 +131,23 @@ def test_distinct_estimates_are_within_five_percent(data_dir, result):
         assert abs(found[2] - wanted[2]) <= 0.05 * wanted[2] + 2
 
 
+def test_answers_by_blocks_match_the_sql(spark, awkward_data, monkeypatch):
+    monkeypatch.setattr(ranges, "_FEW_RANGES", 0)
+    expected = rows_of(run_sql(awkward_data, RANGE_REQUEST_REPORT))
+    assert_rows(range_request_report(spark, awkward_data), expected)
+
+
+def test_ranges_that_end_in_and_around_powers_of_two_hold_exactly_their_items(spark):
+    borders = [sign * 2**bits for sign in (-1, 1) for bits in (0, 4, 5, 32, 60)]
+    items = sorted({MIN_LONG, MAX_LONG, *(x + step for x in borders for step in (-1, 0, 1))})
+    spans = list(itertools.combinations_with_replacement(range(len(items)), 2))
+    rows = [(n, 1, items[first], items[last], 1) for n, (first, last) in enumerate(spans)]
+    feed = item_frame(spark, items).withColumn("port", F.lit(1))
+    answers = ranges.answer_requests(feed, frame(spark, rows, SCHEMAS["range_requests"]))
+    expected = [(n, last - first + 1) for n, (first, last) in enumerate(spans)]
+    assert_rows(answers.select("request_id", "n_distinct"), expected)
+
+
 @pytest.mark.parametrize("query", ["range_counts_approximate"])
 def test_range_estimates_are_within_one_percent_of_the_port(data_dir, result):
     exact = """

@@ -8,12 +8,27 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tritally.functions.numeric import per_squared_length, wide_product
-from tritally.operators.frequencies import frequencies, kth_frequency, non_null_items, spectrum
+from tritally.operators.frequencies import (
+    frequencies,
+    kth_frequency,
+    n_more_frequent,
+    non_null_items,
+    spectrum,
+)
 from tritally.operators.joins import skew_safe_join
 from tritally.storage.scratch import materialize
 
 _RANGE = ["port", "range_left", "range_right"]
 
+# Up to this many ranges, testing each item against those of its port is the fastest way.
+_FEW_RANGES = 100
+
+# A block holds the items that agree in all but their lowest ``shift`` bits. Each block consists of
+# 16 blocks of the next smaller size.
+_BLOCK = ["port", "shift", "block"]
+_DIGIT_BITS = 4
+_SHIFTS = list(range(0, 64, _DIGIT_BITS))
+
 # A KLL sketch of this size misplaces a rank by about 0.1% of the stream, and reading it at this
 # many points adds another 0.1% to the error of a range.
 _SUMMARY_SIZE = 4000
@@ -28,6 +43,66 @@ def _is_in_range(item: Column) -> Column:
     return item.between(F.col("range_left"), F.col("range_right"))
 
 
+def _shifted(direction: str, value: Column, shift: Column) -> Column:
+    """A 64-bit shift by a column. PySpark's own functions take only a fixed number of bits."""
+    return F.call_function(f"shift{direction}", value.cast("long"), shift)
+
+
+def _blocks_of(ranges: DataFrame) -> DataFrame:
+    """Cut each range into the largest blocks that fit into it, a few hundred at the most."""
+
+    def fits(block: Column, shift: Column) -> Column:
+        first = _shifted("left", block, shift)
+        last = F.bitwise_not(_shifted("left", F.bitwise_not(block), shift))
+        return _is_in_range(first) & _is_in_range(last)
+
+    block, shift, digit = F.col("block"), F.col("shift"), 2**_DIGIT_BITS - 1
+    low, high = (_shifted("right", F.col(end), shift) for end in ("range_left", "range_right"))
+    # Any block further from both ends of the range lies in a larger one that fits.
+    near_an_end = F.array_union(
+        F.sequence(low, F.least(low.bitwiseOR(digit), high)),
+        F.sequence(F.greatest(high.bitwiseAND(~digit), low), high),
+    )
+    larger = F.shiftright(block, _DIGIT_BITS)
+    larger_fits = (shift < _SHIFTS[-1]) & fits(larger, shift + _DIGIT_BITS)
+    return (
+        ranges.withColumn("shift", F.explode(F.lit(_SHIFTS)))
+        .withColumn("block", F.explode(near_an_end))
+        .where(fits(block, shift) & ~larger_fits)
+    )
+
+
+def _spectra_by_blocks(freqs: DataFrame, ranges: DataFrame) -> DataFrame:
+    """The spectrum of the items in each of any number of ranges.
+
+    Items never meet ranges directly. They are counted into the blocks that some range needs, at
+    most one of each size, and each range adds up its blocks. So the work per item does not depend
+    on how many ranges there are.
+    """
+    blocks = materialize(_blocks_of(ranges))
+    placed = freqs.withColumn("shift", F.explode(F.lit(_SHIFTS))).withColumn(
+        "block", _shifted("right", F.col("item"), F.col("shift"))
+    )
+    needed = blocks.rows.select(_BLOCK).distinct()
+    in_blocks = skew_safe_join(placed, needed, _BLOCK, table_rows=blocks.n_rows)
+    spectra = materialize(in_blocks.groupBy(*_BLOCK, "freq").count())
+    return (
+        skew_safe_join(blocks.rows, spectra.rows, _BLOCK, table_rows=spectra.n_rows)
+        .groupBy(*_RANGE, "freq")
+        .agg(F.sum("count").alias("n_items"))
+        .withColumn("n_higher", n_more_frequent(_RANGE))
+    )
+
+
+def _range_spectra(freqs: DataFrame, requests: DataFrame) -> DataFrame:
+    """The spectrum ``freq, n_items, n_higher`` of each distinct range among the requests."""
+    ranges = materialize(requests.select(_RANGE).distinct())
+    if ranges.n_rows > _FEW_RANGES:
+        return _spectra_by_blocks(freqs, ranges.rows)
+    matches = skew_safe_join(freqs, ranges.rows, ["port"], table_rows=ranges.n_rows)
+    return spectrum(matches.where(_is_in_range(F.col("item"))), _RANGE)
+
+
 def answer_requests(items: DataFrame, requests: DataFrame) -> DataFrame:
     """One exact frequency report per request, from a single scan of the items.
 
@@ -35,13 +110,10 @@ def answer_requests(items: DataFrame, requests: DataFrame) -> DataFrame:
     """
     is_valid = F.coalesce(_has_range() & (F.col("top_k") >= 1), F.lit(False))
     valid = requests.where(is_valid)
-    ranges = materialize(valid.select(*_RANGE).distinct())
     freqs = materialize(frequencies(items, ["port"])).rows
-
-    matches = skew_safe_join(freqs, ranges.rows, ["port"], table_rows=ranges.n_rows)
-    levels = spectrum(matches.where(_is_in_range(F.col("item"))), _RANGE)
     answers = (
-        levels.join(valid, _RANGE)
+        _range_spectra(freqs, valid)
+        .join(valid, _RANGE)
         .groupBy("request_id")
         .agg(
             F.sum(F.col("freq") * F.col("n_items")).alias("n_in_range"),
