@@ -19,6 +19,11 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self._spark, f"{self.path.rstrip('/')}/{name}")
 
+    @property
+    def uri(self) -> str:
+        """The absolute path with its scheme, for programs that lack Hadoop's defaults."""
+        return self.file_system.makeQualified(self.hadoop_path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self.file_system.exists(self.hadoop_path)
 
@@ -57,11 +62,14 @@ class Location:
             stream.close()
 
     def write_json(self, content: Any) -> None:
+        self.write_bytes(json.dumps(content).encode())
+
+    def write_bytes(self, content: bytes) -> None:
         """Create this file. It appears complete or not at all."""
         draft = Location(self._spark, f"{self.path}.{uuid.uuid4().hex}.draft")
         stream = self.file_system.create(draft.hadoop_path, False)
         try:
-            stream.write(bytearray(json.dumps(content).encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
         draft.move_to(self)
