@@ -148,7 +148,6 @@ class BytePairCodec:
         model = definition["model"]
         merges = [rule.split(" ") if isinstance(rule, str) else rule for rule in model["merges"]]
         self.transducer = MergeTransducer(model["vocab"], merges, model["end_of_word_suffix"] or "")
-        self.encode_all = PieceEncoder(tokenizer_json, lambda pieces: map(self.encode, pieces))
 
         empty_model = {"type": "BPE", "vocab": {}, "merges": []}
         steps = Tokenizer.from_str(json.dumps(definition | {"model": empty_model}))
@@ -167,6 +166,7 @@ class BytePairCodec:
             spelled = bytes(map(alphabet.get, token)) if is_bytes else token.encode()
             spellings[number] = self._separator + spelled
         self._spellings = pa.array(spellings, pa.binary())
+        self.encode_all = PieceEncoder(tokenizer_json, len(spellings) - 1, self._encode_each)
 
     @staticmethod
     def _check(definition: dict) -> None:
@@ -193,6 +193,10 @@ class BytePairCodec:
             for word, _ in self._pre_tokenizer.pre_tokenize_str(normalized):
                 yield from self.transducer(word)
 
+    def _encode_each(self, texts: list[str]) -> Ragged:
+        ids = [list(self.encode(text)) for text in texts]
+        return Ragged.of_lists(pa.array(ids, pa.list_(pa.int32())))
+
     def decoder(self) -> TextDecoder:
         return TextDecoder(self._spellings, self._separator)
 

@@ -6,17 +6,18 @@ there, and since most pieces recur, only a small share of them ever reaches the
 
 import json
 import os
-from array import array
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 
-from tritally.llm.arrays import Ragged
+from tritally.llm.arrays import Ragged, offsets_of, scramble
 
-_REMEMBERED_PIECES = 400_000
-_LONGEST_REMEMBERED = 48
+# The memory of a process has this many slots. Each holds a piece with its length, and its ids.
+_SLOT_BITS = 21
+_SLOT_BYTES = 16
+_SLOT_IDS = 10
 
 # The split pattern of word-level vocabularies: contractions, words, digits and punctuation.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -84,37 +85,61 @@ def _piece_offsets(texts: Ragged) -> np.ndarray:
     return np.flatnonzero(is_cut)
 
 
+def _padded(rows: Ragged, width: int, dtype: np.dtype) -> np.ndarray:
+    """A matrix of the rows, filled up with zeros. Rows longer than ``width`` are left blank."""
+    lengths = rows.lengths * (rows.lengths <= width)
+    matrix = np.zeros((len(rows), width), dtype)
+    matrix[np.arange(width) < lengths[:, None]] = rows.values[np.repeat(lengths > 0, rows.lengths)]
+    return matrix
+
+
 class PieceEncoder:
-    """Gives the ids that ``encode`` gives for whole texts, and remembers those of recent pieces.
+    """Gives the ids that ``encode`` gives for whole texts, and remembers those of short pieces.
 
-    For a tokenizer that is not known to start afresh at white space, a piece is a whole text.
+    The memory has a fixed size: a piece hashes to one slot, and displaces whatever is there. For a
+    tokenizer that is not known to start afresh at white space, a piece is a whole text.
     """
 
     def __init__(
-        self, tokenizer_json: str, encode: Callable[[list[str]], Iterable[Iterable[int]]]
+        self, tokenizer_json: str, largest_id: int, encode: Callable[[list[str]], Ragged]
     ) -> None:
         self._may_cut = _restarts_at_white_space(json.loads(tokenizer_json))
         self._encode = encode
-        self._known: dict[bytes, bytes] = {}
+        self._keys = np.zeros((2**_SLOT_BITS, _SLOT_BYTES // 8), np.uint64)
+        self._ids = np.zeros((2**_SLOT_BITS, _SLOT_IDS), np.min_scalar_type(largest_id))
+        self._n_ids = np.zeros(2**_SLOT_BITS, np.uint8)
 
     def __call__(self, texts: pa.Array) -> Ragged:
         """The 32-bit token ids of each text."""
         whole = Ragged.of_bytes(texts)
         cuts = _piece_offsets(whole) if self._may_cut else np.unique(whole.offsets)
         pieces = Ragged(whole.values, cuts).to_binaries().dictionary_encode()
-        distinct = self._packed_ids(pieces.dictionary.to_numpy(zero_copy_only=False).tolist())
-        packed = Ragged.of_bytes(pa.array(distinct, pa.large_binary()).take(pieces.indices))
+        packed = Ragged.of_bytes(self._packed_ids(pieces.dictionary).take(pieces.indices))
         text_offsets = packed.offsets[np.searchsorted(cuts, whole.offsets)]
         return Ragged(packed.values.view(np.int32), text_offsets // 4)
 
-    def _packed_ids(self, pieces: list[bytes]) -> list[bytes]:
-        if len(self._known) > _REMEMBERED_PIECES:
-            self._known.clear()
-        packed = list(map(self._known.get, pieces))
-        new = [position for position, ids in enumerate(packed) if ids is None]
-        encoded = self._encode([pieces[position].decode() for position in new])
-        for position, ids in zip(new, encoded, strict=True):
-            packed[position] = array("i", ids).tobytes()
-            if len(pieces[position]) <= _LONGEST_REMEMBERED:
-                self._known[pieces[position]] = packed[position]
-        return packed
+    def _packed_ids(self, pieces: pa.Array) -> pa.Array:
+        """The ids of distinct, non-empty pieces, as binaries."""
+        spelled = Ragged.of_bytes(pieces)
+        lengths = np.minimum(spelled.lengths, _SLOT_BYTES).astype(np.uint8)
+        keys = np.column_stack([_padded(spelled, _SLOT_BYTES - 1, np.uint8), lengths])
+        keys = keys.view(np.uint64)
+        slots = (scramble(scramble(keys[:, 0]) + keys[:, 1]) >> 64 - _SLOT_BITS).view(np.int64)
+        is_known = (self._keys[slots] == keys).all(axis=1)
+        known, new = np.flatnonzero(is_known), np.flatnonzero(~is_known)
+
+        n_recalled = self._n_ids[slots[known]]
+        recalled = self._ids[slots[known]][np.arange(_SLOT_IDS) < n_recalled[:, None]]
+        encoded = self._encode(pieces.take(new).cast(pa.large_string()).to_numpy(False).tolist())
+
+        fitting = np.flatnonzero((lengths[new] < _SLOT_BYTES) & (encoded.lengths <= _SLOT_IDS))
+        claimed, first = np.unique(slots[new[fitting]], return_index=True)
+        self._keys[claimed] = keys[new[fitting[first]]]
+        self._ids[claimed] = _padded(encoded, _SLOT_IDS, self._ids.dtype)[fitting[first]]
+        self._n_ids[claimed] = encoded.lengths[fitting[first]]
+
+        both = Ragged(
+            np.concatenate([recalled.astype(np.int32), encoded.values.astype(np.int32)]),
+            offsets_of(np.concatenate([n_recalled, encoded.lengths])),
+        )
+        return both.to_binaries().take(np.argsort(np.concatenate([known, new]), kind="stable"))

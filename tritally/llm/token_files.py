@@ -34,6 +34,7 @@ from tritally.storage.scratch import materialize
 _WRITTEN = "part int, file string, first_id long, last_id long, n_documents long, n_tokens long"
 _READ = "doc_id long, start long, n_tokens long, ids binary"
 _MAX_FILE_DOCUMENTS = 250_000
+_PIECES_PER_CALL = 256
 
 
 @functools.lru_cache(maxsize=1)
@@ -43,10 +44,19 @@ def _encoder(tokenizer_json: str) -> tuple[PieceEncoder, int]:
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
-    def encode(pieces: list[str]) -> Iterator[list[int]]:
-        return (tokenizer.encode(piece, add_special_tokens=False).ids for piece in pieces)
-
-    return PieceEncoder(tokenizer_json, encode), max(tokenizer.get_vocab().values())
+    def encode(pieces: list[str]) -> Ragged:
+        # The library encodes the strings of a pre-tokenized input each on its own.
+        ids, owners = [np.empty(0, np.int32)], [np.empty(0, np.int64)]
+        for start in range(0, len(pieces), _PIECES_PER_CALL):
+            part = pieces[start : start + _PIECES_PER_CALL]
+            encoding = tokenizer.encode(part, is_pretokenized=True, add_special_tokens=False)
+            ids.append(np.array(encoding.ids, np.int32))
+            owners.append(start + np.array(encoding.word_ids, np.int64))
+        lengths = np.bincount(np.concatenate(owners), minlength=len(pieces))
+        return Ragged(np.concatenate(ids), offsets_of(lengths))
+
+    largest_id = max(tokenizer.get_vocab().values())
+    return PieceEncoder(tokenizer_json, largest_id, encode), largest_id
 
 
 def _open_folder(uri: str) -> fs.FileSystem:
