@@ -62,6 +62,10 @@ class Ragged:
         lengths = pc.list_value_length(lists).fill_null(0).to_numpy()
         return cls(pc.list_flatten(lists).to_numpy(zero_copy_only=False), offsets_of(lengths))
 
+    @classmethod
+    def of_matrix(cls, matrix: np.ndarray) -> "Ragged":
+        return cls(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
+
     def __len__(self) -> int:
         return len(self.offsets) - 1
 
@@ -82,6 +86,12 @@ class Ragged:
         positions = np.flatnonzero(wanted)
         return Ragged(self.values[positions], np.searchsorted(positions, self.offsets))
 
+    def expand(self, table: "Ragged") -> "Ragged":
+        """The same rows, with each value replaced by all values of that row of ``table``."""
+        lengths = table.lengths[self.values]
+        values = table.values[ranges(table.offsets[self.values], lengths)]
+        return Ragged(values, offsets_of(lengths)[self.offsets])
+
     def row_sums(self, weights: np.ndarray) -> np.ndarray:
         """For each row, the sum of the ``weights`` that stand at the positions of its values."""
         return np.bincount(self.row_numbers, weights, len(self))
@@ -96,6 +106,10 @@ class Ragged:
         is_first[self.offsets] = True
         return ordered.where(is_first[:-1])
 
+    def to_matrix(self) -> np.ndarray:
+        """One or more rows of equal length."""
+        return self.values.reshape(len(self), -1)
+
     def to_lists(self) -> pa.ListArray:
         return pa.ListArray.from_arrays(pa.array(self.offsets, pa.int32()), pa.array(self.values))
 
@@ -138,9 +152,30 @@ class SparseRows:
     values: np.ndarray
     width: int
 
+    # The Spark type of a row.
+    TYPE = "columns array<int>, values array<float>"
     # Makes NumPy leave ``vector @ matrix`` to this class.
     __array_ufunc__ = None
 
+    @classmethod
+    def of_matrix(cls, matrix: np.ndarray) -> "SparseRows":
+        rows, columns = np.nonzero(matrix)
+        offsets = np.searchsorted(rows, np.arange(len(matrix) + 1))
+        return cls(Ragged(columns, offsets), matrix[rows, columns], matrix.shape[1])
+
+    @classmethod
+    def of_structs(cls, rows: pa.ChunkedArray, width: int) -> "SparseRows":
+        columns, values = map(Ragged.of_lists, rows.flatten())
+        return cls(columns, values.values, width)
+
+    def to_structs(self) -> pa.Array:
+        parts = self.columns.values.astype(np.int32), self.values.astype(np.float32)
+        lists = [Ragged(part, self.columns.offsets).to_lists() for part in parts]
+        return pa.StructArray.from_arrays(lists, ["columns", "values"])
+
+    def __getitem__(self, row: int) -> tuple[np.ndarray, np.ndarray]:
+        return self.columns[row], Ragged(self.values, self.columns.offsets)[row]
+
     @property
     def shape(self) -> tuple[int, int]:
         return len(self.columns), self.width
