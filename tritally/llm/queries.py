@@ -9,13 +9,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tritally.llm import bpe, exact_dedup, jaccard, mixing, secrets
+from tritally.llm.embedding_dedup import EmbeddingIndex
+from tritally.llm.language import LanguageModel
+from tritally.llm.quality import QualityModel
+from tritally.llm.sampling import in_fold
 from tritally.llm.token_files import TokenFiles
+from tritally.llm.toxicity import ToxicityModel
 from tritally.sources.tables import table_path
 from tritally.storage.scratch import scratch_path
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 RECIPE = mixing.Recipe(weights=(1, 2, 3), budget=1.0, max_copies=3)
+MIN_QUALITY = 0.3
+MIN_TOXICITY = 0.5
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -82,3 +89,45 @@ def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     files = TokenFiles(spark, scratch_path(spark, "tokens"))
     files.write(read(spark, data_dir, "documents"), BYTE_TOKENIZER, end_id=0)
     return files.read().select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every text, learned without the quarter of the documents that is held out."""
+    docs = read(spark, data_dir, "documents").withColumn("held_out", in_fold(4, 2))
+    model = LanguageModel.fit(docs.where(~F.col("held_out")))
+    return model.predict(docs).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def _is_held_out() -> Column:
+    return in_fold(5, 0)
+
+
+def _training_tables(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    return [read(spark, data_dir, name).where(~_is_held_out()) for name in ("documents", "labels")]
+
+
+def _verdicts(scored: DataFrame, threshold: float) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    return scored.select("doc_id", _is_held_out().alias("held_out"), "score", predicted)
+
+
+def quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
+    """The classifier learned without the fifth of the documents that is held out."""
+    return QualityModel.fit(*_training_tables(spark, data_dir))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality of every text, and whether it is good enough to keep."""
+    scored = quality_model(spark, data_dir).score(read(spark, data_dir, "documents"))
+    return _verdicts(scored, MIN_QUALITY)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The toxicity of every text, learned without the fifth of the documents that is held out."""
+    model = ToxicityModel.fit(*_training_tables(spark, data_dir))
+    return _verdicts(model.score(read(spark, data_dir, "documents")), MIN_TOXICITY)
+
+
+def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the vectors whose cosine is at least 0.95. The smallest id of a group stays."""
+    return EmbeddingIndex(read(spark, data_dir, "embeddings")).near_duplicates()
