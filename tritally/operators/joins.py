@@ -65,27 +65,43 @@ def skew_safe_join(
     *,
     table_rows: int,
     hot_keys: HotKeys | None = None,
+    unique_keys: bool = True,
 ) -> DataFrame:
-    """Join ``facts``, where a key may be hot, to ``table``, where each key has few rows.
+    """Join ``facts``, where a key may be hot, to ``table``.
 
     ``table_rows`` is a counted or proven upper bound on the size of ``table``. A small table is
-    broadcast. Otherwise both sides are shuffled, with the facts of each hot key spread over several
-    tasks and the table's rows for that key copied to each of them. The strategy is always pinned,
-    since Spark underestimates exploded facts and might try to broadcast those.
+    broadcast, and any other goes to :func:`salted_join`. The strategy is always pinned, since Spark
+    underestimates exploded facts and might try to broadcast those.
 
-    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. Finding the hot keys takes a
-    scan of ``facts``, unless ``hot_keys`` offers a cheaper source or one that joins can share.
+    A hash join spares sorting the facts, but cannot spill. So it is used only for a table with
+    ``unique_keys``, which is sure to spread evenly, and only if each task's share is small.
     """
     spark = facts.sparkSession
-    on = list(on)
     n_values = table_rows * len(table.columns)
     limit = settings.max_broadcast_values(spark)
     if n_values <= limit:
-        return facts.join(F.broadcast(table), on, how)
-
-    # A hash join spares sorting the facts, but cannot spill.
-    fits_in_tasks = n_values <= limit * settings.shuffle_partitions(spark)
+        return facts.join(F.broadcast(table), list(on), how)
+    fits_in_tasks = unique_keys and n_values <= limit * settings.shuffle_partitions(spark)
     strategy = "shuffle_hash" if fits_in_tasks else "merge"
+    return salted_join(facts, table, on, how, hot_keys=hot_keys, strategy=strategy)
+
+
+def salted_join(
+    facts: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    *,
+    hot_keys: HotKeys | None = None,
+    strategy: str = "merge",
+) -> DataFrame:
+    """Shuffle both sides, with the facts of each hot key spread over several tasks.
+
+    The table's rows for that key are copied to each of them. ``how`` is ``inner``, ``left``,
+    ``left_semi`` or ``left_anti``. Finding the hot keys takes a scan of ``facts``, unless
+    ``hot_keys`` offers a cheaper source or one that joins can share.
+    """
+    on = list(on)
     hot = (hot_keys or HotKeys(facts.select(*on))).table
     if hot is None:
         return facts.join(table.hint(strategy), on, how)
