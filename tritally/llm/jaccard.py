@@ -20,17 +20,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tritally import settings
 from tritally.arguments import require_positive
-from tritally.functions.numeric import total
 from tritally.llm.arrays import Ragged
 from tritally.llm.lookups import label_components, look_up
 from tritally.llm.shingles import ROW_KEY, ShingledCorpus, row_key
 from tritally.llm.signatures import PrefixScheme
 from tritally.llm.tasks import slices
-from tritally.operators.joins import NO_HOT_KEYS, HotKeys, stack
+from tritally.operators.graph import each_end
+from tritally.operators.joins import NO_HOT_KEYS, HotKeys, salted_join, stack
 from tritally.storage.scratch import ScratchTable, materialize
 
+_COMPONENT_PARTS = 16
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -55,18 +56,6 @@ class Similarity:
         """The threshold as a fraction, so that a similarity just on it is judged exactly."""
         return Fraction(self.threshold).limit_denominator(10_000)
 
-    def is_reached(self, common: Column, union: Column) -> Column:
-        return common.cast("long") * self.ratio.denominator >= union * self.ratio.numerator
-
-
-def _linkable_sets(corpus: ShingledCorpus, similarity: Similarity) -> ScratchTable:
-    """``set_id, size, tokens`` of the sets that share enough with the corpus to have a partner."""
-    tokens = corpus.shared_tokens(similarity.bucket_shingles)
-    sizes = ["set_id", F.col("n_shingles").alias("size")]
-    sized = look_up(tokens, corpus.sets, ["set_id"], columns=sizes, hot_keys=NO_HOT_KEYS)
-    linkable = sized.where(similarity.is_reached(F.size("tokens"), F.col("size")))
-    return materialize(linkable, n_bytes=8 * total(F.size("tokens")))
-
 
 def _index(sets: ScratchTable, similarity: Similarity) -> ScratchTable:
     """One entry ``signature, set_id, size, reach`` for each signature of each set."""
@@ -76,8 +65,8 @@ def _index(sets: ScratchTable, similarity: Similarity) -> ScratchTable:
         for batch in batches:
             for part in slices(8 * batch["size"].to_numpy()):
                 rows = batch[part]
-                found = map(scheme.signatures, Ragged.of_lists(rows["tokens"]), rows["size"].tolist())
-                signatures, reaches = zip(*found, strict=True)
+                tokens, sizes = Ragged.of_lists(rows["tokens"]), rows["size"].tolist()
+                signatures, reaches = zip(*map(scheme.signatures, tokens, sizes), strict=True)
                 holders = np.repeat(np.arange(len(rows)), list(map(len, signatures)))
                 yield pa.record_batch(
                     {
@@ -137,12 +126,11 @@ def _pairs_across_components(entries: DataFrame) -> DataFrame:
     one of them could fit. So no two members of a component ever meet. Large components are met in
     parts, and adaptive execution splits the first join where a signature is hot.
     """
-    n_parts = settings.shuffle_partitions(entries.sparkSession)
     part = ["signature", "other_label", "part"]
     smaller = entries.where(_can_be_smaller()).select(
         "signature",
         F.col("label").alias("other_label"),
-        F.pmod(F.hash("set_id"), F.lit(min(n_parts, 16))).alias("part"),
+        F.pmod(F.hash("set_id"), F.lit(_COMPONENT_PARTS)).alias("part"),
         F.col("set_id").alias("v"),
         F.col("size").alias("other_size"),
         F.col("reach").alias("other_reach"),
@@ -166,12 +154,10 @@ def _verified(candidates: DataFrame, sets: ScratchTable, similarity: Similarity)
     pairs = materialize(candidates.distinct())
     if not pairs.n_rows:
         return pairs
-    joined = pairs.rows
+    joined, hot = pairs.rows, HotKeys(pairs.rows.select(each_end()))
     for end in ("u", "v"):
-        renamed = {"set_id": end, "size": f"{end}_size", "tokens": f"{end}_tokens"}
-        columns = [F.col(name).alias(alias) for name, alias in renamed.items()]
-        hot = HotKeys(pairs.rows.select(end))
-        joined = look_up(joined, sets, [end], columns=columns, hot_keys=hot)
+        of_end = sets.rows.toDF(end, f"{end}_size", f"{end}_tokens")
+        joined = salted_join(joined, of_end, [end], hot_keys=hot)
     # common / (sizes - common) >= t is rearranged so that it names the intersection only once.
     above, below = similarity.ratio.as_integer_ratio()
     common = F.size(F.array_intersect("u_tokens", "v_tokens")).cast("long")
@@ -181,7 +167,8 @@ def _verified(candidates: DataFrame, sets: ScratchTable, similarity: Similarity)
 
 def _component_labels(corpus: ShingledCorpus, similarity: Similarity) -> ScratchTable:
     """``vertex, label`` for each ``set_id`` that has a link."""
-    sets = _linkable_sets(corpus, similarity)
+    # A set that shares less than the threshold with the whole corpus has no partner.
+    sets = materialize(corpus.shared_tokens(similarity.ratio, similarity.bucket_shingles))
     entries = _index(sets, similarity)
     hot = HotKeys(entries.rows.select("signature"))
     labels = label_components(_verified(_pivot_pairs(entries.rows, hot), sets, similarity))

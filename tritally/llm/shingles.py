@@ -12,6 +12,7 @@ from rare to frequent. Two different shingles are confused with a chance of ``2
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +32,7 @@ from tritally.llm.arrays import (
 )
 from tritally.llm.lookups import look_up, lookup_id
 from tritally.llm.tasks import map_texts, text_slices, whole_text
+from tritally.operators.joins import HotKeys
 from tritally.storage.scratch import ScratchTable, materialize
 
 ROW_KEY = ["lookup_id", "text_hash"]
@@ -95,8 +97,11 @@ def _hot_shingles(profiles: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return hottest["common"].to_numpy(), hottest["count"].to_numpy()
 
 
-def _postings(sets: Ragged, set_ids: np.ndarray, buckets: np.ndarray) -> pa.RecordBatch:
-    """One row per bucket, with the shingles that go there packed set by set."""
+def _postings(
+    sets: Ragged, set_ids: np.ndarray, routes: np.ndarray, n_buckets: int
+) -> pa.RecordBatch:
+    """One row per bucket, with the shingles whose ``routes`` lead there packed set by set."""
+    buckets = (routes % n_buckets).astype(np.min_scalar_type(n_buckets))
     order = np.argsort(buckets, kind="stable")
     buckets, holders = buckets[order], sets.row_numbers[order]
     by_bucket, by_holder = run_offsets(buckets), run_offsets(buckets, holders)
@@ -111,22 +116,38 @@ def _postings(sets: Ragged, set_ids: np.ndarray, buckets: np.ndarray) -> pa.Reco
     )
 
 
-def _shared_tokens(bucket: pa.Table, hot: np.ndarray, hot_counts: np.ndarray) -> pa.Table:
-    """Count the shingles of a bucket, and give each set the tokens of those that recur."""
-    shingles = Ragged.of_bytes(bucket["shingles"].combine_chunks()).values.view(np.int64)
-    order = np.argsort(shingles)
-    run_lengths = np.diff(run_offsets(shingles[order])).astype(np.int32)
-    frequencies = np.empty(len(shingles), np.float32)
+def _unpacked(postings: pa.Table) -> tuple[Ragged, np.ndarray]:
+    """The parts of sets that some postings hold, and the id of the set that each belongs to."""
+    shingles = Ragged.of_bytes(postings["shingles"].combine_chunks()).values.view(np.int64)
+    counts, set_ids = (Ragged.of_lists(postings[name]).values for name in ("counts", "set_ids"))
+    return Ragged(shingles, offsets_of(counts)), set_ids
+
+
+def _recurring_tokens(parts: Ragged, hot: np.ndarray, hot_counts: np.ndarray) -> Ragged:
+    """Count the shingles of a whole bucket, and turn those that recur into tokens."""
+    order = np.argsort(parts.values)
+    run_lengths = np.diff(run_offsets(parts.values[order])).astype(np.int32)
+    frequencies = np.empty(len(order), np.float32)
     frequencies[order] = np.repeat(run_lengths, run_lengths)
-    positions, places = _positions_in(hot, shingles)
+    positions, places = _positions_in(hot, parts.values)
     frequencies[positions] = hot_counts[places]
 
     recurs = frequencies > 1
-    shared = Ragged(shingles, offsets_of(Ragged.of_lists(bucket["counts"]).values)).where(recurs)
+    shared = parts.where(recurs)
     magnitudes = np.minimum(np.frexp(frequencies[recurs])[1] - 1, _TOP_MAGNITUDE).astype(np.int64)
-    tokens = Ragged(magnitudes << HASH_BITS | shared.values, shared.offsets)
-    set_ids = Ragged.of_lists(bucket["set_ids"]).values
-    return pa.table({"set_id": set_ids, "tokens": tokens.to_lists()}).filter(tokens.lengths > 0)
+    return Ragged(magnitudes << HASH_BITS | shared.values, shared.offsets)
+
+
+def _gathered(sets: pa.Table, postings: pa.Table, min_share: Fraction) -> pa.Table:
+    """Those of ``sets`` whose tokens in ``postings`` make up ``min_share`` of their ``size``."""
+    sets = sets.sort_by("set_id")
+    parts, owners = _unpacked(postings)
+    order = np.argsort(owners)
+    first_parts = np.searchsorted(owners[order], sets["set_id"].to_numpy())
+    tokens = Ragged(order, np.append(first_parts, len(order))).expand(parts).sorted_sets()
+    above, below = min_share.as_integer_ratio()
+    is_enough = tokens.lengths * below >= sets["size"].to_numpy() * above
+    return sets.append_column("tokens", tokens.to_lists()).filter(is_enough)
 
 
 def row_key() -> list[Column]:
@@ -168,38 +189,48 @@ class ShingledCorpus:
         )
         return cls(docs, width, profiles, sets)
 
-    def shared_tokens(self, bucket_shingles: int) -> DataFrame:
-        """``set_id, tokens`` for each set that has shingles which recur, in ascending order.
+    def shared_tokens(self, min_share: Fraction, bucket_shingles: int) -> DataFrame:
+        """``set_id, size`` and the ascending ``tokens`` of the sets that share ``min_share`` or more.
 
-        Shingles are dealt by hash into buckets of about ``bucket_shingles``, and one task counts
-        one bucket at a time. Hot shingles were counted beforehand, so each occurrence of theirs
-        may go to any bucket. This is the only shuffle that carries all shingles, at 8 bytes each.
+        Shingles are dealt by hash into buckets of about ``bucket_shingles``, and a task counts one
+        bucket at a time. Hot shingles were counted beforehand, so theirs may go to any bucket. That
+        is the only shuffle of all shingles, at 8 bytes each. A second one returns those that recur
+        to their sets, packed alike.
         """
         width = self.width
-        n_buckets = max(1, math.ceil(self.sets.stats["n_shingles"] / bucket_shingles))
+        # An odd number deals out the set ids evenly, which come in runs from multiples of 2 ** 33.
+        n_buckets = math.ceil(self.sets.stats["n_shingles"] / bucket_shingles) | 1
         hot = self.docs.sparkSession.sparkContext.broadcast(_hot_shingles(self.profiles.rows))
 
         def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for rows in (batch[part] for batch in batches for part in text_slices(batch["text"])):
-                sets = shingle_sets(rows["text"], width)
-                buckets = (sets.values % n_buckets).astype(np.min_scalar_type(n_buckets))
+                sets, set_ids = shingle_sets(rows["text"], width), rows["set_id"].to_numpy()
                 hot_at, _ = _positions_in(hot.value[0], sets.values)
-                buckets[hot_at] = rows["any_bucket"].to_numpy()[sets.row_numbers[hot_at]]
-                yield _postings(sets, rows["set_id"].to_numpy(), buckets)
-
-        def count(bucket: pa.Table) -> pa.Table:
-            return _shared_tokens(bucket, *hot.value)
-
-        any_bucket = F.pmod(F.xxhash64("doc_id", F.spark_partition_id()), F.lit(n_buckets))
-        texts = self.docs.select(*row_key(), "text", any_bucket.alias("any_bucket"))
-        # A row that is repeated outright posts its set again, so the parts are gathered as a set.
-        tokens = F.sort_array(F.array_distinct(F.flatten(F.collect_set("tokens"))))
-        return (
-            look_up(texts, self.sets, ROW_KEY, columns=["example.*", "set_id"])
-            .select("set_id", whole_text().alias("text"), "any_bucket")
-            .mapInArrow(post, _POSTINGS)
-            .groupBy("bucket")
-            .applyInArrow(count, "set_id long, tokens array<long>")
-            .groupBy("set_id")
-            .agg(tokens.alias("tokens"))
-        )
+                routes = sets.values.copy()
+                routes[hot_at] = set_ids[sets.row_numbers[hot_at]]
+                yield _postings(sets, set_ids, routes, n_buckets)
+
+        def count(postings: pa.Table) -> pa.Table:
+            parts, set_ids = _unpacked(postings)
+            tokens = _recurring_tokens(parts, *hot.value)
+            return pa.table(_postings(tokens, set_ids, set_ids[tokens.row_numbers], n_buckets))
+
+        def gather(sets: pa.Table, postings: pa.Table) -> pa.Table:
+            return _gathered(sets.select(["set_id", "size"]), postings, min_share)
+
+        posted = self._examples().mapInArrow(post, _POSTINGS)
+        counted = posted.groupBy("bucket").applyInArrow(count, _POSTINGS)
+        home = (F.col("set_id") % n_buckets).alias("bucket")
+        sizes = self.sets.rows.select(home, "set_id", F.col("n_shingles").alias("size"))
+        both = sizes.groupBy("bucket").cogroup(counted.groupBy("bucket"))
+        return both.applyInArrow(gather, "set_id long, size long, tokens array<long>")
+
+    def _examples(self) -> DataFrame:
+        """``set_id, text``, once for each set."""
+        texts, wanted = self.docs.select(*row_key(), "text"), ["example.*", "set_id", "n_rows"]
+        hot_keys = HotKeys(self.profiles.rows.select(*ROW_KEY))
+        found = look_up(texts, self.sets, ROW_KEY, columns=wanted, hot_keys=hot_keys)
+        # Only the example of a set with several rows can be a row that is repeated outright.
+        is_alone = F.col("n_rows") == 1
+        once = found.where(is_alone).union(found.where(~is_alone).dropDuplicates(["set_id"]))
+        return once.select("set_id", whole_text().alias("text"))
