@@ -131,7 +131,8 @@ def estimate_prior(scores: np.ndarray, is_positive: np.ndarray, is_unlabelled: n
     positive, unlabelled = np.sort(scores[is_positive]), np.sort(scores[is_unlabelled])
     positives_above = 1 - np.searchsorted(positive, positive) / len(positive)
     unlabelled_above = 1 - np.searchsorted(unlabelled, positive) / len(unlabelled)
-    margin = len(positive) ** -0.5 + len(unlabelled) ** -0.5
+    # With 95% confidence, no share of a sample is off by more than 1.36 / sqrt(n) at any cut-off.
+    margin = 1.36 * (len(positive) ** -0.5 + len(unlabelled) ** -0.5)
     best = np.argmin((unlabelled_above + margin) / positives_above)
     share = min(unlabelled_above[best] / positives_above[best], 1.0)
     return _cautious_share(max(share * len(unlabelled), 1.0), len(unlabelled))
