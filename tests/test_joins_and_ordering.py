@@ -1,14 +1,15 @@
 """Skew-safe joins, sharded running totals and top-K lists."""
 
 import itertools
+import math
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_rows, final_plan, frame, rows_of, session_settings
 from tritally import settings
-from tritally.operators.joins import HotKeys, skew_safe_join
-from tritally.operators.ordering import RowOrder, in_later_half, top_rows
+from tritally.operators.joins import HotKeys, pairs_within, skew_safe_join
+from tritally.operators.ordering import RowOrder, in_later_half, numbered, top_rows
 
 
 @pytest.mark.usefixtures("shuffled_joins")
@@ -45,6 +46,28 @@ def test_a_table_is_broadcast_only_up_to_the_limit(spark):
     assert "SortMergeJoin" in plans[2]
 
 
+def test_a_table_with_repeated_keys_gets_a_join_that_can_spill(spark):
+    facts, table = spark.range(100), spark.range(30).select((F.col("id") % 2).alias("id"))
+    with session_settings(spark, {settings.MAX_BROADCAST_VALUES: 20}):
+        joined = skew_safe_join(facts, table, ["id"], table_rows=30, unique_keys=False)
+        assert "SortMergeJoin" in final_plan(joined)
+
+
+def test_the_pairs_of_a_large_group_come_once_and_from_many_tasks(spark):
+    rows = spark.range(3003).withColumn("g", F.col("id") < 3000)
+    pairs = pairs_within(rows, ["g"], "id").withColumn("gap", F.abs(F.col("id") - F.col("other_id")))
+    by_task = rows_of(pairs.groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum("gap")))
+    _, sizes, gaps = zip(*by_task)
+    assert (sum(sizes), sum(gaps)) == (math.comb(3000, 2) + 3, math.comb(3001, 3) + 4)
+    assert max(sizes) < sum(sizes) / 3
+
+
+def test_a_large_group_is_numbered_across_ranges(spark):
+    rows = spark.range(1000).withColumn("g", F.col("id") < 990)
+    expected = [(n, n < 990, (989 if n < 990 else 999) - n) for n in range(1000)]
+    assert_rows(numbered(rows, ["g"], [F.desc("id")]), expected)
+
+
 def test_only_keys_beyond_a_share_of_a_partition_are_hot(spark):
     even = spark.range(300_000).select((F.col("id") % 1000).alias("key"))
     assert HotKeys(even).table is None

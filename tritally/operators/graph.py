@@ -104,6 +104,11 @@ class Graph:
             inner_ends=total(F.when(is_inner(), F.col("degree"))),
         )
 
+    @cached_property
+    def hubs(self) -> HotKeys:
+        """The vertices with too many edges for one task, for all joins on a vertex to share."""
+        return HotKeys(self.edges.select(*self.by, each_end()))
+
     def require_single(self) -> None:
         """Raise ``ValueError`` on behalf of an operator that handles one graph at a time."""
         if self.by:
@@ -117,12 +122,14 @@ def join_both_ends(
     table_rows: int,
     by: Sequence[str] = (),
     how: str = "inner",
+    hubs: HotKeys | None = None,
 ) -> DataFrame:
     """Add ``u_<value>`` and ``v_<value>`` from a table with one row per ``vertex``.
 
-    The edges of a hub are spread over several tasks; see :func:`skew_safe_join`.
+    The edges of a hub are spread over several tasks; see :func:`skew_safe_join`. Finding the
+    ``hubs`` takes a scan of ``edges``, unless they are given.
     """
-    hubs = HotKeys(edges.select(*by, each_end()))
+    hubs = hubs or HotKeys(edges.select(*by, each_end()))
     joined = edges
     for end in ("u", "v"):
         on = [*by, end]
@@ -132,11 +139,11 @@ def join_both_ends(
 
 
 def join_by_edge(
-    edges: DataFrame, table: DataFrame, table_rows: int, how: str = "inner"
+    edges: DataFrame, table: DataFrame, table_rows: int, how: str = "inner", unique_keys: bool = True
 ) -> DataFrame:
     """Join simple edges to a table on ``u, v``. As they are distinct, none of them is hot."""
-    on = ["u", "v"]
-    return skew_safe_join(edges, table, on, how, table_rows=table_rows, hot_keys=NO_HOT_KEYS)
+    options = {"table_rows": table_rows, "hot_keys": NO_HOT_KEYS, "unique_keys": unique_keys}
+    return skew_safe_join(edges, table, ["u", "v"], how, **options)
 
 
 def vertices(edges: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
+import math
 from collections.abc import Sequence
 from functools import cached_property, reduce
 
@@ -15,6 +16,8 @@ from tritally.storage.scratch import materialize
 _PIECES_PER_PARTITION = 4
 # Keys are counted in a sample that shows the smallest hot key about this many times.
 _SAMPLE_HITS = 200
+# A group is paired in blocks of about this many rows.
+_PAIR_BLOCK_ROWS = 512
 
 
 class HotKeys:
@@ -116,6 +119,35 @@ def salted_join(
     return salted_facts.join(salted_table.hint(strategy), [*on, "_salt"], how).drop("_salt")
 
 
+def pairs_within(
+    rows: DataFrame, by: Sequence[str], key: str, largest: float = math.inf
+) -> DataFrame:
+    """Every two rows of one group, once and in either order. The second's columns are ``other_*``.
+
+    ``key`` must be unique within a group. A large group is cut into blocks, and every two blocks
+    meet under a join key of their own, so that many tasks share its pairs. Finding the large groups
+    takes a scan, unless a known bound on the ``largest`` one rules them out.
+    """
+    sized = rows.withColumn("_blocks", F.lit(1))
+    if largest > _PAIR_BLOCK_ROWS:
+        n_blocks = F.ceil(F.count("*") / _PAIR_BLOCK_ROWS).cast("int").alias("_blocks")
+        large = materialize(rows.groupBy(*by).agg(n_blocks).where(F.col("_blocks") > 1))
+        sized = skew_safe_join(rows, large.rows, by, "left", table_rows=large.n_rows)
+        sized = sized.fillna(1, "_blocks")
+    own, last = F.pmod(F.hash(key), "_blocks"), F.col("_blocks") - 1
+    first = sized.select(*rows.columns, own, F.explode(F.sequence(own, last)))
+    second = sized.select(*rows.columns, F.explode(F.sequence(F.lit(0), own)), own)
+
+    # Spark would merge partitions by their bytes, which understate the pairs to come.
+    n_partitions = settings.shuffle_partitions(rows.sparkSession)
+    tile = ["_lower_block", "_upper_block"]
+    other_names = [name if name in by else f"other_{name}" for name in rows.columns]
+    first = first.toDF(*rows.columns, *tile).repartition(n_partitions, *by, *tile)
+    second = second.toDF(*other_names, *tile).repartition(n_partitions, *by, *tile)
+    is_once = (F.col(tile[0]) != F.col(tile[1])) | (F.col(key) < F.col(f"other_{key}"))
+    return first.join(second.hint("merge"), [*by, *tile]).where(is_once).drop(*tile)
+
+
 def with_zero_rows(keys: DataFrame, counts: DataFrame, on: Sequence[str]) -> DataFrame:
     """Every row of ``keys`` with its one row of ``counts``, or with zeros if it has none."""
     measures = [name for name in counts.columns if name not in on]

@@ -76,6 +76,16 @@ class RowOrder:
         return sharded.join(carried.hint("shuffle_hash"), shard).select(*rows.columns, *folded)
 
 
+def numbered(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """Add each row's ``position``, from 0, within its group. Groups may be of any size.
+
+    The shards are ranges that Spark draws from a sample, so they are stored with the rows.
+    """
+    ranges = rows.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id())
+    in_order = RowOrder(order, F.col("_range"), by)
+    return in_order.sum_before(materialize(ranges).rows, position=F.lit(1)).drop("_range")
+
+
 def in_later_half(rows: DataFrame) -> Column:
     """A predicate for the rows beyond the lowest half, rounded down, of the distinct batch ids.
 
