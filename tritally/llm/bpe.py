@@ -26,7 +26,8 @@ from tokenizers import Tokenizer
 
 from tritally.llm.arrays import Ragged
 from tritally.llm.pieces import PieceEncoder, preparation_steps, read_tokenizer
-from tritally.llm.tasks import map_texts, ship_package, slices
+from tritally.llm.tasks import map_texts, slices
+from tritally.workers import ship_package
 
 _DECODED_AT_ONCE = 8192
 

@@ -25,10 +25,10 @@ from tritally.llm.arrays import Ragged, run_offsets
 from tritally.llm.lookups import label_components, look_up
 from tritally.llm.multi_index import MultiIndex, row_blocks, unit_rows
 from tritally.llm.sampling import uniform
-from tritally.llm.tasks import ship_package
 from tritally.operators.graph import simple_edges
 from tritally.operators.joins import NO_HOT_KEYS, stack
 from tritally.storage.scratch import ScratchTable, materialize
+from tritally.workers import ship_package
 
 _BORDERLINE_PAIRS = 2000
 _GRID_ROW = ["dimension", "grid_row"]

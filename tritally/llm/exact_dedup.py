@@ -26,11 +26,12 @@ from tritally.functions.numeric import total
 from tritally.llm.arrays import Ragged
 from tritally.llm.fuse_filter import FuseFilter
 from tritally.llm.lookups import look_up, lookup_id
-from tritally.llm.tasks import map_texts, ship_package, whole_text
+from tritally.llm.tasks import map_texts, whole_text
 from tritally.operators.joins import HotKeys, stack
 from tritally.storage.folders import Location
 from tritally.storage.scratch import ScratchTable, materialize, scratch_path
 from tritally.storage.tables import write_table
+from tritally.workers import ship_package
 
 _DIGESTS = "doc_id long, digest binary, key long"
 _BUCKETS = "key long, n_rows long"

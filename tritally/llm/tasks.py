@@ -1,10 +1,6 @@
 """Running vectorized Python over a text column, in slices of bounded size."""
 
-import functools
-import io
-import zipfile
 from collections.abc import Callable, Iterator
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -12,32 +8,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from tritally.storage.folders import Location
-from tritally.storage.scratch import scratch_path
+from tritally.workers import ship_package
 
 # A slice ends at whichever of these comes first. A longer text is a slice of its own.
 _SLICE_BYTES = 2 << 20
 _SLICE_ROWS = 1024
 
 
-@functools.cache
-def ship_package(spark: SparkSession) -> None:
-    """Make the library importable in the session's Python workers.
-
-    A library that was itself loaded from an archive came by ``--py-files``, so they have it.
-    """
-    package = Path(__file__).resolve().parents[1]
-    if not package.is_dir():
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
-        for module in sorted(package.rglob("*.py")):
-            archive.writestr(str(module.relative_to(package.parent)), module.read_bytes())
-    target = Location(spark, f"{scratch_path(spark, package.name)}.zip")
-    target.write_bytes(content.getvalue())
-    spark.sparkContext.addPyFile(target.uri)
-
-
 def whole_text() -> Column:
     """The column ``text`` as valid UTF-8, with null as the empty string."""
     return F.coalesce(F.make_valid_utf8(F.col("text").cast("string")), F.lit(""))

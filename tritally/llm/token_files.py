@@ -26,10 +26,11 @@ from tritally.arguments import require_positive
 from tritally.llm.arrays import Ragged, offsets_of, run_offsets
 from tritally.llm.pieces import PieceEncoder, read_tokenizer
 from tritally.llm.seekable import FrameReader, FrameWriter
-from tritally.llm.tasks import ship_package, slices, text_slices, whole_text
+from tritally.llm.tasks import slices, text_slices, whole_text
 from tritally.operators.ordering import RowOrder
 from tritally.storage.folders import Location
 from tritally.storage.scratch import materialize
+from tritally.workers import ship_package
 
 _WRITTEN = "part int, file string, first_id long, last_id long, n_documents long, n_tokens long"
 _READ = "doc_id long, start long, n_tokens long, ids binary"
