@@ -1,11 +1,14 @@
 """Triangles of the graph that joins every two vertices which share a basket.
 
-A basket is a clique. Writing out its edges is fine for an ordinary one, but a single basket of a
-million vertices would make 5e11 of them. So large baskets are never expanded. Vertices that lie in
-exactly the same large baskets are interchangeable and form a class, and the edges and triangles
-that involve large baskets are worked out exactly from the sizes of the classes.
+A basket is a clique, and a single one of a million vertices has 5e11 edges. Two reductions, both
+exact and applied to any input, keep such edges from being written out:
 
-An edge is called *explicit* if only ordinary baskets give it, and *implied* otherwise.
+- Vertices that lie in the same baskets are interchangeable. They become one *class*, whose
+  triangles are weighted by its size.
+- The largest basket is never paired. Its own triangles follow from its size, and those with two
+  corners in it from the number of neighbors that each other class has there.
+
+The remaining triangles are found in the graph of classes like those of any other graph.
 """
 
 from collections.abc import Sequence
@@ -14,160 +17,144 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tritally.functions.hashing import Coloring
-from tritally.functions.numeric import array_median, quotient, total, wide_product
+from tritally.functions.numeric import WIDE_INTEGER, array_median, quotient, total, wide_product
 from tritally.operators.coloring import share_a_color
 from tritally.operators.graph import Graph, join_both_ends
-from tritally.operators.joins import skew_safe_join, stack
+from tritally.operators.joins import pairs_within, skew_safe_join, stack
 from tritally.operators.triangles import list_triangles
 from tritally.storage.scratch import ScratchTable, materialize
 
-DEFAULT_LARGE_BASKET = 128
-# Bounds the list of large baskets per vertex. Any further baskets are expanded like ordinary ones.
-_MAX_LARGE_BASKETS = 4096
-
-# Everything is counted once per layer: layer 0 is the whole graph, in one color, and layer r is the
-# graph under coloring r with only its one-colored edges.
-_SHADE = ["layer", "color"]
-
+_CORNERS = ("u", "v", "w")
 
-def _shades(vertex: str, colorings: Sequence[Coloring]) -> Column:
-    """The array of a vertex's color in each layer."""
-    return F.array(F.lit(0).cast("long"), *(coloring(vertex) for coloring in colorings))
 
+def _shades(vertex: str, colorings: Sequence[Coloring]) -> list[Column]:
+    """A vertex's ``layer, color`` in each layer.
 
-def _pairs_in_baskets(members: DataFrame) -> DataFrame:
-    """Ordered pairs ``u, v`` of members of one basket, each member also paired with itself."""
-    left, right = members.toDF("basket", "u"), members.toDF("basket", "v")
-    return left.join(right.hint("merge"), "basket").drop("basket")
+    Layer 0 is the whole graph, in one color. Layer ``r`` is the graph under coloring ``r``, in
+    which only vertices of one shade make a triangle.
+    """
+    colors = (F.lit(0).cast("long"), *(coloring(vertex) for coloring in colorings))
+    return [F.struct(F.lit(n).alias("layer"), x.alias("color")) for n, x in enumerate(colors)]
 
 
-def _classes(members: DataFrame) -> tuple[ScratchTable, ScratchTable]:
-    """The ``class`` of each ``vertex`` of the large baskets, and the classes that share a basket.
+def _classes(members: DataFrame, is_largest: Column, colorings: Sequence[Coloring]) -> ScratchTable:
+    """Each class under its smallest ``vertex``, with its ``size`` and its ``sizes`` by shade.
 
-    A class is named by its smallest vertex. Links ``u_class, v_class`` run both ways, and every
-    class is linked to itself.
+    A vertex's baskets are known by a 128-bit fingerprint, so they are never gathered in a list.
     """
-    signatures = materialize(
-        members.groupBy("vertex").agg(F.sort_array(F.collect_list("basket")).alias("baskets"))
-    )
-    classes = materialize(
-        signatures.rows.groupBy("baskets").agg(F.min("vertex").alias("class")),
-        n_entries=total(F.size("baskets")),
+    halves = (F.bit_xor(F.xxhash64(F.lit(half), "basket")).alias(half) for half in ("high", "low"))
+    identity = ["high", "low", "in_largest"]
+    classes = (
+        members.groupBy("vertex")
+        .agg(*halves, F.bool_or(is_largest).alias("in_largest"))
+        .withColumn("shade", F.explode(F.array(*_shades("vertex", colorings))))
+        .groupBy(*identity, "shade")
+        .agg(F.min("vertex").alias("vertex"), F.count("*").alias("size"))
+        .groupBy(*identity)
+        .agg(
+            F.min("vertex").alias("vertex"),
+            F.max("size").alias("size"),
+            F.map_from_entries(F.collect_list(F.struct("shade", "size"))).alias("sizes"),
+        )
     )
-    classified = skew_safe_join(
-        signatures.rows, classes.rows, ["baskets"], table_rows=classes.stats["n_entries"]
+    n_values = 3 * F.size("sizes")
+    return materialize(
+        classes.drop("high", "low"),
+        n_values=total(n_values),
+        n_merged_values=total(F.when(F.col("size") > 1, n_values)),
     )
-    links = _pairs_in_baskets(classes.rows.select(F.explode("baskets"), "class")).distinct()
-    return materialize(classified.drop("baskets")), materialize(links.toDF("u_class", "v_class"))
-
 
-def _explicit_edges(pairs: DataFrame, classes: ScratchTable, links: ScratchTable) -> DataFrame:
-    """The pairs that no large basket implies. An end outside all of them is a class of its own."""
-    edges = join_both_ends(pairs, classes.rows, "class", classes.n_rows, how="left")
-    edges = edges.withColumns({f"{end}_class": F.coalesce(f"{end}_class", end) for end in "uv"})
-    on = ["u_class", "v_class"]
-    return skew_safe_join(edges, links.rows, on, "left_anti", table_rows=links.n_rows)
 
-
-def _linked_pairs(sizes: DataFrame, links: ScratchTable, keys: Sequence[str]) -> DataFrame:
-    """For each two linked classes, the ordered ``pairs`` of two different vertices from them."""
-    first = sizes.select(*keys, F.col("class").alias("u_class"), F.col("count").alias("u_size"))
-    second = sizes.select(*keys, F.col("class").alias("v_class"), F.col("count").alias("v_size"))
-    others = F.col("v_size") - (F.col("u_class") == F.col("v_class")).cast("long")
+def _within_cliques(classes: DataFrame) -> DataFrame:
+    """Per ``layer``, the edges and triangles inside the largest basket or inside a class."""
+    pairs = wide_product("n", F.col("n") - 1)
     return (
-        skew_safe_join(first, links.rows, ["u_class"], table_rows=links.n_rows)
-        .join(second, [*keys, "v_class"])
-        .select(*keys, "u_class", "v_class", wide_product("u_size", others).alias("pairs"))
+        classes.select("in_largest", "vertex", F.explode("sizes").alias("shade", "n"))
+        .groupBy(F.when(~F.col("in_largest"), F.col("vertex")), "shade")
+        .agg(F.sum("n").alias("n"))
+        .select(
+            "shade.layer",
+            quotient(pairs, 2).alias("n_edges"),
+            quotient(pairs * (F.col("n") - 2), 6).alias("triangles"),
+        )
     )
 
 
-def _implied_counts(
-    explicit: DataFrame, classes: ScratchTable, links: ScratchTable, colorings: Sequence[Coloring]
-) -> DataFrame:
-    """Rows ``layer, n_edges, triangles`` that add up to all that needs an implied edge."""
-    both_classes = [*_SHADE, "u_class", "v_class"]
-    shaded = classes.rows.select("class", F.posexplode(_shades("vertex", colorings)).alias(*_SHADE))
-    sizes = materialize(shaded.groupBy(*_SHADE, "class").count()).rows
-
-    # How many vertices have implied edges into both of two classes, their own members included.
-    reach = sizes
-    for end in ("u_class", "v_class"):
-        steps = links.rows.toDF("class", end)
-        reach = skew_safe_join(reach, steps, ["class"], table_rows=links.n_rows)
-    common = reach.groupBy(*both_classes).agg(F.sum("count").alias("common"))
-
-    one_colored = explicit.select("*", F.posexplode(_shades("u", colorings)).alias(*_SHADE)).where(
-        F.get(_shades("v", colorings), "layer") == F.col("color")
-    )
-    spokes = (
-        F.struct(F.col(center).alias("center"), F.col(f"{rim}_class").alias("class"))
-        for center, rim in (("u", "v"), ("v", "u"))
+def _between_cliques(graph: Graph, classes: ScratchTable) -> DataFrame:
+    """Per ``layer``, the triangles on two of those cliques, and the edges that ``graph`` lacks."""
+    described = classes.rows.withColumn("class", F.struct("in_largest", "size", "sizes", "vertex"))
+    edges = join_both_ends(graph.edges, described, "class", classes.stats["n_values"])
+    is_single = [~F.col(f"{x}_class.in_largest") & (F.col(f"{x}_class.size") == 1) for x in "uv"]
+    near, far = (
+        F.when(F.col("u_class.in_largest"), F.col(swapped)).otherwise(F.col(straight))
+        for swapped, straight in (("v_class", "u_class"), ("u_class", "v_class"))
     )
-    fans = one_colored.select(*_SHADE, F.inline(F.array(*spokes)))
-    fan_sizes = fans.groupBy(*_SHADE, "center", "class").count()
-
-    no_explicit_edge = (
-        _linked_pairs(sizes, links, _SHADE)
-        .join(common, both_classes)
-        .groupBy("layer")
-        .agg(
-            quotient(F.sum("pairs"), 2).alias("n_edges"),
-            quotient(F.sum(F.col("pairs") * (F.col("common") - 2)), 6).alias("triangles"),
+    pairs = wide_product("n_near", "n_far")
+    return (
+        edges.where(~(is_single[0] & is_single[1]))
+        .select(near["vertex"].alias("near"), far.alias("far"), F.explode(near["sizes"]))
+        .groupBy(
+            "near",
+            F.when(~F.col("far.in_largest"), F.col("far.vertex")),
+            F.col("key").alias("shade"),
+            F.col("value").alias("n_near"),
+        )
+        .agg(F.sum(F.try_element_at("far.sizes", "key")).alias("n_far"), F.count("*").alias("links"))
+        .select(
+            "shade.layer",
+            (pairs - F.col("links")).cast("long").alias("n_edges"),
+            quotient(pairs * (F.col("n_near") + F.col("n_far") - 2), 2).alias("triangles"),
         )
     )
-    one_explicit_edge = (
-        one_colored.groupBy(*both_classes)
-        .count()
-        .join(common, both_classes)
-        .groupBy("layer")
-        .agg(F.sum(F.col("count") * F.col("common")).alias("triangles"))
-    )
-    two_explicit_edges = (
-        _linked_pairs(fan_sizes, links, [*_SHADE, "center"])
-        .groupBy("layer")
-        .agg(quotient(F.sum("pairs"), 2).alias("triangles"))
-    )
-    return stack(no_explicit_edge, one_explicit_edge, two_explicit_edges)
 
 
-def _explicit_counts(graph: Graph, colorings: Sequence[Coloring]) -> DataFrame:
-    """The ``triangles`` per ``layer`` that have only explicit edges, and ``n_edges`` of layer 0."""
-    one_colored = (F.count_if(share_a_color(coloring, "u", "v", "w")) for coloring in colorings)
-    return (
-        list_triangles(graph)
-        .agg(F.array(F.count("*"), *one_colored).alias("by_layer"))
+def _across_classes(graph: Graph, classes: ScratchTable, colorings: Sequence[Coloring]) -> DataFrame:
+    """Per ``layer``, the triangles on three classes of which at most one is in the largest basket."""
+    found, hubs = list_triangles(graph), graph.hubs
+    merged = classes.rows.where(F.col("size") > 1).select("vertex", "sizes")
+    n_values = classes.stats["n_merged_values"]
+    for corner in _CORNERS:
+        table = merged.toDF(corner, f"{corner}_sizes")
+        found = skew_safe_join(found, table, [corner], "left", table_rows=n_values, hot_keys=hubs)
+    is_weighted = F.coalesce(*(f"{corner}_sizes" for corner in _CORNERS)).isNotNull()
+
+    def sizes(corner: str) -> Column:
+        single = (part for shade in _shades(corner, colorings) for part in (shade, F.lit(1)))
+        return F.coalesce(f"{corner}_sizes", F.create_map(*single)).alias(corner)
+
+    same_color = [F.lit(True), *(share_a_color(coloring, *_CORNERS) for coloring in colorings)]
+    of_single_vertices = (
+        found.where(~is_weighted)
+        .agg(F.array(*map(F.count_if, same_color)).alias("by_layer"))
         .select(F.posexplode("by_layer").alias("layer", "triangles"))
-        .withColumn("n_edges", F.when(F.col("layer") == 0, graph.n_edges).cast("long"))
     )
+    if not n_values:
+        return of_single_vertices
+    v_size, w_size = (F.try_element_at(corner, "key") for corner in _CORNERS[1:])
+    weight = (F.col("value").cast(WIDE_INTEGER) * v_size * w_size).cast("long")
+    weighted = found.where(is_weighted).select(*map(sizes, _CORNERS)).select("*", F.explode("u"))
+    return stack(of_single_vertices, weighted.select("key.layer", weight.alias("triangles")))
 
 
 def count_cooccurrence_triangles(
-    lines: DataFrame,
-    basket: str,
-    vertex: str,
-    colorings: Sequence[Coloring],
-    large_basket: int = DEFAULT_LARGE_BASKET,
+    lines: DataFrame, basket: str, vertex: str, colorings: Sequence[Coloring]
 ) -> DataFrame:
     """One row with the graph's ``n_edges``, exact ``triangles`` and color ``median_estimate``.
 
-    ``lines`` says which ``vertex`` lies in which ``basket``; repeats and nulls are ignored. Baskets
-    of more than ``large_basket`` vertices are counted by class. That changes only the cost.
+    ``lines`` says which ``vertex`` lies in which ``basket``; repeats and nulls are ignored.
     """
     named = lines.select(F.col(basket).alias("basket"), F.col(vertex).cast("long").alias("vertex"))
     members = materialize(named.dropna().distinct()).rows
-    oversized = members.groupBy("basket").count().where(F.col("count") > large_basket)
-    large = materialize(oversized.orderBy(F.desc("count"), "basket").limit(_MAX_LARGE_BASKETS))
-
-    def members_by(how: str) -> DataFrame:
-        return skew_safe_join(members, large.rows, ["basket"], how, table_rows=large.n_rows)
+    baskets = members.groupBy("basket").count()
+    largest, n_largest = baskets.agg(F.max_by("basket", "count"), F.max("count")).first()
+    is_largest = F.col("basket") == F.lit(largest)
+    classes = _classes(members, is_largest, colorings)
 
-    pairs = _pairs_in_baskets(members_by("left_anti")).where(F.col("u") < F.col("v")).distinct()
-    graph = Graph.from_simple_edges(pairs)
-    implied = []
-    if large.n_rows:
-        classes, links = _classes(members_by("left_semi"))
-        graph = Graph.from_simple_edges(_explicit_edges(graph.edges, classes, links))
-        implied.append(_implied_counts(graph.edges, classes, links, colorings))
+    leaders = classes.rows.select("vertex", "in_largest")
+    listed = skew_safe_join(members, leaders, ["vertex"], table_rows=classes.n_rows)
+    pairs = pairs_within(listed.where(~is_largest), ["basket"], "vertex", largest=n_largest or 0)
+    links = pairs.where(~(F.col("in_largest") & F.col("other_in_largest")))
+    graph = Graph.from_edges(links.select("vertex", "other_vertex").toDF("u", "v"))
 
     def in_layer(layer: int, measure: str) -> Column:
         return total(F.when(F.col("layer") == layer, F.col(measure)))
@@ -176,8 +163,12 @@ def count_cooccurrence_triangles(
         in_layer(layer, "triangles") * coloring.size**2
         for layer, coloring in enumerate(colorings, start=1)
     )
-    return stack(_explicit_counts(graph, colorings), *implied).agg(
-        in_layer(0, "n_edges").alias("n_edges"),
+    return stack(
+        _within_cliques(classes.rows),
+        _between_cliques(graph, classes),
+        _across_classes(graph, classes, colorings),
+    ).agg(
+        (in_layer(0, "n_edges") + graph.n_edges).alias("n_edges"),
         in_layer(0, "triangles").alias("triangles"),
         array_median(F.array(*estimates)).alias("median_estimate"),
     )
