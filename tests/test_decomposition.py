@@ -51,6 +51,32 @@ def test_decomposition_without_broadcasts(spark):
     assert_rows(components.community_summary(graph), brute_force.communities(UNRAVELING))
 
 
+@pytest.mark.parametrize("cliques_per_task", [4000, peeling.CLIQUES_PER_TASK])
+def test_a_long_cascade_is_peeled_in_few_rounds(spark, monkeypatch, cliques_per_task):
+    rounds, peel_ranges = [], peeling._Peeler._peel_ranges
+
+    def counting(*arguments):
+        rounds.append(arguments)
+        return peel_ranges(*arguments)
+
+    monkeypatch.setattr(peeling._Peeler, "_peel_ranges", counting)
+    monkeypatch.setattr(peeling, "CLIQUES_PER_TASK", cliques_per_task)
+    clique = graphs.clique(range(-7, 1))
+    for peel, expected, reach in (
+        (peeling.k_core, brute_force.core(clique, 4), 3),
+        (peeling.k_truss, brute_force.truss(clique, 4), 2),
+    ):
+        graph = Graph.from_edges(edge_frame(spark, clique + graphs.band(-1, 5000, reach)))
+        assert_rows(peel(graph, 4), expected)
+    assert len(rounds) <= 12
+
+
+def test_a_cascade_through_members_that_seemed_safe(spark):
+    edges = graphs.book(300) + graphs.clique(range(297, 303))
+    graph = Graph.from_edges(edge_frame(spark, edges))
+    assert_rows(peeling.k_core(graph, 5), brute_force.core(edges, 5))
+
+
 def test_a_long_chain_is_labeled_in_few_steps(spark, monkeypatch):
     step = Mock(wraps=components._choose_leaders)
     monkeypatch.setattr(components, "_choose_leaders", step)

@@ -4,107 +4,133 @@ The k-core and the k-truss are one computation. There are cliques (edges, or tri
 members (vertices, or edges). A member's support is the number of cliques it lies in. A member with
 too little is removed together with its cliques, which may weaken other members in turn.
 
-The first few steps remove most of what will go, and a long tail of steps removes very little. So
-the cliques are rewritten and counted afresh only while much is removed. In the tail the stored
-tables are merely scanned against the small set of removed members, and nothing large is shuffled.
+Such a cascade can be as long as the graph is large, so it is not followed step by step. Each task
+takes a range of the cliques, knows the full support of their members, and follows the cascade as
+far as its own cliques prove it. A further round is needed only where a cascade crosses from one
+range into another. These rounds touch only the cliques of members with little support to spare. If
+the others turn out to have weakened too, the circle is widened.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tritally import settings
-from tritally.arguments import require_positive
+from tritally.arguments import MAX_LONG, require_positive
 from tritally.operators.clustering import edge_support
 from tritally.operators.graph import Graph
 from tritally.operators.joins import HotKeys, skew_safe_join
 from tritally.operators.triangles import SIDES, list_triangles
 from tritally.storage.scratch import ScratchSlot, ScratchTable, materialize
+from tritally.workers import ship_package
 
-# Removing more than this share of the members makes it worth rewriting the cliques.
-_REWRITE_SHARE = 0.1
+CLIQUES_PER_TASK = 1_000_000
+# A member is at risk with less than this much support to spare. Each widening multiplies it by this.
+_MARGIN = 16
 
 
 class _Peeler:
     """Removes members below ``min_support``. ``roles`` names each member's columns in a clique."""
 
     def __init__(self, roles: Sequence[Sequence[str]], min_support: int, by: Sequence[str]) -> None:
-        self._roles = roles
+        self._roles = [[*by, *role] for role in roles]
         self._min_support = min_support
-        self._by = by
         # With names of its own, a member is renamed alike for every role. Spark then recognizes
         # the joins' tables as one and broadcasts it once.
-        member = [f"member_{index}" for index in range(len(roles[0]))]
-        members = (
-            F.struct(*(F.col(old).alias(new) for old, new in zip(role, member, strict=True)))
-            for role in roles
-        )
-        self._keys = [*by, *member]
-        self._each_member = F.inline(F.array(*members))
-        self._is_weak = F.col("support") < min_support
+        self._keys = [f"member_{index}" for index in range(len(self._roles[0]))]
+        self._supports = [f"support_{index}" for index in range(len(roles))]
+        self._columns = list(dict.fromkeys(name for role in self._roles for name in role))
 
     def peel(self, cliques: DataFrame) -> DataFrame:
         """The members that remain in the end, with their ``support`` among the remaining."""
-        supports, weak_members, survivors = ScratchSlot(), ScratchSlot(), ScratchSlot()
+        ship_package(cliques.sparkSession)
+        is_exposed = F.coalesce(*self._supports).isNotNull()
+        supports, markings, survivors = ScratchSlot(), ScratchSlot(), ScratchSlot()
+        margin = _MARGIN
+        while (support := self._count(self._members(cliques), supports)).stats["n_weak"]:
+            at_risk = support.rows.where(F.col("support") < self._min_support + margin)
+            marked = self._with_supports(cliques, at_risk, support.n_rows)
+            stored = markings.fill(marked, n_exposed=F.count_if(is_exposed))
+            left = self._settle(stored.rows.where(is_exposed), stored.stats["n_exposed"], survivors)
+            cliques = stored.rows.where(~is_exposed).union(left).select(self._columns)
+            margin *= _MARGIN
+        return support.rows
+
+    def _settle(self, exposed: DataFrame, n_exposed: int, survivors: ScratchSlot) -> DataFrame:
+        """The exposed cliques that are left once no member at risk is weak."""
+        supports = ScratchSlot()
         while True:
-            counted = self._count(cliques, "support")
-            support = supports.fill(counted, n_weak=F.count_if(self._is_weak))
-            removed, n_removed = support.rows.where(self._is_weak), support.stats["n_weak"]
-            if not n_removed:
-                return support.rows
-
-            while self._is_few(n_removed, support):
-                left_over = self._support_without(removed, n_removed, cliques, support.rows)
-                weak = weak_members.fill(left_over.where(self._is_weak))
-                is_settled = weak.n_rows == n_removed
-                removed, n_removed = weak.rows, weak.n_rows
-                if is_settled:
-                    final = self._support_without(removed, n_removed, cliques, support.rows)
-                    return final.where(~self._is_weak)
-
-            intact = self._cliques_with(removed, n_removed, cliques, wanted=False)
-            cliques = survivors.fill(intact).rows
-
-    def _max_weakened(self, n_removed: int) -> int:
-        """A bound on the members that lose support: each removal takes few cliques with it."""
-        return n_removed * (self._min_support - 1) * len(self._roles)
-
-    def _is_few(self, n_removed: int, support: ScratchTable) -> bool:
-        n_values = self._max_weakened(n_removed) * len(support.rows.columns)
-        can_broadcast = n_values <= settings.max_broadcast_values(support.rows.sparkSession)
-        return can_broadcast and n_removed <= _REWRITE_SHARE * support.n_rows
-
-    def _members(self, cliques: DataFrame) -> DataFrame:
-        return cliques.select(*self._by, self._each_member)
-
-    def _count(self, cliques: DataFrame, name: str) -> DataFrame:
-        return self._members(cliques).groupBy(*self._keys).agg(F.count("*").alias(name))
-
-    def _cliques_with(
-        self, removed: DataFrame, n_removed: int, cliques: DataFrame, wanted: bool = True
-    ) -> DataFrame:
-        """The cliques that have a removed member or, if that is not ``wanted``, the others."""
-        flagged = removed.select(*self._keys, F.lit(True))
-        flags = [f"_removed_{index}" for index in range(len(self._roles))]
+            left = survivors.fill(self._peel_ranges(exposed, n_exposed))
+            at_risk = self._count(self._members(left.rows, only_at_risk=True), supports)
+            if not at_risk.stats["n_weak"]:
+                return left.rows
+            exposed = self._with_supports(left.rows, at_risk.rows, at_risk.n_rows)
+            n_exposed = left.n_rows
+
+    def _members(self, cliques: DataFrame, only_at_risk: bool = False) -> DataFrame:
+        members = (
+            F.struct(
+                *(F.col(old).alias(new) for old, new in zip(role, self._keys, strict=True)),
+                (F.col(support).isNotNull() if only_at_risk else F.lit(True)).alias("counts"),
+            )
+            for role, support in zip(self._roles, self._supports, strict=True)
+        )
+        return cliques.select(F.inline(F.array(*members))).where("counts").drop("counts")
+
+    def _count(self, members: DataFrame, slot: ScratchSlot) -> ScratchTable:
+        counted = members.groupBy(*self._keys).agg(F.count("*").alias("support"))
+        return slot.fill(counted, n_weak=F.count_if(F.col("support") < self._min_support))
+
+    def _with_supports(self, cliques: DataFrame, at_risk: DataFrame, n_at_risk: int) -> DataFrame:
+        """Each clique with the support of each of its members, or null for one not at risk."""
         hot_keys = HotKeys(self._members(cliques))
-        marked = cliques
-        for role, flag in zip(self._roles, flags, strict=True):
-            on = [*self._by, *role]
+        marked = cliques.select(self._columns)
+        for role, support in zip(self._roles, self._supports, strict=True):
+            table = at_risk.toDF(*role, support)
             marked = skew_safe_join(
-                marked, flagged.toDF(*on, flag), on, "left", table_rows=n_removed, hot_keys=hot_keys
+                marked, table, role, "left", table_rows=n_at_risk, hot_keys=hot_keys
             )
-        return marked.where(F.coalesce(*flags).isNotNull() == wanted).select(*cliques.columns)
-
-    def _support_without(
-        self, removed: DataFrame, n_removed: int, cliques: DataFrame, support: DataFrame
-    ) -> DataFrame:
-        """The support that every member keeps once the cliques of the removed ones are gone."""
-        lost = self._count(self._cliques_with(removed, n_removed, cliques), "lost")
-        bound = self._max_weakened(n_removed)
-        left_over = F.col("support") - F.coalesce("lost", F.lit(0))
-        joined = skew_safe_join(support, lost, self._keys, "left", table_rows=bound)
-        return joined.select(*self._keys, left_over.alias("support"))
+        return marked.select(*self._columns, *self._supports)
+
+    def _peel_ranges(self, exposed: DataFrame, n_exposed: int) -> DataFrame:
+        """One round. Cliques are distinct, so even a hub's are cut into ranges of bounded size."""
+
+        def peel_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            if gathered := list(batches):
+                yield from self._survivors(pa.Table.from_batches(gathered)).to_batches()
+
+        n_ranges = math.ceil(n_exposed / CLIQUES_PER_TASK)
+        ranges = exposed.repartitionByRange(n_ranges, *self._columns)
+        return ranges.mapInArrow(peel_range, exposed.schema)
+
+    def _survivors(self, cliques: pa.Table) -> pa.Table:
+        """The cliques of one range that no cascade within it removes."""
+        seats = pa.concat_tables(
+            (cliques.select(role).rename_columns(self._keys) for role in self._roles),
+            promote_options="default",
+        )
+        sitters = seats.to_pandas().groupby(self._keys, sort=False).ngroup().to_numpy()
+        members_of = sitters.reshape(len(self._roles), -1).T
+        cliques_of = np.argsort(sitters) % len(cliques)
+        starts = np.concatenate(([0], np.cumsum(np.bincount(sitters))))
+        support = np.empty(len(starts) - 1, np.int64)
+        support[sitters] = np.concatenate([cliques[x].fill_null(MAX_LONG) for x in self._supports])
+
+        is_alive = np.ones(len(cliques), dtype=bool)
+        doomed, support = np.flatnonzero(support < self._min_support).tolist(), support.tolist()
+        while doomed:
+            member = doomed.pop()
+            for clique in cliques_of[starts[member] : starts[member + 1]].tolist():
+                if is_alive[clique]:
+                    is_alive[clique] = False
+                    for other in members_of[clique].tolist():
+                        support[other] -= 1
+                        if support[other] == self._min_support - 1:
+                            doomed.append(other)
+        return cliques.filter(is_alive)
 
 
 def k_core(graph: Graph, k: int) -> DataFrame:
