@@ -52,6 +52,16 @@ def test_lines_keep_their_numbers_when_files_are_read_in_blocks(spark, tmp_path)
     assert_rows(bad, [(name, n, str(n)) for name in names for n in range(3, 3001, 3)])
 
 
+def test_files_of_one_name_in_different_folders_stay_apart(spark, tmp_path):
+    for folder, text in (("a", "1,2\n2,3\n"), ("b c", "1,3\n")):
+        (tmp_path / folder).mkdir()
+        (tmp_path / folder / "edges.txt").write_text(text)
+    report = triangle_counts.report_triangles(
+        spark, f"file://{tmp_path}/*/edges.txt", tmp_path / "out", colors=1, runs=1, exact=1
+    )
+    assert_rows(report, [("a/edges.txt", 2, 0), ("b c/edges.txt", 1, 0)])
+
+
 def test_exact_job_reads_one_file_or_many(spark, edge_files, tmp_path):
     def report(source):
         output = tmp_path / "out"

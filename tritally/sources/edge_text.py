@@ -1,6 +1,8 @@
 """Headerless text files with one edge ``u,v`` per line."""
 
+import re
 from dataclasses import dataclass
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,8 +21,9 @@ PROBLEMS = ("blank", "wrong_fields", "bad_number")
 class EdgeFiles:
     """The text files at a path or glob pattern.
 
-    Each is a dataset of its own under its file name, unless ``dataset`` names a single graph that
-    they are all parts of.
+    Each is a dataset of its own under its path below the input's folder, or below the last folder
+    of a pattern that has no wildcard. So files of one name stay apart. If ``dataset`` is given, it
+    names a single graph that they are all parts of.
     """
 
     path: str
@@ -43,18 +46,26 @@ def read_checked_lines(spark: SparkSession, source: EdgeInput) -> DataFrame:
     return _number_bad_lines(materialize(check_edge_lines(_scan(spark, files))).rows)
 
 
+def _folder_depth(location: Location) -> int:
+    """How many leading parts of their paths all files of an input have in common."""
+    parts = location.file_system.makeQualified(location.hadoop_path).toUri().getPath().split("/")
+    fixed = list(takewhile(lambda part: not re.search(r"[*?[{\\]", part), filter(None, parts)))
+    return len(fixed) - (location.is_file() and len(fixed) == len(parts) - 1)
+
+
 def _scan(spark: SparkSession, files: EdgeFiles) -> DataFrame:
     """Every line with the ``block`` of its ``file``, within which ``position`` counts up by one."""
-    if not files.path or not Location(spark, files.path).has_matches():
+    if not files.path or not (location := Location(spark, files.path)).has_matches():
         raise FileNotFoundError(f"no edge files at {files.path!r}")
     path = F.col("_metadata.file_path")
+    folders = rf"^[^/]*(//[^/]*)?(/+[^/]+){{{_folder_depth(location)}}}/"
     # Paths come percent-encoded, but with plus signs that stand for themselves.
-    file_name = F.url_decode(F.replace(F.substring_index(path, "/", -1), F.lit("+"), F.lit("%2B")))
+    name = F.url_decode(F.replace(F.regexp_replace(path, folders, ""), F.lit("+"), F.lit("%2B")))
     return spark.read.text(str(files.path)).select(
         path.alias("file"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("position"),
-        (file_name if files.dataset is None else F.lit(files.dataset)).alias("dataset"),
+        (name if files.dataset is None else F.lit(files.dataset)).alias("dataset"),
         F.col("value").alias("line"),
     )
 
