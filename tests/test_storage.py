@@ -89,6 +89,22 @@ def test_a_store_leaves_other_files_in_its_folder_alone(spark, tmp_path):
     assert (tmp_path / "notes.txt").read_text() == "keep me"
 
 
+def test_retention_removes_only_what_this_run_wrote_and_no_longer_needs(spark, tmp_path):
+    save_table(item_frame(spark, [0]), tmp_path, "latest")
+    store = Store(spark, tmp_path)
+    store.retain(2)
+    for item in range(1, 6):
+        with store.commit() as commit:
+            commit.replace("latest", item_frame(spark, [item]))
+            if item == 1:
+                commit.append("log", item_frame(spark, [item]))
+            if item == 2:
+                (tmp_path / "commit=2" / "notes.txt").write_text("keep me")
+    assert {path.parent.name[-1] for path in tmp_path.glob("*/latest")} == {"0", "4", "5"}
+    assert (tmp_path / "commit=2" / "notes.txt").exists() and not (tmp_path / "commit=3").exists()
+    assert_rows(Store(spark, tmp_path).read("log"), [(1,)])
+
+
 def test_a_missing_table_is_an_error_unless_a_schema_is_given(spark, tmp_path):
     assert Store(spark, tmp_path).read("items", "item bigint").count() == 0
     with pytest.raises(FileNotFoundError):

@@ -3,13 +3,15 @@
 Plain Parquet has no transactions, yet a job must keep its tables in step and survive being stopped
 at any moment. So every change goes into a new folder ``commit=<n>/<table>``, and a small manifest
 is written last. The newest manifest says which folders make up each table. A commit without a
-manifest was interrupted and is never read. Nothing is overwritten or deleted.
+manifest was interrupted and is never read. Nothing is overwritten, and nothing is deleted unless
+:meth:`Store.retain` is called.
 
 One process writes to a store at a time; any number may read it.
 """
 
 import copy
 import json
+from collections import deque
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from typing import Any, NamedTuple
@@ -17,6 +19,7 @@ from typing import Any, NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tritally.arguments import require_positive
 from tritally.storage.folders import Location
 from tritally.storage.tables import WrittenTable, write_table
 
@@ -55,6 +58,8 @@ class Store:
         self._root = Location(spark, path)
         self.path = self._root.path.rstrip("/")
         self._numbers = self._root.numbered_children(_COMMIT_PREFIX)
+        self._recent: deque[set[str]] | None = None
+        self._own_entries: set[str] = set()
         wanted = json.loads(json.dumps(settings))
         self._manifest = self._newest_manifest() or {"settings": wanted, "values": {}, "tables": {}}
         if settings is not None and self.settings != wanted:
@@ -91,9 +96,32 @@ class Store:
             raise FileExistsError(f"another process has written to {self.path} since it was opened")
         self._numbers.append(number)
         manifest = copy.deepcopy(self._manifest)
-        yield Commit(self, folder, manifest)
+        commit = Commit(self, folder, manifest)
+        yield commit
         (self._root / f"{folder}/{_MANIFEST}").write_json(manifest)
         self._manifest = manifest
+        if self._recent is not None:
+            self._expire(f"{folder}/{_MANIFEST}", commit.written)
+
+    def retain(self, n_commits: int) -> None:
+        """From now on, remove what this object writes once none of its last commits needs it.
+
+        That bounds the storage of an endless job. Readers must finish within ``n_commits`` commits.
+        Whatever was in the folder before, also from earlier runs, is never touched.
+        """
+        require_positive(n_commits=n_commits)
+        self._recent = deque(self._recent or (), maxlen=n_commits)
+
+    def _expire(self, manifest: str, written: Sequence[str]) -> None:
+        self._own_entries.update([manifest, *written])
+        current = {part.folder for table in self.tables for part in self._parts(table)}
+        self._recent.append({manifest, *current})
+        for name in self._own_entries.difference(*self._recent):
+            self._own_entries.remove(name)
+            file_system, path = self._root.file_system, (self._root / name).hadoop_path
+            file_system.delete(path, True)
+            if not file_system.listStatus(path.getParent()):
+                file_system.delete(path.getParent(), False)
 
     def superseded_paths(self) -> list[str]:
         """The table folders that no longer count. Ask only while no job writes to the store."""
@@ -129,6 +157,7 @@ class Commit:
         self._folder = folder
         self._tables: dict[str, Any] = manifest["tables"]
         self.values: dict[str, Any] = manifest["values"]
+        self.written: list[str] = []
 
     def replace(self, table: str, rows: DataFrame, **stats: Column) -> WrittenTable:
         """Make ``rows`` the whole content of the table."""
@@ -158,6 +187,7 @@ class Commit:
     ) -> WrittenTable:
         folder = f"{self._folder}/{table}"
         written = write_table(rows, f"{self._store.path}/{folder}", **stats)
+        self.written.append(folder)
         parts = [*kept, _Part(folder, written.n_rows, is_folded=False)]
         self._tables[table] = {"schema": written.rows.schema.jsonValue(), "parts": parts}
         return written
@@ -180,6 +210,7 @@ class Commit:
         rows = self._store._scan(table, chosen)
         folder = f"{self._folder}/{table}.folded"
         folded = write_table(merge(rows) if merge else rows, f"{self._store.path}/{folder}")
+        self.written.append(folder)
         kept = [part for part in parts if part not in chosen]
         return [*kept, _Part(folder, folded.n_rows, is_folded=True)]
 
