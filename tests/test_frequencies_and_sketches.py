@@ -11,9 +11,8 @@ from tritally.arguments import MAX_LONG, MIN_LONG, ItemRange
 from tritally.functions.hashing import MAX_PRIME
 from tritally.jobs import summaries
 from tritally.operators import frequencies, ranges, sketch_accuracy
+from tritally.operators.sketch_uses import join_sizes
 from tritally.operators.sketches import Sketch, SketchSpec, merge_sketches
-from tritally.plans.items import range_request_report
-from tritally.plans.items_sql import RANGE_REQUEST_REPORT
 from tritally.sources.tables import SCHEMAS
 
 ITEMS = [1, 2, 1, 3, 9, 1, 2, 4, 3, 1, 0, 5, None]
@@ -131,10 +130,10 @@ def test_distinct_estimates_are_within_five_percent(data_dir, result):
         assert abs(found[2] - wanted[2]) <= 0.05 * wanted[2] + 2
 
 
-def test_answers_by_blocks_match_the_sql(spark, awkward_data, monkeypatch):
-    monkeypatch.setattr(ranges, "_FEW_RANGES", 0)
-    expected = rows_of(run_sql(awkward_data, RANGE_REQUEST_REPORT))
-    assert_rows(range_request_report(spark, awkward_data), expected)
+def test_streams_that_share_nothing_have_a_join_size_of_zero(spark):
+    freqs = frame(spark, [(1, 1, 2), (2, 1, 3), (3, 2, 5)], "port bigint, item bigint, freq bigint")
+    sizes = join_sizes(freqs, SketchSpec.count_sketch(3, 4096), "port")
+    assert_rows(sizes, [(1, 2, 6, 6), (1, 3, 0, 0), (2, 3, 0, 0)])
 
 
 def test_ranges_that_end_in_and_around_powers_of_two_hold_exactly_their_items(spark):

@@ -13,16 +13,12 @@ from tritally.operators.frequencies import (
     kth_frequency,
     n_more_frequent,
     non_null_items,
-    spectrum,
 )
 from tritally.operators.joins import skew_safe_join
 from tritally.storage.scratch import materialize
 
 _RANGE = ["port", "range_left", "range_right"]
 
-# Up to this many ranges, testing each item against those of its port is the fastest way.
-_FEW_RANGES = 100
-
 # A block holds the items that agree in all but their lowest ``shift`` bits. Each block consists of
 # 16 blocks of the next smaller size.
 _BLOCK = ["port", "shift", "block"]
@@ -72,8 +68,8 @@ def _blocks_of(ranges: DataFrame) -> DataFrame:
     )
 
 
-def _spectra_by_blocks(freqs: DataFrame, ranges: DataFrame) -> DataFrame:
-    """The spectrum of the items in each of any number of ranges.
+def _range_spectra(freqs: DataFrame, ranges: DataFrame) -> DataFrame:
+    """The spectrum ``freq, n_items, n_higher`` of the items in each of any number of ranges.
 
     Items never meet ranges directly. They are counted into the blocks that some range needs, at
     most one of each size, and each range adds up its blocks. So the work per item does not depend
@@ -86,23 +82,16 @@ def _spectra_by_blocks(freqs: DataFrame, ranges: DataFrame) -> DataFrame:
     needed = blocks.rows.select(_BLOCK).distinct()
     in_blocks = skew_safe_join(placed, needed, _BLOCK, table_rows=blocks.n_rows)
     spectra = materialize(in_blocks.groupBy(*_BLOCK, "freq").count())
+    of_ranges = skew_safe_join(
+        blocks.rows, spectra.rows, _BLOCK, table_rows=spectra.n_rows, unique_keys=False
+    )
     return (
-        skew_safe_join(blocks.rows, spectra.rows, _BLOCK, table_rows=spectra.n_rows)
-        .groupBy(*_RANGE, "freq")
+        of_ranges.groupBy(*_RANGE, "freq")
         .agg(F.sum("count").alias("n_items"))
         .withColumn("n_higher", n_more_frequent(_RANGE))
     )
 
 
-def _range_spectra(freqs: DataFrame, requests: DataFrame) -> DataFrame:
-    """The spectrum ``freq, n_items, n_higher`` of each distinct range among the requests."""
-    ranges = materialize(requests.select(_RANGE).distinct())
-    if ranges.n_rows > _FEW_RANGES:
-        return _spectra_by_blocks(freqs, ranges.rows)
-    matches = skew_safe_join(freqs, ranges.rows, ["port"], table_rows=ranges.n_rows)
-    return spectrum(matches.where(_is_in_range(F.col("item"))), _RANGE)
-
-
 def answer_requests(items: DataFrame, requests: DataFrame) -> DataFrame:
     """One exact frequency report per request, from a single scan of the items.
 
@@ -112,7 +101,7 @@ def answer_requests(items: DataFrame, requests: DataFrame) -> DataFrame:
     valid = requests.where(is_valid)
     freqs = materialize(frequencies(items, ["port"])).rows
     answers = (
-        _range_spectra(freqs, valid)
+        _range_spectra(freqs, valid.select(_RANGE).distinct())
         .join(valid, _RANGE)
         .groupBy("request_id")
         .agg(

@@ -140,6 +140,35 @@ def error_grid(
     )
 
 
+def errors_by_prime(
+    freqs: DataFrame,
+    specs: Mapping[str, SketchSpec],
+    primes: Sequence[int],
+    widths: Sequence[int],
+    k: int,
+) -> DataFrame:
+    """Like :func:`error_grid`, but per ``prime`` and ``width``; see :meth:`SketchSpec.under_prime`.
+
+    Items that are equal modulo a prime collide at every width, so only a larger prime parts them.
+    """
+    top = materialize(heavy_hitters(freqs, k))
+
+    def errors(name: str, spec: SketchSpec) -> DataFrame:
+        sketch = Sketch.build_at_widths(freqs, spec, widths)
+        return sketch.with_estimate(at_widths(top.rows, widths)).select(
+            F.lit(spec.prime).cast("long").alias("prime"),
+            "width",
+            relative_error("freq", "estimate").alias(name),
+        )
+
+    each_prime = F.explode(F.lit(list(primes)).cast("array<bigint>")).alias("prime")
+    grid = at_widths(freqs.sparkSession.range(1).select(each_prime), widths)
+    found = (errors(name, spec.under_prime(p)) for name, spec in specs.items() for p in primes)
+    n_items = F.lit(top.n_rows).cast("long").alias("n_items")
+    means = (F.avg(name).alias(name) for name in specs)
+    return stack(grid, *found).groupBy("prime", "width").agg(n_items, *means)
+
+
 def smallest_sufficient_width(
     freqs: DataFrame,
     spec: SketchSpec,

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tritally.functions.numeric import WIDE_INTEGER, array_median, total, wide_product
 from tritally.operators.frequencies import non_null_items, top_items
-from tritally.operators.joins import skew_safe_join, stack
+from tritally.operators.joins import pairs_within, skew_safe_join, stack
 from tritally.operators.ordering import top_rows
 from tritally.operators.sketches import Sketch, SketchSpec
 from tritally.storage.scratch import materialize
@@ -17,36 +17,35 @@ def _inner_products(
     vectors: DataFrame, stream: str, index: str, value: str, by: Sequence[str] = ()
 ) -> DataFrame:
     """The ``product`` of every two streams' sparse vectors that have an ``index`` in common."""
-    first, second = f"{stream}_a", f"{stream}_b"
-    entries = vectors.select(*by, index, stream, value)
+    streams = stream, f"other_{stream}"
+    pair = F.least(*streams).alias(f"{stream}_a"), F.greatest(*streams).alias(f"{stream}_b")
     return (
-        entries.toDF(*by, index, first, "left")
-        .join(entries.toDF(*by, index, second, "right"), [*by, index])
-        .where(F.col(first) < F.col(second))
-        .groupBy(first, second, *by)
-        .agg(F.sum(wide_product("left", "right")).alias("product"))
+        pairs_within(vectors.select(*by, index, stream, value), [*by, index], stream)
+        .groupBy(*pair, *by)
+        .agg(F.sum(wide_product(value, f"other_{value}")).alias("product"))
     )
 
 
 def join_sizes(freqs: DataFrame, spec: SketchSpec, stream: str) -> DataFrame:
     """For every two streams, the ``join_size`` of joining them on item and its sketch ``estimate``.
 
-    The size is the inner product of two histograms, so the join itself is never run: a hot item
-    costs one row per pair of streams, as many as the result has. ``freqs`` should be stored.
+    The size is the inner product of two histograms, so the join itself is never run. An item that
+    all streams have costs as many rows as the result has, and they are made in blocks by many
+    tasks. ``freqs`` should be stored.
     """
     cells = materialize(Sketch.build(freqs, spec, [stream]).cells).rows
-    # A zero in a bucket of its own lets two streams meet in every row even if they share no bucket.
-    zeros = cells.withColumns({"bucket": F.lit(-1), "counter": F.lit(0)}).distinct()
-    by_row = _inner_products(cells.unionByName(zeros), stream, "bucket", "counter", ["row_id"])
-    exact = _inner_products(freqs, stream, "item", "freq").withColumnRenamed("product", "exact")
-    return (
-        stack(exact, by_row)
-        .groupBy(f"{stream}_a", f"{stream}_b")
-        .agg(
-            total("exact").alias("join_size"),
-            array_median(F.collect_list("product")).cast(WIDE_INTEGER).alias("estimate"),
-        )
-    )
+    by_row = _inner_products(cells, stream, "bucket", "counter", ["row_id"])
+    exact = _inner_products(freqs, stream, "item", "freq")
+    # Zero vectors give a row also to two streams that share nothing.
+    zeros = cells.select(stream).distinct().withColumns({"item": F.lit(0), "freq": F.lit(0)})
+    every_pair = _inner_products(zeros, stream, "item", "freq")
+
+    def product_in(row: int | None) -> Column:
+        return total(F.when(F.col("row_id").eqNullSafe(row), F.col("product")))
+
+    estimate = array_median(F.array(*map(product_in, range(spec.depth)))).cast(WIDE_INTEGER)
+    pairs = stack(exact, every_pair, by_row).groupBy(f"{stream}_a", f"{stream}_b")
+    return pairs.agg(product_in(None).alias("join_size"), estimate.alias("estimate"))
 
 
 def heavy_changers(items: DataFrame, is_later: Column, spec: SketchSpec, k: int) -> DataFrame:

@@ -80,6 +80,17 @@ class SketchSpec:
         pairs = {key: tuple(map(tuple, stored[key])) for key in ("bucket_pairs", "sign_pairs")}
         return cls(width=stored["width"], prime=stored["prime"], **pairs)
 
+    def under_prime(self, prime: int) -> "SketchSpec":
+        """The same sketch under another modulus, with coefficients spread over all of its range.
+
+        Each is raised to the power of the present prime, which under that prime changes nothing.
+        """
+
+        def raised(pairs: Sequence[Coefficients]) -> tuple[Coefficients, ...]:
+            return tuple((pow(a, self.prime, prime), pow(b, self.prime, prime)) for a, b in pairs)
+
+        return SketchSpec(self.width, raised(self.bucket_pairs), raised(self.sign_pairs), prime)
+
     def to_json(self) -> dict[str, Any]:
         return asdict(self)
 

@@ -85,6 +85,17 @@ def top_k_relative_error(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def sketch_prime_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how far both sketches' error on the top items falls under a larger hash modulus."""
+    return sketch_accuracy.errors_by_prime(
+        _stored_frequencies(spark, data_dir),
+        {"count_sketch_error": COUNT_SKETCH, "count_min_error": COUNT_MIN},
+        primes=(2**13 - 1, 2**17 - 1, 2**31 - 1),
+        widths=(512, 4096, 32768),
+        k=TOP_K,
+    )
+
+
 def port_sketch_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the lengths and the Count Sketch accuracy of every port at once."""
     feed = _feed(spark, data_dir)

@@ -152,3 +152,32 @@ SELECT item, freq, is_learned, x.estimate AS plain_estimate,
        CASE WHEN is_learned THEN freq ELSE y.estimate END AS estimate
 FROM later JOIN plain_estimates x USING (item) LEFT JOIN rest_estimates y USING (item)
 """
+
+_RAISED = ", ".join(
+    f"list_reduce(repeat([CAST({x} AS HUGEINT)], 8191), lambda y, z: y * z % prime) AS {x}"
+    for x in "abcd"
+)
+
+SKETCH_PRIME_COMPARISON = f"""
+WITH {FEED_HISTOGRAM}, {HASHES},
+sizes AS (
+    FROM unnest([8191::BIGINT, 131071, 2147483647]) AS x(prime),
+         unnest([512, 4096, 32768]) AS y(width)),
+raised AS MATERIALIZED (SELECT prime, width, j, {_RAISED} FROM sizes, hashes),
+placed AS (
+    SELECT *, (item % prime + prime) % prime AS x, 1 - 2 * ((c * x + d) % prime % 2) AS sign
+    FROM freqs, raised),
+readings AS (
+    SELECT prime, width, item, freq, tied_place,
+           sign * sum(sign * freq) OVER (PARTITION BY prime, width, j, (a * x + b) % prime % width)
+               AS signed,
+           sum(freq) OVER (PARTITION BY prime, width, j, a * x % prime % width) AS unsigned
+    FROM placed),
+top AS (
+    SELECT prime, width, item, freq, median(signed) AS signed, min(unsigned) AS unsigned
+    FROM readings WHERE tied_place <= 13 GROUP BY ALL)
+SELECT prime, width, count(item) AS n_items,
+       avg(abs(freq - signed) / freq) AS count_sketch_error,
+       avg(abs(freq - unsigned) / freq) AS count_min_error
+FROM sizes LEFT JOIN top USING (prime, width) GROUP BY ALL
+"""
