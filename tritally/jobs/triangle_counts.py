@@ -8,11 +8,12 @@ plan, and none of them has to fit into a task.
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tritally.functions.hashing import DEFAULT_SEED, affine_colorings, independent_colorings
 from tritally.operators.estimators import EdgeBuckets, VertexColors, estimate_triangles
+from tritally.operators.four_cycles import count_four_cycles
 from tritally.operators.graph import Graph, count_edges
 from tritally.operators.joins import with_zero_rows
 from tritally.operators.triangles import count_triangles
@@ -27,10 +28,12 @@ def _write_report(
     source: EdgeInput,
     output_dir: str,
     measure: Callable[[Graph], DataFrame],
+    wanted: Column | None = None,
     **parameters: int,
 ) -> DataFrame:
     checked = read_checked_lines(spark, source)
-    graph = Graph.from_edges(good_edges(checked), ["dataset"])
+    edges = good_edges(checked if wanted is None else checked.where(wanted))
+    graph = Graph.from_edges(edges, ["dataset"])
     datasets = count_edges(checked, graph.by).withColumns(
         {name: F.lit(value) for name, value in parameters.items()}
     )
@@ -62,7 +65,13 @@ def report_triangles(
     if exact:
         return _write_report(spark, source, output_dir, count_triangles)
     measure = partial(estimate_triangles, median_estimate=estimator)
-    return _write_report(spark, source, output_dir, measure, colors=colors, runs=runs)
+    wanted = estimator.keeps()
+    return _write_report(spark, source, output_dir, measure, wanted, colors=colors, runs=runs)
+
+
+def report_four_cycles(spark: SparkSession, source: EdgeInput, output_dir: str) -> DataFrame:
+    """Report the exact number of ``four_cycles``, whether or not they have chords."""
+    return _write_report(spark, source, output_dir, count_four_cycles)
 
 
 def report_colors_and_buckets(

@@ -20,12 +20,11 @@ from tritally.operators.coloring import monochromatic_by_table, share_a_color
 from tritally.operators.graph import Graph
 from tritally.operators.joins import stack, with_zero_rows
 from tritally.operators.triangles import count_edges_and_triangles, count_triangles
-from tritally.storage.scratch import materialize
 
 
 class Estimator(Protocol):
     def subgraphs(self, graph: Graph) -> DataFrame:
-        """The edges to count, each with the number of its ``subgraph``; cheap to scan again."""
+        """The edges to count, each with the number of its ``subgraph``. They are scanned once."""
 
     def combine(self, triangles: Column) -> Column:
         """The aggregate that makes the estimate of one count per subgraph. Zeros may be absent."""
@@ -45,6 +44,10 @@ class VertexColors:
     def scale(self) -> int:
         return self.colorings[0].size ** 2
 
+    def keeps(self) -> Column:
+        """True for the edges that some run keeps. All others can be dropped at the scan."""
+        return F.greatest(F.lit(False), *(share_a_color(one, "u", "v") for one in self.colorings))
+
     def subgraphs(self, graph: Graph) -> DataFrame:
         # The colors of one run share no vertex, so together they can be counted as one subgraph.
         kept = F.array(*(share_a_color(coloring, "u", "v") for coloring in self.colorings))
@@ -73,7 +76,7 @@ class EdgeBuckets:
 
     def subgraphs(self, graph: Graph) -> DataFrame:
         if self.balanced:
-            dealt = materialize(balanced_buckets(graph, self.buckets, self.seed)).rows
+            dealt = balanced_buckets(graph, self.buckets, self.seed)
         else:
             dealt = random_buckets(graph.edges, self.buckets, self.seed)
         return dealt.withColumnRenamed("bucket", "subgraph")

@@ -42,9 +42,10 @@ def _partitions(graph: Graph) -> int:
 
 def _target_lists(graph: Graph, label: str | None) -> ScratchTable:
     """One stored row per ``source``: its ``targets`` by rising rank, and their edges' labels."""
-    degrees = graph.whole.degrees
+    whole = graph.whole
+    degrees = whole.degrees
     inner, n_inner = degrees.rows.where(is_inner()), degrees.stats["n_inner"]
-    edges = join_both_ends(graph.edges, inner, "degree", n_inner, graph.whole.by)
+    edges = join_both_ends(graph.edges, inner, "degree", n_inner, whole.by, hubs=whole.hubs)
     u_is_lower = F.col("u_degree") <= F.col("v_degree")
     target = F.struct(
         F.greatest("u_degree", "v_degree").alias("degree"),
@@ -59,7 +60,7 @@ def _target_lists(graph: Graph, label: str | None) -> ScratchTable:
             F.when(u_is_lower, F.col("u")).otherwise(F.col("v")).alias("source"),
             target.alias("target"),
         )
-        .repartition(_partitions(graph.whole), *keys)
+        .repartition(_partitions(whole), *keys)
         .groupBy(*keys)
         .agg(F.sort_array(F.collect_list("target")).alias("ranked"))
         .select(

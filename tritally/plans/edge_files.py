@@ -6,6 +6,7 @@ from tritally.jobs.edge_loading import load_edges, load_edges_strictly
 from tritally.jobs.triangle_counts import (
     report_buckets,
     report_colors_and_buckets,
+    report_four_cycles,
     report_triangles,
 )
 from tritally.plans.defaults import COLORS, RUNS
@@ -58,3 +59,8 @@ def triangle_job_colors_and_random(spark: SparkSession, data_dir: str) -> DataFr
 def triangle_job_balanced(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report one quick estimate per file from eight equal-sized buckets."""
     return report_buckets(spark, _lines(spark, data_dir), _output(spark), buckets=8)
+
+
+def four_cycle_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report each file's four-cycles, which measure cohesion also in two-sided graphs."""
+    return report_four_cycles(spark, _lines(spark, data_dir), _output(spark))

@@ -1,6 +1,13 @@
 """What the queries of :mod:`tritally.plans.edge_files` return, in DuckDB SQL."""
 
-from tritally.plans.shared_sql import EDGE_LINES, HASHES, PADDING, graph, one_colored
+from tritally.plans.shared_sql import (
+    COMMON_NEIGHBORS,
+    EDGE_LINES,
+    HASHES,
+    PADDING,
+    graph,
+    one_colored,
+)
 
 _DATASETS = """datasets AS (
     SELECT dataset, count(*) FILTER (is_edge) AS n_edges FROM parsed GROUP BY dataset)"""
@@ -32,3 +39,11 @@ estimates AS (
 SELECT dataset, n_edges, 4 AS colors, 5 AS runs, median(estimate) AS median_estimate
 FROM estimates GROUP BY ALL
 """
+
+FOUR_CYCLE_JOB = f"""
+WITH {EDGE_LINES}, {graph("valid", "dataset")}, {_DATASETS}, {COMMON_NEIGHBORS}
+SELECT dataset, n_edges,
+       (SELECT CAST(coalesce(sum(n * (n - 1)), 0) // 8 AS BIGINT) FROM common WHERE g = dataset)
+           AS four_cycles
+FROM datasets
+"""

@@ -53,6 +53,13 @@ SIDES = """sides AS (
     UNION ALL SELECT u, w, v FROM triangles
     UNION ALL SELECT v, w, u FROM triangles)"""
 
+# Every ordered pair of different vertices that have ``n > 0`` neighbors in common.
+COMMON_NEIGHBORS = """
+arcs AS (SELECT g, u, v FROM edges UNION ALL SELECT g, v, u FROM edges),
+common AS (
+    SELECT x.g, x.u, y.v, count(*) AS n
+    FROM arcs x JOIN arcs y ON y.g = x.g AND y.u = x.v WHERE x.u <> y.v GROUP BY ALL)"""
+
 EDGE_LINES = f"""
 fields AS (SELECT *, string_split(line, ',') AS parts FROM edge_lines),
 parsed AS (

@@ -7,6 +7,7 @@ from tritally.operators import clustering, coloring, estimator_accuracy, estimat
 from tritally.operators.cooccurrence import count_cooccurrence_triangles
 from tritally.operators.estimators import EdgeBuckets, VertexColors, estimate_triangles
 from tritally.operators.graph import Graph
+from tritally.operators.suggestions import closing_suggestions
 from tritally.plans.defaults import COLOR_COUNTS, COLORING, COLORINGS, COLORS, RUNS, TOP_K
 from tritally.sources.edge_text import check_edge_lines, good_edges
 from tritally.sources.tables import read_graph, read_table
@@ -14,6 +15,11 @@ from tritally.storage.scratch import scratch_path
 from tritally.storage.store import save_table
 
 
+def _one_colored_graph(spark: SparkSession, data_dir: str) -> Graph:
+    edges = read_table(spark, data_dir, "graph_edges")
+    return Graph.from_edges(edges.where(VertexColors(COLORINGS).keeps()))
+
+
 def triangle_count_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the triangles exactly, however large the hubs are."""
     return triangles.count_triangles(read_graph(spark, data_dir))
@@ -51,12 +57,13 @@ def parts_ordered_together_triangles(spark: SparkSession, data_dir: str) -> Data
 
 def triangle_estimate_affine_colors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the edges kept and the estimate under each of the standard colorings."""
-    return estimators.estimates_by_run(read_graph(spark, data_dir), COLORINGS)
+    return estimators.estimates_by_run(_one_colored_graph(spark, data_dir), COLORINGS)
 
 
 def triangle_estimate_median(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the median estimate over the standard colorings, without an exact count."""
-    return estimate_triangles(read_graph(spark, data_dir), median_estimate=VertexColors(COLORINGS))
+    graph = _one_colored_graph(spark, data_dir)
+    return estimate_triangles(graph, median_estimate=VertexColors(COLORINGS))
 
 
 def triangle_estimate_independent_colors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,6 +117,11 @@ def edge_triangle_support(spark: SparkSession, data_dir: str) -> DataFrame:
     return clustering.edge_support(read_graph(spark, data_dir))
 
 
+def triangle_closing_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Suggest, for every vertex, the five missing edges that would close the most triangles."""
+    return closing_suggestions(read_graph(spark, data_dir), k=5)
+
+
 def vertex_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each vertex's degree, triangles and clustering coefficient."""
     return clustering.local_clustering(read_graph(spark, data_dir))

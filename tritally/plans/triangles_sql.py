@@ -1,6 +1,7 @@
 """What the queries of :mod:`tritally.plans.triangles` return, in DuckDB SQL."""
 
 from tritally.plans.shared_sql import (
+    COMMON_NEIGHBORS,
     EDGE_LINES,
     GRAPH,
     GROWN_EDGES,
@@ -132,3 +133,11 @@ sizes AS (
     FROM degrees GROUP BY g)
 SELECT *, 3 * triangles / nullif(wedges, 0) AS transitivity FROM sizes
 """
+
+TRIANGLE_CLOSING_SUGGESTIONS = f"""
+WITH {GRAPH}, {COMMON_NEIGHBORS}
+SELECT u AS vertex, CAST(row_number() OVER (PARTITION BY u ORDER BY n DESC, v) AS INT) AS place,
+       v AS candidate, n AS common_neighbors
+FROM common ANTI JOIN arcs USING (u, v)
+QUALIFY place <= 5
+"""
