@@ -37,6 +37,7 @@ def edge_file(tmp_path):
         ("triangles", ["--exact", 0, "--colors", 1, "--runs", 2], "|k4.txt|6|1|2|4.0|"),
         ("compare", ["--colors", 1, "--runs", 1, "--random-buckets"], "|k4.txt|6|1|1|4.0|4|"),
         ("buckets", ["--buckets", 1, "--dataset", "all"], "|all|6|1|4|"),
+        ("four-cycles", [], "|k4.txt|6|3|"),
         ("load-edges", ["--strict"], "edges:6rows"),
     ],
 )

@@ -1,10 +1,12 @@
 """Thresholds, sources, stored state and bounded summaries. The malformed lines are made up."""
 
 import random
+import shutil
 import threading
 import time
 from collections import Counter
 from datetime import UTC, datetime
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -12,7 +14,7 @@ from pyspark.errors import StreamingQueryException
 from tests import brute_force, graphs
 from tests.helpers import assert_rows, edge_frame, frame, rows_of, run_sql, session_settings
 from tritally.arguments import ItemRange
-from tritally.functions.hashing import AffineHash
+from tritally.functions.hashing import AffineHash, RandomHash
 from tritally.jobs.summaries import load_sketch
 from tritally.operators.sketches import SketchSpec
 from tritally.settings import SHUFFLE_PARTITIONS, shuffle_partitions
@@ -20,8 +22,11 @@ from tritally.sources.item_text import LINE_SCHEMA, parse_items
 from tritally.sources.replay import Replay
 from tritally.sources.streams import StreamSource
 from tritally.sources.tables import SCHEMAS
+from tritally.storage.clusters import in_clusters
 from tritally.storage.store import SettingsMismatch
-from tritally.streaming.batch_logs import BatchSizeLog
+from tritally.streaming import growing_graph
+from tritally.streaming.batch_logs import BatchSizeLog, SecondMomentLog
+from tritally.streaming.counts import DeduplicatedHistogram
 from tritally.streaming.frequency_job import (
     BatchHistograms,
     FrequencyJob,
@@ -30,7 +35,8 @@ from tritally.streaming.frequency_job import (
 )
 from tritally.streaming.graphs import SampledTriangleLog, TriangleLog
 from tritally.streaming.ingest import ItemIngest
-from tritally.streaming.summaries import FrequentItems, RunningSketch
+from tritally.streaming.job import CheckpointMismatch
+from tritally.streaming.summaries import FrequentItems, RunningSketch, summarize_tasks
 from tritally.streaming.windows import ClosingWindows
 
 BATCHES = [["1", "2", "1", "3", "oops"], ["9", "1", "2", "4"], ["3", "1", "0", "5", ""]]
@@ -63,6 +69,8 @@ def test_whole_batches_are_admitted_up_to_a_limit(spark, tmp_path, slices, thres
     quarantine = job.store.read("quarantine").select("batch_id", "token")
     assert_rows(quarantine, [(b, line) for b, line in admitted if not line.isdigit()])
     assert job.n_total == 4 * n_batches
+    log = [("recording", b, 4, 4 * b + 4, 3 * b + 4, 4 * b + 4 >= threshold) for b in range(3)]
+    assert_rows(job.log(), log[:n_batches])
 
 
 def test_a_finished_job_reads_no_further_even_after_a_restart(spark, tmp_path):
@@ -81,6 +89,23 @@ def test_a_replay_copies_only_what_a_job_gets_near(spark, tmp_path):
     assert_rows(spark.read.parquet(f"{tmp_path}/inbox"), [(n, n // 2) for n in range(8)])
 
 
+def test_an_outlying_batch_id_does_not_upset_the_cut(spark, tmp_path):
+    recording = frame(spark, [(n,) for n in (*range(119), 10**6)], "batch_id bigint")
+    assert len(list(Replay.of(recording, tmp_path, slices=3).deliveries())) == 3
+    sizes = spark.read.parquet(f"{tmp_path}/inbox").groupBy("slice").count()
+    assert_rows(sizes, [(0, 40), (1, 40), (2, 40)])
+
+
+@pytest.mark.parametrize("good_share", [1, 0.1])
+def test_a_threshold_job_copies_little_more_than_it_admits(spark, tmp_path, good_share):
+    batch_ids = [*range(119), 10**6]
+    lines = [(n, batch_ids[n % 120], "1" if n < 12_000 * good_share else "") for n in range(12_000)]
+    source = Replay.of(frame(spark, lines, LINE_SCHEMA), tmp_path / "replay")
+    job = BatchHistograms(spark, tmp_path / "state", RANGE, threshold=250).run(source)
+    assert job.n_total == (300 if good_share == 1 else 250)
+    assert spark.read.parquet(f"{tmp_path}/replay/*/slice=*").count() < 1.5 * 300 / good_share
+
+
 def test_a_live_source_is_followed_until_the_threshold(spark, tmp_path):
     inbox = tmp_path / "inbox"
     publish(inbox, "0.txt", BATCHES[0])
@@ -122,8 +147,25 @@ def test_a_resumed_ingest_reads_only_new_files_and_loses_no_token(spark, tmp_pat
         publish(inbox, name, [line])
         job = ItemIngest(spark, tmp_path / "state", packed=True)
         job.run(StreamSource.open(spark, "text", inbox))
-    assert_rows(job.items().drop("line_id"), [(0, 0, 1), (0, 3, 2), (1, 1, 5)])
-    assert_rows(job.quarantine().drop("line_id"), [(0, 1, ""), (0, 2, "x"), (1, 0, "3\t4")])
+    assert_rows(job.items(), [(0, 0, 0, 1), (0, 0, 3, 2), (1, 1, 1, 5)])
+    assert_rows(job.quarantine(), [(0, 0, 1, ""), (0, 0, 2, "x"), (1, 1, 0, "3\t4")])
+
+
+def test_tables_and_a_checkpoint_that_do_not_belong_together_are_refused(spark, tmp_path):
+    publish(tmp_path / "inbox", "first.txt", ["1", "2"])
+    source = StreamSource.open(spark, "text", tmp_path / "inbox")
+    for name in ("own", "other"):
+        ItemIngest(spark, tmp_path / name).run(source)
+    copies = {
+        "missing": ["own/commit=0"],
+        "foreign": ["own/commit=0", "other/_checkpoint"],
+        "ahead": ["own/_checkpoint"],
+    }
+    for name, folders in copies.items():
+        for folder in folders:
+            shutil.copytree(tmp_path / folder, tmp_path / name / folder.split("/")[1])
+        with pytest.raises(CheckpointMismatch):
+            ItemIngest(spark, tmp_path / name).run(source)
 
 
 def test_the_report_is_written_with_its_parameters(spark, tmp_path):
@@ -132,7 +174,7 @@ def test_the_report_is_written_with_its_parameters(spark, tmp_path):
     report = store.read("report").first().asDict()
     parameters = {"depth": 3, "width": 64, "range_left": 1, "range_right": 5, "k": 2}
     figures = {"threshold": 10_000_000, "n_total": 12, "n_in_range": 10, "n_distinct": 5, "f2": 26}
-    assert report.items() >= (parameters | figures).items()
+    assert report.items() >= (parameters | figures | {"source": "recording"}).items()
     assert_rows(store.read("top_items"), [(1, 1, 4, 4), (2, 2, 2, 2)])
     assert load_sketch(spark, tmp_path).spec == SPEC
     assert "top_items" not in run_count_sketch_job(source, tmp_path, **ARGUMENTS | {"k": 21}).tables
@@ -171,7 +213,8 @@ def test_a_batch_that_comes_split_or_out_of_order_fails_the_job(spark, tmp_path)
 
 def test_a_sketch_keeps_few_state_partitions_and_the_session_its_many(spark, tmp_path):
     source = replay(spark, slices=1).transform(parse_items)
-    with session_settings(spark, {SHUFFLE_PARTITIONS: 5000}):
+    untouchable = patch.object(spark.conf, "set", side_effect=AssertionError("session changed"))
+    with session_settings(spark, {SHUFFLE_PARTITIONS: 5000}), untouchable:
         RunningSketch(spark, tmp_path, SPEC).run(source)
         assert shuffle_partitions(spark) == 5000
     assert len(list(tmp_path.glob("_checkpoint/state/0/[0-9]*"))) == 16
@@ -212,6 +255,50 @@ def test_frequent_items_keep_their_bounds_with_few_counters(spark, tmp_path):
         job.above(0.02)
 
 
+def test_a_task_hands_on_no_more_than_its_counters(spark):
+    items = spark.range(90_000, numPartitions=3).selectExpr("if(id % 10 = 0, -1, id) AS item")
+    summaries = rows_of(summarize_tasks(items, capacity=50))
+    assert len(summaries) <= 3 * 51
+    _, _, n_items, shortfalls = zip(*summaries)
+    counted = sum(freq for item, freq, *_ in summaries if item == -1)
+    assert sum(n_items) == 90_000
+    assert 0 <= 9000 - counted <= sum(shortfalls) <= 90_000 / 51
+
+
+@pytest.mark.parametrize("job_type", [DeduplicatedHistogram, SecondMomentLog])
+def test_a_small_micro_batch_touches_little_of_a_large_state(spark, tmp_path, job_type):
+    rows = [*((0, n, n) for n in range(5000)), (1, 0, 0), (1, 5000, 5000)]
+    source = Replay.of(frame(spark, rows, "batch_id bigint, message_id bigint, item bigint"), slices=9)
+    progress, feed = [], Replay.feed
+
+    def watching(replay, query, demand):
+        feed(replay, query, demand)
+        progress.extend(step for step in query.recentProgress if step.numInputRows)
+
+    job = job_type(spark, tmp_path)
+    unread = patch.object(job.store, "read", side_effect=AssertionError("history was read"))
+    with patch.object(Replay, "feed", watching), unread:
+        job.run(source)
+    assert [step.stateOperators[0].numRowsUpdated for step in progress] == [5000, 2]
+
+
+def test_a_few_new_edges_read_little_of_a_large_graph(spark, tmp_path):
+    def rows_scanned(table, clusters):
+        wanted = in_clusters(table, clusters)
+        wanted.collect()
+        scan = wanted._jdf.queryExecution().executedPlan().collectLeaves().head()
+        scanned.append(scan.metrics().apply("numOutputRows").value())
+        return wanted
+
+    scanned, job = [], TriangleLog(spark, tmp_path)
+    with session_settings(spark, {"parquet.block.size": 16_384}):
+        job.start_from(edge_frame(spark, graphs.wheel(50_000)))
+    with patch.object(growing_graph, "in_clusters", rows_scanned):
+        job.run(Replay.of(frame(spark, [(0, 0, -1), (0, -1, 7)], SCHEMAS["edge_arrivals"])))
+    assert_rows(job.log().select("new_triangles", "triangles"), [(1, 50_001)])
+    assert 0 < sum(scanned) < 100_000 / 5
+
+
 @pytest.mark.parametrize("query", ["stream_heavy_hitters_approximate"])
 def test_approximate_heavy_hitters(data_dir, result):
     exact = "SELECT item, count(*) FROM item_feed WHERE item IS NOT NULL GROUP BY item"
@@ -253,3 +340,21 @@ def test_a_fixed_sample_stays_fixed_and_close_despite_repeats(spark, tmp_path):
     assert job.sample().count() == 3000
     truths = [len(brute_force.triangles(edges[: 6000 * n])) for n in range(1, 5)]
     assert [row[-1] for row in rows_of(job.log())] == pytest.approx(truths, rel=0.15)
+
+
+@pytest.mark.parametrize("slices", [1, 3, 6])
+def test_each_batch_is_estimated_from_its_own_prefix_however_it_is_cut(spark, tmp_path, slices):
+    batch_ids = [0] * 150 + [1] * 50 + [n // 200 for n in range(400, 1200)]
+    rows = [(b, *edge) for b, edge in zip(batch_ids, graphs.scattered(60, 1000, seed=10))]
+    arrivals = frame(spark, rows, SCHEMAS["edge_arrivals"])
+    edges = edge_frame(spark, brute_force.simple(row[1:] for row in rows))
+    by_priority = rows_of(edges.select(RandomHash(2**62)("u", "v"), "u", "v"))
+    expected = []
+    for batch_id in set(batch_ids):
+        seen = brute_force.simple(row[1:] for row in rows if row[0] <= batch_id)
+        ranked = [row for row in by_priority if row[1:] in seen]
+        rate = ranked[200][0] / 2**62 if len(ranked) > 200 else 1.0
+        found = brute_force.triangles(row[1:] for row in ranked[:200])
+        expected.append((batch_id, len(ranked[:200]), rate, len(found) / rate**3))
+    job = SampledTriangleLog(spark, tmp_path, capacity=200).run(Replay.of(arrivals, slices=slices))
+    assert_rows(job.log(), expected)

@@ -5,6 +5,7 @@ tables are written but before they are committed. The third comes after the comm
 has noted it, so that Spark offers the micro-batch again.
 """
 
+from collections import Counter
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
@@ -13,10 +14,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
-from tests.helpers import assert_rows, rows_of, run_sql
-from tritally.operators.frequencies import second_moment
+from tests.helpers import assert_rows, frame, item_frame, rows_of, run_sql
+from tritally.operators.frequencies import as_counts, second_moment
+from tritally.operators.sketches import Sketch
 from tritally.plans import streams_sql as sql
-from tritally.plans.defaults import COUNT_SKETCH, ITEM_RANGE
+from tritally.plans.defaults import COUNT_MIN, COUNT_SKETCH, ITEM_RANGE, TOP_K
 from tritally.sources.item_text import parse_items
 from tritally.sources.replay import Replay
 from tritally.sources.tables import read_table
@@ -72,6 +74,25 @@ CASES = {
         lambda job: job.sketch().cells,
         sql.STREAM_COUNT_SKETCH,
     ),
+    "unsigned sketch": Case(
+        "packed_lines",
+        partial(summaries.RunningSketch, spec=COUNT_MIN, item_range=ITEM_RANGE),
+        lambda job: job.sketch().cells,
+        sql.STREAM_COUNT_MIN,
+        prepare=partial(parse_items, packed=True),
+    ),
+    "whole packed job": Case(
+        "packed_lines",
+        partial(frequency_job.FrequencyJob, spec=COUNT_MIN, item_range=ITEM_RANGE, packed=True),
+        lambda job: job.write_report(TOP_K).read("top_items"),
+        sql.STREAM_COUNT_MIN_TOP_ITEMS,
+    ),
+    "job log": Case(
+        "item_lines",
+        partial(frequency_job.BatchHistograms, item_range=ITEM_RANGE),
+        lambda job: job.log().drop("source"),
+        f"SELECT * EXCLUDE source FROM ({sql.STREAM_JOB_LOG})",
+    ),
     "frequent items": Case(
         "item_feed",
         partial(summaries.FrequentItems, capacity=20),
@@ -128,7 +149,8 @@ def failing_write(file_name, after_writing):
 
 @pytest.mark.parametrize("case", CASES.values(), ids=CASES)
 def test_job_survives_failures(spark, awkward_data, tmp_path, monkeypatch, case):
-    source = Replay.of(read_table(spark, awkward_data, case.table)).transform(case.prepare)
+    recording = read_table(spark, awkward_data, case.table)
+    source = Replay.of(recording, slices=3).transform(case.prepare)
 
     def open_job():
         job = case.open_job(spark, tmp_path)
@@ -146,3 +168,23 @@ def test_job_survives_failures(spark, awkward_data, tmp_path, monkeypatch, case)
 
     assert finished.store.values["micro_batch"] == 2
     assert_rows(case.result(finished), rows_of(run_sql(awkward_data, case.expected)))
+
+
+def test_the_published_state_is_right_after_every_micro_batch(spark, tmp_path):
+    batches = [[1, 5, 5], [7, 5, 0], [9, 9, 7]]
+    rows = [(batch_id, item) for batch_id, batch in enumerate(batches) for item in batch]
+    lengths = counts.RunningCounts(spark, tmp_path / "lengths", ITEM_RANGE)
+    histogram = counts.RunningHistogram(spark, tmp_path / "histogram", ITEM_RANGE)
+    sketch = summaries.RunningSketch(spark, tmp_path / "sketch", COUNT_SKETCH, ITEM_RANGE)
+    recording = frame(spark, rows, "batch_id bigint, item bigint")
+    sources = {job: Replay.of(recording, slices=3) for job in (lengths, histogram, sketch)}
+    seen = []
+    for batch in batches:
+        for job, source in sources.items():
+            job.run(source.pausing_after(slices=1))
+        seen += batch
+        in_range = [item for item in seen if item >= ITEM_RANGE.left]
+        assert_rows(lengths.counts(), [(len(seen), len(in_range))])
+        assert_rows(histogram.histogram(), Counter(in_range).items())
+        built = Sketch.build(as_counts(item_frame(spark, in_range)), COUNT_SKETCH)
+        assert_rows(sketch.sketch().cells, rows_of(built.cells))

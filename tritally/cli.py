@@ -64,6 +64,10 @@ def _buckets(spark: SparkSession, args: argparse.Namespace) -> None:
     _show(triangle_counts.report_buckets(spark, _files(args), args.output, **options))
 
 
+def _four_cycles(spark: SparkSession, args: argparse.Namespace) -> None:
+    _show(triangle_counts.report_four_cycles(spark, _files(args), args.output))
+
+
 def _open_lines(spark: SparkSession, args: argparse.Namespace) -> StreamSource:
     if not args.replay:
         return StreamSource.open(spark, args.format, args.source, LINE_SCHEMA, args.interval)
@@ -72,16 +76,18 @@ def _open_lines(spark: SparkSession, args: argparse.Namespace) -> StreamSource:
     if not Location(spark, args.source).has_matches():
         raise FileNotFoundError(f"no recording at {args.source!r}")
     recording = spark.read.format(args.format).schema(LINE_SCHEMA).load(args.source)
-    return Replay.of(recording, f"{args.output}/replay")
+    return Replay.of(recording, f"{args.output}/replay", name=args.source)
 
 
 def _ingest_items(spark: SparkSession, args: argparse.Namespace) -> None:
-    _print_sizes(ItemIngest(spark, args.output, args.packed).run(_open_lines(spark, args)).store)
+    job = ItemIngest(spark, args.output, args.packed)
+    _print_sizes(job.run(_open_lines(spark, args), args.keep_commits).store)
 
 
 def _sketch_stream(spark: SparkSession, args: argparse.Namespace) -> None:
     options = _pick(args, "depth", "width", "left", "right", "k", "threshold", "seed", "prime")
-    store = args.job(_open_lines(spark, args), args.output, **options)
+    source = _open_lines(spark, args)
+    store = args.job(source, args.output, keep_commits=args.keep_commits, **options)
     _show(store.read("report"), vertical=True)
     if "top_items" in store.tables:
         _show(store.read("top_items").orderBy("place"))
@@ -135,6 +141,9 @@ def _add_edge_commands(commands: argparse._SubParsersAction) -> None:
     buckets.add_argument("--seed", type=int, default=DEFAULT_SEED)
     buckets.set_defaults(run=_buckets)
 
+    cycles = commands.add_parser("four-cycles", parents=[files], help="count cycles of four edges")
+    cycles.set_defaults(run=_four_cycles)
+
 
 def _add_stream_commands(commands: argparse._SubParsersAction) -> None:
     lines = argparse.ArgumentParser(add_help=False)
@@ -147,6 +156,11 @@ def _add_stream_commands(commands: argparse._SubParsersAction) -> None:
     )
     lines.add_argument("--interval", help='keep polling the source, for example every "1 second"')
     lines.add_argument("--replay", action="store_true", help="play a table in batch_id order")
+    lines.add_argument(
+        "--keep-commits",
+        type=int,
+        help="remove what this run wrote once none of its last so many commits needs it",
+    )
 
     ingest = commands.add_parser("ingest-items", parents=[lines], help="load items into a table")
     ingest.add_argument("--packed", action="store_true", help="split each line at spaces")

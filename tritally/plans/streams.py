@@ -99,6 +99,12 @@ def stream_top_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return _count_sketch_job(spark, data_dir).read("top_items")
 
 
+def stream_job_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the whole Count Sketch job on ``item_lines`` and give its log of admitted batches."""
+    store = _count_sketch_job(spark, data_dir)
+    return FrequencyJob(spark, store.path, COUNT_SKETCH, ITEM_RANGE).log()
+
+
 def stream_count_min_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole Count-Min job on ``packed_lines`` and give its report."""
     return _count_min_job(spark, data_dir).read("report").select(*_REPORT_HEAD, "f2", "f2_cell_sum")
@@ -111,7 +117,7 @@ def stream_count_min_top_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop the Count Sketch job partway through ``item_lines``, and finish it with a new one."""
-    source = replay_table(spark, data_dir, "item_lines")
+    source = replay_table(spark, data_dir, "item_lines", slices=2)
     open_job = partial(FrequencyJob, spark, _state(spark), COUNT_SKETCH, ITEM_RANGE, threshold=None)
     open_job().run(source.pausing_after(slices=1))
     resumed = open_job().run(source)

@@ -170,3 +170,11 @@ SELECT batch_id,
        (SELECT 16 * count(*) FROM completed WHERE since IS NULL OR since <= batch_id) AS estimate
 FROM (SELECT DISTINCT batch_id FROM edge_arrivals)
 """
+
+STREAM_JOB_LOG = f"""
+WITH {_admitted("10000000")}
+SELECT 'item_lines' AS source, batch_id, n_items, n_so_far AS n_total,
+       CAST(sum(count(*) FILTER ({IN_RANGE})) OVER (ORDER BY batch_id) AS BIGINT) AS n_in_range,
+       n_so_far >= 10000000 AS threshold_reached
+FROM items GROUP BY batch_id, n_items, n_so_far
+"""

@@ -1,8 +1,6 @@
 """The Spark settings that steer the library. All are read from the caller's session."""
 
-import threading
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
@@ -11,8 +9,6 @@ MAX_BROADCAST_VALUES = "spark.tritally.maxBroadcastValues"
 MIN_HOT_KEY_ROWS = "spark.tritally.minHotKeyRows"
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
-_partitions_lock = threading.Lock()
-
 
 def max_broadcast_values(spark: SparkSession) -> int:
     """The largest table that may be broadcast, in rows times columns. Zero forbids it."""
@@ -29,13 +25,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get(SHUFFLE_PARTITIONS))
 
 
-@contextmanager
-def at_most_shuffle_partitions(spark: SparkSession, limit: int) -> Iterator[None]:
-    """Lower the session's shuffle partitions for the duration of a short block."""
-    with _partitions_lock:
-        before = shuffle_partitions(spark)
-        spark.conf.set(SHUFFLE_PARTITIONS, min(before, limit))
-        try:
-            yield
-        finally:
-            spark.conf.set(SHUFFLE_PARTITIONS, before)
+def session_like(spark: SparkSession, changes: Mapping[str, object]) -> SparkSession:
+    """A new session with the settings of ``spark`` and some ``changes``, which only it sees."""
+    session = spark.newSession()
+    inherited = session.conf.getAll
+    for name, value in (spark.conf.getAll | dict(changes)).items():
+        if inherited.get(name) != value:
+            session.conf.set(name, str(value))
+    return session

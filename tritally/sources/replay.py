@@ -1,106 +1,134 @@
 """Playing a recorded stream back as whole batches in ascending ``batch_id``.
 
 Spark's file source knows nothing of the order within a table. So the recording is cut into slices
-of consecutive batches, each a folder of any number of files. The slices are moved one by one into
-an inbox that the file source watches, which makes each of them one micro-batch.
-
-Slices are copied only when a job gets near them, in passes of 1, 2, 4 and so on. A job that stops
-early thus copies at most twice what it reads, and one that reads everything scans the recording
-only logarithmically often, even if its files are in no order. Nothing is shuffled.
+of consecutive batches with about equally many rows, each a folder of any number of files. The
+slices are moved one by one into an inbox that a running query watches, which makes each of them one
+micro-batch. Like Spark's own checkpoints, this needs a file system whose renames are atomic.
+
+Slices are copied only when a job gets near them, in passes of 1, 2, 4 and so on, and a pass ends
+early with the rows that the job says it still wants. So a job that stops early copies little more
+than it reads, and one that reads everything scans the recording only logarithmically often, even if
+its files are in no order.
 """
 
 import itertools
+import math
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tritally.arguments import require_positive
-from tritally.sources.streams import StreamSource
+from tritally.functions.numeric import total
+from tritally.operators.joins import skew_safe_join
+from tritally.operators.ordering import RowOrder
+from tritally.sources.streams import Demand, StreamSource
 from tritally.storage.folders import Location
-from tritally.storage.scratch import scratch_path
+from tritally.storage.scratch import ScratchTable, materialize, scratch_path
 
 _ROWS_PER_SLICE = 4_000_000_000
-_MIN_SLICES = 3
 _SLICE_PREFIX = "slice="
 
 
-def _slice_bounds(recording: DataFrame, slices: int | None) -> list[int]:
-    """The batch id at which each slice starts, and one beyond the last. The spans are equal."""
-    first, last, n_rows = recording.agg(F.min("batch_id"), F.max("batch_id"), F.count("*")).first()
-    if not n_rows:
-        return []
-    span = last - first + 1
-    count = min(span, slices or max(_MIN_SLICES, n_rows // _ROWS_PER_SLICE))
-    return [first + span * number // count for number in range(count + 1)]
-
-
 @dataclass(frozen=True, kw_only=True)
 class Replay(StreamSource):
     """The playback of one recording. What a run leaves undelivered is there for the next."""
 
     recording: DataFrame
     folder: Location
-    bounds: list[int]
+    batch_sizes: ScratchTable
+    n_slices: int
     max_deliveries: int | None = None
 
     @classmethod
     def of(
-        cls, recording: DataFrame, path: str | None = None, slices: int | None = None
+        cls,
+        recording: DataFrame,
+        path: str | None = None,
+        slices: int | None = None,
+        name: str = "recording",
     ) -> "Replay":
         """Begin the playback in the folder ``path``, or go on with the one that is there.
 
-        By default it takes place in a scratch folder, and the size of the recording decides the
-        number of ``slices``.
+        By default it takes place in a scratch folder, in as many ``slices`` as keep each to about
+        four billion rows. A batch is never split, so there can be fewer slices than asked for.
         """
         if slices is not None:
             require_positive(slices=slices)
         spark = recording.sparkSession
         folder = Location(spark, path or scratch_path(spark, "replay"))
-        inbox, bounds = folder / "inbox", folder / "bounds.json"
-        if not bounds.exists():
-            inbox.make_folder()
-            bounds.write_json(_slice_bounds(recording, slices))
+        inbox = folder / "inbox"
+        inbox.make_folder()
+        sizes = materialize(recording.groupBy("batch_id").count().dropna(), n_rows=total("count"))
         reader = spark.readStream.schema(recording.schema).option("recursiveFileLookup", True)
-        rows = reader.parquet(inbox.path)
-        return cls(rows, recording=recording, folder=folder, bounds=bounds.read_json())
+        return cls(
+            reader.parquet(inbox.path),
+            interval="50 milliseconds",
+            name=name,
+            recording=recording,
+            folder=folder,
+            batch_sizes=sizes,
+            n_slices=slices or math.ceil(sizes.stats["n_rows"] / _ROWS_PER_SLICE),
+        )
 
     def pausing_after(self, slices: int) -> "Replay":
         """The same playback, but a run over it ends after this many further slices."""
         return replace(self, max_deliveries=slices)
 
-    def deliveries(self) -> Iterator[None]:
+    def feed(self, query: StreamingQuery, demand: Demand) -> None:
+        for _ in self.deliveries(demand):
+            query.processAllAvailable()
+            if not demand():
+                return
+
+    def deliveries(self, demand: Demand = lambda: math.inf) -> Iterator[None]:
+        """Yield whenever the inbox has input to read. The reader drains it before asking again."""
         inbox = self.folder / "inbox"
         if inbox.folders():
             # An earlier run may have stopped before it finished the last slice delivered.
             yield
-        for copies, name in itertools.islice(self._undelivered(), self.max_deliveries):
+        for copies, name in itertools.islice(self._undelivered(demand), self.max_deliveries):
             (copies / name).move_to(inbox / name)
             yield
 
-    def _undelivered(self) -> Iterator[tuple[Location, str]]:
-        start, n_slices = 0, len(self.bounds) - 1
-        while start < n_slices:
-            stop = min(2 * start + 1, n_slices)
-            copies = self._copy_once(start, stop)
+    def _undelivered(self, demand: Demand) -> Iterator[tuple[Location, str]]:
+        copied = {"n_rows": 0, "n_slices": 0}
+        while copied["n_rows"] < self.batch_sizes.stats["n_rows"]:
+            receipt = self.folder / f"copied-from-{copied['n_rows']}.json"
+            if not receipt.exists():
+                receipt.write_json(self._copy(copied["n_rows"], copied["n_slices"], demand()))
+            copied = receipt.read_json()
+            copies = self.folder / copied["folder"]
             for number in copies.numbered_children(_SLICE_PREFIX):
                 yield copies, f"{_SLICE_PREFIX}{number}"
-            start = stop
-
-    def _copy_once(self, start: int, stop: int) -> Location:
-        """The folder that the slices from ``start`` up to ``stop`` were copied to."""
-        receipt = self.folder / f"copied-from-{start}.json"
-        if not receipt.exists():
-            low, high = self.bounds[start], self.bounds[stop]
-            # Any rising function of the batch id keeps batches whole and in order, so it does no
-            # harm that doubles cannot tell all large ids apart.
-            offset = (F.col("batch_id") - float(low)) * (stop - start) / float(high - low)
-            rows = self.recording.where(F.col("batch_id").between(low, high - 1))
-            sliced = rows.withColumn("slice", F.least(start + F.floor(offset), F.lit(stop - 1)))
-            # Each attempt takes a new name, so that an interrupted one is not in the way.
-            name = f"copies-{uuid.uuid4().hex}"
+
+    def _copy(self, rows_copied: int, slices_copied: int, rows_wanted: float) -> dict:
+        """Make the next pass. Gives its folder, and the rows and slices copied up to its end."""
+        sizes = self.batch_sizes
+        middle = (F.col("before") + F.col("count") / 2) / sizes.stats["n_rows"]
+        ahead = (
+            RowOrder.of_batches(sizes.n_rows)
+            .sum_before(sizes.rows, before="count")
+            .where(F.col("before").between(rows_copied, rows_copied + rows_wanted - 1))
+            .withColumn("share", F.floor(middle * self.n_slices))
+        )
+        place = F.col("share") - ahead.agg(F.min("share")).scalar()
+        taken = ahead.withColumn("slice", slices_copied + place)
+        taken = taken.where(F.col("slice") <= 2 * slices_copied)
+        first, last, n_batches, n_rows, last_slice = taken.agg(
+            F.min("batch_id"), F.max("batch_id"), F.count("*"), F.sum("count"), F.max("slice")
+        ).first()
+
+        rows = self.recording.where(F.col("batch_id").between(first, last))
+        # Each attempt takes a new name, so that an interrupted one is not in the way.
+        name = f"copies-{uuid.uuid4().hex}"
+        if last_slice == slices_copied:
+            rows.write.parquet((self.folder / f"{name}/{_SLICE_PREFIX}{last_slice}").path)
+        else:
+            labels = taken.select("batch_id", "slice")
+            sliced = skew_safe_join(rows, labels, ["batch_id"], table_rows=n_batches)
             sliced.write.partitionBy("slice").parquet((self.folder / name).path)
-            receipt.write_json(name)
-        return self.folder / receipt.read_json()
+        return {"folder": name, "n_rows": rows_copied + n_rows, "n_slices": last_slice + 1}

@@ -1,16 +1,21 @@
 """Streams from files or from a socket."""
 
 import re
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from tritally.storage.folders import Location
 
 # A backlog is worked off in micro-batches of about this size, so a failure loses little.
 _BYTES_PER_MICRO_BATCH = 64 * 2**30
+_POLL_SECONDS = 0.2
+
+# About how many more rows a job wants: infinity if it takes all there are, and 0 once it is done.
+Demand = Callable[[], float]
 
 
 @dataclass(frozen=True)
@@ -18,11 +23,13 @@ class StreamSource:
     """A streaming DataFrame and the pace at which to read it.
 
     With an ``interval`` such as ``"1 second"`` the source is live: a job polls it until the job
-    itself is finished. Without one, a job reads what is there and then ends.
+    itself is finished. Without one, a job reads what is there and then ends. Reports give the
+    ``name`` as their source.
     """
 
     rows: DataFrame
     interval: str | None = None
+    name: str = "stream"
 
     @classmethod
     def open(
@@ -46,7 +53,7 @@ class StreamSource:
             if not host or not port.isdecimal():
                 raise ValueError(f"expected host:port, not {location!r}")
             lines = reader.options(host=host, port=port).load()
-            return cls(lines.withColumnRenamed("value", "line"), interval or "1 second")
+            return cls(lines.withColumnRenamed("value", "line"), interval or "1 second", location)
 
         if source_format != "text" and schema is None:
             raise ValueError(f"a stream of {source_format} files needs a schema")
@@ -61,12 +68,13 @@ class StreamSource:
             escaped = re.sub(r"[][{},*?\\]", r"\\\g<0>", name)
             path = f"{folder}{slash}{{{escaped}}}"
         declared = "line string" if source_format == "text" else schema
-        return cls(reader.schema(declared).load(path), interval)
+        return cls(reader.schema(declared).load(path), interval, str(location))
 
     def transform(self, step: Callable[[DataFrame], DataFrame]) -> Self:
         """The same source with ``step`` applied to its rows."""
         return replace(self, rows=step(self.rows))
 
-    def deliveries(self) -> Iterator[None]:
-        """Yield whenever there is input to read. The reader drains it before asking again."""
-        yield
+    def feed(self, query: StreamingQuery, demand: Demand) -> None:
+        """Let a query that reads this source run until the input or the demand for it ends."""
+        while not query.awaitTermination(_POLL_SECONDS) and demand():
+            continue

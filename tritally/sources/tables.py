@@ -41,6 +41,9 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> StreamSource:
     return StreamSource.open(spark, "parquet", table_path(data_dir, name), SCHEMAS[name])
 
 
-def replay_table(spark: SparkSession, data_dir: str, name: str, *columns: str) -> Replay:
+def replay_table(
+    spark: SparkSession, data_dir: str, name: str, *columns: str, slices: int | None = None
+) -> Replay:
     """Stream a table in ascending ``batch_id``: the named columns, or else all."""
-    return Replay.of(read_table(spark, data_dir, name).select(*(columns or ["*"])))
+    recording = read_table(spark, data_dir, name).select(*(columns or ["*"]))
+    return Replay.of(recording, slices=slices, name=name)

@@ -1,0 +1,33 @@
+"""Stored tables of which a reader fetches only the parts that can hold its keys.
+
+Rows are written in the order of their ``cluster``, a short hash of their key. A reader notes which
+clusters its own keys fall in, and Parquet skips every row group that has none of those.
+"""
+
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+_N_CLUSTERS = 8192
+
+
+def _cluster(*keys: str) -> Column:
+    return F.pmod(F.hash(*keys), F.lit(_N_CLUSTERS))
+
+
+def clustered(rows: DataFrame, *keys: str) -> DataFrame:
+    """The rows with their ``cluster``, ready to write. A large cluster is split among tasks."""
+    labelled = rows.withColumn("cluster", _cluster(*keys))
+    return labelled.hint("rebalance", "cluster").sortWithinPartitions("cluster")
+
+
+def clusters_of(*keys: str) -> Column:
+    """The aggregate that lists the clusters of some rows' keys: at most 8,192 numbers."""
+    return F.collect_set(_cluster(*keys))
+
+
+def in_clusters(table: DataFrame, clusters: Iterable[int]) -> DataFrame:
+    """The rows of a clustered table that lie in the given clusters."""
+    listed = ", ".join(map(str, sorted(set(clusters))))
+    return table.where(f"cluster IN ({listed})" if listed else "false").drop("cluster")

@@ -4,11 +4,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tritally.functions.numeric import wide_product
-from tritally.operators.frequencies import COUNT_SCHEMA, frequencies, merge_counts, non_null_items
-from tritally.operators.joins import stack
-from tritally.storage.scratch import materialize
+from tritally.operators.frequencies import non_null_items
 from tritally.storage.store import Commit
-from tritally.streaming.job import StreamJob, append_to_log, keep_columns
+from tritally.streaming.job import StreamJob, append_to_log, keep_columns, with_running_counts
 
 
 class BatchSizeLog(StreamJob):
@@ -32,19 +30,23 @@ class SecondMomentLog(StreamJob):
     ``d * (2f + d)`` to the second moment.
     """
 
+    output_mode = "update"
+
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return keep_columns(non_null_items(stream), "batch_id", "item")
+        items = keep_columns(non_null_items(stream), "batch_id", "item")
+        return with_running_counts(items, ["item"])
 
     def update(self, rows: DataFrame, commit: Commit) -> None:
-        counts = materialize(frequencies(rows, ["batch_id"])).rows
-        histogram = self.store.read("histogram", COUNT_SCHEMA)
-        known = histogram.join(counts.select("item").distinct(), "item", "left_semi")
-        # Known counts have no batch id and so come first. An item has one row per batch after them.
-        so_far = Window.partitionBy("item").orderBy(F.asc_nulls_first("batch_id"))
+        counts = rows.groupBy("item", "batch_id").agg(
+            F.count_if(F.col("n_so_far").isNull()).alias("freq"),
+            F.max("n_so_far").alias("n_so_far"),
+        )
+        # An item has one row per batch. Its count before each is worked back from its latest.
+        of_item = Window.partitionBy("item")
+        since = F.sum("freq").over(of_item.orderBy(F.desc("batch_id")))
         increments = (
-            stack(counts, known)
-            .withColumn("before", F.sum("freq").over(so_far) - F.col("freq"))
-            .where(F.col("batch_id").isNotNull())
+            counts.withColumn("before", F.max("n_so_far").over(of_item) - since)
+            .where(F.col("freq") > 0)
             .groupBy("batch_id")
             .agg(
                 F.sum("freq").alias("added_items"),
@@ -55,7 +57,6 @@ class SecondMomentLog(StreamJob):
         append_to_log(
             commit, increments, n_items="added_items", n_distinct="added_distinct", f2="added_f2"
         )
-        commit.upsert("histogram", counts.drop("batch_id"), merge_counts)
 
     def log(self) -> DataFrame:
         schema = "batch_id bigint, n_items bigint, n_distinct bigint, f2 decimal(38,0)"

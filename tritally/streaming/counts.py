@@ -14,9 +14,8 @@ from tritally.operators.frequencies import (
     merge_counts,
     non_null_items,
 )
-from tritally.operators.joins import stack
 from tritally.storage.store import Commit
-from tritally.streaming.job import StreamJob
+from tritally.streaming.job import StreamJob, with_running_counts
 
 
 class RunningCounts(StreamJob):
@@ -67,21 +66,22 @@ def _merge_deliveries(counts: DataFrame) -> DataFrame:
 class DeduplicatedHistogram(StreamJob):
     """Count each message once, however often and however far apart it is delivered.
 
-    A message is a pair of ``message_id`` and ``item``. None is ever forgotten, but a micro-batch
-    consults only the stored messages within its own span of ids. Where ids rise with time,
-    Parquet's statistics let it skip nearly all of them.
+    A message is a pair of ``message_id`` and ``item``. None is ever forgotten, but they are kept in
+    Spark's state store, where a micro-batch looks up only its own.
     """
 
+    output_mode = "update"
+    _MESSAGE = ("message_id", "item")
+
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return non_null_items(stream).select("message_id", "item")
+        return with_running_counts(non_null_items(stream).select(*self._MESSAGE), self._MESSAGE)
 
     def update(self, rows: DataFrame, commit: Commit) -> None:
-        deliveries = rows.select("message_id", "item")
-        lowest, highest = deliveries.agg(F.min("message_id"), F.max("message_id")).first()
-        stored = self.store.read("messages", "message_id bigint, item bigint")
-        seen = stored.where(F.col("message_id").between(lowest, highest))
-        new = commit.append("messages", deliveries.distinct().join(seen, seen.columns, "anti"))
-        counts = stack(as_counts(new.rows), deliveries.withColumn("n_rows", F.lit(1)))
+        n_rows = F.count_if(F.col("n_so_far").isNull())
+        is_new = F.max("n_so_far") == n_rows
+        counts = rows.groupBy(*self._MESSAGE).agg(
+            is_new.cast("long").alias("freq"), n_rows.alias("n_rows")
+        )
         commit.upsert("histogram", counts, _merge_deliveries)
 
     def histogram(self) -> DataFrame:

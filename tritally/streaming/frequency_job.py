@@ -1,5 +1,6 @@
 """Jobs that read text lines up to a threshold, among them the whole job of counts and sketch."""
 
+import math
 from abc import abstractmethod
 from dataclasses import asdict
 from typing import Any
@@ -10,13 +11,7 @@ from pyspark.sql import functions as F
 from tritally.arguments import ItemRange, require_positive
 from tritally.functions.hashing import DEFAULT_PRIME
 from tritally.functions.numeric import total
-from tritally.operators.frequencies import (
-    COUNT_SCHEMA,
-    frequencies_with_rest,
-    merge_counts,
-    non_null_items,
-    top_items,
-)
+from tritally.operators.frequencies import COUNT_SCHEMA, merge_counts, non_null_items, top_items
 from tritally.operators.ordering import RowOrder
 from tritally.operators.sketch_accuracy import accuracy, moments_from_cells
 from tritally.operators.sketches import CELL_SCHEMA, Sketch, SketchSpec, merge_sketches
@@ -29,6 +24,11 @@ from tritally.streaming.job import StreamJob, batch_bounds, require_batch_order
 DEFAULT_THRESHOLD = 10_000_000
 # The top items are written out one by one only up to this K.
 MAX_LISTED_ITEMS = 20
+_GUESSED_ITEMS_PER_PACKED_LINE = 32
+
+
+def _merge_sizes(sizes: DataFrame) -> DataFrame:
+    return sizes.groupBy("batch_id").agg(*(total(x).alias(x) for x in ("n_items", "n_kept")))
 
 
 class ThresholdJob(StreamJob):
@@ -36,7 +36,8 @@ class ThresholdJob(StreamJob):
 
     Items count towards the threshold whether or not they are in range, and the last batch may
     overshoot it. The job is then finished, also after a restart. Tokens of admitted batches that
-    hold no item go to the table ``quarantine``. With no threshold, order does not matter.
+    hold no item go to the table ``quarantine``, and the size of each batch to ``batch_sizes``, in
+    the same commit as its counts. With no threshold, order does not matter.
     """
 
     def __init__(
@@ -65,26 +66,75 @@ class ThresholdJob(StreamJob):
         """The number of items admitted so far."""
         return self.store.values.get("n_total", 0)
 
-    def is_finished(self) -> bool:
-        return self._threshold is not None and self.n_total >= self._threshold
+    def demand(self) -> float:
+        """The missing items, in lines like those so far, and a little more for bad ones."""
+        if self._threshold is None:
+            return math.inf
+        first_guess = _GUESSED_ITEMS_PER_PACKED_LINE if self._packed else 1
+        lines_per_item = (self.store.values.get("n_lines", 0) + 1) / (self.n_total + first_guess)
+        return math.ceil(1.05 * lines_per_item * max(self._threshold - self.n_total, 0))
+
+    def log(self) -> DataFrame:
+        """Per admitted batch with an item: its ``n_items``, and the stream's lengths after it."""
+        stored = self.store.read("batch_sizes", "batch_id bigint, n_items bigint, n_kept bigint")
+        sizes = materialize(_merge_sizes(stored))
+        summed = RowOrder.of_batches(sizes.n_rows).sum_before(
+            sizes.rows, items_before="n_items", kept_before="n_kept"
+        )
+        n_total = F.col("items_before") + F.col("n_items")
+        return summed.select(
+            F.lit(self.store.values.get("source")).cast("string").alias("source"),
+            "batch_id",
+            "n_items",
+            n_total.alias("n_total"),
+            (F.col("kept_before") + F.col("n_kept")).alias("n_in_range"),
+            (n_total >= (self._threshold or math.inf)).alias("threshold_reached"),
+        )
 
     def update(self, rows: DataFrame, commit: Commit) -> None:
-        tokens = parse_tokens(rows, self._packed)
-        pooled = frequencies_with_rest(tokens, self._range, ["batch_id"])
-        counts = materialize(pooled, n_items=total("freq"), **batch_bounds())
+        counts = self._count(parse_tokens(rows, self._packed))
         if self._threshold is not None:
             require_batch_order(commit, counts.stats)
         is_admitted, n_admitted = self._admit(counts)
         commit.add("n_total", n_admitted)
-        commit.append("quarantine", bad_tokens(tokens).where(is_admitted))
-        self.absorb(non_null_items(counts.rows).where(is_admitted), commit)
+        commit.add("n_lines", counts.stats["n_lines"])
+
+        admitted = counts.rows.where(is_admitted)
+        bad = admitted.where("is_bad").withColumn("copy", F.explode(F.sequence(F.lit(1), "freq")))
+        commit.append("quarantine", bad.drop("item", "is_bad", "freq", "n_lines", "copy"))
+        pooled = admitted.where(~F.col("is_bad")).select("batch_id", "item", "freq")
+        n_kept = F.when(F.col("item").isNotNull(), F.col("freq"))
+        sizes = pooled.withColumns({"n_items": F.col("freq"), "n_kept": n_kept})
+        commit.upsert("batch_sizes", sizes, _merge_sizes)
+        self.absorb(non_null_items(pooled), commit)
+
+    def _count(self, tokens: DataFrame) -> ScratchTable:
+        """All that the job needs of a micro-batch, from a single parse of its lines.
+
+        Items in range are counted per batch, and all others are pooled under a null ``item``. A bad
+        token keeps its text and its place, and so is a group of its own.
+        """
+        is_bad = F.col("item").isNull()
+        keys = {name: F.when(is_bad, F.col(name)) for name in tokens.columns} | {
+            "batch_id": F.col("batch_id"),
+            "item": F.when(self._range.contains(), F.col("item")),
+            "is_bad": is_bad,
+        }
+        n_lines = F.count_if(F.col("token_index") == 0) if self._packed else F.count("*")
+        groups = tokens.groupBy(*(key.alias(name) for name, key in keys.items()))
+        return materialize(
+            groups.agg(F.count("*").alias("freq"), n_lines.alias("n_lines")),
+            n_items=total(F.when(~F.col("is_bad"), F.col("freq"))),
+            n_lines=total("n_lines"),
+            **batch_bounds(),
+        )
 
     def _admit(self, counts: ScratchTable) -> tuple[Column, int]:
         """A predicate for the admitted batches among ``counts``, and their number of items."""
         n_items = counts.stats["n_items"]
         if self._threshold is None or self.n_total + n_items < self._threshold:
             return F.lit(True), n_items
-        sizes = materialize(merge_counts(counts.rows.drop("item")))
+        sizes = materialize(merge_counts(counts.rows.where(~F.col("is_bad"))["batch_id", "freq"]))
         ranked = RowOrder.of_batches(sizes.n_rows).sum_before(sizes.rows, ahead="freq")
         admitted = ranked.where(F.col("ahead") < self._threshold - self.n_total)
         last_batch_id, n_admitted = admitted.agg(F.max("batch_id"), F.sum("freq")).first()
@@ -128,8 +178,11 @@ class FrequencyJob(ThresholdJob):
         return Sketch(self._spec, self.store.read("sketch", CELL_SCHEMA))
 
     @scratch_scope()
-    def write_report(self, k: int) -> Store:
-        """Write the one-row table ``report`` and, for a small ``k``, the table ``top_items``."""
+    def write_report(self, k: int, source: str | None = None) -> Store:
+        """Write the one-row table ``report`` and, for a small ``k``, the table ``top_items``.
+
+        The report names the ``source``, by default the one that the last micro-batch came from.
+        """
         require_positive(k=k)
         freqs = materialize(self.histogram(), n_in_range=total("freq"))
         sketch = self.sketch()
@@ -146,6 +199,7 @@ class FrequencyJob(ThresholdJob):
         }
         from_cells = "f2_row_median" if self._spec.is_signed else "f2_cell_sum"
         report = accuracy(freqs.rows, sketch, k).select(
+            F.lit(source or self.store.values.get("source")).cast("string").alias("source"),
             *(F.lit(value).cast("long").alias(name) for name, value in known.items()),
             "*",
             moments_from_cells(sketch).select(from_cells).scalar().alias(from_cells),
@@ -171,12 +225,13 @@ def run_count_sketch_job(
     threshold: int | None = DEFAULT_THRESHOLD,
     seed: int | None = None,
     prime: int = DEFAULT_PRIME,
+    keep_commits: int | None = None,
 ) -> Store:
     """Consume lines of one integer each with a Count Sketch, then write the report."""
     require_positive(k=k)
     spec, item_range = SketchSpec.count_sketch(depth, width, seed, prime), ItemRange(left, right)
     job = FrequencyJob(source.rows.sparkSession, state_dir, spec, item_range, threshold)
-    return job.run(source).write_report(k)
+    return job.run(source, keep_commits).write_report(k, source.name)
 
 
 def run_count_min_job(
@@ -191,10 +246,11 @@ def run_count_min_job(
     threshold: int | None = None,
     seed: int | None = None,
     prime: int = DEFAULT_PRIME,
+    keep_commits: int | None = None,
 ) -> Store:
     """Consume lines of space-separated integers with a Count-Min sketch, then write the report."""
     require_positive(k=k)
     spec, item_range = SketchSpec.count_min(depth, width, seed, prime), ItemRange(left, right)
     spark = source.rows.sparkSession
     job = FrequencyJob(spark, state_dir, spec, item_range, threshold, packed=True)
-    return job.run(source).write_report(k)
+    return job.run(source, keep_commits).write_report(k, source.name)

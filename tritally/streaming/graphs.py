@@ -1,36 +1,26 @@
 """Following a graph's triangles while its edges arrive. Batches must come whole and in order."""
 
+import heapq
 from dataclasses import asdict
 from typing import Self
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tritally.arguments import require_positive
 from tritally.functions.hashing import DEFAULT_SEED, Coloring, RandomHash
 from tritally.functions.numeric import total
-from tritally.operators.coloring import share_a_color
+from tritally.operators.coloring import monochromatic_by_hash
 from tritally.operators.graph import Graph, ordered_ends, simple_edges
-from tritally.operators.joins import stack
+from tritally.operators.joins import skew_safe_join, stack
 from tritally.operators.ordering import RowOrder
-from tritally.operators.triangle_updates import added_triangles, first_arrivals
 from tritally.operators.triangles import count_triangles, list_triangles
 from tritally.storage.scratch import materialize, scratch_scope
 from tritally.storage.store import Commit
+from tritally.streaming.growing_graph import GrowingGraph
 from tritally.streaming.job import StreamJob, append_to_log, batch_bounds, require_batch_order
-
-
-def _growth_by_batch(rows: DataFrame, edges: DataFrame, completions: DataFrame) -> DataFrame:
-    """Per ``batch_id``, its ``n_rows``, its ``new_edges`` and the sum of its ``new_triangles``."""
-    return (
-        stack(
-            rows.select("batch_id", F.lit(1).alias("n_rows")),
-            edges.select("batch_id", F.lit(1).alias("new_edges")),
-            completions,
-        )
-        .groupBy("batch_id")
-        .agg(*(total(name).alias(name) for name in ("n_rows", "new_edges", "new_triangles")))
-    )
+from tritally.workers import ship_package
 
 
 class TriangleLog(StreamJob):
@@ -45,28 +35,31 @@ class TriangleLog(StreamJob):
     ) -> None:
         super().__init__(spark, state_dir, coloring=asdict(coloring) if coloring else None)
         self._coloring = coloring
+        self._graph = GrowingGraph(self.store)
 
     def start_from(self, edges: DataFrame) -> Self:
         """Begin with this edge list instead of an empty graph. A job under way ignores the call."""
         if not self.store.tables:
-            kept = simple_edges(edges.where(self._is_kept()))
             no_batch = F.lit(None).cast("long")
+            kept = simple_edges(self._kept(edges)).withColumn("batch_id", no_batch)
             with scratch_scope(), self.store.commit() as commit:
-                stored = commit.append("edges", kept.withColumn("batch_id", no_batch))
+                stored, _ = self._graph.insert(kept, commit)
                 counted = count_triangles(Graph(stored.rows)).first()
                 commit.add("n_edges", stored.n_rows)
                 commit.add("triangles", counted["triangles"])
         return self
 
     def update(self, rows: DataFrame, commit: Commit) -> None:
-        known = self.edges()
-        added = commit.append("edges", first_arrivals(rows.where(self._is_kept()), known))
-        completions = added_triangles(known, added.rows, added.n_rows)
-        growth = _growth_by_batch(rows, added.rows, completions).drop("n_rows")
+        added, completions = self._graph.grow(self._kept(rows), commit)
+        growth = (
+            stack(rows.select("batch_id"), added.select("batch_id", "u"), completions)
+            .groupBy("batch_id")
+            .agg(F.count("u").alias("new_edges"), total("new_triangles").alias("new_triangles"))
+        )
         append_to_log(commit, growth, n_edges="new_edges", triangles="new_triangles")
 
     def edges(self) -> DataFrame:
-        return self.store.read("edges", "u bigint, v bigint").select("u", "v")
+        return self._graph.edges()
 
     def log(self) -> DataFrame:
         """Per batch, its ``new_edges`` and ``new_triangles`` and the totals after it."""
@@ -75,17 +68,35 @@ class TriangleLog(StreamJob):
         scale = self._coloring.size**2 if self._coloring else 1
         return log.withColumn("estimate", F.col("triangles") * scale)
 
-    def _is_kept(self) -> Column:
-        return share_a_color(self._coloring, "u", "v") if self._coloring else F.lit(True)
+    def _kept(self, edges: DataFrame) -> DataFrame:
+        return monochromatic_by_hash(edges, self._coloring) if self._coloring else edges
+
+
+def _with_departures(edges: pa.Table, capacity: int) -> pa.Table:
+    """Add ``until``: the first batch, from its own on, with ``capacity`` edges of lower priority."""
+    edges = edges.sort_by("priority")
+    earliest, departures = [], []
+    for arrival in edges["batch_id"].to_pylist():
+        is_full = len(earliest) == capacity
+        departures.append(max(arrival, -earliest[0]) if is_full else None)
+        (heapq.heappushpop if is_full else heapq.heappush)(earliest, -arrival)
+    return edges.append_column("until", pa.array(departures, pa.int64()))
+
+
+def _coming_and_going(name: str, since: Column, until: Column) -> Column:
+    """A generator of two rows, in which ``name`` rises by one at a batch and falls at another."""
+    leaves = F.when(until < since, since).otherwise(until)
+    steps = ((since, 1), (leaves, -1))
+    return F.inline(F.array(*(F.struct(x.alias("batch_id"), F.lit(n).alias(name)) for x, n in steps)))
 
 
 class SampledTriangleLog(StreamJob):
     """Estimate the triangles so far after every batch, while holding at most ``capacity`` edges.
 
-    The sample is the distinct edges that hash lowest. Unlike a reservoir it is not misled by
-    repeated edges, and it needs no order within a micro-batch. Each edge is in it with probability
+    The sample after a batch is those of the distinct edges up to it that hash lowest. Unlike a
+    reservoir it is not misled by repeated edges. Each edge is in it with probability
     ``sampling_rate``, so its triangles over the cube of that rate are an unbiased estimate, and an
-    exact count for as long as all edges fit.
+    exact count for as long as all edges fit. No row depends on how batches are delivered.
     """
 
     _PRIORITIES = 2**62
@@ -99,36 +110,67 @@ class SampledTriangleLog(StreamJob):
         self._priority = RandomHash(self._PRIORITIES, seed)
 
     def update(self, rows: DataFrame, commit: Commit) -> None:
-        priority = self._priority("u", "v")
         limit = commit.values.get("priority_limit", self._PRIORITIES)
-        offered = stack(self.sample(), ordered_ends(rows, ["batch_id"]).where(priority < limit))
-        distinct = offered.groupBy("u", "v").agg(F.min("batch_id").alias("batch_id"))
-        lowest = distinct.orderBy(priority).limit(self._capacity + 1)
-        candidates = materialize(lowest, highest=F.max(priority))
-        if candidates.n_rows > self._capacity:
-            limit = candidates.stats["highest"]
-        commit.values["priority_limit"] = limit
-        sample = commit.replace("sample", candidates.rows.where(priority < limit))
-
-        # A triangle is due to the latest batch among its edges.
-        completions = list_triangles(Graph(sample.rows), label="batch_id").select(
-            F.array_max("labels").alias("batch_id"), F.lit(1).alias("new_triangles")
+        has_left = F.col("until").isNotNull()
+        lowest_gone = F.min(F.when(has_left, F.col("priority")))
+        stays = materialize(self._stays(rows, limit), limit=F.least(lowest_gone, F.lit(limit)))
+        commit.values["priority_limit"] = stays.stats["limit"]
+        commit.replace("sample", stays.rows.where(~has_left).select("u", "v", "batch_id"))
+
+        # A triangle is sampled from the arrival of its last edge until the first of them leaves.
+        sampled = stays.rows.where(~has_left | (F.col("batch_id") < F.col("until")))
+        graph = Graph(sampled.select("u", "v", F.struct("batch_id", "until").alias("stay")))
+        span = F.array_max("labels.batch_id"), F.array_min("labels.until")
+        changes = stack(
+            rows.select("batch_id", F.lit(1).alias("n_rows")),
+            sampled.select(_coming_and_going("edges", F.col("batch_id"), F.col("until"))),
+            list_triangles(graph, label="stay").select(_coming_and_going("triangles", *span)),
+            stays.rows.selectExpr("until AS batch_id", f"{limit} - priority AS drop"),
         )
-        growth = materialize(_growth_by_batch(rows, sample.rows, completions))
-        rate = limit / self._PRIORITIES
+        sums = (total(name).alias(name) for name in ("n_rows", "edges", "triangles"))
+        by_batch = changes.dropna(subset="batch_id").groupBy("batch_id")
+        batches = materialize(by_batch.agg(*sums, F.max("drop").alias("drop")))
+
+        in_order = RowOrder.of_batches(batches.n_rows)
+        summed = in_order.sum_before(batches.rows, had_edges="edges", had_triangles="triangles")
+        rate = (limit - F.greatest("drop", "had_drop", F.lit(0))) / self._PRIORITIES
         log = (
-            RowOrder.of_batches(growth.n_rows)
-            .sum_before(growth.rows, edges="new_edges", triangles="new_triangles")
+            in_order.max_before(summed, had_drop="drop")
             .where(F.col("n_rows") > 0)
             .select(
                 "batch_id",
-                (F.col("edges") + F.col("new_edges")).alias("n_sampled_edges"),
-                F.lit(rate).alias("sampling_rate"),
-                ((F.col("triangles") + F.col("new_triangles")) / rate**3).alias("estimate"),
+                (F.col("had_edges") + F.col("edges")).alias("n_sampled_edges"),
+                rate.alias("sampling_rate"),
+                ((F.col("had_triangles") + F.col("triangles")) / rate**3).alias("estimate"),
             )
         )
         require_batch_order(commit, commit.append("log", log, **batch_bounds()).stats)
 
+    def _stays(self, rows: DataFrame, limit: int) -> DataFrame:
+        """The edges that matter to the sample at some batch, from ``batch_id`` and ``until`` when.
+
+        Priorities are uniform below ``limit``. So among ``n`` edges, the ``capacity + 1`` lowest
+        are below ``limit * (2 * capacity + 200) / n``, but for a chance of under ``e ** -100``.
+        That leaves about ``2 * capacity * ln(n)`` edges of any input for one task to put in order.
+        """
+        ship_package(rows.sparkSession)
+        priority, capacity = self._priority("u", "v"), self._capacity
+        offered = stack(self.sample(), ordered_ends(rows, ["batch_id"]).where(priority < limit))
+        edges = materialize(offered.groupBy("u", "v").agg(F.min("batch_id").alias("batch_id"))).rows
+        sizes = materialize(edges.groupBy("batch_id").count())
+        prefixes = RowOrder.of_batches(sizes.n_rows).sum_before(sizes.rows, before="count")
+        expected_lower = priority / limit * (F.col("before") + F.col("count"))
+        return (
+            skew_safe_join(edges, prefixes, ["batch_id"], table_rows=sizes.n_rows)
+            .where(expected_lower <= 2 * capacity + 200)
+            .select("u", "v", "batch_id", priority.alias("priority"))
+            .groupBy()
+            .applyInArrow(
+                lambda candidates: _with_departures(candidates, capacity),
+                "u bigint, v bigint, batch_id bigint, priority bigint, until bigint",
+            )
+        )
+
     def sample(self) -> DataFrame:
         return self.store.read("sample", "u bigint, v bigint, batch_id bigint")
 

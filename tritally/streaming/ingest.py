@@ -1,6 +1,7 @@
 """Turning a stream of text lines into a typed table."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tritally.sources.item_text import bad_tokens, good_items, parse_tokens
 from tritally.storage.store import Commit
@@ -19,8 +20,13 @@ class ItemIngest(StreamJob):
 
     def update(self, rows: DataFrame, commit: Commit) -> None:
         tokens = parse_tokens(rows, self._packed)
-        commit.append("items", good_items(tokens))
-        commit.append("quarantine", bad_tokens(tokens))
+        # Both tables are fed from one parse. The text of a good token is not worth caching.
+        tokens = tokens.withColumn("token", F.when(F.col("item").isNull(), F.col("token"))).persist()
+        try:
+            commit.append("items", good_items(tokens))
+            commit.append("quarantine", bad_tokens(tokens))
+        finally:
+            tokens.unpersist()
 
     def items(self) -> DataFrame:
         return self._read("items", "item bigint")

@@ -1,23 +1,37 @@
 """What all streaming jobs share: running, resuming and applying each micro-batch exactly once."""
 
+import math
+import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tritally import settings
 from tritally.functions.numeric import total
+from tritally.operators.joins import stack
 from tritally.operators.ordering import RowOrder
 from tritally.sources.streams import StreamSource
+from tritally.storage.folders import Location
 from tritally.storage.scratch import materialize, scratch_scope
 from tritally.storage.store import Commit, Store
 
-_POLL_SECONDS = 0.2
 # Enough for any state that is small enough to be published whole after each micro-batch.
 _MAX_STATE_PARTITIONS = 16
+# State that grows with the stream is kept on disk, and only its changes are uploaded.
+_LARGE_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+
+class CheckpointMismatch(ValueError):
+    """A job's tables and Spark's record of what it has read do not belong together."""
 
 
 class StreamJob(ABC):
@@ -25,14 +39,17 @@ class StreamJob(ABC):
 
     Each micro-batch becomes one commit that also records the micro-batch's number. If Spark offers
     it again after a failure, it is recognized and skipped. Creating a job on a used ``state_dir``
-    resumes it, and is refused if the ``parameters`` differ.
+    resumes it. That is refused if the ``parameters`` differ, or if the checkpoint is missing, older
+    than the tables or that of another query.
     """
 
-    # "append" hands ``update`` the new rows, and "complete" the whole of a streaming aggregate.
+    # What ``update`` is handed: the new rows ("append"), the whole of a small streaming aggregate
+    # ("complete"), or the changed rows of one that may grow without bound ("update").
     output_mode = "append"
 
     def __init__(self, spark: SparkSession, state_dir: str, **parameters: Any) -> None:
         self.store = Store(spark, state_dir, {"job": type(self).__name__, **parameters})
+        self._checkpoint = Location(spark, f"{self.store.path}/_checkpoint")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The streaming query whose output goes to :meth:`update`."""
@@ -42,61 +59,104 @@ class StreamJob(ABC):
     def update(self, rows: DataFrame, commit: Commit) -> None:
         """Bring the stored tables up to date with one micro-batch."""
 
-    def is_finished(self) -> bool:
-        """True once the job wants no more input."""
-        return False
+    def demand(self) -> float:
+        """About how many more rows the job wants. It is finished once that is 0."""
+        return math.inf
+
+    def run(self, source: StreamSource, keep_commits: int | None = None) -> Self:
+        """Consume what is new in ``source``, until it ends or the job is finished.
 
-    def run(self, source: StreamSource) -> Self:
-        """Consume what is new in ``source``, until it ends or the job is finished."""
-        if self.is_finished():
+        For ``keep_commits``, see :meth:`Store.retain`.
+        """
+        if not self.demand():
             return self
+        self._require_own_checkpoint()
+        if keep_commits is not None:
+            self.store.retain(keep_commits)
         pace = {"processingTime": source.interval} if source.interval else {"availableNow": True}
-        writer = (
-            self.prepare(source.rows)
+        query = (
+            self._with_state_settings(self.prepare(source.rows))
             .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.store.path}/_checkpoint")
+            .option("checkpointLocation", self._checkpoint.path)
             .trigger(**pace)
-            .foreachBatch(self._apply)
+            .foreachBatch(lambda rows, number: self._apply(rows, number, source.name))
+            .start()
         )
-        for _ in source.deliveries():
-            query = self._start(writer, source.rows.sparkSession)
-            try:
-                # A query cannot stop itself from within a micro-batch, so this thread does it.
-                while not query.awaitTermination(_POLL_SECONDS) and not self.is_finished():
-                    continue
-            finally:
-                query.stop()
-            if self.is_finished():
-                break
+        try:
+            source.feed(query, self.demand)
+        finally:
+            # A query cannot stop itself from within a micro-batch, so this thread does it.
+            query.stop()
         return self
 
-    def _start(self, writer: DataStreamWriter, spark: SparkSession) -> StreamingQuery:
-        if self.output_mode == "append":
-            return writer.start()
-        # A query keeps the partitions it starts with, and each writes a state file per micro-batch.
-        with settings.at_most_shuffle_partitions(spark, _MAX_STATE_PARTITIONS):
-            return writer.start()
+    def _query_id(self) -> str:
+        return (self._checkpoint / "metadata").read_json()["id"]
 
-    def _apply(self, rows: DataFrame, number: int) -> None:
-        if number <= self.store.values.get("micro_batch", -1) or self.is_finished():
+    def _require_own_checkpoint(self) -> None:
+        """Spark's numbers name the same input only within one checkpoint, and only in sequence."""
+        last = self.store.values.get("micro_batch", -1)
+        if (self._checkpoint / f"commits/{last + 1}").exists():
+            raise CheckpointMismatch(f"{self._checkpoint.path} has read more than the tables hold")
+        if last < 0:
+            return
+        has_begun_last = (self._checkpoint / f"offsets/{last}").exists()
+        if not has_begun_last or self._query_id() != self.store.values.get("query_id"):
+            raise CheckpointMismatch(f"{self._checkpoint.path} is not what wrote these tables")
+
+    def _with_state_settings(self, stream: DataFrame) -> DataFrame:
+        """The stream in a session that suits its state. The caller's session is not changed."""
+        if self.output_mode == "append":
+            return stream
+        spark, changes = stream.sparkSession, _LARGE_STATE
+        if self.output_mode == "complete":
+            # Each partition writes a state file per micro-batch, however little it holds.
+            n_partitions = min(settings.shuffle_partitions(spark), _MAX_STATE_PARTITIONS)
+            changes = {settings.SHUFFLE_PARTITIONS: n_partitions}
+        view = f"stream_{uuid.uuid4().hex}"
+        stream.createGlobalTempView(view)
+        try:
+            database = spark.conf.get("spark.sql.globalTempDatabase")
+            return settings.session_like(spark, changes).readStream.table(f"{database}.{view}")
+        finally:
+            spark.catalog.dropGlobalTempView(view)
+
+    def _apply(self, rows: DataFrame, number: int, source_name: str) -> None:
+        last = self.store.values.get("micro_batch", -1)
+        if number <= last or not self.demand():
             if self.output_mode != "append":
                 # Spark's own state only moves on when the micro-batch is computed.
                 rows.write.format("noop").mode("append").save()
             return
-        if self.output_mode == "append":
-            rows = _with_arrival_ids(rows, number)
+        if number > last + 1:
+            raise CheckpointMismatch(f"the tables lack the micro-batches before {number}")
         with scratch_scope(), self.store.commit() as commit:
-            commit.values["micro_batch"] = number
+            commit.values.update(micro_batch=number, query_id=self._query_id(), source=source_name)
+            if self.output_mode != "complete":
+                rows = _with_arrival_ids(rows, commit)
             self.update(rows, commit)
 
 
-def _with_arrival_ids(rows: DataFrame, micro_batch: int) -> DataFrame:
-    """Number the batches, and the lines within a batch, of a source that does not."""
+def _with_arrival_ids(rows: DataFrame, commit: Commit) -> DataFrame:
+    """Number the batches and lines of a source that does not. No ``line_id`` is used twice."""
     if "batch_id" not in rows.columns:
-        rows = rows.select(F.lit(micro_batch).cast("long").alias("batch_id"), "*")
-    if "line" in rows.columns and "line_id" not in rows.columns:
-        rows = rows.select(F.monotonically_increasing_id().alias("line_id"), "*")
-    return rows
+        rows = rows.select(F.lit(commit.values["micro_batch"]).cast("long").alias("batch_id"), "*")
+    if "line" not in rows.columns or "line_id" in rows.columns:
+        return rows
+    task, position = F.spark_partition_id().cast("long"), F.monotonically_increasing_id() % 2**33
+    extents = rows.select(task + 1, position + 1).groupBy().max().fillna(0)
+    n_tasks, longest = extents.first()
+    line_id = commit.values.get("used_line_ids", 0) + task * longest + position
+    commit.add("used_line_ids", n_tasks * longest)
+    return rows.select(line_id.alias("line_id"), "*")
+
+
+def with_running_counts(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of a stream, and one more for each key among them, with its all-time ``n_so_far``.
+
+    This is for the output mode "update". The counts live in Spark's state store, so a micro-batch
+    reads and writes only its own keys, after adding them up within each task.
+    """
+    return stack(stream, stream.groupBy(*keys).agg(F.count("*").alias("n_so_far")))
 
 
 def keep_columns(stream: DataFrame, *names: str) -> DataFrame:

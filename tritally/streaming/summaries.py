@@ -1,16 +1,19 @@
 """Summaries of an item stream whose size does not grow with it."""
 
 import math
+from collections.abc import Iterator
 from dataclasses import asdict
 from fractions import Fraction
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tritally.arguments import ALL_ITEMS, ItemRange, require_positive
+from tritally.functions.numeric import total
 from tritally.operators.frequencies import (
     COUNT_SCHEMA,
-    as_counts,
     items_in_range,
     merge_counts,
     non_null_items,
@@ -55,13 +58,45 @@ class RunningSketch(StreamJob):
         return Sketch(self._spec, self.store.read("sketch", CELL_SCHEMA))
 
 
+def summarize_tasks(items: DataFrame, capacity: int) -> DataFrame:
+    """Per task, at most ``capacity`` counters ``item, freq`` and one row with a null item.
+
+    That row has the ``n_items`` which the task read, and the ``shortfall`` that its counters may
+    have. Nothing is shuffled, and a task holds no more than its counters and one Arrow batch.
+    """
+
+    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = freqs = np.empty(0, np.int64)
+        n_items = shortfall = 0
+        for batch in batches:
+            n_items += len(batch)
+            merged, counts = np.unique(np.concatenate([held, batch["item"]]), return_counts=True)
+            counts[np.searchsorted(merged, held)] += freqs - 1
+            cut = int(np.sort(counts)[-capacity - 1]) if len(counts) > capacity else 0
+            held, freqs = merged[counts > cut], counts[counts > cut] - cut
+            shortfall += cut
+        zeros = [0] * len(held)
+        yield pa.record_batch(
+            {
+                "item": pa.array([None, *held], pa.int64()),
+                "freq": [0, *freqs],
+                "n_items": [n_items, *zeros],
+                "shortfall": [shortfall, *zeros],
+            }
+        )
+
+    values = non_null_items(items).select(F.col("item").cast("long"))
+    return values.mapInArrow(summarize, f"{COUNT_SCHEMA}, n_items bigint, shortfall bigint")
+
+
 class FrequentItems(StreamJob):
     """Find the frequent items with at most ``capacity`` counters.
 
-    A micro-batch's counts are added to the counters. If that makes too many, all are lowered by the
-    first one that does not fit, and those at zero go. No counter falls short of the truth by more
-    than ``n_total / (capacity + 1)``, and since nothing is hashed, no items can collide. See
-    Agarwal and others, "Mergeable summaries", 2012, on the summary of Misra and Gries.
+    Whenever there are too many counters, all are lowered by the first one that does not fit, and
+    those at zero go. Each task does so with its own items, and the job does so again with the sum
+    of the tasks' counters and its stored ones. No counter falls short of the truth by more than
+    ``n_total / (capacity + 1)``, and since nothing is hashed, no items can collide. See Agarwal and
+    others, "Mergeable summaries", 2012, on the summary of Misra and Gries.
     """
 
     def __init__(self, spark: SparkSession, state_dir: str, capacity: int) -> None:
@@ -73,14 +108,20 @@ class FrequentItems(StreamJob):
         return non_null_items(stream).select("item")
 
     def update(self, rows: DataFrame, commit: Commit) -> None:
-        counts = merge_counts(self.counters().unionByName(as_counts(rows.select("item"))))
+        tasks = materialize(
+            summarize_tasks(rows, self._capacity),
+            n_items=total("n_items"),
+            shortfall=total("shortfall"),
+        )
+        counters = non_null_items(tasks.rows).select("item", "freq")
+        counts = merge_counts(self.counters().unionByName(counters))
         leading = counts.orderBy(F.desc("freq")).limit(self._capacity + 1)
         largest = materialize(leading, smallest=F.min("freq"))
         cut = largest.stats["smallest"] if largest.n_rows > self._capacity else 0
         lowered = largest.rows.withColumn("freq", F.col("freq") - cut).where(F.col("freq") > 0)
         commit.replace("counters", lowered)
-        commit.add("max_shortfall", cut)
-        commit.add("n_total", rows.count())
+        commit.add("max_shortfall", tasks.stats["shortfall"] + cut)
+        commit.add("n_total", tasks.stats["n_items"])
 
     def counters(self) -> DataFrame:
         return self.store.read("counters", COUNT_SCHEMA)
