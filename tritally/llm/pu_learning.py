@@ -114,8 +114,8 @@ def non_negative_risk(
     scores: np.ndarray, is_positive: np.ndarray, is_unlabelled: np.ndarray, prior: float
 ) -> tuple[float, np.ndarray]:
     """The risk of ``scores`` under the sigmoid loss, and the slope to descend for each score."""
-    positive_mass = prior * is_positive / is_positive.sum()
-    negative_mass = is_unlabelled / is_unlabelled.sum() - positive_mass
+    positive_mass = prior * is_positive / max(is_positive.sum(), 1)
+    negative_mass = is_unlabelled / max(is_unlabelled.sum(), 1) - positive_mass
     on_positives, on_negatives = positive_mass @ (1 - scores), negative_mass @ scores
     if on_negatives < 0:
         return on_positives, -negative_mass
@@ -166,10 +166,10 @@ class Trainer:
         is_unlabelled: np.ndarray,
         prior: float | None,
     ) -> LinearScorer:
-        """Learn a scorer. Without a ``prior``, a first scorer is learned just to estimate it."""
+        """Learn a scorer. Without a ``prior``, it is first estimated from the examples."""
         if prior is None:
-            ranking = self.fit(features, is_positive, is_unlabelled, 0.5)
-            prior = estimate_prior(features @ ranking.weights, is_positive, is_unlabelled)
+            ranks = self._unbiased_ranks(features, is_positive, is_unlabelled)
+            prior = estimate_prior(ranks, is_positive, is_unlabelled)
         parameters = np.zeros(features.shape[1] + 1)
         momentum, energy = np.zeros((2, len(parameters)))
         weights = parameters[:-1]
@@ -184,3 +184,13 @@ class Trainer:
             parameters -= self.rate * momentum / (1 - 0.9**step) / spread
             np.maximum(weights, self.min_weight, out=weights)
         return LinearScorer(weights, float(parameters[-1]), prior)
+
+    def _unbiased_ranks(self, features: Features, *roles: np.ndarray) -> np.ndarray:
+        """Rank each half of the examples by a scorer learned on the other, which cannot favor it."""
+        ranks = np.empty(features.shape[0])
+        is_odd = np.random.default_rng(0).permutation(len(ranks)) % 2 == 1
+        for half in (is_odd, ~is_odd):
+            scorer = self.fit(features, *(role & ~half for role in roles), prior=0.5)
+            logits = (features @ scorer.weights)[half]
+            ranks[half] = np.searchsorted(np.sort(logits), logits)
+        return ranks
