@@ -13,8 +13,8 @@ SCHEMA = "doc_id bigint, text string, lang string, source string"
 # Names that the operators use for their outputs and along the way.
 CLASHING_NAMES = (
     "answer bucket copies count decoded digest features found held_out is_new key label lang_pred "
-    "lookup_id name origin place profile rank row sample score secrets set_id size target text_hash "
-    "token_ids weight"
+    "lookup_id name origin place profile rank row sample score secrets set_id size target "
+    "text_hash token_ids weight"
 ).split()
 
 

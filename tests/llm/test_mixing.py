@@ -70,11 +70,13 @@ def test_named_weights_and_other_budgets(spark, budget):
 
 def test_documents_are_drawn_with_their_inclusion_probabilities(spark):
     recipe = Recipe([1], budget=0.2, size_exponent=-0.5)
-    allocation = allocate(corpus(spark, sized_rows({"a": 6000})), recipe).collect()
-    drawn = Counter(row.size for row in allocation if row.copies)
+    docs = spark.range(100_000).selectExpr(
+        "id AS doc_id", "'a' AS source", "repeat('w ', 5 + id % 2 * 75) AS text"
+    )
+    drawn = dict(allocate(docs, recipe).groupBy("size").avg("copies").collect())
     scale = 0.2 * (5 + 80) / (5**0.5 + 80**0.5)
     for size in (5, 80):
-        assert drawn[size] / 3000 == pytest.approx(scale / size**0.5, abs=0.03)
+        assert drawn[size] == pytest.approx(scale / size**0.5, abs=0.01)
 
 
 @pytest.mark.parametrize("rows", [ODD_ROWS, ODD_ROWS[:3], []], ids=["odd", "no words", "empty"])

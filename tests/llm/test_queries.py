@@ -39,8 +39,12 @@ QUERIES = (
 @pytest.fixture(scope="module")
 def outcome(spark, sample_data):
     """Gives the table that a query returns. They mostly wait, so they are run side by side."""
+
+    def compute(query):
+        return query(spark, sample_data).toArrow()
+
     with ThreadPoolExecutor(max_workers=4) as pool:
-        runs = {x: pool.submit(lambda query: query(spark, sample_data).toArrow(), x) for x in QUERIES}
+        runs = {query: pool.submit(compute, query) for query in QUERIES}
     return lambda query: runs[query].result()
 
 
@@ -147,7 +151,8 @@ def test_each_stage_of_the_pipeline_works_on_what_the_last_kept(
     verdicts = rows_of(outcome(queries.quality_scores))
     assert good == [row for row, verdict in zip(raw, verdicts) if verdict[-1]]
     assert distinct == [row for row, group in zip(good, expected_groups(good)) if group[3]]
-    assert unlike == [row for row, x in zip(distinct, expected_components(distinct)) if x[0] == x[2]]
+    firsts = {first for *_, first in expected_components(distinct)}
+    assert unlike == [row for row in distinct if row[0] in firsts]
     assert len(raw) > len(good) > len(distinct) > len(unlike)
     assert set(mixed) < set(unlike) and 1 < max(Counter(mixed).values()) <= 3
     library = Tokenizer.from_str(read_tokenizer(queries.WORD_TOKENIZER))

@@ -232,7 +232,7 @@ def encode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
 
 
 def decode(rows: DataFrame, tokenizer_path: str) -> DataFrame:
-    """Add the text ``decoded`` from ``token_ids``. Null lists, null ids and unknown ids add none."""
+    """Add the text ``decoded`` from ``token_ids``. Nulls and unknown ids add nothing to it."""
     ship_package(rows.sparkSession)
     tokenizer = rows.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer_path))
 

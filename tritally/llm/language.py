@@ -73,7 +73,7 @@ def ngram_features(texts: pa.Array) -> np.ndarray:
 
 
 def _fit_machine(features: SparseRows, rows: np.ndarray, signs: np.ndarray) -> np.ndarray:
-    """The weights of a linear SVM with the squared hinge loss, by coordinate descent on its dual."""
+    """The weights of a linear SVM with the squared hinge loss, by dual coordinate descent."""
     weights, multipliers = np.zeros(features.width), np.zeros(len(rows))
     examples = [features[row] for row in rows]
     ridge = 1 / (2 * _COST)
@@ -106,7 +106,8 @@ class OneVersusOne:
         weights = np.zeros((features.width, len(pairs)), np.float32)
         for column, (first, second) in enumerate(pairs):
             both = rows[(labels[rows] == first) | (labels[rows] == second)]
-            weights[:, column] = _fit_machine(features, both, np.where(labels[both] == first, 1, -1))
+            signs = np.where(labels[both] == first, 1, -1)
+            weights[:, column] = _fit_machine(features, both, signs)
         return cls(classes, weights)
 
     def predict(self, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -1,4 +1,4 @@
-"""The inverted multi-index: a grid whose cells are pairs of codewords, one for each half of a vector.
+"""The inverted multi-index: a grid whose cells pair a codeword for each half of a vector.
 
 Two codebooks of ``k`` words give ``k * k`` cells for the price of ``2 * k`` distances. The distance
 to a cell is the sum of those to its two words, so cells can be visited from the nearest on without

@@ -52,7 +52,7 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The secrets of every text as ``kind:start:end``, with counts and a digest of the fixed kinds."""
+    """Each text's secrets as ``kind:start:end``, with counts and a digest of the fixed kinds."""
     docs = read(spark, data_dir, "documents")
     model = secrets.RandomnessModel.fit(secrets.weakly_labelled_samples(docs))
     base_kinds = [rule.kind for rule in secrets.BASE_RULES]

@@ -160,8 +160,8 @@ class ShingledCorpus:
     """A corpus with the size and digest of each row's set in ``profiles``.
 
     ``sets`` has one row per distinct, non-empty set: its ``digest``, a ``set_id``, its
-    ``n_shingles``, the ``n_rows`` that have it, the ``first_id`` among these, and as ``example`` the
-    :func:`row_key` of that first row.
+    ``n_shingles``, the ``n_rows`` that have it, the ``first_id`` among these, and as ``example``
+    the :func:`row_key` of that first row.
     """
 
     docs: DataFrame
@@ -190,7 +190,7 @@ class ShingledCorpus:
         return cls(docs, width, profiles, sets)
 
     def shared_tokens(self, min_share: Fraction, bucket_shingles: int) -> DataFrame:
-        """``set_id, size`` and the ascending ``tokens`` of the sets that share ``min_share`` or more.
+        """``set_id, size`` and ascending ``tokens`` of the sets that share at least ``min_share``.
 
         Shingles are dealt by hash into buckets of about ``bucket_shingles``, and a task counts one
         bucket at a time. Hot shingles were counted beforehand, so theirs may go to any bucket. That

@@ -1,6 +1,6 @@
 """Token-combination prefixes: signatures of which any two similar sets share at least one.
 
-A set of ``n`` shingles can lack at most ``n - ceil(t * n)`` of them in a partner of similarity ``t``.
+A partner of similarity ``t`` can lack at most ``n - ceil(t * n)`` of a set's ``n`` shingles.
 Its tokens fall into classes by frequency, and class ``k`` is split by hash into groups. A signature
 is a combination of ``k`` tokens of one group: a single token in the rarest class, a pair in the
 next, and so on. A partner that shares no signature has at most ``k - 1`` tokens of each group, so
@@ -10,7 +10,7 @@ frequent, until it proves more missing than are allowed.
 The number of groups grows with the size of the sets, which keeps the combinations linear in number.
 So sizes fall into tiers by powers of two, and a pair meets in the tier of its smaller set.
 
-See Wang, Xiao, Qin, Wang, Zhang and Ishikawa, "Local similarity search for unstructured text", 2016.
+See Wang et al., "Local similarity search for unstructured text", 2016.
 """
 
 import math

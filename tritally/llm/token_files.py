@@ -9,6 +9,7 @@ Tasks reach the folder through ``pyarrow.fs``: a shared mount, HDFS or an object
 """
 
 import functools
+import re
 import uuid
 from collections.abc import Iterator
 from itertools import chain
@@ -62,7 +63,7 @@ def _encoder(tokenizer_json: str) -> tuple[PieceEncoder, int]:
 
 def _open_folder(uri: str) -> fs.FileSystem:
     """The folder as a file system. Hadoop's scheme ``s3a`` is Arrow's ``s3``."""
-    file_system, path = fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+    file_system, path = fs.FileSystem.from_uri(re.sub(r"^s3a\b", "s3", uri))
     return fs.SubTreeFileSystem(path, file_system)
 
 

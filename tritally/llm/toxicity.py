@@ -77,8 +77,8 @@ def _all_densities(texts: pa.Array) -> pa.Array:
 class Lexicon:
     """Suspect terms, with their summed densities in the positive and the unlabelled examples.
 
-    ``balance`` is the number of positive examples per unlabelled one. A neutral term has ``balance``
-    times its unlabelled density among the positives, and one that only toxic texts use has
+    ``balance`` is the number of positive examples per unlabelled one. Among the positives, a
+    neutral term has ``balance`` times its unlabelled density, and one that only toxic texts use has
     ``balance / prior`` times. A term's evidence is the Poisson log-likelihood ratio of the two.
     """
 
