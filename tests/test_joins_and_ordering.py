@@ -55,7 +55,7 @@ def test_a_table_with_repeated_keys_gets_a_join_that_can_spill(spark):
 
 def test_the_pairs_of_a_large_group_come_once_and_from_many_tasks(spark):
     rows = spark.range(3003).withColumn("g", F.col("id") < 3000)
-    pairs = pairs_within(rows, ["g"], "id").withColumn("gap", F.abs(F.col("id") - F.col("other_id")))
+    pairs = pairs_within(rows, ["g"], "id").selectExpr("abs(id - other_id) AS gap")
     by_task = rows_of(pairs.groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum("gap")))
     _, sizes, gaps = zip(*by_task)
     assert (sum(sizes), sum(gaps)) == (math.comb(3000, 2) + 3, math.comb(3001, 3) + 4)

@@ -268,7 +268,8 @@ def test_a_task_hands_on_no_more_than_its_counters(spark):
 @pytest.mark.parametrize("job_type", [DeduplicatedHistogram, SecondMomentLog])
 def test_a_small_micro_batch_touches_little_of_a_large_state(spark, tmp_path, job_type):
     rows = [*((0, n, n) for n in range(5000)), (1, 0, 0), (1, 5000, 5000)]
-    source = Replay.of(frame(spark, rows, "batch_id bigint, message_id bigint, item bigint"), slices=9)
+    recording = frame(spark, rows, "batch_id bigint, message_id bigint, item bigint")
+    source = Replay.of(recording, slices=9)
     progress, feed = [], Replay.feed
 
     def watching(replay, query, demand):

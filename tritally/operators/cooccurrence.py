@@ -81,7 +81,7 @@ def _within_cliques(classes: DataFrame) -> DataFrame:
 
 
 def _between_cliques(graph: Graph, classes: ScratchTable) -> DataFrame:
-    """Per ``layer``, the triangles on two of those cliques, and the edges that ``graph`` lacks."""
+    """Per ``layer``, the triangles on two of those cliques, and their edges beyond ``graph``."""
     described = classes.rows.withColumn("class", F.struct("in_largest", "size", "sizes", "vertex"))
     edges = join_both_ends(graph.edges, described, "class", classes.stats["n_values"])
     is_single = [~F.col(f"{x}_class.in_largest") & (F.col(f"{x}_class.size") == 1) for x in "uv"]
@@ -89,6 +89,7 @@ def _between_cliques(graph: Graph, classes: ScratchTable) -> DataFrame:
         F.when(F.col("u_class.in_largest"), F.col(swapped)).otherwise(F.col(straight))
         for swapped, straight in (("v_class", "u_class"), ("u_class", "v_class"))
     )
+    of_same_shade = F.try_element_at("far.sizes", "key")
     pairs = wide_product("n_near", "n_far")
     return (
         edges.where(~(is_single[0] & is_single[1]))
@@ -99,7 +100,7 @@ def _between_cliques(graph: Graph, classes: ScratchTable) -> DataFrame:
             F.col("key").alias("shade"),
             F.col("value").alias("n_near"),
         )
-        .agg(F.sum(F.try_element_at("far.sizes", "key")).alias("n_far"), F.count("*").alias("links"))
+        .agg(F.sum(of_same_shade).alias("n_far"), F.count("*").alias("links"))
         .select(
             "shade.layer",
             (pairs - F.col("links")).cast("long").alias("n_edges"),
@@ -108,8 +109,10 @@ def _between_cliques(graph: Graph, classes: ScratchTable) -> DataFrame:
     )
 
 
-def _across_classes(graph: Graph, classes: ScratchTable, colorings: Sequence[Coloring]) -> DataFrame:
-    """Per ``layer``, the triangles on three classes of which at most one is in the largest basket."""
+def _across_classes(
+    graph: Graph, classes: ScratchTable, colorings: Sequence[Coloring]
+) -> DataFrame:
+    """Per ``layer``, the triangles on three classes, at most one of them in the largest basket."""
     found, hubs = list_triangles(graph), graph.hubs
     merged = classes.rows.where(F.col("size") > 1).select("vertex", "sizes")
     n_values = classes.stats["n_merged_values"]

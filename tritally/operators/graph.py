@@ -139,7 +139,11 @@ def join_both_ends(
 
 
 def join_by_edge(
-    edges: DataFrame, table: DataFrame, table_rows: int, how: str = "inner", unique_keys: bool = True
+    edges: DataFrame,
+    table: DataFrame,
+    table_rows: int,
+    how: str = "inner",
+    unique_keys: bool = True,
 ) -> DataFrame:
     """Join simple edges to a table on ``u, v``. As they are distinct, none of them is hot."""
     options = {"table_rows": table_rows, "hot_keys": NO_HOT_KEYS, "unique_keys": unique_keys}

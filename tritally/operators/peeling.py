@@ -28,7 +28,7 @@ from tritally.storage.scratch import ScratchSlot, ScratchTable, materialize
 from tritally.workers import ship_package
 
 CLIQUES_PER_TASK = 1_000_000
-# A member is at risk with less than this much support to spare. Each widening multiplies it by this.
+# A member is at risk with less support to spare than this. Each widening multiplies it by this.
 _MARGIN = 16
 
 

@@ -29,7 +29,7 @@ def _leading(askers: DataFrame, ranking: DataFrame, n_ranked: int) -> DataFrame:
 
 
 def _best_through_hubs(followers: ScratchTable, k: int) -> DataFrame:
-    """Pairs ``u, v`` that include, for each ``u``, the ``k`` strangers sharing most hubs with it."""
+    """Pairs ``u, v`` that hold, for each ``u``, the ``k`` strangers sharing most hubs with it."""
     # So many of a ranking suffice even if a vertex and all its neighbors come first.
     n_wanted = F.col("degree") + k + 1
     classes = materialize(
@@ -44,12 +44,12 @@ def _best_through_hubs(followers: ScratchTable, k: int) -> DataFrame:
     named = skew_safe_join(followers.rows, names, ["hubs"], table_rows=n_values).drop("hubs")
     members = materialize(numbered(named, ["class"], ["vertex"]))
 
-    described = classes.rows.select("hubs", "class", F.struct("class", "size", "n_wanted").alias("x"))
-    by_hub = described.select(F.explode("hubs").alias("hub"), "class", "x")
-    shared = pairs_within(by_hub, ["hub"], "class").groupBy("x", "other_x").count()
+    profile = F.struct("class", "size", "n_wanted").alias("profile")
+    by_hub = classes.rows.select(F.explode("hubs").alias("hub"), "class", profile)
+    shared = pairs_within(by_hub, ["hub"], "class").groupBy("profile", "other_profile").count()
     overlaps = stack(
         shared.toDF("u", "v", "count").select(each_direction(), "count"),
-        described.selectExpr("x AS vertex", "x AS neighbor", "bigint(size(hubs)) AS count"),
+        classes.rows.select(profile, profile, F.size("hubs")).toDF("vertex", "neighbor", "count"),
     ).select(
         F.col("vertex.class").alias("asking_class"),
         F.col("neighbor.class").alias("class"),
@@ -57,7 +57,7 @@ def _best_through_hubs(followers: ScratchTable, k: int) -> DataFrame:
         "count",
     )
     offers = _leading(overlaps, members.rows.drop("degree"), members.n_rows)
-    offers = offers.select(F.col("asking_class").alias("class"), F.col("vertex").alias("v"), "count")
+    offers = offers.select("asking_class", "vertex", "count").toDF("class", "v", "count")
     ranking = materialize(numbered(offers, ["class"], [F.desc("count"), "v"]).drop("count"))
     askers = members.rows.select(F.col("vertex").alias("u"), "class", n_wanted.alias("n_wanted"))
     return _leading(askers, ranking.rows, ranking.n_rows)
@@ -71,11 +71,11 @@ def closing_suggestions(graph: Graph, k: int) -> DataFrame:
     graph.require_single()
     require_positive(k=k)
     degrees = graph.degrees
-    is_hub = F.col("degree") > math.isqrt(2 * graph.n_edges)
+    bound = math.isqrt(2 * graph.n_edges)
+    is_hub = F.col("degree") > bound
     hubs = degrees.rows.where(is_hub).select(F.col("vertex").alias("neighbor"), is_hub.alias("hub"))
     spokes = graph.edges.select(each_direction())
-    n_hubs = math.isqrt(2 * graph.n_edges)
-    spokes = skew_safe_join(spokes, hubs, ["neighbor"], "left", table_rows=n_hubs)
+    spokes = skew_safe_join(spokes, hubs, ["neighbor"], "left", table_rows=bound)
     followers = materialize(
         spokes.where("hub")
         .groupBy("vertex")
@@ -91,11 +91,10 @@ def closing_suggestions(graph: Graph, k: int) -> DataFrame:
     strangers = skew_safe_join(
         pairs, graph.edges, ["u", "v"], "left_anti", table_rows=graph.n_edges, hot_keys=NO_HOT_KEYS
     )
-    n_values = followers.stats["n_values"]
-    scored = join_both_ends(strangers, followers.rows, "hubs", n_values, how="left", hubs=graph.hubs)
-    through_hubs = F.coalesce(F.array_size(F.array_intersect("u_hubs", "v_hubs")), F.lit(0))
-    candidates = scored.select(each_direction(), F.col("wedges") + through_hubs).toDF(
-        "vertex", "candidate", "common_neighbors"
+    scored = join_both_ends(
+        strangers, followers.rows, "hubs", followers.stats["n_values"], how="left", hubs=graph.hubs
     )
-    best = top_rows(candidates, k, measure="common_neighbors", tie_breaker="candidate", by=["vertex"])
-    return best.select("vertex", "place", "candidate", "common_neighbors")
+    through_hubs = F.coalesce(F.array_size(F.array_intersect("u_hubs", "v_hubs")), F.lit(0))
+    candidates = scored.select(each_direction(), (F.col("wedges") + through_hubs).alias("common"))
+    best = top_rows(candidates, k, measure="common", tie_breaker="neighbor", by=["vertex"])
+    return best.selectExpr("vertex", "place", "neighbor AS candidate", "common AS common_neighbors")

@@ -73,7 +73,7 @@ class TriangleLog(StreamJob):
 
 
 def _with_departures(edges: pa.Table, capacity: int) -> pa.Table:
-    """Add ``until``: the first batch, from its own on, with ``capacity`` edges of lower priority."""
+    """Add ``until``: the first batch, from its own on, by which ``capacity`` edges hash lower."""
     edges = edges.sort_by("priority")
     earliest, departures = [], []
     for arrival in edges["batch_id"].to_pylist():
@@ -87,7 +87,8 @@ def _coming_and_going(name: str, since: Column, until: Column) -> Column:
     """A generator of two rows, in which ``name`` rises by one at a batch and falls at another."""
     leaves = F.when(until < since, since).otherwise(until)
     steps = ((since, 1), (leaves, -1))
-    return F.inline(F.array(*(F.struct(x.alias("batch_id"), F.lit(n).alias(name)) for x, n in steps)))
+    changes = (F.struct(batch.alias("batch_id"), F.lit(step).alias(name)) for batch, step in steps)
+    return F.inline(F.array(*changes))
 
 
 class SampledTriangleLog(StreamJob):

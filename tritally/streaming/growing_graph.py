@@ -79,7 +79,8 @@ class GrowingGraph:
         )
         degrees = _sum_degrees(stack(before, raised.rows))
         edges = added.rows.drop("cluster")
-        return edges, self._completions(edges, join_both_ends(edges, degrees, "degree", raised.n_rows))
+        with_degrees = join_both_ends(edges, degrees, "degree", raised.n_rows)
+        return edges, self._completions(edges, with_degrees)
 
     def _completions(self, added: DataFrame, with_degrees: DataFrame) -> DataFrame:
         recent = added.withColumnRenamed("batch_id", "since")
@@ -104,7 +105,8 @@ class GrowingGraph:
         )
         ends = {"u": F.col("neighbor"), "v": F.col("far_end"), "together": 1 + came_along}
         wanted = ordered_ends(wedges.where(is_there).withColumns(ends), ["batch_id", "together"])
-        closing = materialize(wanted.groupBy(wanted.columns).count(), clusters=clusters_of("u", "v"))
+        counted = wanted.groupBy(wanted.columns).count()
+        closing = materialize(counted, clusters=clusters_of("u", "v"))
 
         # A triangle is found from each of its edges that came in its latest batch. With one, two or
         # three of those, each finding counts as six, three or two sixths.

@@ -19,9 +19,9 @@ class ItemIngest(StreamJob):
         self._packed = packed
 
     def update(self, rows: DataFrame, commit: Commit) -> None:
-        tokens = parse_tokens(rows, self._packed)
         # Both tables are fed from one parse. The text of a good token is not worth caching.
-        tokens = tokens.withColumn("token", F.when(F.col("item").isNull(), F.col("token"))).persist()
+        bad_text = F.when(F.col("item").isNull(), F.col("token"))
+        tokens = parse_tokens(rows, self._packed).withColumn("token", bad_text).persist()
         try:
             commit.append("items", good_items(tokens))
             commit.append("quarantine", bad_tokens(tokens))
