@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tritally.functions.hashing import Coloring
-from tritally.functions.numeric import WIDE_INTEGER, array_median, quotient, total, wide_product
+from tritally.functions.numeric import array_median, quotient, total, wide_product
 from tritally.operators.coloring import share_a_color
 from tritally.operators.graph import Graph, join_both_ends
 from tritally.operators.joins import pairs_within, skew_safe_join, stack
@@ -47,14 +47,15 @@ def _classes(members: DataFrame, is_largest: Column, colorings: Sequence[Colorin
     classes = (
         members.groupBy("vertex")
         .agg(*halves, F.bool_or(is_largest).alias("in_largest"))
-        .withColumn("shade", F.explode(F.array(*_shades("vertex", colorings))))
-        .groupBy(*identity, "shade")
+        .select("*", F.inline(F.array(*_shades("vertex", colorings))))
+        .groupBy(*identity, "layer", "color")
         .agg(F.min("vertex").alias("vertex"), F.count("*").alias("size"))
+        .withColumn("entry", F.struct(F.struct("layer", "color"), "size"))
         .groupBy(*identity)
         .agg(
             F.min("vertex").alias("vertex"),
             F.max("size").alias("size"),
-            F.map_from_entries(F.collect_list(F.struct("shade", "size"))).alias("sizes"),
+            F.map_from_entries(F.collect_list("entry")).alias("sizes"),
         )
     )
     n_values = 3 * F.size("sizes")
@@ -113,30 +114,28 @@ def _across_classes(
     graph: Graph, classes: ScratchTable, colorings: Sequence[Coloring]
 ) -> DataFrame:
     """Per ``layer``, the triangles on three classes, at most one of them in the largest basket."""
-    found, hubs = list_triangles(graph), graph.hubs
-    merged = classes.rows.where(F.col("size") > 1).select("vertex", "sizes")
-    n_values = classes.stats["n_merged_values"]
-    for corner in _CORNERS:
-        table = merged.toDF(corner, f"{corner}_sizes")
-        found = skew_safe_join(found, table, [corner], "left", table_rows=n_values, hot_keys=hubs)
-    is_weighted = F.coalesce(*(f"{corner}_sizes" for corner in _CORNERS)).isNotNull()
+
+    def of_single_vertices(triangles: DataFrame) -> DataFrame:
+        one_colored = (F.count_if(share_a_color(coloring, *_CORNERS)) for coloring in colorings)
+        counts = triangles.agg(F.array(F.count("*"), *one_colored).alias("by_layer"))
+        return counts.select(F.posexplode("by_layer").alias("layer", "triangles"))
 
     def sizes(corner: str) -> Column:
         single = (part for shade in _shades(corner, colorings) for part in (shade, F.lit(1)))
         return F.coalesce(f"{corner}_sizes", F.create_map(*single)).alias(corner)
 
-    same_color = [F.lit(True), *(share_a_color(coloring, *_CORNERS) for coloring in colorings)]
-    of_single_vertices = (
-        found.where(~is_weighted)
-        .agg(F.array(*map(F.count_if, same_color)).alias("by_layer"))
-        .select(F.posexplode("by_layer").alias("layer", "triangles"))
-    )
+    found, n_values = list_triangles(graph), classes.stats["n_merged_values"]
     if not n_values:
-        return of_single_vertices
+        return of_single_vertices(found)
+    merged, hubs = classes.rows.where(F.col("size") > 1).select("vertex", "sizes"), graph.hubs
+    for corner in _CORNERS:
+        table = merged.toDF(corner, f"{corner}_sizes")
+        found = skew_safe_join(found, table, [corner], "left", table_rows=n_values, hot_keys=hubs)
+    is_weighted = F.coalesce(*(f"{corner}_sizes" for corner in _CORNERS)).isNotNull()
     v_size, w_size = (F.try_element_at(corner, "key") for corner in _CORNERS[1:])
-    weight = (F.col("value").cast(WIDE_INTEGER) * v_size * w_size).cast("long")
-    weighted = found.where(is_weighted).select(*map(sizes, _CORNERS)).select("*", F.explode("u"))
-    return stack(of_single_vertices, weighted.select("key.layer", weight.alias("triangles")))
+    by_shade = found.where(is_weighted).select(*map(sizes, _CORNERS)).select("*", F.explode("u"))
+    weighted = by_shade.select("key.layer", (F.col("value") * v_size * w_size).alias("triangles"))
+    return stack(of_single_vertices(found.where(~is_weighted)), weighted)
 
 
 def count_cooccurrence_triangles(

@@ -128,24 +128,25 @@ def pairs_within(
     meet under a join key of their own, so that many tasks share its pairs. Finding the large groups
     takes a scan, unless a known bound on the ``largest`` one rules them out.
     """
-    sized = rows.withColumn("_blocks", F.lit(1))
-    if largest > _PAIR_BLOCK_ROWS:
-        n_blocks = F.ceil(F.count("*") / _PAIR_BLOCK_ROWS).cast("int").alias("_blocks")
-        large = materialize(rows.groupBy(*by).agg(n_blocks).where(F.col("_blocks") > 1))
-        sized = skew_safe_join(rows, large.rows, by, "left", table_rows=large.n_rows)
-        sized = sized.fillna(1, "_blocks")
-    own, last = F.pmod(F.hash(key), "_blocks"), F.col("_blocks") - 1
-    first = sized.select(*rows.columns, own, F.explode(F.sequence(own, last)))
-    second = sized.select(*rows.columns, F.explode(F.sequence(F.lit(0), own)), own)
+    first, second, on = rows, rows, list(by)
+    is_once = F.col(key) < F.col(f"other_{key}")
+    n_blocks = F.ceil(F.count("*") / _PAIR_BLOCK_ROWS).cast("int").alias("_blocks")
+    cut_groups = rows.groupBy(*by).agg(n_blocks).where(F.col("_blocks") > 1)
+    if largest > _PAIR_BLOCK_ROWS and (cut := materialize(cut_groups)).n_rows:
+        sized = skew_safe_join(rows, cut.rows, by, "left", table_rows=cut.n_rows)
+        last = F.coalesce("_blocks", F.lit(1)) - 1
+        own = F.pmod(F.hash(key), last + 1)
+        first = sized.withColumns({"_lower": own, "_upper": F.explode(F.sequence(own, last))})
+        second = sized.withColumns({"_lower": F.explode(F.sequence(F.lit(0), own)), "_upper": own})
+        on += ["_lower", "_upper"]
+        is_once |= F.col("_lower") != F.col("_upper")
 
     # Spark would merge partitions by their bytes, which understate the pairs to come.
     n_partitions = settings.shuffle_partitions(rows.sparkSession)
-    tile = ["_lower_block", "_upper_block"]
-    other_names = [name if name in by else f"other_{name}" for name in rows.columns]
-    first = first.toDF(*rows.columns, *tile).repartition(n_partitions, *by, *tile)
-    second = second.toDF(*other_names, *tile).repartition(n_partitions, *by, *tile)
-    is_once = (F.col(tile[0]) != F.col(tile[1])) | (F.col(key) < F.col(f"other_{key}"))
-    return first.join(second.hint("merge"), [*by, *tile]).where(is_once).drop(*tile)
+    others = {name: f"other_{name}" for name in rows.columns if name not in by}
+    first, second = (x.select(*on, *others).repartition(n_partitions, *on) for x in (first, second))
+    pairs = first.join(second.withColumnsRenamed(others).hint("merge"), on).where(is_once)
+    return pairs.select(*by, *others, *others.values())
 
 
 def with_zero_rows(keys: DataFrame, counts: DataFrame, on: Sequence[str]) -> DataFrame:
