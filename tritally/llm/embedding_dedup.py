@@ -85,13 +85,14 @@ def _borderline_steps(index: MultiIndex, sample: np.ndarray, threshold: float) -
 def _true_steps(
     points: DataFrame, index: MultiIndex, queries: pa.Table, threshold: float
 ) -> tuple[np.ndarray, np.ndarray]:
-    """By brute force, each cell that holds neighbors of a query: the steps to it and its weight.
+    """By brute force, the steps that the queries take to their neighbors, and the weight of each.
 
     Every query that has neighbors weighs 1 in all, so that one large group cannot hide the rest.
+    Steps are rounded up to four significant bits, which leaves a few dozen rows for each query.
     """
     query_ids, query_vectors = queries["point"].to_numpy(), _unit_matrix(queries["vector"])
 
-    def neighbor_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def steps_to_neighbors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in (batch[x] for batch in batches for x in row_blocks(len(batch), len(queries))):
             vectors = _unit_matrix(rows["vector"])
             is_other = query_ids[:, None] != rows["point"].to_numpy()
@@ -99,20 +100,22 @@ def _true_steps(
             if len(query):
                 cells = index.nearest_cells(vectors, 1)[neighbor, 0]
                 keys, counts = np.unique(query * index.size**2 + cells, return_counts=True)
-                yield pa.record_batch({"key": keys, "count": counts})
+                query, cells = np.divmod(keys, index.size**2)
+                fraction, exponent = np.frexp(index.steps_to(query_vectors[query], cells))
+                steps = np.ldexp(np.ceil(16 * fraction) / 16, exponent).astype(np.int64)
+                yield pa.record_batch({"query": query, "steps": steps, "count": counts})
 
     found = (
         points.where(F.size("vector") == index.dimension)
         .select("point", "vector")
-        .mapInArrow(neighbor_cells, "key long, count long")
-        .groupBy("key")
+        .mapInArrow(steps_to_neighbors, "query long, steps long, count long")
+        .groupBy("query", "steps")
         .agg(F.sum("count").alias("count"))
         .toArrow()
-        .sort_by("key")
+        .sort_by([("query", "ascending"), ("steps", "ascending")])
     )
-    query, cells = np.divmod(found["key"].to_numpy(), index.size**2)
-    counts = found["count"].to_numpy()
-    return index.steps_to(query_vectors[query], cells), counts / np.bincount(query, counts)[query]
+    query, steps, counts = (column.to_numpy() for column in found.columns)
+    return steps, counts / np.bincount(query, counts)[query]
 
 
 def _calibrate(points: ScratchTable, search: Search) -> Probing:
