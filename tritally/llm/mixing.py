@@ -19,7 +19,7 @@ from tritally.functions.numeric import total
 from tritally.llm.sampling import uniform
 from tritally.llm.tasks import whole_text
 from tritally.operators.joins import skew_safe_join
-from tritally.operators.ordering import RowOrder
+from tritally.operators.ordering import RowOrder, numbered
 from tritally.storage.scratch import ScratchTable, materialize
 
 _WORD = r"[^\x20\x09-\x0D]+"
@@ -90,10 +90,9 @@ def _with_weights(sources: DataFrame, recipe: Recipe) -> DataFrame:
         weight = F.when(F.col("is_unnamed"), float(recipe.weights.get(None, 0)))
         weight = weight.otherwise(F.try_element_at(listed, F.col("name")))
         return sources.withColumn("weight", F.coalesce(weight, F.lit(0.0)))
-    shard = F.struct("is_unnamed", F.substring("name", 1, 3).alias("initials"))
-    placed = RowOrder(_SOURCE_KEY, shard).sum_before(sources, place=F.lit(1))
     cycle = F.lit([float(weight) for weight in recipe.weights])
-    return placed.withColumn("weight", cycle[F.col("place") % len(recipe.weights)]).drop("place")
+    weight = cycle[F.col("position") % len(recipe.weights)]
+    return numbered(sources, (), _SOURCE_KEY).withColumn("weight", weight).drop("position")
 
 
 def _targets(sizes: DataFrame, recipe: Recipe) -> ScratchTable:
