@@ -20,21 +20,9 @@ from tests.llm.test_jaccard import expected_components
 from tests.llm.test_mixing import assert_near_targets, cycled_weights
 from tests.llm.test_secrets import base_spans
 from tritally.llm import queries, queries_sql
+from tritally.llm.__main__ import main
 from tritally.llm.pieces import read_tokenizer
 
-QUERIES = (
-    queries.near_copy_components,
-    queries.embedding_near_duplicates,
-    queries.exact_copies,
-    queries.bpe_round_trip,
-    queries.secret_spans,
-    queries.document_languages,
-    queries.source_mix,
-    queries.quality_scores,
-    queries.token_file_round_trip,
-    queries.toxicity_scores,
-)
-
 
 @pytest.fixture(scope="module")
 def outcome(spark, sample_data):
@@ -44,7 +32,7 @@ def outcome(spark, sample_data):
         return query(spark, sample_data).toArrow()
 
     with ThreadPoolExecutor(max_workers=4) as pool:
-        runs = {query: pool.submit(compute, query) for query in QUERIES}
+        runs = {query: pool.submit(compute, query) for query in queries.QUERIES}
     return lambda query: runs[query].result()
 
 
@@ -131,6 +119,11 @@ def test_held_out_accuracy(outcome, documents, sample_data, query, folds, guess,
     assert np.mean([row[guess] == row[truth] for row in tested]) >= accuracy
 
 
+def test_a_query_is_run_by_name_and_stored(spark, sample_data, outcome, tmp_path):
+    main(["bpe_round_trip", sample_data, f"{tmp_path}/out"])
+    assert_rows(spark.read.parquet(f"{tmp_path}/out"), rows_of(outcome(queries.bpe_round_trip)))
+
+
 def test_each_stage_of_the_pipeline_works_on_what_the_last_kept(
     spark, sample_data, outcome, monkeypatch
 ):

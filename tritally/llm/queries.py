@@ -131,3 +131,17 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the vectors whose cosine is at least 0.95. The smallest id of a group stays."""
     return EmbeddingIndex(read(spark, data_dir, "embeddings")).near_duplicates()
+
+
+QUERIES = (
+    near_copy_components,
+    exact_copies,
+    embedding_near_duplicates,
+    quality_scores,
+    toxicity_scores,
+    document_languages,
+    secret_spans,
+    source_mix,
+    bpe_round_trip,
+    token_file_round_trip,
+)
