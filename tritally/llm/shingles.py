@@ -21,6 +21,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tritally import settings
 from tritally.functions.numeric import total
 from tritally.llm.arrays import (
     Ragged,
@@ -44,7 +45,7 @@ _COMMON_IN_SLICE = 8
 _MAX_HOT_SHINGLES = 100_000
 
 _PROFILE = "n_shingles long, digest binary, common array<long>, common_counts array<long>"
-_POSTINGS = "bucket long, set_ids array<long>, counts array<int>, shingles binary"
+_POSTINGS = "bucket int, set_ids array<long>, counts array<int>, shingles binary"
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Ragged:
@@ -108,7 +109,7 @@ def _postings(
     holders_of_bucket = np.searchsorted(by_holder, by_bucket)
     return pa.record_batch(
         {
-            "bucket": buckets[by_bucket[:-1]].astype(np.int64),
+            "bucket": buckets[by_bucket[:-1]].astype(np.int32),
             "set_ids": Ragged(set_ids[holders[by_holder[:-1]]], holders_of_bucket).to_lists(),
             "counts": Ragged(np.diff(by_holder).astype(np.int32), holders_of_bucket).to_lists(),
             "shingles": Ragged(sets.values[order], by_bucket).to_binaries().cast(pa.binary()),
@@ -218,9 +219,11 @@ class ShingledCorpus:
         def gather(sets: pa.Table, postings: pa.Table) -> pa.Table:
             return _gathered(sets.select(["set_id", "size"]), postings, min_share)
 
-        posted = self._examples().mapInArrow(post, _POSTINGS)
+        # Buckets are few and large, so they are dealt to the tasks in turn rather than by hash.
+        n_tasks = min(n_buckets, settings.shuffle_partitions(self.docs.sparkSession))
+        posted = self._examples().mapInArrow(post, _POSTINGS).repartitionById(n_tasks, "bucket")
         counted = posted.groupBy("bucket").applyInArrow(count, _POSTINGS)
-        home = (F.col("set_id") % n_buckets).alias("bucket")
+        home = (F.col("set_id") % n_buckets).cast("int").alias("bucket")
         sizes = self.sets.rows.select(home, "set_id", F.col("n_shingles").alias("size"))
         both = sizes.groupBy("bucket").cogroup(counted.groupBy("bucket"))
         return both.applyInArrow(gather, "set_id long, size long, tokens array<long>")
