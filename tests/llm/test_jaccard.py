@@ -100,7 +100,7 @@ def test_links_that_no_pivot_has_are_found(spark, monkeypatch):
     assert labelling.call_count == 2
 
 
-def test_a_large_group_of_near_copies_is_not_compared_in_pairs(spark, monkeypatch):
+def test_two_large_groups_that_are_alike_are_not_compared_in_pairs(spark, monkeypatch):
     n_compared, verified = [], jaccard._verified
 
     def counting(candidates, *arguments):
@@ -108,7 +108,9 @@ def test_a_large_group_of_near_copies_is_not_compared_in_pairs(spark, monkeypatc
         return verified(candidates, *arguments)
 
     monkeypatch.setattr(jaccard, "_verified", counting)
-    original = prose(1, 200)
-    rows = numbered([original, *(edited(original, 2, n) for n in range(1500))])
-    assert_rows(find_near_copies(corpus(spark, rows)).select("component_id").distinct(), [(0,)])
+    # The two originals have a similarity of 0.74, so their copies share many signatures.
+    originals = [f"{prose(1, 172)} {prose(seed, 29)}" for seed in (2, 3)]
+    rows = numbered([*originals, *(edited(originals[n % 2], 2, n) for n in range(3000))])
+    found = find_near_copies(corpus(spark, rows)).select("doc_id", "component_id")
+    assert_rows(found, [(n, n % 2) for n in range(len(rows))])
     assert sum(n_compared) < 10 * len(rows)

@@ -8,7 +8,8 @@ link between sets that are already connected changes no component. So the join t
 
 1. Every set is compared with the *pivot* of each of its signatures, the most central set there.
    That connects groups of near copies in linear work.
-2. All candidates that are then still in different components are compared. No link is lost.
+2. The candidates that are then still in different components are compared, unless their distances
+   to a component's leader prove them apart. No link is lost.
 """
 
 from collections.abc import Iterator
@@ -56,6 +57,11 @@ class Similarity:
         """The threshold as a fraction, so that a similarity just on it is judged exactly."""
         return Fraction(self.threshold).limit_denominator(10_000)
 
+    def surplus(self, common: Column, sizes: Column) -> Column:
+        """Linear in both, and not negative just if two sets with these summed ``sizes`` link."""
+        above, below = self.ratio.as_integer_ratio()
+        return common.cast("long") * (above + below) - sizes * above
+
 
 def _index(sets: ScratchTable, similarity: Similarity) -> ScratchTable:
     """One entry ``signature, set_id, size, reach`` for each signature of each set."""
@@ -119,50 +125,83 @@ def _unsettled(entries: DataFrame, labels: ScratchTable, hot: HotKeys) -> Scratc
     return materialize(look_up(labelled, spanning, ["signature"], "left_semi", hot_keys=hot))
 
 
-def _pairs_across_components(entries: DataFrame) -> DataFrame:
-    """All candidates ``u, v`` whose labels differ.
+def _with_overlaps(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Stored pairs ``u, v`` with the size and tokens of each end, and how many are ``common``."""
+    hot = HotKeys(pairs.select(each_end()))
+    for end in ("u", "v"):
+        of_end = sets.toDF(end, f"{end}_size", f"{end}_tokens")
+        pairs = salted_join(pairs, of_end, [end], hot_keys=hot)
+    return pairs.withColumn("common", F.size(F.array_intersect("u_tokens", "v_tokens")))
+
+
+def _verified(candidates: DataFrame, sets: DataFrame, similarity: Similarity) -> ScratchTable:
+    """The distinct candidates ``u, v`` that are similar enough, judged on their whole sets."""
+    pairs = materialize(candidates.distinct())
+    if not pairs.n_rows:
+        return pairs
+    is_similar = similarity.surplus(F.col("common"), F.col("u_size") + F.col("v_size")) >= 0
+    return materialize(_with_overlaps(pairs.rows, sets).where(is_similar).select("u", "v"))
+
+
+def _against_leaders(entries: DataFrame, sets: DataFrame, **measure: Column) -> DataFrame:
+    """Add a ``measure`` of :func:`_with_overlaps` between each entry's set and the set ``label``."""
+    pairs = materialize(entries.select("set_id", "label").toDF("u", "v").distinct())
+    overlaps = _with_overlaps(pairs.rows, sets).withColumns(measure)
+    measured = materialize(overlaps.selectExpr("u AS set_id", "v AS label", *measure))
+    return look_up(entries, measured, ["set_id", "label"], hot_keys=NO_HOT_KEYS)
+
+
+def _pairs_across_components(
+    entries: DataFrame, sets: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """The candidates ``u, v`` whose labels differ, but for those that cannot be similar.
 
-    An entry first meets each other component of its signature as a whole, and its members only if
-    one of them could fit. So no two members of a component ever meet. Large components are met in
-    parts, and adaptive execution splits the first join where a signature is hot.
+    A visitor shares with a member at most what it shares with that member's leader, plus the
+    member's tokens that the leader lacks. Each of the two terms takes one comparison, and gives a
+    part of the pair's surplus. So two large groups that are merely alike are not paired.
+
+    An entry first meets the other components of its signature part by part, and the members of a
+    part only if one of them could fit. Adaptive execution splits that join at a hot signature.
     """
-    part = ["signature", "other_label", "part"]
-    smaller = entries.where(_can_be_smaller()).select(
+    strays = F.size("u_tokens") - F.col("common")
+    members = _against_leaders(entries.where(_can_be_smaller()), sets, strays=strays).select(
         "signature",
-        F.col("label").alias("other_label"),
-        F.pmod(F.hash("set_id"), F.lit(_COMPONENT_PARTS)).alias("part"),
+        "label",
+        F.floor(F.log1p("strays") * 2).alias("remoteness"),
+        F.pmod(F.hash("set_id"), F.lit(_COMPONENT_PARTS)).alias("salt"),
         F.col("set_id").alias("v"),
-        F.col("size").alias("other_size"),
-        F.col("reach").alias("other_reach"),
+        F.col("size").alias("v_size"),
+        F.col("reach").alias("v_reach"),
+        similarity.surplus(F.col("strays"), F.col("size")).alias("v_surplus"),
     )
-    parts = smaller.groupBy(*part).agg(
-        F.min("other_size").alias("other_size"), F.max("other_reach").alias("other_reach")
+    part = ["signature", "label", "remoteness", "salt"]
+    best = {"v_size": F.min, "v_reach": F.max, "v_surplus": F.max}
+    parts = members.groupBy(*part).agg(*(pick(name).alias(name) for name, pick in best.items()))
+
+    fits = _fit("v_size", "v_reach") & (F.col("v_size") <= F.col("size"))
+    visits = materialize(
+        entries.withColumnRenamed("label", "home")
+        .join(parts.hint("merge"), "signature")
+        .where(fits & (F.col("home") != F.col("label")))
     )
-    fits = _fit("other_size", "other_reach") & (F.col("other_size") <= F.col("size"))
+    u_surplus = similarity.surplus(F.col("common"), F.col("u_size"))
+    may_link = F.col("u_surplus") + F.col("v_surplus") >= 0
     return (
-        entries.join(parts.hint("merge"), "signature")
-        .where(fits & (F.col("label") != F.col("other_label")))
-        .drop("other_size", "other_reach")
-        .join(smaller.hint("merge"), part)
-        .where(fits)
+        _against_leaders(visits.rows, sets, u_surplus=u_surplus)
+        .where(may_link)
+        .drop(*best)
+        .join(members.hint("merge"), part)
+        .where(fits & may_link)
         .select(F.col("set_id").alias("u"), "v")
     )
 
 
-def _verified(candidates: DataFrame, sets: ScratchTable, similarity: Similarity) -> ScratchTable:
-    """The distinct candidates ``u, v`` that are similar enough, judged on their whole sets."""
-    pairs = materialize(candidates.distinct())
-    if not pairs.n_rows:
-        return pairs
-    joined, hot = pairs.rows, HotKeys(pairs.rows.select(each_end()))
-    for end in ("u", "v"):
-        of_end = sets.rows.toDF(end, f"{end}_size", f"{end}_tokens")
-        joined = salted_join(joined, of_end, [end], hot_keys=hot)
-    # common / (sizes - common) >= t is rearranged so that it names the intersection only once.
-    above, below = similarity.ratio.as_integer_ratio()
-    common = F.size(F.array_intersect("u_tokens", "v_tokens")).cast("long")
-    is_similar = common * (above + below) >= (F.col("u_size") + F.col("v_size")) * above
-    return materialize(joined.where(is_similar).select("u", "v"))
+def _bridges(unsettled: DataFrame, sets: DataFrame, similarity: Similarity) -> ScratchTable:
+    """All links between different components. Only the sets concerned are shuffled for them."""
+    concerned = F.explode(F.array("set_id", "label")).alias("set_id")
+    ids = materialize(unsettled.select(concerned).distinct())
+    sets = materialize(look_up(sets, ids, ["set_id"], "left_semi", hot_keys=NO_HOT_KEYS)).rows
+    return _verified(_pairs_across_components(unsettled, sets, similarity), sets, similarity)
 
 
 def _component_labels(corpus: ShingledCorpus, similarity: Similarity) -> ScratchTable:
@@ -171,12 +210,10 @@ def _component_labels(corpus: ShingledCorpus, similarity: Similarity) -> Scratch
     sets = materialize(corpus.shared_tokens(similarity.ratio, similarity.bucket_shingles))
     entries = _index(sets, similarity)
     hot = HotKeys(entries.rows.select("signature"))
-    labels = label_components(_verified(_pivot_pairs(entries.rows, hot), sets, similarity))
+    labels = label_components(_verified(_pivot_pairs(entries.rows, hot), sets.rows, similarity))
     unsettled = _unsettled(entries.rows, labels, hot)
-    if unsettled.n_rows:
-        bridges = _verified(_pairs_across_components(unsettled.rows), sets, similarity)
-        if bridges.n_rows:
-            labels = label_components(materialize(stack(labels.rows.toDF("u", "v"), bridges.rows)))
+    if unsettled.n_rows and (bridges := _bridges(unsettled.rows, sets.rows, similarity)).n_rows:
+        labels = label_components(materialize(stack(labels.rows.toDF("u", "v"), bridges.rows)))
     for table in (sets, entries, unsettled):
         table.discard()
     return labels
