@@ -10,7 +10,7 @@ A hub has more than ``sqrt(2m)`` of the ``2m`` edge ends, so there are fewer hub
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tritally.arguments import require_positive
@@ -22,10 +22,19 @@ from tritally.storage.scratch import ScratchTable, materialize
 
 
 def _leading(askers: DataFrame, ranking: DataFrame, n_ranked: int) -> DataFrame:
-    """Each of ``askers`` with the first ``n_wanted`` rows of its ``class`` in a ranking."""
-    places = askers.withColumn("position", F.explode(F.sequence(F.lit(0), F.col("n_wanted") - 1)))
-    on = ["class", "position"]
-    return skew_safe_join(places, ranking, on, table_rows=n_ranked).drop(*on, "n_wanted")
+    """Each of ``askers`` with the first ``n_wanted`` rows of its ``class`` in a ranking.
+
+    A ranking is cut into stretches of 1, 2, 4 and so on, so even a hub asks for only a few.
+    """
+
+    def stretch(place: Column) -> Column:
+        return F.length(F.bin(place))
+
+    stretches = F.sequence(F.lit(1), stretch(F.col("n_wanted")))
+    asked = askers.withColumn("stretch", F.explode(stretches))
+    cut, on = ranking.withColumn("stretch", stretch(F.col("position") + 1)), ["class", "stretch"]
+    met = skew_safe_join(asked, cut, on, table_rows=n_ranked, unique_keys=False)
+    return met.where(F.col("position") < F.col("n_wanted")).drop(*on, "position", "n_wanted")
 
 
 def _best_through_hubs(followers: ScratchTable, k: int) -> DataFrame:

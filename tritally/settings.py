@@ -8,6 +8,7 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 MAX_BROADCAST_VALUES = "spark.tritally.maxBroadcastValues"
 MIN_HOT_KEY_ROWS = "spark.tritally.minHotKeyRows"
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_REJECT_CORE_SETTINGS = "spark.sql.legacy.setCommandRejectsSparkCoreConfs"
 
 
 def max_broadcast_values(spark: SparkSession) -> int:
@@ -28,8 +29,10 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def session_like(spark: SparkSession, changes: Mapping[str, object]) -> SparkSession:
     """A new session with the settings of ``spark`` and some ``changes``, which only it sees."""
     session = spark.newSession()
+    # A session builder can leave core settings in a session, which ``set`` refuses by default.
+    session.conf.set(_REJECT_CORE_SETTINGS, "false")
     inherited = session.conf.getAll
     for name, value in (spark.conf.getAll | dict(changes)).items():
-        if inherited.get(name) != value:
+        if name != _REJECT_CORE_SETTINGS and inherited.get(name) != value:
             session.conf.set(name, str(value))
     return session
