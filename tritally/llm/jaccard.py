@@ -144,7 +144,7 @@ def _verified(candidates: DataFrame, sets: DataFrame, similarity: Similarity) ->
 
 
 def _against_leaders(entries: DataFrame, sets: DataFrame, **measure: Column) -> DataFrame:
-    """Add a ``measure`` of :func:`_with_overlaps` between each entry's set and the set ``label``."""
+    """Add a ``measure`` of the overlap between each entry's set and its leader, ``label``."""
     pairs = materialize(entries.select("set_id", "label").toDF("u", "v").distinct())
     overlaps = _with_overlaps(pairs.rows, sets).withColumns(measure)
     measured = materialize(overlaps.selectExpr("u AS set_id", "v AS label", *measure))

@@ -186,7 +186,7 @@ class Trainer:
         return LinearScorer(weights, float(parameters[-1]), prior)
 
     def _unbiased_ranks(self, features: Features, *roles: np.ndarray) -> np.ndarray:
-        """Rank each half of the examples by a scorer learned on the other, which cannot favor it."""
+        """Rank each half of the examples by a scorer that has seen only the other half."""
         ranks = np.empty(features.shape[0])
         is_odd = np.random.default_rng(0).permutation(len(ranks)) % 2 == 1
         for half in (is_odd, ~is_odd):
