@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tritally.functions.hashing import Coloring
 from tritally.functions.numeric import array_median, quotient, total, wide_product
 from tritally.operators.coloring import share_a_color
-from tritally.operators.graph import Graph, join_both_ends
+from tritally.operators.graph import Graph, join_both_ends, simple_edges
 from tritally.operators.joins import pairs_within, skew_safe_join, stack
 from tritally.operators.triangles import list_triangles
 from tritally.storage.scratch import ScratchTable, materialize
@@ -27,14 +27,26 @@ from tritally.storage.scratch import ScratchTable, materialize
 _CORNERS = ("u", "v", "w")
 
 
-def _shades(vertex: str, colorings: Sequence[Coloring]) -> list[Column]:
-    """A vertex's ``layer, color`` in each layer.
+def _colors(vertex: str, colorings: Sequence[Coloring]) -> list[Column]:
+    """A vertex's color in each layer. A pair ``layer, color`` is called a shade.
 
     Layer 0 is the whole graph, in one color. Layer ``r`` is the graph under coloring ``r``, in
     which only vertices of one shade make a triangle.
     """
-    colors = (F.lit(0).cast("long"), *(coloring(vertex) for coloring in colorings))
-    return [F.struct(F.lit(n).alias("layer"), x.alias("color")) for n, x in enumerate(colors)]
+    return [F.lit(0).cast("long"), *(coloring(vertex) for coloring in colorings)]
+
+
+def _sizes(corner: str, colorings: Sequence[Coloring]) -> Column:
+    """The joined ``<corner>_sizes`` of a class, or else those of the one vertex that it is."""
+    colors = enumerate(_colors(corner, colorings))
+    shades = F.array(*(F.struct(F.lit(n).alias("layer"), x.alias("color")) for n, x in colors))
+    ones = F.array_repeat(F.lit(1), len(colorings) + 1)
+    return F.coalesce(f"{corner}_sizes", F.map_from_arrays(shades, ones))
+
+
+def _is_in_clique() -> Column:
+    """False for a class that is a lone vertex, whose edges are all in the graph of classes."""
+    return F.col("in_largest") | (F.col("size") > 1)
 
 
 def _classes(members: DataFrame, is_largest: Column, colorings: Sequence[Coloring]) -> ScratchTable:
@@ -43,26 +55,28 @@ def _classes(members: DataFrame, is_largest: Column, colorings: Sequence[Colorin
     A vertex's baskets are known by a 128-bit fingerprint, so they are never gathered in a list.
     """
     halves = (F.bit_xor(F.xxhash64(F.lit(half), "basket")).alias(half) for half in ("high", "low"))
-    identity = ["high", "low", "in_largest"]
+    palettes = [1, *(coloring.size for coloring in colorings)]
+    entries = ", ".join(
+        f"named_struct('layer', {layer}, 'color', {color}L), count_if(color_{layer} = {color})"
+        for layer, n_colors in enumerate(palettes)
+        for color in range(n_colors)
+    )
     classes = (
         members.groupBy("vertex")
         .agg(*halves, F.bool_or(is_largest).alias("in_largest"))
-        .select("*", F.inline(F.array(*_shades("vertex", colorings))))
-        .groupBy(*identity, "layer", "color")
-        .agg(F.min("vertex").alias("vertex"), F.count("*").alias("size"))
-        .withColumn("entry", F.struct(F.struct("layer", "color"), "size"))
-        .groupBy(*identity)
+        .withColumns({f"color_{n}": x for n, x in enumerate(_colors("vertex", colorings))})
+        .groupBy("high", "low", "in_largest")
         .agg(
             F.min("vertex").alias("vertex"),
-            F.max("size").alias("size"),
-            F.map_from_entries(F.collect_list("entry")).alias("sizes"),
+            F.count("*").alias("size"),
+            F.expr(f"map({entries})").alias("sizes"),
         )
     )
-    n_values = 3 * F.size("sizes")
+    values_per_map = 3 * sum(palettes)
     return materialize(
-        classes.drop("high", "low"),
-        n_values=total(n_values),
-        n_merged_values=total(F.when(F.col("size") > 1, n_values)),
+        classes.drop("high", "low").withColumn("sizes", F.when(_is_in_clique(), F.col("sizes"))),
+        n_values=values_per_map * F.count("sizes"),
+        n_merged_values=values_per_map * F.count_if(F.col("size") > 1),
     )
 
 
@@ -81,11 +95,21 @@ def _within_cliques(classes: DataFrame) -> DataFrame:
     )
 
 
-def _between_cliques(graph: Graph, classes: ScratchTable) -> DataFrame:
+def _between_cliques(
+    graph: Graph, classes: ScratchTable, colorings: Sequence[Coloring]
+) -> DataFrame:
     """Per ``layer``, the triangles on two of those cliques, and their edges beyond ``graph``."""
-    described = classes.rows.withColumn("class", F.struct("in_largest", "size", "sizes", "vertex"))
-    edges = join_both_ends(graph.edges, described, "class", classes.stats["n_values"])
-    is_single = [~F.col(f"{x}_class.in_largest") & (F.col(f"{x}_class.size") == 1) for x in "uv"]
+    described = classes.rows.where(_is_in_clique()).selectExpr("vertex", "struct(*) AS class")
+    joined = join_both_ends(
+        graph.edges.where("at_clique"), described, "class", classes.stats["n_values"], how="left"
+    )
+
+    def class_at(end: str) -> Column:
+        in_largest = F.col(f"{end}_class.in_largest").eqNullSafe(True).alias("in_largest")
+        sizes = _sizes(end, colorings).alias("sizes")
+        return F.struct(F.col(end).alias("vertex"), in_largest, sizes).alias(f"{end}_class")
+
+    edges = joined.withColumns({f"{end}_sizes": F.col(f"{end}_class.sizes") for end in "uv"})
     near, far = (
         F.when(F.col("u_class.in_largest"), F.col(swapped)).otherwise(F.col(straight))
         for swapped, straight in (("v_class", "u_class"), ("u_class", "v_class"))
@@ -93,7 +117,7 @@ def _between_cliques(graph: Graph, classes: ScratchTable) -> DataFrame:
     of_same_shade = F.try_element_at("far.sizes", "key")
     pairs = wide_product("n_near", "n_far")
     return (
-        edges.where(~(is_single[0] & is_single[1]))
+        edges.select(class_at("u"), class_at("v"))
         .select(near["vertex"].alias("near"), far.alias("far"), F.explode(near["sizes"]))
         .groupBy(
             "near",
@@ -120,10 +144,6 @@ def _across_classes(
         counts = triangles.agg(F.array(F.count("*"), *one_colored).alias("by_layer"))
         return counts.select(F.posexplode("by_layer").alias("layer", "triangles"))
 
-    def sizes(corner: str) -> Column:
-        single = (part for shade in _shades(corner, colorings) for part in (shade, F.lit(1)))
-        return F.coalesce(f"{corner}_sizes", F.create_map(*single)).alias(corner)
-
     found, n_values = list_triangles(graph), classes.stats["n_merged_values"]
     if not n_values:
         return of_single_vertices(found)
@@ -133,7 +153,8 @@ def _across_classes(
         found = skew_safe_join(found, table, [corner], "left", table_rows=n_values, hot_keys=hubs)
     is_weighted = F.coalesce(*(f"{corner}_sizes" for corner in _CORNERS)).isNotNull()
     v_size, w_size = (F.try_element_at(corner, "key") for corner in _CORNERS[1:])
-    by_shade = found.where(is_weighted).select(*map(sizes, _CORNERS)).select("*", F.explode("u"))
+    sizes = (_sizes(corner, colorings).alias(corner) for corner in _CORNERS)
+    by_shade = found.where(is_weighted).select(*sizes).select("*", F.explode("u"))
     weighted = by_shade.select("key.layer", (F.col("value") * v_size * w_size).alias("triangles"))
     return stack(of_single_vertices(found.where(~is_weighted)), weighted)
 
@@ -152,11 +173,13 @@ def count_cooccurrence_triangles(
     is_largest = F.col("basket") == F.lit(largest)
     classes = _classes(members, is_largest, colorings)
 
-    leaders = classes.rows.select("vertex", "in_largest")
+    leaders = classes.rows.select("vertex", "in_largest", _is_in_clique().alias("in_clique"))
     listed = skew_safe_join(members, leaders, ["vertex"], table_rows=classes.n_rows)
     pairs = pairs_within(listed.where(~is_largest), ["basket"], "vertex", largest=n_largest or 0)
     links = pairs.where(~(F.col("in_largest") & F.col("other_in_largest")))
-    graph = Graph.from_edges(links.select("vertex", "other_vertex").toDF("u", "v"))
+    at_clique = F.col("in_clique") | F.col("other_in_clique")
+    edges = links.select("vertex", "other_vertex", at_clique).toDF("u", "v", "at_clique")
+    graph = Graph.from_simple_edges(simple_edges(edges, ["at_clique"]))
 
     def in_layer(layer: int, measure: str) -> Column:
         return total(F.when(F.col("layer") == layer, F.col(measure)))
@@ -167,7 +190,7 @@ def count_cooccurrence_triangles(
     )
     return stack(
         _within_cliques(classes.rows),
-        _between_cliques(graph, classes),
+        _between_cliques(graph, classes, colorings),
         _across_classes(graph, classes, colorings),
     ).agg(
         (in_layer(0, "n_edges") + graph.n_edges).alias("n_edges"),

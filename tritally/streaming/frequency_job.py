@@ -15,7 +15,7 @@ from tritally.operators.frequencies import COUNT_SCHEMA, merge_counts, non_null_
 from tritally.operators.ordering import RowOrder
 from tritally.operators.sketch_accuracy import accuracy, moments_from_cells
 from tritally.operators.sketches import CELL_SCHEMA, Sketch, SketchSpec, merge_sketches
-from tritally.sources.item_text import bad_tokens, parse_tokens
+from tritally.sources.item_text import parse_tokens
 from tritally.sources.streams import StreamSource
 from tritally.storage.scratch import ScratchTable, materialize, scratch_scope
 from tritally.storage.store import Commit, Store
