@@ -6,6 +6,7 @@ from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
+from threading import Event
 
 import duckdb
 import pyarrow as pa
@@ -38,6 +39,32 @@ def session_settings(spark: SparkSession, values: Mapping[str, object]):
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def losing_shuffle_output(spark: SparkSession):
+    """Tell Spark again and again that the machine with all shuffle output is gone.
+
+    Running tasks then fail to fetch, and finished ones are repeated, as when an executor is lost.
+    The pauses grow, so that every job gets through in the end.
+    """
+    context, done = spark.sparkContext._jsc.sc(), Event()
+    host = context.env().blockManager().blockManagerId().host()
+
+    def keep_losing() -> int:
+        n_losses = 0
+        while not done.wait(0.5 + 0.2 * n_losses):
+            context.dagScheduler().workerRemoved("worker", host, "lost for a test")
+            n_losses += 1
+        return n_losses
+
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        losses = pool.submit(keep_losing)
+        try:
+            yield
+        finally:
+            done.set()
+    assert losses.result(), "the work ended before anything was lost"
+
+
 _ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),
