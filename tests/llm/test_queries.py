@@ -13,7 +13,13 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from tests.helpers import assert_rows, rows_of
+from tests.helpers import (
+    SHUFFLED_JOINS,
+    assert_rows,
+    losing_shuffle_output,
+    rows_of,
+    session_settings,
+)
 from tests.llm.corpora import ODD_ROWS, corpus
 from tests.llm.test_exact_dedup import expected_groups
 from tests.llm.test_jaccard import expected_components
@@ -24,18 +30,28 @@ from tritally.llm.__main__ import main
 from tritally.llm.pieces import read_tokenizer
 
 
-@pytest.fixture(scope="module")
-def outcome(spark, sample_data):
+def run_all(spark, data_dir):
     """Gives the table that a query returns. They mostly wait, so they are run side by side."""
 
     def compute(query):
-        return query(spark, sample_data).toArrow()
+        return query(spark, data_dir).toArrow()
 
     with ThreadPoolExecutor(max_workers=4) as pool:
         runs = {query: pool.submit(compute, query) for query in queries.QUERIES}
     return lambda query: runs[query].result()
 
 
+@pytest.fixture(scope="module")
+def outcome(spark, sample_data):
+    return run_all(spark, sample_data)
+
+
+@pytest.fixture(scope="module")
+def disturbed_outcome(spark, sample_data):
+    with session_settings(spark, SHUFFLED_JOINS), losing_shuffle_output(spark):
+        return run_all(spark, sample_data)
+
+
 @pytest.fixture(scope="module")
 def documents(sample_data):
     return pq.read_table(f"{sample_data}/documents.parquet")
@@ -119,6 +135,11 @@ def test_held_out_accuracy(outcome, documents, sample_data, query, folds, guess,
     assert np.mean([row[guess] == row[truth] for row in tested]) >= accuracy
 
 
+@pytest.mark.parametrize("query", queries.QUERIES)
+def test_salted_joins_and_lost_shuffles_change_no_result(outcome, disturbed_outcome, query):
+    assert_rows(disturbed_outcome(query), rows_of(outcome(query)))
+
+
 def test_a_query_is_run_by_name_and_stored(spark, sample_data, outcome, tmp_path):
     main(["bpe_round_trip", sample_data, f"{tmp_path}/out"])
     assert_rows(spark.read.parquet(f"{tmp_path}/out"), rows_of(outcome(queries.bpe_round_trip)))
