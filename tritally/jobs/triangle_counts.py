@@ -20,6 +20,7 @@ from tritally.operators.triangles import count_triangles
 from tritally.sources.edge_text import EdgeInput, bad_lines, good_edges, read_checked_lines
 from tritally.storage.scratch import scratch_scope
 from tritally.storage.store import Store
+from tritally.threads import side_by_side
 
 
 @scratch_scope()
@@ -33,14 +34,21 @@ def _write_report(
 ) -> DataFrame:
     checked = read_checked_lines(spark, source)
     edges = good_edges(checked if wanted is None else checked.where(wanted))
-    graph = Graph.from_edges(edges, ["dataset"])
-    datasets = count_edges(checked, graph.by).withColumns(
-        {name: F.lit(value) for name, value in parameters.items()}
-    )
+
+    def report() -> DataFrame:
+        graph = Graph.from_edges(edges, ["dataset"])
+        datasets = count_edges(checked, graph.by).withColumns(
+            {name: F.lit(value) for name, value in parameters.items()}
+        )
+        return with_zero_rows(datasets, measure(graph), graph.by)
+
     store = Store(spark, output_dir)
     with store.commit() as commit:
-        commit.replace("quarantine", bad_lines(checked))
-        commit.replace("report", with_zero_rows(datasets, measure(graph), graph.by))
+        side_by_side(
+            spark,
+            lambda: commit.replace("report", report()),
+            lambda: commit.replace("quarantine", bad_lines(checked)),
+        )
     return store.read("report")
 
 

@@ -23,6 +23,7 @@ from tritally.operators.graph import Graph, join_both_ends, simple_edges
 from tritally.operators.joins import pairs_within, skew_safe_join, stack
 from tritally.operators.triangles import list_triangles
 from tritally.storage.scratch import ScratchTable, materialize
+from tritally.threads import side_by_side
 
 _CORNERS = ("u", "v", "w")
 
@@ -181,6 +182,15 @@ def count_cooccurrence_triangles(
     edges = links.select("vertex", "other_vertex", at_clique).toDF("u", "v", "at_clique")
     graph = Graph.from_simple_edges(simple_edges(edges, ["at_clique"]))
 
+    def on_cliques() -> DataFrame:
+        terms = stack(_within_cliques(classes.rows), _between_cliques(graph, classes, colorings))
+        sums = (F.sum(measure).alias(measure) for measure in ("n_edges", "triangles"))
+        return materialize(terms.groupBy("layer").agg(*sums)).rows
+
+    counts = side_by_side(
+        lines.sparkSession, lambda: _across_classes(graph, classes, colorings), on_cliques
+    )
+
     def in_layer(layer: int, measure: str) -> Column:
         return total(F.when(F.col("layer") == layer, F.col(measure)))
 
@@ -188,11 +198,7 @@ def count_cooccurrence_triangles(
         in_layer(layer, "triangles") * coloring.size**2
         for layer, coloring in enumerate(colorings, start=1)
     )
-    return stack(
-        _within_cliques(classes.rows),
-        _between_cliques(graph, classes, colorings),
-        _across_classes(graph, classes, colorings),
-    ).agg(
+    return stack(*counts).agg(
         (in_layer(0, "n_edges") + graph.n_edges).alias("n_edges"),
         in_layer(0, "triangles").alias("triangles"),
         array_median(F.array(*estimates)).alias("median_estimate"),

@@ -150,6 +150,7 @@ class Commit:
     """Changes to a store that no reader sees yet. Each table may be changed once.
 
     Every change returns just the rows that it wrote, with the aggregates ``stats`` over them.
+    Different tables may be changed from different threads.
     """
 
     def __init__(self, store: Store, folder: str, manifest: dict[str, Any]) -> None:

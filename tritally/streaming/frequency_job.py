@@ -20,6 +20,7 @@ from tritally.sources.streams import StreamSource
 from tritally.storage.scratch import ScratchTable, materialize, scratch_scope
 from tritally.storage.store import Commit, Store
 from tritally.streaming.job import StreamJob, batch_bounds, require_batch_order
+from tritally.threads import side_by_side
 
 DEFAULT_THRESHOLD = 10_000_000
 # The top items are written out one by one only up to this K.
@@ -101,12 +102,16 @@ class ThresholdJob(StreamJob):
 
         admitted = counts.rows.where(is_admitted)
         bad = admitted.where("is_bad").withColumn("copy", F.explode(F.sequence(F.lit(1), "freq")))
-        commit.append("quarantine", bad.drop("item", "is_bad", "freq", "n_lines", "copy"))
+        bad_tokens = bad.drop("item", "is_bad", "freq", "n_lines", "copy")
         pooled = admitted.where(~F.col("is_bad")).select("batch_id", "item", "freq")
         n_kept = F.when(F.col("item").isNotNull(), F.col("freq"))
         sizes = pooled.withColumns({"n_items": F.col("freq"), "n_kept": n_kept})
-        commit.upsert("batch_sizes", sizes, _merge_sizes)
-        self.absorb(non_null_items(pooled), commit)
+        side_by_side(
+            rows.sparkSession,
+            lambda: self.absorb(non_null_items(pooled), commit),
+            lambda: commit.upsert("batch_sizes", sizes, _merge_sizes),
+            lambda: commit.append("quarantine", bad_tokens),
+        )
 
     def _count(self, tokens: DataFrame) -> ScratchTable:
         """All that the job needs of a micro-batch, from a single parse of its lines.
@@ -204,12 +209,17 @@ class FrequencyJob(ThresholdJob):
             "*",
             moments_from_cells(sketch).select(from_cells).scalar().alias(from_cells),
         )
-        with self.store.commit() as commit:
-            commit.replace("report", report)
+
+        def list_top_items() -> None:
             if k <= MAX_LISTED_ITEMS:
                 commit.replace("top_items", sketch.with_estimate(top_items(freqs.rows, k)))
             else:
                 commit.retire("top_items")
+
+        with self.store.commit() as commit:
+            side_by_side(
+                report.sparkSession, lambda: commit.replace("report", report), list_top_items
+            )
         return self.store
 
 
