@@ -43,6 +43,8 @@ _TOP_MAGNITUDE = 31
 _COMMON_IN_SLICE = 8
 # So many of those are broadcast. Any other has less than its share of them, plus 8 for each slice.
 _MAX_HOT_SHINGLES = 100_000
+# A prime and its golden section. Multiplying by them scatters ids that come in even steps.
+_ID_MODULUS, _ID_MULTIPLIER = 2**31 - 1, 1_327_217_885
 
 _PROFILE = "n_shingles long, digest binary, common array<long>, common_counts array<long>"
 _POSTINGS = "bucket int, set_ids array<long>, counts array<int>, shingles binary"
@@ -98,6 +100,11 @@ def _hot_shingles(profiles: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return hottest["common"].to_numpy(), hottest["count"].to_numpy()
 
 
+def _scattered(set_ids: Column | np.ndarray) -> Column | np.ndarray:
+    """A non-negative hash on which Spark and NumPy agree, though their remainders differ."""
+    return (set_ids % _ID_MODULUS + _ID_MODULUS) * _ID_MULTIPLIER % _ID_MODULUS
+
+
 def _postings(
     sets: Ragged, set_ids: np.ndarray, routes: np.ndarray, n_buckets: int
 ) -> pa.RecordBatch:
@@ -163,6 +170,9 @@ class ShingledCorpus:
     ``sets`` has one row per distinct, non-empty set: its ``digest``, a ``set_id``, its
     ``n_shingles``, the ``n_rows`` that have it, the ``first_id`` among these, and as ``example``
     the :func:`row_key` of that first row.
+
+    A set that only one row has goes by that row's ``doc_id``, if this is unique and not negative.
+    All other sets are numbered, below zero.
     """
 
     docs: DataFrame
@@ -175,17 +185,21 @@ class ShingledCorpus:
         profile = map_texts(docs.sparkSession, lambda texts: _profiles(texts, width), _PROFILE)
         rows = docs.select(F.col("doc_id").cast("long"), *row_key(), profile.alias("profile"))
         profiles = materialize(rows.select("doc_id", *ROW_KEY, "profile.*"))
+        worded = profiles.rows.where(F.col("n_shingles") > 0).drop("common", "common_counts")
+        shared_ids = materialize(worded.groupBy("lookup_id").count().where(F.col("count") > 1))
+        has_own_id = F.col("count").isNull() & (F.col("lookup_id") >= 0)
         precedence = F.struct(F.col("doc_id").isNull(), *ROW_KEY)
-        # The ids are stored with the sets, so that every later scan sees the same ones.
+        # The numbers are stored with the sets, so that every later scan sees the same ones.
         sets = materialize(
-            profiles.rows.where(F.col("n_shingles") > 0)
+            look_up(worded, shared_ids, ["lookup_id"], "left")
             .groupBy("digest", "n_shingles")
             .agg(
                 F.count("*").alias("n_rows"),
                 F.min("doc_id").alias("first_id"),
                 F.min_by(F.struct(*ROW_KEY), precedence).alias("example"),
+                F.when((F.count("*") == 1) & F.every(has_own_id), F.min("doc_id")).alias("set_id"),
             )
-            .withColumn("set_id", F.monotonically_increasing_id()),
+            .withColumn("set_id", F.coalesce("set_id", -1 - F.monotonically_increasing_id())),
             n_shingles=total("n_shingles"),
         )
         return cls(docs, width, profiles, sets)
@@ -199,8 +213,7 @@ class ShingledCorpus:
         to their sets, packed alike.
         """
         width = self.width
-        # An odd number deals out the set ids evenly, which come in runs from multiples of 2 ** 33.
-        n_buckets = math.ceil(self.sets.stats["n_shingles"] / bucket_shingles) | 1
+        n_buckets = max(math.ceil(self.sets.stats["n_shingles"] / bucket_shingles), 1)
         hot = self.docs.sparkSession.sparkContext.broadcast(_hot_shingles(self.profiles.rows))
 
         def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -208,13 +221,14 @@ class ShingledCorpus:
                 sets, set_ids = shingle_sets(rows["text"], width), rows["set_id"].to_numpy()
                 hot_at, _ = _positions_in(hot.value[0], sets.values)
                 routes = sets.values.copy()
-                routes[hot_at] = set_ids[sets.row_numbers[hot_at]]
+                routes[hot_at] = _scattered(set_ids)[sets.row_numbers[hot_at]]
                 yield _postings(sets, set_ids, routes, n_buckets)
 
         def count(postings: pa.Table) -> pa.Table:
             parts, set_ids = _unpacked(postings)
             tokens = _recurring_tokens(parts, *hot.value)
-            return pa.table(_postings(tokens, set_ids, set_ids[tokens.row_numbers], n_buckets))
+            routes = _scattered(set_ids)[tokens.row_numbers]
+            return pa.table(_postings(tokens, set_ids, routes, n_buckets))
 
         def gather(sets: pa.Table, postings: pa.Table) -> pa.Table:
             return _gathered(sets.select(["set_id", "size"]), postings, min_share)
@@ -223,17 +237,30 @@ class ShingledCorpus:
         n_tasks = min(n_buckets, settings.shuffle_partitions(self.docs.sparkSession))
         posted = self._examples().mapInArrow(post, _POSTINGS).repartitionById(n_tasks, "bucket")
         counted = posted.groupBy("bucket").applyInArrow(count, _POSTINGS)
-        home = (F.col("set_id") % n_buckets).cast("int").alias("bucket")
+        home = (_scattered(F.col("set_id")) % n_buckets).cast("int").alias("bucket")
         sizes = self.sets.rows.select(home, "set_id", F.col("n_shingles").alias("size"))
         both = sizes.groupBy("bucket").cogroup(counted.groupBy("bucket"))
         return both.applyInArrow(gather, "set_id long, size long, tokens array<long>")
 
     def _examples(self) -> DataFrame:
-        """``set_id, text``, once for each set."""
-        texts, wanted = self.docs.select(*row_key(), "text"), ["example.*", "set_id", "n_rows"]
-        hot_keys = HotKeys(self.profiles.rows.select(*ROW_KEY))
-        found = look_up(texts, self.sets, ROW_KEY, columns=wanted, hot_keys=hot_keys)
-        # Only the example of a set with several rows can be a row that is repeated outright.
-        is_alone = F.col("n_rows") == 1
-        once = found.where(is_alone).union(found.where(~is_alone).dropDuplicates(["set_id"]))
-        return once.select("set_id", whole_text().alias("text"))
+        """``set_id, text``, once for each set, and the texts without words, which post nothing.
+
+        Only the rows of numbered sets are looked up. So what is broadcast grows with the copies in
+        a corpus rather than with its size, and no other text moves while the copies fit.
+        """
+        numbered = materialize(
+            self.sets.rows.where(F.col("set_id") < 0).select("digest", "example.*", "set_id"),
+            n_bytes=8 * F.count("*"),
+        )
+        profiles = self.profiles.rows.select(*ROW_KEY, "digest")
+        members = look_up(profiles, numbered, ["digest"], "left_semi", columns=["digest"])
+        member_keys = materialize(members.select(*ROW_KEY).distinct())
+
+        texts, hot = self.docs.select(*row_key(), "text"), HotKeys(profiles.select(*ROW_KEY))
+        alone = look_up(texts, member_keys, ROW_KEY, "left_anti", hot_keys=hot)
+        firsts = look_up(texts, numbered, ROW_KEY, columns=[*ROW_KEY, "set_id"], hot_keys=hot)
+        return (
+            alone.withColumn("set_id", F.col("lookup_id"))
+            .unionByName(firsts.dropDuplicates(["set_id"]))
+            .select("set_id", whole_text().alias("text"))
+        )
