@@ -86,6 +86,14 @@ def test_a_long_chain_is_labeled_in_few_steps(spark, monkeypatch):
     assert step.call_count <= 12
 
 
+def test_pointers_that_stand_still_are_followed_only_once(spark, monkeypatch):
+    follow = Mock(wraps=components._follow)
+    monkeypatch.setattr(components, "_follow", follow)
+    labels = components.component_labels(edge_frame(spark, [(n, -n) for n in range(1, 50)]))
+    assert_rows(labels.groupBy("label").count().select("count"), [(2,)] * 49)
+    assert follow.call_count == 1
+
+
 def test_triangles_that_share_only_a_vertex_are_separate_communities(spark):
     graph = Graph.from_edges(edge_frame(spark, graphs.TRIANGLE + graphs.clique([1, 4, 5, 6])))
     assert_rows(components.community_summary(graph), [(1, 2, 1, 3, 3), (1, 4, 4, 6, 4)])

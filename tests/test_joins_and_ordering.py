@@ -75,6 +75,14 @@ def test_only_keys_beyond_a_share_of_a_partition_are_hot(spark):
     assert [key for key, _ in rows_of(HotKeys(skewed).table)] == [-1]
 
 
+def test_keys_are_not_searched_if_a_bound_rules_hot_ones_out(spark):
+    min_rows = settings.min_hot_key_rows(spark)
+    unreadable = spark.range(9).select(F.raise_error("scanned").cast("long").alias("key"))
+    assert HotKeys(unreadable, largest=min_rows - 1).table is None
+    one_key = spark.range(10 * min_rows).select(F.lit(7).alias("key"))
+    assert [key for key, _ in rows_of(HotKeys(one_key, largest=10 * min_rows).table)] == [7]
+
+
 @pytest.mark.parametrize("sharded", [True, False])
 def test_running_sums_and_maxima_carry_over_shards_but_not_groups(spark, sharded):
     values = {group: [(n * 37 + group) % 11 for n in range(30)] for group in (1, 2)}

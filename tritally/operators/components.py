@@ -18,15 +18,19 @@ def _choose_leaders(edges: DataFrame) -> ScratchTable:
     """Give each ``vertex`` the ``label`` of a leader that a short path joins it to.
 
     Each vertex points to whoever hashes lowest among it and its neighbors, and the pointers are
-    then followed. In hashed order their paths are short even where ids rise along a chain.
+    then followed while they move. In hashed order, even a chain of rising ids has short paths.
     """
     lower_end = F.when(F.xxhash64("u") <= F.xxhash64("v"), F.col("u")).otherwise(F.col("v"))
     offers = edges.withColumn("label", lower_end).select(each_end(), "label")
     lowest = F.min_by("label", F.xxhash64("label")).alias("label")
     slot = ScratchSlot()
-    leaders = slot.fill(offers.groupBy("vertex").agg(lowest))
+    checksum = F.bit_xor(F.xxhash64("vertex", "label"))
+    leaders = slot.fill(offers.groupBy("vertex").agg(lowest), checksum=checksum)
     for _ in range(_POINTER_DOUBLINGS):
-        leaders = slot.fill(_follow(leaders.rows, leaders.rows, leaders.n_rows))
+        before = leaders.stats["checksum"]
+        leaders = slot.fill(_follow(leaders.rows, leaders.rows, leaders.n_rows), checksum=checksum)
+        if leaders.stats["checksum"] == before:
+            break
     return leaders
 
 

@@ -25,10 +25,12 @@ class HotKeys:
 
     A hot key has more than ``1 / (4 * partitions)`` of the sampled rows. So there are fewer than
     ``4 * partitions`` of them whatever the size of the input, and they can always be broadcast.
+    The search is spared if a known bound on the rows of the ``largest`` key rules them out.
     """
 
-    def __init__(self, keys: DataFrame | None) -> None:
+    def __init__(self, keys: DataFrame | None, largest: float = math.inf) -> None:
         self._keys = keys
+        self._largest = largest
 
     @cached_property
     def table(self) -> DataFrame | None:
@@ -37,6 +39,8 @@ class HotKeys:
             return None
         spark = self._keys.sparkSession
         min_rows = settings.min_hot_key_rows(spark)
+        if self._largest < min_rows:
+            return None
         fraction = min(1.0, _SAMPLE_HITS / min_rows)
         sample = self._keys.sample(fraction, seed=0).groupBy(*self._keys.columns).count()
         # Both sides of a join must see the very same sample, so it is stored.
