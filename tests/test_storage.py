@@ -11,7 +11,7 @@ from tests.helpers import assert_rows, item_frame, session_settings
 from tritally.operators.frequencies import as_counts, merge_counts
 from tritally.settings import CHECKPOINT_DIR
 from tritally.storage import store as store_module
-from tritally.storage.scratch import materialize, scratch_path, scratch_scope
+from tritally.storage.scratch import ScratchSlot, materialize, scratch_path, scratch_scope
 from tritally.storage.store import SettingsMismatch, Store, save_table
 
 
@@ -137,3 +137,18 @@ def test_a_scope_discards_only_the_tables_made_inside_it(spark):
         assert inside[0].exists()
     assert outside[0].exists()
     assert not inside[0].exists()
+
+
+def test_a_step_leaves_nothing_but_its_result_in_a_slot(spark):
+    slot, used = ScratchSlot(), []
+
+    def step():
+        used.extend(files_of(between := materialize(first.rows.union(first.rows))))
+        return between.rows
+
+    with scratch_scope():
+        used.extend(files_of(first := slot.fill(item_frame(spark, [1]))))
+        kept = files_of(second := slot.fill_by(step))
+        assert_rows(second.rows, [(1,), (1,)])
+        assert not any(file.exists() for file in used)
+    assert not kept[0].exists()

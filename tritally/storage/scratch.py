@@ -9,7 +9,7 @@ application ends.
 import functools
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
@@ -62,10 +62,14 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 def materialize(rows: DataFrame, **stats: Column) -> ScratchTable:
     """Compute ``rows`` now and keep them as a scratch table, with the aggregates ``stats``."""
-    spark = rows.sparkSession
-    path = scratch_path(spark, "table")
-    written = write_table(rows, path, **stats)
-    table = ScratchTable(written.rows, written.n_rows, written.stats, Location(spark, path))
+    path = scratch_path(rows.sparkSession, "table")
+    return _in_scope(write_table(rows, path, **stats), path)
+
+
+def _in_scope(written: WrittenTable, path: str) -> ScratchTable:
+    """Hand a table that was just written to a scratch ``path`` over to the current scope."""
+    location = Location(written.rows.sparkSession, path)
+    table = ScratchTable(written.rows, written.n_rows, written.stats, location)
     if (made_in_scope := _scope.get()) is not None:
         made_in_scope.append(table)
     return table
@@ -79,10 +83,21 @@ class ScratchSlot:
 
     def fill(self, rows: DataFrame, **stats: Column) -> ScratchTable:
         """Materialize ``rows``, which may scan the table held so far, and then discard that one."""
-        previous, self._table = self._table, materialize(rows, **stats)
+        return self._hold(materialize(rows, **stats))
+
+    def fill_by(self, step: Callable[[], DataFrame]) -> ScratchTable:
+        """:meth:`fill` with what ``step`` returns, and discard the tables it made on the way."""
+        with scratch_scope():
+            rows = step()
+            path = scratch_path(rows.sparkSession, "table")
+            written = write_table(rows, path)
+        return self._hold(_in_scope(written, path))
+
+    def _hold(self, table: ScratchTable) -> ScratchTable:
+        previous, self._table = self._table, table
         if previous:
             previous.discard()
-        return self._table
+        return table
 
 
 @contextmanager
