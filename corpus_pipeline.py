@@ -8,13 +8,13 @@ To run it: ``spark-submit corpus_pipeline.py <folder of tables> <output folder>`
 """
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tritally.llm import bpe, exact_dedup, jaccard, mixing, queries
-from tritally.storage.scratch import scratch_path, scratch_scope
-from tritally.storage.tables import write_table
+from tritally.storage.scratch import ScratchSlot
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -74,11 +74,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents``. Each reads the Parquet output of the last."""
-    docs = queries.read(spark, sf_dir, "documents")
+    """Apply all stages to the table ``documents``. Each reads the Parquet output of the last.
+
+    That output is discarded once the next is complete, so at most two of them are ever stored.
+    """
+    docs, latest = queries.read(spark, sf_dir, "documents"), ScratchSlot()
     for _, stage in STAGES:
-        with scratch_scope():
-            docs = write_table(stage(spark, docs, sf_dir), scratch_path(spark, "stage")).rows
+        docs = latest.fill_by(partial(stage, spark, docs, sf_dir)).rows
     return docs
 
 
