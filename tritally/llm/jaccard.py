@@ -125,13 +125,13 @@ def _unsettled(entries: DataFrame, labels: ScratchTable, hot: HotKeys) -> Scratc
     return materialize(look_up(labelled, spanning, ["signature"], "left_semi", hot_keys=hot))
 
 
-def _with_overlaps(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def _with_overlaps(pairs: ScratchTable, sets: DataFrame) -> DataFrame:
     """Stored pairs ``u, v`` with the size and tokens of each end, and how many are ``common``."""
-    hot = HotKeys(pairs.select(each_end()))
+    joined, hot = pairs.rows, HotKeys(pairs.rows.select(each_end()), largest=pairs.n_rows)
     for end in ("u", "v"):
         of_end = sets.toDF(end, f"{end}_size", f"{end}_tokens")
-        pairs = salted_join(pairs, of_end, [end], hot_keys=hot)
-    return pairs.withColumn("common", F.size(F.array_intersect("u_tokens", "v_tokens")))
+        joined = salted_join(joined, of_end, [end], hot_keys=hot)
+    return joined.withColumn("common", F.size(F.array_intersect("u_tokens", "v_tokens")))
 
 
 def _verified(candidates: DataFrame, sets: DataFrame, similarity: Similarity) -> ScratchTable:
@@ -140,13 +140,13 @@ def _verified(candidates: DataFrame, sets: DataFrame, similarity: Similarity) ->
     if not pairs.n_rows:
         return pairs
     is_similar = similarity.surplus(F.col("common"), F.col("u_size") + F.col("v_size")) >= 0
-    return materialize(_with_overlaps(pairs.rows, sets).where(is_similar).select("u", "v"))
+    return materialize(_with_overlaps(pairs, sets).where(is_similar).select("u", "v"))
 
 
 def _against_leaders(entries: DataFrame, sets: DataFrame, **measure: Column) -> DataFrame:
     """Add a ``measure`` of the overlap between each entry's set and its leader, ``label``."""
     pairs = materialize(entries.select("set_id", "label").toDF("u", "v").distinct())
-    overlaps = _with_overlaps(pairs.rows, sets).withColumns(measure)
+    overlaps = _with_overlaps(pairs, sets).withColumns(measure)
     measured = materialize(overlaps.selectExpr("u AS set_id", "v AS label", *measure))
     return look_up(entries, measured, ["set_id", "label"], hot_keys=NO_HOT_KEYS)
 
