@@ -8,12 +8,14 @@ from unittest.mock import Mock
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.helpers import assert_rows
 from tests.llm.corpora import ODD_ROWS, corpus, edited, numbered, prose
+from tritally import settings
 from tritally.llm import jaccard
 from tritally.llm.jaccard import Similarity, drop_near_copies, find_near_copies
-from tritally.llm.shingles import HASH_BITS
+from tritally.llm.shingles import HASH_BITS, ShingledCorpus
 from tritally.llm.signatures import PrefixScheme
 
 
@@ -88,6 +90,16 @@ def test_chains_of_edits_and_shared_passages(spark):
     assert_rows(found, expected_components(rows))
 
 
+def test_every_bucket_of_sets_is_gathered_by_a_task_of_its_own(spark):
+    rows = numbered(f"{prose(1, 30)} {n}" for n in range(400))
+    shingled = ShingledCorpus.of(corpus(spark, rows), 5)
+    for n_buckets in (5, settings.shuffle_partitions(spark)):
+        per_bucket = shingled.sets.stats["n_shingles"] // n_buckets + 1
+        sets = shingled.shared_tokens(Fraction(4, 5), per_bucket)
+        loads = [count for _, count in sets.groupBy(F.spark_partition_id()).count().collect()]
+        assert (len(loads), sum(loads)) == (n_buckets, len(rows))
+
+
 @pytest.mark.usefixtures("shuffled_joins")
 def test_links_that_no_pivot_has_are_found(spark, monkeypatch):
     labelling = Mock(wraps=jaccard.label_components)

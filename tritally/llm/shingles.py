@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tritally import settings
@@ -158,6 +158,12 @@ def _gathered(sets: pa.Table, postings: pa.Table, min_share: Fraction) -> pa.Tab
     return sets.append_column("tokens", tokens.to_lists()).filter(is_enough)
 
 
+def _by_bucket(rows: DataFrame, n_buckets: int) -> GroupedData:
+    """Buckets are few and large, so they are dealt to the tasks in turn rather than by hash."""
+    n_tasks = min(n_buckets, settings.shuffle_partitions(rows.sparkSession))
+    return rows.repartitionById(n_tasks, "bucket").groupBy("bucket")
+
+
 def row_key() -> list[Column]:
     """What tells the rows of a corpus apart, even where ids are null or repeated."""
     return [lookup_id(), F.xxhash64("text").alias("text_hash")]
@@ -233,13 +239,11 @@ class ShingledCorpus:
         def gather(sets: pa.Table, postings: pa.Table) -> pa.Table:
             return _gathered(sets.select(["set_id", "size"]), postings, min_share)
 
-        # Buckets are few and large, so they are dealt to the tasks in turn rather than by hash.
-        n_tasks = min(n_buckets, settings.shuffle_partitions(self.docs.sparkSession))
-        posted = self._examples().mapInArrow(post, _POSTINGS).repartitionById(n_tasks, "bucket")
-        counted = posted.groupBy("bucket").applyInArrow(count, _POSTINGS)
+        posted = self._examples().mapInArrow(post, _POSTINGS)
+        counted = _by_bucket(posted, n_buckets).applyInArrow(count, _POSTINGS)
         home = (_scattered(F.col("set_id")) % n_buckets).cast("int").alias("bucket")
         sizes = self.sets.rows.select(home, "set_id", F.col("n_shingles").alias("size"))
-        both = sizes.groupBy("bucket").cogroup(counted.groupBy("bucket"))
+        both = _by_bucket(sizes, n_buckets).cogroup(_by_bucket(counted, n_buckets))
         return both.applyInArrow(gather, "set_id long, size long, tokens array<long>")
 
     def _examples(self) -> DataFrame:
