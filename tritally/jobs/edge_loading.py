@@ -12,6 +12,7 @@ from tritally.sources.edge_text import (
 )
 from tritally.storage.scratch import scratch_scope
 from tritally.storage.store import Store
+from tritally.threads import side_by_side
 
 
 @scratch_scope()
@@ -20,8 +21,11 @@ def load_edges(spark: SparkSession, source: EdgeInput, output_dir: str) -> Store
     checked = read_checked_lines(spark, source)
     store = Store(spark, output_dir)
     with store.commit() as commit:
-        commit.replace("edges", good_edges(checked))
-        commit.replace("quarantine", bad_lines(checked))
+        side_by_side(
+            spark,
+            lambda: commit.replace("edges", good_edges(checked)),
+            lambda: commit.replace("quarantine", bad_lines(checked)),
+        )
         commit.retire("verdicts")
     return store
 
