@@ -1,6 +1,8 @@
 """Small corpora. All texts are made up for the tests."""
 
+import hashlib
 import random
+import re
 from collections.abc import Iterable
 
 import pyarrow as pa
@@ -14,7 +16,8 @@ SCHEMA = "doc_id bigint, text string, lang string, source string"
 CLASHING_NAMES = (
     "answer bucket copies count decoded digest features found held_out is_new key label lang_pred "
     "lookup_id name origin place profile rank row sample score secrets set_id size target "
-    "text_hash token_ids weight"
+    "text_hash token_ids weight ahead best buckets checksum collapsed group kept_0 n_words removed "
+    "runs"
 ).split()
 
 
@@ -67,3 +70,11 @@ def numbered(texts: Iterable[str | None]) -> list[tuple]:
 
 def strings(texts: Iterable[str]) -> pa.Array:
     return pa.array(list(texts), pa.string())
+
+
+def words_of(text: str | None) -> list[str]:
+    return re.findall(r"[^\x20\x09-\x0D]+", text or "")
+
+
+def sha256(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()
