@@ -27,6 +27,14 @@ def run_offsets(*keys: np.ndarray) -> np.ndarray:
     return np.flatnonzero(starts_run)
 
 
+def covered(starts: np.ndarray, stops: np.ndarray, size: int) -> np.ndarray:
+    """For each of ``size`` positions, whether it lies in some ``range(start, stop)``."""
+    depth = np.zeros(size + 1, np.int32)
+    np.add.at(depth, starts, np.int32(1))
+    np.subtract.at(depth, stops, np.int32(1))
+    return np.cumsum(depth[:-1], dtype=np.int32) > 0
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """A bijection on unsigned 64-bit integers that mixes all bits: the SplitMix64 finalizer."""
     values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
@@ -129,6 +137,12 @@ def split_words(texts: pa.Array) -> tuple[Ragged, pa.Array]:
     return words if empty < 0 else words.where(words.values != empty), coded.dictionary
 
 
+def join_words(words: Ragged, vocabulary: pa.Array) -> pa.Array:
+    """The reverse of :func:`split_words`, with one space between words."""
+    offsets = pa.array(words.offsets, pa.int32())
+    return pc.binary_join(pa.ListArray.from_arrays(offsets, vocabulary.take(words.values)), " ")
+
+
 def ngram_hashes(words: Ragged, width: int) -> Ragged:
     """A hash of every ``width`` consecutive word hashes. A shorter row, unless empty, gives one."""
     padded_starts = words.offsets[:-1] + (width - 1) * np.arange(len(words))
