@@ -1,6 +1,5 @@
 """The ready-made corpus queries and the pipeline, on the sample tables."""
 
-import hashlib
 import zlib
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
@@ -20,11 +19,14 @@ from tests.helpers import (
     rows_of,
     session_settings,
 )
-from tests.llm.corpora import ODD_ROWS, corpus
+from tests.llm.corpora import ODD_ROWS, corpus, sha256, words_of
 from tests.llm.test_exact_dedup import expected_groups
+from tests.llm.test_importance import expected_ranks
 from tests.llm.test_jaccard import expected_components
 from tests.llm.test_mixing import assert_near_targets, cycled_weights
+from tests.llm.test_periodic_runs import expected_summary
 from tests.llm.test_secrets import base_spans
+from tests.llm.test_substring_dedup import expected_remains
 from tritally.llm import queries, queries_sql
 from tritally.llm.__main__ import main
 from tritally.llm.pieces import read_tokenizer
@@ -57,10 +59,6 @@ def documents(sample_data):
     return pq.read_table(f"{sample_data}/documents.parquet")
 
 
-def sha256(text):
-    return hashlib.sha256(text.encode()).hexdigest()
-
-
 def encoded(documents, tokenizer_name):
     library = Tokenizer.from_str(read_tokenizer(tokenizer_name))
     return library, {row[0]: library.encode(row[1] or "").ids for row in rows_of(documents)}
@@ -112,6 +110,22 @@ def test_sources_come_near_their_targets(outcome, documents):
     assert_near_targets(mixed.itertuples(), cycled_weights(set(mixed["source"])))
 
 
+def test_importance_ranks(outcome, documents, sample_data):
+    target = pq.read_table(f"{sample_data}/benchmark.parquet")["text"].to_pylist()
+    assert_rows(outcome(queries.importance_ranks), expected_ranks(rows_of(documents), target))
+
+
+def test_repeated_passages(outcome, documents):
+    remains = expected_remains(rows_of(documents))
+    expected = [(doc_id, n, n_removed, sha256(text)) for doc_id, text, n, n_removed, *_ in remains]
+    assert_rows(outcome(queries.repeated_passages), expected)
+
+
+def test_periodic_runs(outcome, documents):
+    expected = [expected_summary(row[0], words_of(row[1])) for row in rows_of(documents)]
+    assert_rows(outcome(queries.periodic_runs), expected)
+
+
 def test_unrelated_embeddings_all_stay(outcome, sample_data):
     ids = pq.read_table(f"{sample_data}/embeddings.parquet")["vec_id"].to_pylist()
     assert_rows(outcome(queries.embedding_near_duplicates), [(n, 0, n, True) for n in ids])

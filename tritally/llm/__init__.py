@@ -1,9 +1,9 @@
 """Operators that turn a raw text corpus into training data for language models.
 
 They filter (``quality``, ``toxicity``, ``language``, ``secrets``), deduplicate (``exact_dedup``,
-``jaccard``, ``embedding_dedup``), mix sources (``mixing``) and tokenize (``bpe``, ``token_files``).
-``queries`` applies each of them to a folder of tables. Nothing else in the library needs this
-package.
+``jaccard``, ``embedding_dedup``, ``substring_dedup``, ``periodic_runs``), select (``importance``,
+``mixing``) and tokenize (``bpe``, ``token_files``). ``queries`` applies each of them to a folder of
+tables. Nothing else in the library needs this package.
 
 A corpus is any DataFrame with an integer ``doc_id`` and a string ``text``. Unless an operator says
 otherwise, a null text counts as empty, texts of any length are read whole, an empty table gives an

@@ -1,18 +1,22 @@
 """Each operator applied, with fixed parameters, to a folder of Parquet tables.
 
 A query is a function of ``(spark, data_dir)``. The tables are ``documents`` (``doc_id, text, lang,
-source``), ``labels`` (``doc_id, quality, toxic``) and ``embeddings`` (``vec_id, embedding``).
-Bulky outputs, such as token ids, are returned as digests that can be compared between runs.
+source``), ``labels`` (``doc_id, quality, toxic``), ``embeddings`` (``vec_id, embedding``) and
+``benchmark`` (``text``). Bulky outputs, such as token ids, are returned as digests that can be
+compared between runs.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tritally.llm import bpe, exact_dedup, jaccard, mixing, secrets
+from tritally.functions.numeric import quotient
+from tritally.llm import bpe, exact_dedup, importance, jaccard, mixing, secrets
 from tritally.llm.embedding_dedup import EmbeddingIndex
 from tritally.llm.language import LanguageModel
+from tritally.llm.periodic_runs import find_runs, strongest_run
 from tritally.llm.quality import QualityModel
 from tritally.llm.sampling import in_fold
+from tritally.llm.substring_dedup import remove_repeats
 from tritally.llm.token_files import TokenFiles
 from tritally.llm.toxicity import ToxicityModel
 from tritally.sources.tables import table_path
@@ -133,14 +137,54 @@ def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return EmbeddingIndex(read(spark, data_dir, "embeddings")).near_duplicates()
 
 
+def importance_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weigh every text by how much its words resemble the benchmark's, and draw a tenth of them."""
+    docs, target = (read(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return importance.rank_documents(docs, target)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove every passage of 20 words that occurred before: counts, and a digest of the rest."""
+    cleaned = remove_repeats(read(spark, data_dir, "documents"))
+    digest = F.sha2("text", 256).alias("kept_sha256")
+    return cleaned.select("doc_id", "n_words", "n_removed", digest)
+
+
+def summarize_runs(docs: DataFrame) -> DataFrame:
+    """Per row, its periodic runs in brief: their number, the strongest of them, and two digests."""
+    lines = F.transform(
+        "runs", lambda x: F.format_string("%d,%d,%d\n", x["start"], x["length"], x["period"])
+    )
+    return (
+        find_runs(docs.select("doc_id", "text"))
+        .withColumn("best", strongest_run())
+        .select(
+            "doc_id",
+            F.size("runs").cast("long").alias("n_runs"),
+            "best.*",
+            quotient(1000 * F.col("best.length"), F.col("best.period")).alias("exponent_milli"),
+            F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+            F.sha2("collapsed", 256).alias("collapsed_sha256"),
+        )
+    )
+
+
+def periodic_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the stretches of 24 or more words that say the same thing at least three times."""
+    return summarize_runs(read(spark, data_dir, "documents"))
+
+
 QUERIES = (
     near_copy_components,
     exact_copies,
+    repeated_passages,
+    periodic_runs,
     embedding_near_duplicates,
     quality_scores,
     toxicity_scores,
     document_languages,
     secret_spans,
+    importance_ranks,
     source_mix,
     bpe_round_trip,
     token_file_round_trip,
