@@ -39,6 +39,14 @@ def clustering_coefficients(edges: Iterable[tuple]) -> list[float]:
     return [corners[x] / math.comb(degree, 2) for x, degree in degrees.items() if degree > 1]
 
 
+def suggestions(edges: Iterable[tuple], k: int) -> list[tuple[int, int, int, int]]:
+    around, found = neighbors(edges), []
+    for vertex, known in around.items():
+        ranked = sorted((-len(known & around[x]), x) for x in around.keys() - known - {vertex})
+        found += [(vertex, place, x, -n) for place, (n, x) in enumerate(ranked[:k], 1) if n]
+    return found
+
+
 def core(edges: Iterable[tuple], k: int) -> list[tuple[int, int]]:
     edges = simple(edges)
     while True:

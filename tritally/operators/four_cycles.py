@@ -1,20 +1,20 @@
-"""Exact counts of four-cycles, which show cohesion also where no triangle can occur.
+"""Four-cycles, which show cohesion also where no triangle can occur.
 
-Vertices are ranked by degree and then by id. A cycle is counted at its highest vertex and the one
-opposite: if ``n`` two-edge paths through lower vertices join these, they make ``n * (n - 1) / 2``
-cycles. No path leads through a hub between two of its lesser neighbors, so ``m`` edges give at most
-``2m * sqrt(2m)`` paths.
-
-See Chiba and Nishizeki, "Arboricity and subgraph listing algorithms", 1985.
+A cycle is counted at its highest vertex and the one opposite: if ``n`` low paths join these (see
+:mod:`tritally.operators.wedges`), they make ``n * (n - 1) / 2`` cycles.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tritally.functions.numeric import pair_count, total
-from tritally.operators.graph import Graph, is_inner, join_both_ends
-from tritally.operators.joins import skew_safe_join
-from tritally.storage.scratch import materialize
+from tritally.functions.hashing import Coloring
+from tritally.functions.numeric import array_median, pair_count, relative_error, total
+from tritally.operators.estimators import VertexColors
+from tritally.operators.graph import Graph
+from tritally.operators.joins import stack
+from tritally.operators.wedges import Wedges
 
 
 def count_four_cycles(graph: Graph) -> DataFrame:
@@ -22,23 +22,37 @@ def count_four_cycles(graph: Graph) -> DataFrame:
 
     A single graph always gives one row. Of several, those without a cycle may be missing.
     """
-    inner, n_inner = graph.degrees.rows.where(is_inner()), graph.degrees.stats["n_inner"]
-    u, v = (F.struct(F.col(f"{x}_degree").alias("degree"), F.col(x).alias("id")) for x in "uv")
-    both_ways = (F.struct(a.alias("center"), b.alias("end")) for a, b in ((u, v), (v, u)))
-    spokes = (
-        join_both_ends(graph.edges, inner, "degree", n_inner, graph.by)
-        .select(*graph.by, F.inline(F.array(*both_ways)))
-        .withColumn("middle", F.col("center.id"))
-    )
-    on = [*graph.by, "middle"]
-    upward = spokes.where(F.col("end") > F.col("center")).groupBy(*on)
-    tops = materialize(upward.agg(F.collect_list("end").alias("tops")), n=total(F.size("tops")))
     return (
-        skew_safe_join(spokes.drop("center"), tops.rows, on, table_rows=2 * tops.stats["n"])
-        .withColumn("top", F.explode("tops"))
-        .where(F.col("top") > F.col("end"))
-        .groupBy(*graph.by, F.col("top.id").alias("highest"), F.col("end.id").alias("opposite"))
+        Wedges(graph, inner_only=True)
+        .low()
+        .groupBy(*graph.by, "highest", "opposite")
         .count()
         .groupBy(*graph.by)
         .agg(total(pair_count("count")).alias("four_cycles"))
     )
+
+
+def four_cycle_estimates(graph: Graph, colorings: Sequence[Coloring]) -> DataFrame:
+    """Per ``run``, the ``estimate`` of ``colors ** 3`` times the one-colored cycles.
+
+    All rows repeat the ``median_estimate``, the exact ``four_cycles`` and the ``relative_error``
+    between these two, which is null without cycles.
+    """
+    graph.require_single()
+    one_colored = Graph(VertexColors(colorings).subgraphs(graph), ["subgraph"], whole=graph)
+
+    def cycles(run: int | None) -> Column:
+        return total(F.when(F.col("subgraph").eqNullSafe(run), F.col("four_cycles")))
+
+    estimates = F.array(*(cycles(run) * one.size**3 for run, one in enumerate(colorings)))
+    median = array_median("estimates")
+    return (
+        stack(count_four_cycles(one_colored), count_four_cycles(graph))
+        .agg(estimates.alias("estimates"), cycles(None).alias("four_cycles"))
+        .select(
+            F.posexplode("estimates").alias("run", "estimate"),
+            median.alias("median_estimate"),
+            "four_cycles",
+            relative_error("four_cycles", median).alias("relative_error"),
+        )
+    )

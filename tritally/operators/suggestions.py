@@ -1,24 +1,32 @@
 """For every vertex, the missing edges that would close the most triangles.
 
-Any two neighbors of a hub are candidates for each other, which makes too many pairs to write out.
-But a candidate that is met only through hubs is as good as the number of hubs shared. So vertices
-with the same hubs form a *class*, each class ranks such candidates once, and a vertex needs only
-the head of that ranking. Only the neighbors of ordinary vertices are paired. The result is exact.
+Any two neighbors of a vertex are candidates for each other, which makes too many pairs to write
+out. Call the neighbors that outrank a vertex by degree its *hubs*. Only paths whose middle is not a
+hub of both ends become rows; see :mod:`tritally.operators.wedges`.
 
-A hub has more than ``sqrt(2m)`` of the ``2m`` edge ends, so there are fewer hubs than that.
+Any other candidate is as good as the number of hubs shared. So vertices with the same hubs form a
+*class*, each class finds the classes closest to it (:mod:`tritally.operators.overlaps`), and a
+vertex needs only the head of that ranking. The result is exact, and all degrees are treated alike.
 """
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tritally.arguments import require_positive
 from tritally.functions.numeric import total
-from tritally.operators.graph import Graph, each_direction, join_both_ends, ordered_ends
-from tritally.operators.joins import NO_HOT_KEYS, pairs_within, skew_safe_join, stack
+from tritally.operators.graph import (
+    Graph,
+    each_direction,
+    join_both_ends,
+    join_by_edge,
+    ordered_ends,
+)
+from tritally.operators.joins import skew_safe_join, stack
 from tritally.operators.ordering import numbered, top_rows
-from tritally.storage.scratch import ScratchTable, materialize
+from tritally.operators.overlaps import best_overlaps
+from tritally.operators.wedges import Wedges
+from tritally.storage.scratch import materialize
+from tritally.threads import side_by_side
 
 
 def _leading(askers: DataFrame, ranking: DataFrame, n_ranked: int) -> DataFrame:
@@ -37,38 +45,31 @@ def _leading(askers: DataFrame, ranking: DataFrame, n_ranked: int) -> DataFrame:
     return met.where(F.col("position") < F.col("n_wanted")).drop(*on, "position", "n_wanted")
 
 
-def _best_through_hubs(followers: ScratchTable, k: int) -> DataFrame:
+def _best_through_hubs(followers: DataFrame, k: int) -> DataFrame:
     """Pairs ``u, v`` that hold, for each ``u``, the ``k`` strangers sharing most hubs with it."""
     # So many of a ranking suffice even if a vertex and all its neighbors come first.
-    n_wanted = F.col("degree") + k + 1
+    n_wanted = (F.col("degree") + k + 1).alias("n_wanted")
     classes = materialize(
-        followers.rows.groupBy("hubs").agg(
-            F.min("vertex").alias("class"),
-            F.count("*").alias("size"),
-            F.max(n_wanted).alias("n_wanted"),
+        followers.groupBy(F.col("hubs").alias("items")).agg(
+            F.min("vertex").alias("set_id"), F.max(n_wanted).alias("n_wanted")
         ),
-        n_values=total(F.size("hubs")),
+        n_items=total(F.size("items")),
     )
-    names, n_values = classes.rows.select("hubs", "class"), classes.stats["n_values"]
-    named = skew_safe_join(followers.rows, names, ["hubs"], table_rows=n_values).drop("hubs")
-    members = materialize(numbered(named, ["class"], ["vertex"]))
-
-    profile = F.struct("class", "size", "n_wanted").alias("profile")
-    by_hub = classes.rows.select(F.explode("hubs").alias("hub"), "class", profile)
-    shared = pairs_within(by_hub, ["hub"], "class").groupBy("profile", "other_profile").count()
-    overlaps = stack(
-        shared.toDF("u", "v", "count").select(each_direction(), "count"),
-        classes.rows.select(profile, profile, F.size("hubs")).toDF("vertex", "neighbor", "count"),
-    ).select(
-        F.col("vertex.class").alias("asking_class"),
-        F.col("neighbor.class").alias("class"),
-        F.least("vertex.n_wanted", "neighbor.size").alias("n_wanted"),
-        "count",
+    names = classes.rows.select("items", "set_id").toDF("hubs", "class")
+    named = skew_safe_join(followers, names, ["hubs"], table_rows=classes.stats["n_items"])
+    members, overlaps = side_by_side(
+        followers.sparkSession,
+        lambda: materialize(numbered(named.drop("hubs"), ["class"], ["vertex"])),
+        lambda: materialize(best_overlaps(classes)),
     )
-    offers = _leading(overlaps, members.rows.drop("degree"), members.n_rows)
-    offers = offers.select("asking_class", "vertex", "count").toDF("class", "v", "count")
-    ranking = materialize(numbered(offers, ["class"], [F.desc("count"), "v"]).drop("count"))
-    askers = members.rows.select(F.col("vertex").alias("u"), "class", n_wanted.alias("n_wanted"))
+
+    # A class goes by its smallest vertex, so the best vertices lie in as many best classes.
+    demands = classes.rows.drop("items")
+    asked = skew_safe_join(overlaps.rows, demands, ["set_id"], table_rows=classes.n_rows)
+    offers = _leading(asked.withColumnRenamed("other_id", "class"), members.rows, members.n_rows)
+    offers = offers.select("set_id", "vertex", "overlap").toDF("class", "v", "overlap")
+    ranking = materialize(numbered(offers, ["class"], [F.desc("overlap"), "v"]).drop("overlap"))
+    askers = members.rows.select(F.col("vertex").alias("u"), "class", n_wanted)
     return _leading(askers, ranking.rows, ranking.n_rows)
 
 
@@ -79,31 +80,15 @@ def closing_suggestions(graph: Graph, k: int) -> DataFrame:
     """
     graph.require_single()
     require_positive(k=k)
-    degrees = graph.degrees
-    bound = math.isqrt(2 * graph.n_edges)
-    is_hub = F.col("degree") > bound
-    hubs = degrees.rows.where(is_hub).select(F.col("vertex").alias("neighbor"), is_hub.alias("hub"))
-    spokes = graph.edges.select(each_direction())
-    spokes = skew_safe_join(spokes, hubs, ["neighbor"], "left", table_rows=bound)
-    followers = materialize(
-        spokes.where("hub")
-        .groupBy("vertex")
-        .agg(F.sort_array(F.collect_list("neighbor")).alias("hubs"))
-        .join(degrees.rows, "vertex"),
-        n_values=total(F.size("hubs")),
-    )
-
-    ordinary = spokes.where(F.col("hub").isNull()).drop("hub")
-    wedges = pairs_within(ordinary, ["neighbor"], "vertex")["vertex", "other_vertex"].toDF("u", "v")
-    met = stack(wedges.withColumn("wedges", F.lit(1)), _best_through_hubs(followers, k))
+    wedges = Wedges(graph)
+    followers = wedges.higher.rows.selectExpr("middle AS vertex", "degree", "tops.id AS hubs")
+    low = wedges.low().toDF("u", "v").withColumn("wedges", F.lit(1))
+    met = stack(low, _best_through_hubs(followers, k))
     pairs = ordered_ends(met, ["wedges"]).groupBy("u", "v").agg(total("wedges").alias("wedges"))
-    strangers = skew_safe_join(
-        pairs, graph.edges, ["u", "v"], "left_anti", table_rows=graph.n_edges, hot_keys=NO_HOT_KEYS
-    )
-    scored = join_both_ends(
-        strangers, followers.rows, "hubs", followers.stats["n_values"], how="left", hubs=graph.hubs
-    )
+    strangers = materialize(join_by_edge(pairs, graph.edges, graph.n_edges, "left_anti"))
+    scored = join_both_ends(strangers.rows, followers, "hubs", graph.n_edges, how="left")
     through_hubs = F.coalesce(F.array_size(F.array_intersect("u_hubs", "v_hubs")), F.lit(0))
-    candidates = scored.select(each_direction(), (F.col("wedges") + through_hubs).alias("common"))
+    common = scored.withColumn("common", F.col("wedges") + through_hubs)
+    candidates = common.select(each_direction(), "common")
     best = top_rows(candidates, k, measure="common", tie_breaker="neighbor", by=["vertex"])
     return best.selectExpr("vertex", "place", "neighbor AS candidate", "common AS common_neighbors")
