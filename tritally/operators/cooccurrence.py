@@ -1,195 +1,109 @@
 """Triangles of the graph that joins every two vertices which share a basket.
 
-A basket is a clique, and a single one of a million vertices has 5e11 edges. Two reductions, both
-exact and applied to any input, keep such edges from being written out:
-
-- Vertices that lie in the same baskets are interchangeable. They become one *class*, whose
-  triangles are weighted by its size.
-- The largest basket is never paired. Its own triangles follow from its size, and those with two
-  corners in it from the number of neighbors that each other class has there.
-
-The remaining triangles are found in the graph of classes like those of any other graph.
+A basket is a clique, and a single one of a million vertices has 5e11 edges. So baskets from some
+size up stay implicit (:mod:`tritally.operators.implicit_cliques`), any number of them, and only the
+others are written out as edges. That size is chosen from the data to leave the fewest pairs. The
+counts are exact whichever it is.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tritally.functions.hashing import Coloring
-from tritally.functions.numeric import array_median, quotient, total, wide_product
+from tritally.functions.numeric import array_median, total
 from tritally.operators.coloring import share_a_color
-from tritally.operators.graph import Graph, join_both_ends, simple_edges
+from tritally.operators.graph import Graph
+from tritally.operators.implicit_cliques import ImplicitCliques
 from tritally.operators.joins import pairs_within, skew_safe_join, stack
 from tritally.operators.triangles import list_triangles
 from tritally.storage.scratch import ScratchTable, materialize
 from tritally.threads import side_by_side
 
-_CORNERS = ("u", "v", "w")
-
-
-def _colors(vertex: str, colorings: Sequence[Coloring]) -> list[Column]:
-    """A vertex's color in each layer. A pair ``layer, color`` is called a shade.
-
-    Layer 0 is the whole graph, in one color. Layer ``r`` is the graph under coloring ``r``, in
-    which only vertices of one shade make a triangle.
-    """
-    return [F.lit(0).cast("long"), *(coloring(vertex) for coloring in colorings)]
-
-
-def _sizes(corner: str, colorings: Sequence[Coloring]) -> Column:
-    """The joined ``<corner>_sizes`` of a class, or else those of the one vertex that it is."""
-    colors = enumerate(_colors(corner, colorings))
-    shades = F.array(*(F.struct(F.lit(n).alias("layer"), x.alias("color")) for n, x in colors))
-    ones = F.array_repeat(F.lit(1), len(colorings) + 1)
-    return F.coalesce(f"{corner}_sizes", F.map_from_arrays(shades, ones))
+# A basket with fewer lines is paired within a single row.
+_LARGE_BASKET = 32
+# A pair of classes costs about as much as this many pairs of vertices.
+_CLASS_PAIR_COST = 8
 
 
-def _is_in_clique() -> Column:
-    """False for a class that is a lone vertex, whose edges are all in the graph of classes."""
-    return F.col("in_largest") | (F.col("size") > 1)
+def _pairs_in_rows(lines: DataFrame) -> DataFrame:
+    baskets = lines.groupBy("clique").agg(F.collect_set("vertex").alias("vertices"))
+    firsts = baskets.select("vertices", F.posexplode("vertices").alias("position", "u"))
+    return firsts.select("u", F.explode(F.slice("vertices", 1, F.col("position"))).alias("v"))
 
 
-def _classes(members: DataFrame, is_largest: Column, colorings: Sequence[Coloring]) -> ScratchTable:
-    """Each class under its smallest ``vertex``, with its ``size`` and its ``sizes`` by shade.
+def _cheapest_cut(members: ScratchTable, n_lines: int) -> float:
+    """The power of two from which baskets are best left implicit, or infinity for none.
 
-    A vertex's baskets are known by a 128-bit fingerprint, so they are never gathered in a list.
+    An explicit basket costs its pairs of vertices, and an implicit one its pairs of classes. Each
+    further implicit basket splits classes, so these are counted for every cut, in one pass.
+    Classifying the vertices costs about as much as one such pair for each line.
     """
-    halves = (F.bit_xor(F.xxhash64(F.lit(half), "basket")).alias(half) for half in ("high", "low"))
-    palettes = [1, *(coloring.size for coloring in colorings)]
-    entries = ", ".join(
-        f"named_struct('layer', {layer}, 'color', {color}L), count_if(color_{layer} = {color})"
-        for layer, n_colors in enumerate(palettes)
-        for color in range(n_colors)
-    )
-    classes = (
-        members.groupBy("vertex")
-        .agg(*halves, F.bool_or(is_largest).alias("in_largest"))
-        .withColumns({f"color_{n}": x for n, x in enumerate(_colors("vertex", colorings))})
-        .groupBy("high", "low", "in_largest")
-        .agg(
-            F.min("vertex").alias("vertex"),
-            F.count("*").alias("size"),
-            F.expr(f"map({entries})").alias("sizes"),
-        )
-    )
-    values_per_map = 3 * sum(palettes)
-    return materialize(
-        classes.drop("high", "low").withColumn("sizes", F.when(_is_in_clique(), F.col("sizes"))),
-        n_values=values_per_map * F.count("sizes"),
-        n_merged_values=values_per_map * F.count_if(F.col("size") > 1),
+    size, cuts = F.col("size"), [1 << bits - 1 for bits in members.stats["size_bits"]]
+    classes = members.rows.groupBy("vertex").agg(
+        *(F.bit_xor(F.when(size >= cut, F.xxhash64("clique"))).alias(f"at_{cut}") for cut in cuts)
     )
-
-
-def _within_cliques(classes: DataFrame) -> DataFrame:
-    """Per ``layer``, the edges and triangles inside the largest basket or inside a class."""
-    pairs = wide_product("n", F.col("n") - 1)
-    return (
-        classes.select("in_largest", "vertex", F.explode("sizes").alias("shade", "n"))
-        .groupBy(F.when(~F.col("in_largest"), F.col("vertex")), "shade")
-        .agg(F.sum("n").alias("n"))
-        .select(
-            "shade.layer",
-            quotient(pairs, 2).alias("n_edges"),
-            quotient(pairs * (F.col("n") - 2), 6).alias("triangles"),
-        )
+    baskets = (
+        skew_safe_join(members.rows, classes, ["vertex"], table_rows=members.n_rows)
+        .groupBy("clique", "size")
+        .agg(*(F.approx_count_distinct(name, 0.2).alias(name) for name in classes.columns[1:]))
     )
+    implicit = (F.when(size >= cut, _CLASS_PAIR_COST * F.col(f"at_{cut}") ** 2) for cut in cuts)
+    costs = (F.sum(cost.otherwise(size**2)) + _CLASS_PAIR_COST * n_lines for cost in implicit)
+    return min(zip(baskets.agg(*costs, F.sum(size**2)).first(), [*cuts, math.inf], strict=True))[1]
 
 
-def _between_cliques(
-    graph: Graph, classes: ScratchTable, colorings: Sequence[Coloring]
-) -> DataFrame:
-    """Per ``layer``, the triangles on two of those cliques, and their edges beyond ``graph``."""
-    described = classes.rows.where(_is_in_clique()).selectExpr("vertex", "struct(*) AS class")
-    joined = join_both_ends(
-        graph.edges.where("at_clique"), described, "class", classes.stats["n_values"], how="left"
-    )
-
-    def class_at(end: str) -> Column:
-        in_largest = F.col(f"{end}_class.in_largest").eqNullSafe(True).alias("in_largest")
-        sizes = _sizes(end, colorings).alias("sizes")
-        return F.struct(F.col(end).alias("vertex"), in_largest, sizes).alias(f"{end}_class")
+def _split(lines: DataFrame, cut: float | None) -> tuple[Graph, DataFrame | None]:
+    """The graph of the baskets below the ``cut``, and the members of the others, if any."""
+    size = F.col("size")
+    sizes = lines.groupBy("clique").agg(F.count("*").alias("size"))
+    large = materialize(sizes.where(size >= min(cut or math.inf, _LARGE_BASKET)))
+    if not large.n_rows:
+        return Graph.from_edges(_pairs_in_rows(lines)), None
 
-    edges = joined.withColumns({f"{end}_sizes": F.col(f"{end}_class.sizes") for end in "uv"})
-    near, far = (
-        F.when(F.col("u_class.in_largest"), F.col(swapped)).otherwise(F.col(straight))
-        for swapped, straight in (("v_class", "u_class"), ("u_class", "v_class"))
-    )
-    of_same_shade = F.try_element_at("far.sizes", "key")
-    pairs = wide_product("n_near", "n_far")
-    return (
-        edges.select(class_at("u"), class_at("v"))
-        .select(near["vertex"].alias("near"), far.alias("far"), F.explode(near["sizes"]))
-        .groupBy(
-            "near",
-            F.when(~F.col("far.in_largest"), F.col("far.vertex")),
-            F.col("key").alias("shade"),
-            F.col("value").alias("n_near"),
-        )
-        .agg(F.sum(of_same_shade).alias("n_far"), F.count("*").alias("links"))
-        .select(
-            "shade.layer",
-            (pairs - F.col("links")).cast("long").alias("n_edges"),
-            quotient(pairs * (F.col("n_near") + F.col("n_far") - 2), 2).alias("triangles"),
-        )
-    )
+    sized = skew_safe_join(lines, large.rows, ["clique"], "left", table_rows=large.n_rows)
+    members = materialize(sized.dropna().distinct(), size_bits=F.collect_set(F.length(F.bin(size))))
+    cut = cut or _cheapest_cut(members, lines.count())
+    paired = pairs_within(members.rows.where(size < cut).drop("size"), ["clique"], "vertex", cut)
+    pairs = paired.select("vertex", "other_vertex").toDF("u", "v")
+    graph = Graph.from_edges(stack(_pairs_in_rows(sized.where(size.isNull())), pairs))
+    return graph, None if cut == math.inf else members.rows.where(size >= cut)
 
 
-def _across_classes(
-    graph: Graph, classes: ScratchTable, colorings: Sequence[Coloring]
-) -> DataFrame:
-    """Per ``layer``, the triangles on three classes, at most one of them in the largest basket."""
-
-    def of_single_vertices(triangles: DataFrame) -> DataFrame:
-        one_colored = (F.count_if(share_a_color(coloring, *_CORNERS)) for coloring in colorings)
-        counts = triangles.agg(F.array(F.count("*"), *one_colored).alias("by_layer"))
-        return counts.select(F.posexplode("by_layer").alias("layer", "triangles"))
-
-    found, n_values = list_triangles(graph), classes.stats["n_merged_values"]
-    if not n_values:
-        return of_single_vertices(found)
-    merged, hubs = classes.rows.where(F.col("size") > 1).select("vertex", "sizes"), graph.hubs
-    for corner in _CORNERS:
-        table = merged.toDF(corner, f"{corner}_sizes")
-        found = skew_safe_join(found, table, [corner], "left", table_rows=n_values, hot_keys=hubs)
-    is_weighted = F.coalesce(*(f"{corner}_sizes" for corner in _CORNERS)).isNotNull()
-    v_size, w_size = (F.try_element_at(corner, "key") for corner in _CORNERS[1:])
-    sizes = (_sizes(corner, colorings).alias(corner) for corner in _CORNERS)
-    by_shade = found.where(is_weighted).select(*sizes).select("*", F.explode("u"))
-    weighted = by_shade.select("key.layer", (F.col("value") * v_size * w_size).alias("triangles"))
-    return stack(of_single_vertices(found.where(~is_weighted)), weighted)
+def _explicit_counts(graph: Graph, colorings: Sequence[Coloring]) -> DataFrame:
+    """The ``triangles`` of a graph in layer 0, and its one-colored ones in the further layers."""
+    one_colored = (F.count_if(share_a_color(coloring, *"uvw")) for coloring in colorings)
+    counts = list_triangles(graph).agg(F.array(F.count("*"), *one_colored).alias("by_layer"))
+    layers = counts.select(F.posexplode("by_layer").alias("layer", "triangles"))
+    return layers.withColumn("n_edges", F.when(F.col("layer") == 0, graph.n_edges))
 
 
 def count_cooccurrence_triangles(
-    lines: DataFrame, basket: str, vertex: str, colorings: Sequence[Coloring]
+    lines: DataFrame,
+    basket: str,
+    vertex: str,
+    colorings: Sequence[Coloring],
+    implicit_from: int | None = None,
 ) -> DataFrame:
     """One row with the graph's ``n_edges``, exact ``triangles`` and color ``median_estimate``.
 
-    ``lines`` says which ``vertex`` lies in which ``basket``; repeats and nulls are ignored.
+    ``lines`` says which ``vertex`` lies in which ``basket``; repeats and nulls are ignored. They
+    are scanned several times. ``implicit_from`` fixes the number of lines from which a basket stays
+    implicit, instead of having it chosen.
     """
-    named = lines.select(F.col(basket).alias("basket"), F.col(vertex).cast("long").alias("vertex"))
-    members = materialize(named.dropna().distinct()).rows
-    baskets = members.groupBy("basket").count()
-    largest, n_largest = baskets.agg(F.max_by("basket", "count"), F.max("count")).first()
-    is_largest = F.col("basket") == F.lit(largest)
-    classes = _classes(members, is_largest, colorings)
-
-    leaders = classes.rows.select("vertex", "in_largest", _is_in_clique().alias("in_clique"))
-    listed = skew_safe_join(members, leaders, ["vertex"], table_rows=classes.n_rows)
-    pairs = pairs_within(listed.where(~is_largest), ["basket"], "vertex", largest=n_largest or 0)
-    links = pairs.where(~(F.col("in_largest") & F.col("other_in_largest")))
-    at_clique = F.col("in_clique") | F.col("other_in_clique")
-    edges = links.select("vertex", "other_vertex", at_clique).toDF("u", "v", "at_clique")
-    graph = Graph.from_simple_edges(simple_edges(edges, ["at_clique"]))
-
-    def on_cliques() -> DataFrame:
-        terms = stack(_within_cliques(classes.rows), _between_cliques(graph, classes, colorings))
-        sums = (F.sum(measure).alias(measure) for measure in ("n_edges", "triangles"))
-        return materialize(terms.groupBy("layer").agg(*sums)).rows
-
-    counts = side_by_side(
-        lines.sparkSession, lambda: _across_classes(graph, classes, colorings), on_cliques
-    )
+    named = lines.select(F.col(basket).alias("clique"), F.col(vertex).cast("long").alias("vertex"))
+    graph, members = _split(named.dropna(), implicit_from)
+    if members is None:
+        counts = [_explicit_counts(graph, colorings)]
+    else:
+        cliques = ImplicitCliques(members, graph)
+        counts = side_by_side(
+            lines.sparkSession,
+            lambda: _explicit_counts(cliques.explicit, colorings),
+            lambda: cliques.counts(colorings),
+        )
 
     def in_layer(layer: int, measure: str) -> Column:
         return total(F.when(F.col("layer") == layer, F.col(measure)))
@@ -199,7 +113,7 @@ def count_cooccurrence_triangles(
         for layer, coloring in enumerate(colorings, start=1)
     )
     return stack(*counts).agg(
-        (in_layer(0, "n_edges") + graph.n_edges).alias("n_edges"),
+        in_layer(0, "n_edges").alias("n_edges"),
         in_layer(0, "triangles").alias("triangles"),
         array_median(F.array(*estimates)).alias("median_estimate"),
     )
