@@ -1,5 +1,6 @@
 """Cores, trusses, components and communities, checked against brute force."""
 
+import random
 from unittest.mock import Mock
 
 import pytest
@@ -51,24 +52,30 @@ def test_decomposition_without_broadcasts(spark):
     assert_rows(components.community_summary(graph), brute_force.communities(UNRAVELING))
 
 
-@pytest.mark.parametrize("cliques_per_task", [4000, peeling.CLIQUES_PER_TASK])
-def test_a_long_cascade_is_peeled_in_few_rounds(spark, monkeypatch, cliques_per_task):
-    rounds, peel_ranges = [], peeling._Peeler._peel_ranges
-
-    def counting(*arguments):
-        rounds.append(arguments)
-        return peel_ranges(*arguments)
-
-    monkeypatch.setattr(peeling._Peeler, "_peel_ranges", counting)
-    monkeypatch.setattr(peeling, "CLIQUES_PER_TASK", cliques_per_task)
+@pytest.mark.parametrize(
+    ("peel", "expected", "steps"),
+    [
+        (peeling.k_core, brute_force.core, (1, 2, 3)),
+        (peeling.k_truss, brute_force.truss, (1, 5, 6)),
+    ],
+    ids=["band", "tube"],
+)
+def test_a_long_cascade_with_shuffled_ids_is_shared_by_tasks_and_takes_few_rounds(
+    spark, monkeypatch, peel, expected, steps
+):
+    def counting(peeler, placed, n_tasks):
+        assert n_tasks == 8
+        largest_regions.append(placed.groupBy("region").count().groupBy().max("count").first()[0])
+        return peel_regions(peeler, placed, n_tasks)
+
+    largest_regions, peel_regions = [], peeling._Peeler._peel_regions
+    monkeypatch.setattr(peeling._Peeler, "_peel_regions", counting)
+    # Each vertex is joined to those some steps ahead. This unravels from its ends, in small steps.
+    ids = [-1, 0, *random.Random(1).sample(range(1, 10**9), 4998)]
+    chain = [edge for step in steps for edge in zip(ids, ids[step:])]
     clique = graphs.clique(range(-7, 1))
-    for peel, expected, reach in (
-        (peeling.k_core, brute_force.core(clique, 4), 3),
-        (peeling.k_truss, brute_force.truss(clique, 4), 2),
-    ):
-        graph = Graph.from_edges(edge_frame(spark, clique + graphs.band(-1, 5000, reach)))
-        assert_rows(peel(graph, 4), expected)
-    assert len(rounds) <= 12
+    assert_rows(peel(Graph.from_edges(edge_frame(spark, clique + chain)), 4), expected(clique, 4))
+    assert 5 < len(largest_regions) <= 25 and max(largest_regions) <= len(chain) / 3
 
 
 def test_a_cascade_through_members_that_seemed_safe(spark):

@@ -5,10 +5,14 @@ members (vertices, or edges). A member's support is the number of cliques it lie
 too little is removed together with its cliques, which may weaken other members in turn.
 
 Such a cascade can be as long as the graph is large, so it is not followed step by step. Each task
-takes a range of the cliques, knows the full support of their members, and follows the cascade as
-far as its own cliques prove it. A further round is needed only where a cascade crosses from one
-range into another. These rounds touch only the cliques of members with little support to spare. If
-the others turn out to have weakened too, the circle is widened.
+takes some regions of the cliques, knows the full support of their members, and follows the cascade
+as far as its own cliques prove it. A further round is needed only where a cascade crosses from one
+task into another. After each round, regions merge across their weakest members
+(:mod:`tritally.operators.regions`). So a short cascade needs few merges, and a long one soon takes
+only a round or two for each task that it passes through, however the vertices are numbered.
+
+These rounds touch only the cliques of members with little support to spare. If the others turn out
+to have weakened too, the circle is widened.
 """
 
 import math
@@ -19,7 +23,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tritally import settings
 from tritally.arguments import MAX_LONG, require_positive
+from tritally.operators import regions
 from tritally.operators.clustering import edge_support
 from tritally.operators.graph import Graph
 from tritally.operators.joins import HotKeys, skew_safe_join
@@ -27,7 +33,8 @@ from tritally.operators.triangles import SIDES, list_triangles
 from tritally.storage.scratch import ScratchSlot, ScratchTable, materialize
 from tritally.workers import ship_package
 
-CLIQUES_PER_TASK = 1_000_000
+CLIQUES_PER_TASK = 500_000
+_MIN_TASKS = 8
 # A member is at risk with less support to spare than this. Each widening multiplies it by this.
 _MARGIN = 16
 
@@ -55,20 +62,26 @@ class _Peeler:
             marked = self._with_supports(cliques, at_risk, support.n_rows)
             stored = markings.fill(marked, n_exposed=F.count_if(is_exposed))
             left = self._settle(stored.rows.where(is_exposed), stored.stats["n_exposed"], survivors)
-            cliques = stored.rows.where(~is_exposed).union(left).select(self._columns)
+            cliques = stored.rows.where(~is_exposed).select(self._columns).union(left)
             margin *= _MARGIN
         return support.rows
 
     def _settle(self, exposed: DataFrame, n_exposed: int, survivors: ScratchSlot) -> DataFrame:
         """The exposed cliques that are left once no member at risk is weak."""
-        supports = ScratchSlot()
+        min_tasks = min(_MIN_TASKS, settings.shuffle_partitions(exposed.sparkSession))
+        n_tasks = max(math.ceil(n_exposed / CLIQUES_PER_TASK), min_tasks)
+        joints = (
+            F.struct(F.col(support).alias("strength"), F.xxhash64(*role).alias("joint"))
+            for role, support in zip(self._roles, self._supports, strict=True)
+        )
+        layout, supports = regions.Regions(F.array(*joints), n_exposed / n_tasks), ScratchSlot()
+        placed = layout.start(exposed)
         while True:
-            left = survivors.fill(self._peel_ranges(exposed, n_exposed))
+            left = survivors.fill(self._peel_regions(placed, n_tasks))
             at_risk = self._count(self._members(left.rows, only_at_risk=True), supports)
             if not at_risk.stats["n_weak"]:
-                return left.rows
-            exposed = self._with_supports(left.rows, at_risk.rows, at_risk.n_rows)
-            n_exposed = left.n_rows
+                return left.rows.select(self._columns)
+            placed = self._with_supports(layout.grow(left.rows), at_risk.rows, at_risk.n_rows)
 
     def _members(self, cliques: DataFrame, only_at_risk: bool = False) -> DataFrame:
         members = (
@@ -87,27 +100,25 @@ class _Peeler:
     def _with_supports(self, cliques: DataFrame, at_risk: DataFrame, n_at_risk: int) -> DataFrame:
         """Each clique with the support of each of its members, or null for one not at risk."""
         hot_keys = HotKeys(self._members(cliques))
-        marked = cliques.select(self._columns)
+        marked = cliques.drop(*self._supports)
         for role, support in zip(self._roles, self._supports, strict=True):
             table = at_risk.toDF(*role, support)
             marked = skew_safe_join(
                 marked, table, role, "left", table_rows=n_at_risk, hot_keys=hot_keys
             )
-        return marked.select(*self._columns, *self._supports)
+        return marked
 
-    def _peel_ranges(self, exposed: DataFrame, n_exposed: int) -> DataFrame:
-        """One round. Cliques are distinct, so even a hub's are cut into ranges of bounded size."""
+    def _peel_regions(self, placed: DataFrame, n_tasks: int) -> DataFrame:
+        """One round. A clique starts out with its weakest member, so a hub's are spread too."""
 
-        def peel_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def peel_share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if gathered := list(batches):
                 yield from self._survivors(pa.Table.from_batches(gathered)).to_batches()
 
-        n_ranges = math.ceil(n_exposed / CLIQUES_PER_TASK)
-        ranges = exposed.repartitionByRange(n_ranges, *self._columns)
-        return ranges.mapInArrow(peel_range, exposed.schema)
+        return placed.repartition(n_tasks, "region").mapInArrow(peel_share, placed.schema)
 
     def _survivors(self, cliques: pa.Table) -> pa.Table:
-        """The cliques of one range that no cascade within it removes."""
+        """The cliques of one task that no cascade among them removes."""
         seats = pa.concat_tables(
             (cliques.select(role).rename_columns(self._keys) for role in self._roles),
             promote_options="default",
