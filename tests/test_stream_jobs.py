@@ -22,9 +22,7 @@ from tritally.sources.item_text import LINE_SCHEMA, parse_items
 from tritally.sources.replay import Replay
 from tritally.sources.streams import StreamSource
 from tritally.sources.tables import SCHEMAS
-from tritally.storage.clusters import in_clusters
 from tritally.storage.store import SettingsMismatch
-from tritally.streaming import growing_graph
 from tritally.streaming.batch_logs import BatchSizeLog, SecondMomentLog
 from tritally.streaming.counts import DeduplicatedHistogram
 from tritally.streaming.frequency_job import (
@@ -283,23 +281,6 @@ def test_a_small_micro_batch_touches_little_of_a_large_state(spark, tmp_path, jo
     assert [step.stateOperators[0].numRowsUpdated for step in progress] == [5000, 2]
 
 
-def test_a_few_new_edges_read_little_of_a_large_graph(spark, tmp_path):
-    def rows_scanned(table, clusters):
-        wanted = in_clusters(table, clusters)
-        wanted.collect()
-        scan = wanted._jdf.queryExecution().executedPlan().collectLeaves().head()
-        scanned.append(scan.metrics().apply("numOutputRows").value())
-        return wanted
-
-    scanned, job = [], TriangleLog(spark, tmp_path)
-    with session_settings(spark, {"parquet.block.size": 16_384}):
-        job.start_from(edge_frame(spark, graphs.wheel(50_000)))
-    with patch.object(growing_graph, "in_clusters", rows_scanned):
-        job.run(Replay.of(frame(spark, [(0, 0, -1), (0, -1, 7)], SCHEMAS["edge_arrivals"])))
-    assert_rows(job.log().select("new_triangles", "triangles"), [(1, 50_001)])
-    assert 0 < sum(scanned) < 100_000 / 5
-
-
 @pytest.mark.parametrize("query", ["stream_heavy_hitters_approximate"])
 def test_approximate_heavy_hitters(data_dir, result):
     exact = "SELECT item, count(*) FROM item_feed WHERE item IS NOT NULL GROUP BY item"

@@ -1,10 +1,10 @@
 """Following a graph's triangles while its edges arrive. Batches must come whole and in order."""
 
-import heapq
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import asdict
 from typing import Self
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,14 +13,17 @@ from tritally.functions.hashing import DEFAULT_SEED, Coloring, RandomHash
 from tritally.functions.numeric import total
 from tritally.operators.coloring import monochromatic_by_hash
 from tritally.operators.graph import Graph, ordered_ends, simple_edges
-from tritally.operators.joins import skew_safe_join, stack
+from tritally.operators.joins import stack
 from tritally.operators.ordering import RowOrder
 from tritally.operators.triangles import count_triangles, list_triangles
+from tritally.sources.streams import StreamSource
 from tritally.storage.scratch import materialize, scratch_scope
 from tritally.storage.store import Commit
-from tritally.streaming.growing_graph import GrowingGraph
+from tritally.streaming.edge_sample import stays_in_sample
+from tritally.streaming.growing_graph import GrowingGraph, stored_edges
 from tritally.streaming.job import StreamJob, append_to_log, batch_bounds, require_batch_order
-from tritally.workers import ship_package
+from tritally.streaming.neighbor_index import NeighborIndex
+from tritally.threads import side_by_side
 
 
 class TriangleLog(StreamJob):
@@ -35,20 +38,35 @@ class TriangleLog(StreamJob):
     ) -> None:
         super().__init__(spark, state_dir, coloring=asdict(coloring) if coloring else None)
         self._coloring = coloring
-        self._graph = GrowingGraph(self.store)
+        self._spark = spark
+        self._graph: GrowingGraph | None = None
 
     def start_from(self, edges: DataFrame) -> Self:
         """Begin with this edge list instead of an empty graph. A job under way ignores the call."""
         if not self.store.tables:
             no_batch = F.lit(None).cast("long")
             kept = simple_edges(self._kept(edges)).withColumn("batch_id", no_batch)
-            with scratch_scope(), self.store.commit() as commit:
-                stored, _ = self._graph.insert(kept, commit)
-                counted = count_triangles(Graph(stored.rows)).first()
+            with scratch_scope(), self._indexed(), self.store.commit() as commit:
+                stored = commit.append("edges", kept)
+                counted, _ = side_by_side(
+                    self._spark,
+                    lambda: count_triangles(Graph(stored.rows)).first(),
+                    lambda: self._graph.index_first(stored.rows, commit),
+                )
                 commit.add("n_edges", stored.n_rows)
                 commit.add("triangles", counted["triangles"])
         return self
 
+    def run(self, source: StreamSource, keep_commits: int | None = None) -> Self:
+        with self._indexed():
+            return super().run(source, keep_commits)
+
+    @contextmanager
+    def _indexed(self) -> Iterator[None]:
+        with NeighborIndex.running(self._spark, self.store) as index:
+            self._graph = GrowingGraph(self.store, index)
+            yield
+
     def update(self, rows: DataFrame, commit: Commit) -> None:
         added, completions = self._graph.grow(self._kept(rows), commit)
         growth = (
@@ -59,7 +77,7 @@ class TriangleLog(StreamJob):
         append_to_log(commit, growth, n_edges="new_edges", triangles="new_triangles")
 
     def edges(self) -> DataFrame:
-        return self._graph.edges()
+        return stored_edges(self.store)
 
     def log(self) -> DataFrame:
         """Per batch, its ``new_edges`` and ``new_triangles`` and the totals after it."""
@@ -72,17 +90,6 @@ class TriangleLog(StreamJob):
         return monochromatic_by_hash(edges, self._coloring) if self._coloring else edges
 
 
-def _with_departures(edges: pa.Table, capacity: int) -> pa.Table:
-    """Add ``until``: the first batch, from its own on, by which ``capacity`` edges hash lower."""
-    edges = edges.sort_by("priority")
-    earliest, departures = [], []
-    for arrival in edges["batch_id"].to_pylist():
-        is_full = len(earliest) == capacity
-        departures.append(max(arrival, -earliest[0]) if is_full else None)
-        (heapq.heappushpop if is_full else heapq.heappush)(earliest, -arrival)
-    return edges.append_column("until", pa.array(departures, pa.int64()))
-
-
 def _coming_and_going(name: str, since: Column, until: Column) -> Column:
     """A generator of two rows, in which ``name`` rises by one at a batch and falls at another."""
     leaves = F.when(until < since, since).otherwise(until)
@@ -148,29 +155,11 @@ class SampledTriangleLog(StreamJob):
         require_batch_order(commit, commit.append("log", log, **batch_bounds()).stats)
 
     def _stays(self, rows: DataFrame, limit: int) -> DataFrame:
-        """The edges that matter to the sample at some batch, from ``batch_id`` and ``until`` when.
-
-        Priorities are uniform below ``limit``. So among ``n`` edges, the ``capacity + 1`` lowest
-        are below ``limit * (2 * capacity + 200) / n``, but for a chance of under ``e ** -100``.
-        That leaves about ``2 * capacity * ln(n)`` edges of any input for one task to put in order.
-        """
-        ship_package(rows.sparkSession)
-        priority, capacity = self._priority("u", "v"), self._capacity
+        """The edges that matter to the sample, from which ``batch_id`` and ``until`` when."""
+        priority = self._priority("u", "v")
         offered = stack(self.sample(), ordered_ends(rows, ["batch_id"]).where(priority < limit))
-        edges = materialize(offered.groupBy("u", "v").agg(F.min("batch_id").alias("batch_id"))).rows
-        sizes = materialize(edges.groupBy("batch_id").count())
-        prefixes = RowOrder.of_batches(sizes.n_rows).sum_before(sizes.rows, before="count")
-        expected_lower = priority / limit * (F.col("before") + F.col("count"))
-        return (
-            skew_safe_join(edges, prefixes, ["batch_id"], table_rows=sizes.n_rows)
-            .where(expected_lower <= 2 * capacity + 200)
-            .select("u", "v", "batch_id", priority.alias("priority"))
-            .groupBy()
-            .applyInArrow(
-                lambda candidates: _with_departures(candidates, capacity),
-                "u bigint, v bigint, batch_id bigint, priority bigint, until bigint",
-            )
-        )
+        columns = {"priority": priority, "batch_id": F.col("batch_id").cast("long")}
+        return stays_in_sample(offered.withColumns(columns), self._capacity)
 
     def sample(self) -> DataFrame:
         return self.store.read("sample", "u bigint, v bigint, batch_id bigint")

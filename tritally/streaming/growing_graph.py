@@ -1,56 +1,76 @@
 """A stored graph that takes in new edges, and tells which triangles they complete.
 
-The graph is kept three ways, each clustered by its key: ``edges`` by both ends, and ``neighbors``
-and ``degrees`` by vertex. A new edge can only be closed by a neighbor of its lower-degree end, so a
-load reads just the clusters of those ends and of the closing edges. An edge to a hub costs no more
-than any other, and the stored tables are shuffled only for a load too large to broadcast.
+The table ``edges`` holds the graph, but a load does not read it. A new edge can only be closed by a
+neighbor of its lower-degree end, the *pivot*. So a load looks up, by key, the first page of each
+end, any further pages of the pivots, and those pages of the far ends that could hold a closing
+edge; see :mod:`tritally.streaming.neighbor_index`. What it reads follows the new edges and their
+pivots' degrees, not the size of the graph, and an edge to a hub costs no more than any other.
+
+The index is told of a load only after its commit, with the next load. So it never holds an edge
+that the tables lack, and a load that failed can simply be repeated.
 """
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tritally.functions.numeric import quotient
+from tritally.functions.numeric import quotient, total
 from tritally.operators.graph import (
     each_direction,
     each_end,
     join_both_ends,
-    join_by_edge,
     ordered_ends,
+    vertex_degrees,
 )
 from tritally.operators.joins import NO_HOT_KEYS, skew_safe_join, stack
-from tritally.storage.clusters import clustered, clusters_of, in_clusters
-from tritally.storage.scratch import materialize
+from tritally.storage.scratch import ScratchTable, materialize
 from tritally.storage.store import Commit, Store
-from tritally.storage.tables import WrittenTable
+from tritally.streaming import neighbor_index
+from tritally.streaming.neighbor_index import NeighborIndex, first_page, is_paged
+from tritally.threads import side_by_side
+
+_ARC = ["vertex", "neighbor"]
+
+
+def stored_edges(store: Store) -> DataFrame:
+    return store.read("edges", "u bigint, v bigint").select("u", "v")
 
-_COLUMNS = {
-    "edges": ("u", "v"),
-    "neighbors": ("vertex", "neighbor"),
-    "degrees": ("vertex", "degree"),
-}
 
+def _arcs(*pages: DataFrame) -> DataFrame:
+    return stack(*pages).select("vertex", F.explode("neighbors").alias("neighbor"))
 
-def _sum_degrees(degrees: DataFrame) -> DataFrame:
-    return degrees.groupBy("vertex").agg(F.sum("degree").alias("degree"))
+
+def _first_entries(edges: DataFrame) -> DataFrame:
+    return neighbor_index.entries(edges.select(each_direction()), vertex_degrees(edges))
+
+
+def _from_pivots(offered: DataFrame, firsts: DataFrame, n_ends: int) -> DataFrame:
+    """Each edge as an arc from its pivot, with the stored ``degree`` and ``far_degree``."""
+    stored = total("degree")
+    sizes = (
+        stack(offered.select(each_end()), firsts.select("vertex", "degree"))
+        .groupBy("vertex")
+        .agg(F.struct((stored + F.count("*")).alias("rank"), stored.alias("degree")).alias("size"))
+    )
+    u, v = (F.struct(f"{end}_size.*", F.col(end).alias("id")) for end in "uv")
+    return (
+        join_both_ends(offered, sizes, "size", 2 * n_ends)
+        .select("batch_id", F.least(u, v).alias("near"), F.greatest(u, v).alias("far"))
+        .select("near.id", "far.id", "batch_id", "near.degree", "far.degree")
+        .toDF(*_ARC, "batch_id", "degree", "far_degree")
+    )
 
 
 class GrowingGraph:
     """The simple graph in a store, as of its last commit."""
 
-    def __init__(self, store: Store) -> None:
+    def __init__(self, store: Store, index: NeighborIndex) -> None:
         self._store = store
+        self._index = index
 
-    def edges(self) -> DataFrame:
-        return self._table("edges").drop("cluster")
-
-    def insert(self, edges: DataFrame, commit: Commit) -> tuple[WrittenTable, WrittenTable]:
-        """Store simple edges that are all new. Gives them back, and the degrees that they add."""
-        added = commit.append("edges", clustered(edges, "u", "v"))
-        commit.append("neighbors", clustered(added.rows.select(each_direction()), "vertex"))
-        ends = added.rows.select(each_end(), F.lit(1).alias("degree"))
-        return added, commit.upsert("degrees", ends, lambda x: clustered(_sum_degrees(x), "vertex"))
+    def index_first(self, edges: DataFrame, commit: Commit) -> None:
+        """Index the edges of the first commit at once. Until then, no commit knows of the index."""
+        entries = _first_entries(edges)
+        self._index.fetch(entries.limit(0), commit, entries)
 
     def grow(self, arrivals: DataFrame, commit: Commit) -> tuple[DataFrame, DataFrame]:
         """Store what is new among the rows ``batch_id, u, v``.
@@ -58,70 +78,71 @@ class GrowingGraph:
         Gives each new edge with its first ``batch_id``, and the ``new_triangles`` of each batch
         that completes any.
         """
-        offered = materialize(
-            ordered_ends(arrivals, ["batch_id"])
-            .groupBy("u", "v")
-            .agg(F.min("batch_id").alias("batch_id")),
-            edges=clusters_of("u", "v"),
-            ends=F.array_union(clusters_of("u"), clusters_of("v")),
+        distinct = ordered_ends(arrivals, ["batch_id"]).groupBy("u", "v")
+        offered = materialize(distinct.agg(F.min("batch_id").alias("batch_id"))).rows
+        ends = offered.select(each_end(), first_page())
+        answer = self._index.fetch(ends, commit, self._unindexed())
+        firsts = answer.rows.where(F.col("page") == first_page())
+
+        arcs = _from_pivots(offered, firsts, answer.n_rows)
+        pivots = materialize(arcs, n_paged=F.count_if(is_paged()))
+        known, n_known = _arcs(firsts), answer.stats["n_neighbors"]
+        if pivots.stats["n_paged"]:
+            more = self._index.fetch(neighbor_index.later_pages(pivots.rows), commit)
+            known, n_known = _arcs(firsts, more.rows), n_known + more.stats["n_neighbors"]
+        options = {"table_rows": n_known, "hot_keys": NO_HOT_KEYS}
+        new = materialize(skew_safe_join(pivots.rows, known, _ARC, "left_anti", **options))
+
+        added, completions = side_by_side(
+            arrivals.sparkSession,
+            lambda: self._insert(new.rows, firsts, commit),
+            lambda: self._completions(new, known, firsts, commit),
         )
-        known = self._read("edges", offered.stats["edges"])
-        repeats = join_by_edge(known, offered.rows, offered.n_rows, "left_semi")
-        new = join_by_edge(offered.rows, repeats, offered.n_rows, "left_anti")
-        added, raised = self.insert(new, commit)
-
-        before = skew_safe_join(
-            self._read("degrees", offered.stats["ends"]),
-            raised.rows.select("vertex"),
-            ["vertex"],
-            table_rows=raised.n_rows,
-            hot_keys=NO_HOT_KEYS,
-        )
-        degrees = _sum_degrees(stack(before, raised.rows))
-        edges = added.rows.drop("cluster")
-        with_degrees = join_both_ends(edges, degrees, "degree", raised.n_rows)
-        return edges, self._completions(edges, with_degrees)
-
-    def _completions(self, added: DataFrame, with_degrees: DataFrame) -> DataFrame:
-        recent = added.withColumnRenamed("batch_id", "since")
+        return added, completions
+
+    def _unindexed(self) -> DataFrame:
+        if self._index.is_new:
+            return _first_entries(stored_edges(self._store))
+        return self._store.read("unindexed", neighbor_index.ENTRY_SCHEMA)
+
+    def _insert(self, new: DataFrame, firsts: DataFrame, commit: Commit) -> DataFrame:
+        edges = new.select(F.least(*_ARC).alias("u"), F.greatest(*_ARC).alias("v"), "batch_id")
+        added = commit.append("edges", edges).rows
+        ends = stack(added.select(each_end(), F.lit(1).alias("degree")), firsts["vertex", "degree"])
+        degrees = ends.groupBy("vertex").agg(total("degree").alias("degree"))
+        commit.replace("unindexed", neighbor_index.entries(added.select(each_direction()), degrees))
+        return added
+
+    def _completions(
+        self, new: ScratchTable, known: DataFrame, firsts: DataFrame, commit: Commit
+    ) -> DataFrame:
+        edges = new.rows.select(*_ARC, "batch_id").toDF("u", "v", "since")
+        recent = edges.select(each_direction(), "since")
         is_there = F.col("since").isNull() | (F.col("since") <= F.col("batch_id"))
         came_along = F.col("since").eqNullSafe(F.col("batch_id")).cast("int")
 
-        u_is_lower = F.col("u_degree") <= F.col("v_degree")
-        pivots = materialize(
-            with_degrees.select(
-                F.when(u_is_lower, F.col("u")).otherwise(F.col("v")).alias("vertex"),
-                F.when(u_is_lower, F.col("v")).otherwise(F.col("u")).alias("far_end"),
-                "batch_id",
-            ),
-            clusters=clusters_of("vertex"),
-        )
-        neighbors = stack(
-            self._read("neighbors", pivots.stats["clusters"]),
-            recent.select("since", each_direction()),
-        )
+        pivots = new.rows.drop("degree").withColumnRenamed("neighbor", "far_end")
         wedges = skew_safe_join(
-            neighbors, pivots.rows, ["vertex"], table_rows=pivots.n_rows, unique_keys=False
+            stack(recent, known), pivots, ["vertex"], table_rows=new.n_rows, unique_keys=False
         )
-        ends = {"u": F.col("neighbor"), "v": F.col("far_end"), "together": 1 + came_along}
-        wanted = ordered_ends(wedges.where(is_there).withColumns(ends), ["batch_id", "together"])
-        counted = wanted.groupBy(wanted.columns).count()
-        closing = materialize(counted, clusters=clusters_of("u", "v"))
+        closing = materialize(
+            wedges.where(is_there & (F.col("neighbor") != F.col("far_end")))
+            .groupBy("far_end", "neighbor", "far_degree", "batch_id", 1 + came_along)
+            .count()
+            .toDF(*_ARC, "degree", "batch_id", "together", "count"),
+            n_paged=F.count_if(is_paged()),
+        )
+        pages = [firsts]
+        if closing.stats["n_paged"]:
+            pages.append(self._index.fetch(neighbor_index.pages_holding(closing.rows), commit).rows)
 
         # A triangle is found from each of its edges that came in its latest batch. With one, two or
         # three of those, each finding counts as six, three or two sixths.
         sixths = F.col("count") * quotient(F.lit(6), F.col("together") + came_along)
-        edges = stack(self._read("edges", closing.stats["clusters"]), recent)
+        options = {"table_rows": closing.n_rows, "hot_keys": NO_HOT_KEYS, "unique_keys": False}
         return (
-            join_by_edge(edges, closing.rows, closing.n_rows, unique_keys=False)
+            skew_safe_join(stack(recent, _arcs(*pages)), closing.rows, _ARC, **options)
             .where(is_there)
             .groupBy("batch_id")
             .agg(quotient(F.sum(sixths), 6).alias("new_triangles"))
         )
-
-    def _table(self, name: str) -> DataFrame:
-        schema = "".join(f"{column} bigint, " for column in _COLUMNS[name]) + "cluster int"
-        return self._store.read(name, schema).select(*_COLUMNS[name], "cluster")
-
-    def _read(self, name: str, clusters: Iterable[int]) -> DataFrame:
-        return in_clusters(self._table(name), clusters)

@@ -21,7 +21,7 @@ from tritally.storage.store import Commit, Store
 # Enough for any state that is small enough to be published whole after each micro-batch.
 _MAX_STATE_PARTITIONS = 16
 # State that grows with the stream is kept on disk, and only its changes are uploaded.
-_LARGE_STATE = {
+LARGE_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -107,7 +107,7 @@ class StreamJob(ABC):
         """The stream in a session that suits its state. The caller's session is not changed."""
         if self.output_mode == "append":
             return stream
-        spark, changes = stream.sparkSession, _LARGE_STATE
+        spark, changes = stream.sparkSession, LARGE_STATE
         if self.output_mode == "complete":
             # Each partition writes a state file per micro-batch, however little it holds.
             n_partitions = min(settings.shuffle_partitions(spark), _MAX_STATE_PARTITIONS)
