@@ -39,6 +39,9 @@ def edge_file(tmp_path):
         ("buckets", ["--buckets", 1, "--dataset", "all"], "|all|6|1|4|"),
         ("four-cycles", [], "|k4.txt|6|3|"),
         ("load-edges", ["--strict"], "edges:6rows"),
+        ("load-edges", ["--strict", "--partitions"], "edges:6rows"),
+        ("compact-edges", [], "vertices:4rows"),
+        ("four-cliques", [], "|k4.txt|6|1|"),
     ],
 )
 def test_edge_commands(run, edge_file, tmp_path, command, options, printed):

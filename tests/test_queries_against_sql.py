@@ -22,7 +22,9 @@ SQL = {
 # One query for each way in which the library joins tables.
 JOINING_QUERIES = [
     "count_sketch_estimate",
+    "edge_files_compact",
     "edge_table_merge",
+    "four_clique_job",
     "learned_count_min",
     "monochromatic_edges",
     "parts_ordered_together_triangles",

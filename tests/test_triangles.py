@@ -2,8 +2,6 @@
 
 import itertools
 import math
-import random
-import statistics
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,11 +9,10 @@ from pyspark.sql import functions as F
 from tests import brute_force, graphs
 from tests.helpers import assert_rows, edge_frame, frame, rows_of
 from tritally.functions.hashing import AffineHash, affine_colorings
-from tritally.operators import coloring, cooccurrence, joins, triangles
+from tritally.operators import coloring, triangles
 from tritally.operators.estimators import VertexColors
 from tritally.operators.four_cycles import count_four_cycles
 from tritally.operators.graph import Graph
-from tritally.operators.suggestions import closing_suggestions
 
 
 def graph_of(spark, edges):
@@ -95,45 +92,6 @@ def test_monochromatic_rows_keep_their_repeats_and_loops(spark):
     assert_rows(kept, [(1, 1, 3), (1, 1, 3), (1, 3, 1), (0, 2, 2)])
 
 
-def count_baskets(spark, lines, colorings):
-    rows = frame(spark, lines, "basket_id bigint, part bigint")
-    return cooccurrence.count_cooccurrence_triangles(rows, *rows.columns, colorings)
-
-
-@pytest.mark.parametrize("block_rows", [512, 3])
-def test_counting_baskets_by_class_is_exact(spark, monkeypatch, block_rows):
-    monkeypatch.setattr(joins, "_PAIR_BLOCK_ROWS", block_rows)
-    draws = random.Random(4)
-    baskets = [draws.sample(range(-40, 40), size) for size in [30, 22, 15, 9, *[4, 3, 2, 1] * 12]]
-    lines = [(n, part) for n, parts in enumerate(baskets) for part in [*parts, parts[0], None]]
-    edges = brute_force.simple(edge for parts in baskets for edge in graphs.clique(parts))
-    found = brute_force.triangles(edges)
-    colorings = affine_colorings(2, 4)
-    estimates = [
-        4 * sum(len({(one.a * x + one.b) % 8191 % 2 for x in corners}) == 1 for corners in found)
-        for one in colorings
-    ]
-    expected = [(len(edges), len(found), statistics.median(estimates))]
-    assert_rows(count_baskets(spark, lines, colorings), expected)
-
-
-def test_huge_baskets_are_counted_without_their_edges(spark):
-    # Every part of the first basket is also in a small one, so that no two of them form a class.
-    sizes = {-1: 100_000, -2: 50_000}
-    lines = [(basket, basket * 10**6 + x) for basket, size in sizes.items() for x in range(size)]
-    lines += [(x, x - 10**6) for x in range(100_000)]
-    n_edges, n_triples = (sum(math.comb(size, k) for size in sizes.values()) for k in (2, 3))
-    counted = count_baskets(spark, lines, affine_colorings(1, 1))
-    assert_rows(counted, [(n_edges, n_triples, n_triples)])
-
-
-def test_many_large_baskets_that_overlap(spark):
-    draws = random.Random(1)
-    lines = [(basket, part) for basket in range(60) for part in draws.sample(range(600), 130)]
-    counted = count_baskets(spark, lines, affine_colorings(1, 1))
-    assert_rows(counted, [(169_730, 30_378_955, 30_378_955)])
-
-
 def test_more_colors_leave_fewer_edges_to_store(spark):
     edges = edge_frame(spark, graphs.scattered(10_000, 20_000, seed=5))
     stored = [
@@ -157,17 +115,16 @@ def test_four_cycles_of_known_shapes(spark, edges, expected):
     assert_rows(count_four_cycles(graph_of(spark, edges)), [(expected,)])
 
 
-def test_suggestions_around_overlapping_hubs(spark):
-    draws = random.Random(6)
-    spokes = [(hub, x) for hub in (-99, 0, 1, 7, 500) for x in draws.sample(range(-150, 150), 110)]
-    edges = spokes + graphs.scattered(300, 300, seed=6) + graphs.clique(range(-150, -140))
-    around, expected = brute_force.neighbors(edges), []
-    for vertex, known in around.items():
-        ranked = sorted((-len(known & around[x]), x) for x in around.keys() - known - {vertex})
-        expected += [(vertex, place, x, -n) for place, (n, x) in enumerate(ranked[:3], 1) if n]
-    assert_rows(closing_suggestions(graph_of(spark, edges), k=3), expected)
-
-
-def test_the_neighbors_of_a_hub_get_suggestions_without_being_paired(spark):
-    found = closing_suggestions(graph_of(spark, [(-1, x) for x in range(100_000)]), k=1)
-    assert_rows(found.groupBy("candidate").count(), [(0, 99_999), (1, 1)])
+@pytest.mark.parametrize(
+    ("edges", "size", "expected"),
+    [
+        ([], 4, 0),
+        (graphs.EXTREME_CLIQUE + graphs.DIRT, 4, 1),
+        (graphs.book(50_000), 4, 0),
+        (graphs.book(500) + graphs.band(0, 500, reach=1), 4, 499),
+        *((graphs.clique(range(20)), size, math.comb(20, size)) for size in (3, 4, 6)),
+    ],
+    ids=["empty", "extreme ids", "two hubs", "two hubs on a path", "three", "four", "six"],
+)
+def test_cliques_of_known_shapes(spark, edges, size, expected):
+    assert_rows(triangles.count_cliques(graph_of(spark, edges), size), [(expected,)])

@@ -10,9 +10,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tritally.functions.hashing import DEFAULT_PRIME, DEFAULT_SEED
-from tritally.jobs import edge_loading, triangle_counts
+from tritally.jobs import edge_compaction, edge_loading, triangle_counts
 from tritally.plans.catalog import all_queries
-from tritally.sources.edge_text import EdgeFiles
+from tritally.sources.edge_text import EdgeFiles, EdgeInput, LoadedEdges
 from tritally.sources.item_text import LINE_SCHEMA
 from tritally.sources.replay import Replay
 from tritally.sources.streams import StreamSource
@@ -37,18 +37,24 @@ def _print_sizes(store: Store) -> None:
         print(f"{table}: {store.read(table).count()} rows")
 
 
-def _files(args: argparse.Namespace) -> EdgeFiles:
-    return EdgeFiles(args.input, args.dataset)
+def _files(args: argparse.Namespace) -> EdgeInput:
+    return LoadedEdges(args.input) if args.loaded else EdgeFiles(args.input, args.dataset)
 
 
 def _load_edges(spark: SparkSession, args: argparse.Namespace) -> None:
     load = edge_loading.load_edges_strictly if args.strict else edge_loading.load_edges
-    store = load(spark, _files(args), args.output)
+    store = load(spark, _files(args), args.output, args.partitions)
     if args.strict:
         _show(store.read("verdicts"))
     _print_sizes(store)
 
 
+def _compact_edges(spark: SparkSession, args: argparse.Namespace) -> None:
+    store = edge_compaction.compact_edges(spark, _files(args), args.output)
+    _print_sizes(store)
+    print("edge files:", *store.folders("edges"))
+
+
 def _triangles(spark: SparkSession, args: argparse.Namespace) -> None:
     options = _pick(args, "colors", "runs", "exact", "seed")
     _show(triangle_counts.report_triangles(spark, _files(args), args.output, **options))
@@ -68,6 +74,10 @@ def _four_cycles(spark: SparkSession, args: argparse.Namespace) -> None:
     _show(triangle_counts.report_four_cycles(spark, _files(args), args.output))
 
 
+def _four_cliques(spark: SparkSession, args: argparse.Namespace) -> None:
+    _show(triangle_counts.report_four_cliques(spark, _files(args), args.output))
+
+
 def _open_lines(spark: SparkSession, args: argparse.Namespace) -> StreamSource:
     if not args.replay:
         return StreamSource.open(spark, args.format, args.source, LINE_SCHEMA, args.interval)
@@ -112,15 +122,27 @@ def _add_edge_commands(commands: argparse._SubParsersAction) -> None:
     files = argparse.ArgumentParser(add_help=False)
     files.add_argument("input", help="a file, folder or glob of text files with one u,v per line")
     files.add_argument("output", help="the folder for the job's tables")
-    files.add_argument("--dataset", help="take all files as parts of one graph with this name")
+    naming = files.add_mutually_exclusive_group()
+    naming.add_argument("--dataset", help="take all files as parts of one graph with this name")
+    naming.add_argument("--loaded", action="store_true", help="the input is what load-edges wrote")
     colors = argparse.ArgumentParser(add_help=False, parents=[files])
     colors.add_argument("--colors", type=int, default=4, help="default: %(default)s")
     colors.add_argument("--runs", type=int, default=5, help="default: %(default)s")
 
     load = commands.add_parser("load-edges", parents=[files], help="load edge files into a table")
     load.add_argument("--strict", action="store_true", help="refuse every file with a bad line")
+    load.add_argument(
+        "--partitions",
+        type=int,
+        nargs="?",
+        const=edge_loading.DEFAULT_PARTITIONS,
+        help="store the edges in so many partitions by first vertex (without a number: %(const)s)",
+    )
     load.set_defaults(run=_load_edges)
 
+    compact = commands.add_parser("compact-edges", parents=[files], help="clean and renumber files")
+    compact.set_defaults(run=_compact_edges)
+
     count = commands.add_parser("triangles", parents=[colors], help="count or estimate triangles")
     count.add_argument("--exact", type=int, default=1, help="1 to count (default), 0 to estimate")
     count.add_argument("--seed", type=int, help="draw other colorings than the standard ones")
@@ -144,6 +166,9 @@ def _add_edge_commands(commands: argparse._SubParsersAction) -> None:
     cycles = commands.add_parser("four-cycles", parents=[files], help="count cycles of four edges")
     cycles.set_defaults(run=_four_cycles)
 
+    cliques = commands.add_parser("four-cliques", parents=[files], help="count cliques of four")
+    cliques.set_defaults(run=_four_cliques)
+
 
 def _add_stream_commands(commands: argparse._SubParsersAction) -> None:
     lines = argparse.ArgumentParser(add_help=False)

@@ -1,7 +1,9 @@
-"""Loading edge text files into a typed table, leniently or strictly."""
+"""Loading edge text files into a typed table, which later jobs can take as ``LoadedEdges``."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tritally.arguments import require_positive
 from tritally.operators.joins import skew_safe_join
 from tritally.sources.edge_text import (
     EdgeInput,
@@ -10,20 +12,44 @@ from tritally.sources.edge_text import (
     read_checked_lines,
     verdicts,
 )
+from tritally.storage.layouts import Buckets
 from tritally.storage.scratch import scratch_scope
-from tritally.storage.store import Store
+from tritally.storage.store import Commit, Store
 from tritally.threads import side_by_side
 
+DEFAULT_PARTITIONS = 32
+
+
+def _buckets(partitions: int | None) -> Buckets | None:
+    if partitions is None:
+        return None
+    require_positive(partitions=partitions)
+    return Buckets(partitions, ("dataset", "u"))
+
+
+def _write_edges(commit: Commit, edges: DataFrame, buckets: Buckets | None) -> None:
+    if buckets is None:
+        commit.replace("edges", edges)
+    else:
+        commit.lay_out("edges", edges.withColumn("partition_id", buckets.number()), buckets)
+
 
 @scratch_scope()
-def load_edges(spark: SparkSession, source: EdgeInput, output_dir: str) -> Store:
-    """Write every valid line to the table ``edges`` and every other line to ``quarantine``."""
+def load_edges(
+    spark: SparkSession, source: EdgeInput, output_dir: str, partitions: int | None = None
+) -> Store:
+    """Write every valid line to the table ``edges`` and every other line to ``quarantine``.
+
+    With ``partitions``, all edges of one ``dataset, u`` are stored under one ``partition_id``.
+    Whoever reads the table can then group or join by those two columns without a shuffle.
+    """
+    buckets = _buckets(partitions)
     checked = read_checked_lines(spark, source)
     store = Store(spark, output_dir)
     with store.commit() as commit:
         side_by_side(
             spark,
-            lambda: commit.replace("edges", good_edges(checked)),
+            lambda: _write_edges(commit, good_edges(checked), buckets),
             lambda: commit.replace("quarantine", bad_lines(checked)),
         )
         commit.retire("verdicts")
@@ -31,11 +57,14 @@ def load_edges(spark: SparkSession, source: EdgeInput, output_dir: str) -> Store
 
 
 @scratch_scope()
-def load_edges_strictly(spark: SparkSession, source: EdgeInput, output_dir: str) -> Store:
+def load_edges_strictly(
+    spark: SparkSession, source: EdgeInput, output_dir: str, partitions: int | None = None
+) -> Store:
     """Like :func:`load_edges`, but one bad line keeps its whole dataset out of ``edges``.
 
     The table ``verdicts`` says what is wrong with each refused dataset.
     """
+    buckets = _buckets(partitions)
     checked = read_checked_lines(spark, source)
     store = Store(spark, output_dir)
     with store.commit() as commit:
@@ -44,6 +73,20 @@ def load_edges_strictly(spark: SparkSession, source: EdgeInput, output_dir: str)
         edges = skew_safe_join(
             good_edges(checked), accepted, ["dataset"], "left_semi", table_rows=judged.n_rows
         )
-        commit.replace("edges", edges)
+        _write_edges(commit, edges, buckets)
         commit.replace("quarantine", bad_lines(checked))
     return store
+
+
+def load_partitioned(
+    spark: SparkSession, source: EdgeInput, output_dir: str, partitions: int = DEFAULT_PARTITIONS
+) -> DataFrame:
+    """Load edges into partitions by their first vertex, and describe the stored table.
+
+    Gives the ``partition_id``, ``n_edges`` and distinct ``n_targets`` of each ``dataset, u``. These
+    are counted within the partitions, so no edge moves again.
+    """
+    edges = load_edges(spark, source, output_dir, partitions).read("edges")
+    return edges.groupBy("dataset", "u", "partition_id").agg(
+        F.count("*").alias("n_edges"), F.count_distinct("v").alias("n_targets")
+    )

@@ -16,7 +16,7 @@ from tritally.operators.estimators import EdgeBuckets, VertexColors, estimate_tr
 from tritally.operators.four_cycles import count_four_cycles
 from tritally.operators.graph import Graph, count_edges
 from tritally.operators.joins import with_zero_rows
-from tritally.operators.triangles import count_triangles
+from tritally.operators.triangles import count_cliques, count_triangles
 from tritally.sources.edge_text import EdgeInput, bad_lines, good_edges, read_checked_lines
 from tritally.storage.scratch import scratch_scope
 from tritally.storage.store import Store
@@ -82,6 +82,15 @@ def report_four_cycles(spark: SparkSession, source: EdgeInput, output_dir: str)
     return _write_report(spark, source, output_dir, count_four_cycles)
 
 
+def report_four_cliques(spark: SparkSession, source: EdgeInput, output_dir: str) -> DataFrame:
+    """Report the exact number of ``four_cliques``, those inside larger cliques included."""
+
+    def measure(graph: Graph) -> DataFrame:
+        return count_cliques(graph, 4).withColumnRenamed("cliques", "four_cliques")
+
+    return _write_report(spark, source, output_dir, measure)
+
+
 def report_colors_and_buckets(
     spark: SparkSession,
     source: EdgeInput,

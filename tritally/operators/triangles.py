@@ -1,4 +1,4 @@
-"""Exact triangle counting and listing.
+"""Exact triangle counting and listing, and counts of larger cliques.
 
 Vertices are ranked by degree and then by id, and each edge points from its lower to its higher end.
 A triangle is found exactly once, at the edge between its two lowest vertices: the third is a target
@@ -73,12 +73,19 @@ def _target_lists(graph: Graph, label: str | None) -> ScratchTable:
 
 
 def _edges_with_lists(graph: Graph, label: str | None = None) -> DataFrame:
-    """For each edge ``lowest -> source``, the two lists whose common vertices close a triangle.
+    """For each edge ``lowest -> source``, the two lists whose common vertices close a triangle."""
+    lists = _target_lists(graph, label)
+    return _step_to_targets(lists.rows, lists, graph, label)
+
 
-    ``candidates`` are the targets of ``lowest`` that rank above ``source``, and ``targets`` are
-    those of ``source`` itself. A hub is the ``source`` of many rows, hence the skew-safe join.
+def _step_to_targets(
+    rows: DataFrame, lists: ScratchTable, graph: Graph, label: str | None = None
+) -> DataFrame:
+    """One row for each of the ``targets`` of some rows, which becomes their new ``source``.
+
+    ``candidates`` are the old targets that rank above it, and ``targets`` are now its own. A hub is
+    the ``source`` of many rows, hence the skew-safe join.
     """
-    lists = _target_lists(graph, label)
     position = F.col("position")
 
     def rest(array: str) -> Column:
@@ -88,7 +95,7 @@ def _edges_with_lists(graph: Graph, label: str | None = None) -> DataFrame:
     if label:
         columns += [F.get("labels", position).alias("label"), rest("labels").alias("own_labels")]
     edges = (
-        lists.rows.select("*", F.posexplode("targets").alias("position", "middle"))
+        rows.select("*", F.posexplode("targets").alias("position", "middle"))
         .where(position < F.size("targets") - 1)
         .select(*graph.by, F.col("source").alias("lowest"), *columns)
     )
@@ -110,6 +117,22 @@ def count_triangles(graph: Graph) -> DataFrame:
     return _edges_with_lists(graph).groupBy(*graph.by).agg(total(closed).alias("triangles"))
 
 
+def count_cliques(graph: Graph, size: int) -> DataFrame:
+    """The exact number of ``cliques`` of ``size`` vertices, with rows as for triangles.
+
+    A clique grows from its lowest vertex up, with the list of the targets that all its vertices
+    share. The last vertex is counted, not listed. No triangle on two hubs is paired with another.
+    """
+    if size < 3:
+        raise ValueError(f"size must be at least 3, not {size!r}")
+    lists = _target_lists(graph, label=None)
+    cliques = lists.rows
+    for _ in range(size - 2):
+        grown = _step_to_targets(cliques, lists, graph)
+        cliques = grown.select(*graph.by, "source", _closing_vertices().alias("targets"))
+    return cliques.groupBy(*graph.by).agg(total(F.size("targets")).alias("cliques"))
+
+
 def count_edges_and_triangles(graph: Graph) -> DataFrame:
     """``n_edges`` and ``triangles`` of a single graph, or of every group that has an edge."""
     counts = count_triangles(graph)

@@ -2,10 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tritally.jobs.edge_loading import load_edges, load_edges_strictly
+from tritally.jobs.edge_compaction import compact_edges, with_original_ids
+from tritally.jobs.edge_loading import load_edges, load_edges_strictly, load_partitioned
 from tritally.jobs.triangle_counts import (
     report_buckets,
     report_colors_and_buckets,
+    report_four_cliques,
     report_four_cycles,
     report_triangles,
 )
@@ -32,6 +34,16 @@ def edge_files_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_edges_strictly(spark, _lines(spark, data_dir), _output(spark)).read("verdicts")
 
 
+def edge_table_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the edges in 32 partitions by first vertex, and count each vertex's edges in place."""
+    return load_partitioned(spark, _lines(spark, data_dir), _output(spark))
+
+
+def edge_files_compact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rewrite each file as a simple graph numbered from 0, and list its edges with both ids."""
+    return with_original_ids(compact_edges(spark, _lines(spark, data_dir), _output(spark)))
+
+
 def triangle_job_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report each file's edges and exact number of triangles."""
     lines = _lines(spark, data_dir)
@@ -64,3 +76,8 @@ def triangle_job_balanced(spark: SparkSession, data_dir: str) -> DataFrame:
 def four_cycle_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report each file's four-cycles, which measure cohesion also in two-sided graphs."""
     return report_four_cycles(spark, _lines(spark, data_dir), _output(spark))
+
+
+def four_clique_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report each file's four-cliques, which tell close groups from triangles around hubs."""
+    return report_four_cliques(spark, _lines(spark, data_dir), _output(spark))

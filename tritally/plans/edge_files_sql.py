@@ -25,6 +25,21 @@ SELECT dataset, count(*) AS n_lines, count(*) FILTER (is_edge) AS n_edges,
 FROM judged GROUP BY dataset
 """
 
+EDGE_FILES_COMPACT = f"""
+WITH {EDGE_LINES}, {graph("valid", "dataset")},
+numbers AS (SELECT *, row_number() OVER (PARTITION BY g ORDER BY vertex) - 1 AS n FROM degrees)
+SELECT edges.g AS dataset, x.n AS u, y.n AS v, edges.u AS original_u, edges.v AS original_v
+FROM edges
+JOIN numbers x ON x.g = edges.g AND x.vertex = edges.u
+JOIN numbers y ON y.g = edges.g AND y.vertex = edges.v
+"""
+
+# The partitioned edge table's description, but for the partition that Spark's hash picks.
+EDGES_BY_FIRST_VERTEX = f"""
+WITH {EDGE_LINES}
+SELECT dataset, u, count(*) AS n_edges, count(DISTINCT v) AS n_targets FROM valid GROUP BY ALL
+"""
+
 TRIANGLE_JOB_EXACT = f"""
 WITH {EDGE_LINES}, {graph("valid", "dataset")}, {_DATASETS}
 SELECT dataset, n_edges, (SELECT count(*) FROM triangles WHERE g = dataset) AS triangles
@@ -47,3 +62,14 @@ SELECT dataset, n_edges,
            AS four_cycles
 FROM datasets
 """
+
+FOUR_CLIQUE_JOB = f"""
+WITH {EDGE_LINES}, {graph("valid", "dataset")}, {_DATASETS},
+cliques AS (
+    SELECT x.g
+    FROM triangles x
+    JOIN triangles y ON y.g = x.g AND y.u = x.v AND y.v = x.w
+    JOIN edges z ON z.g = x.g AND z.u = x.u AND z.v = y.w)
+SELECT dataset, n_edges, (SELECT count(*) FROM cliques WHERE g = dataset) AS four_cliques
+FROM datasets
+"""

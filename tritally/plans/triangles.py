@@ -6,6 +6,7 @@ from tritally.functions.hashing import affine_colorings
 from tritally.operators import clustering, coloring, estimator_accuracy, estimators, triangles
 from tritally.operators.cooccurrence import count_cooccurrence_triangles
 from tritally.operators.estimators import EdgeBuckets, VertexColors, estimate_triangles
+from tritally.operators.four_cycles import four_cycle_estimates
 from tritally.operators.graph import Graph
 from tritally.operators.suggestions import closing_suggestions
 from tritally.plans.defaults import COLOR_COUNTS, COLORING, COLORINGS, COLORS, RUNS, TOP_K
@@ -107,6 +108,11 @@ def triangle_estimate_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimator_accuracy.standard_errors(read_graph(spark, data_dir), COLOR_COUNTS)
 
 
+def four_cycle_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate the four-cycles under each of the standard colorings, beside their exact count."""
+    return four_cycle_estimates(read_graph(spark, data_dir), COLORINGS)
+
+
 def top_triangle_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the vertices in the most triangles, with a color estimate for each."""
     return estimator_accuracy.top_vertices(read_graph(spark, data_dir), TOP_K, COLORINGS)

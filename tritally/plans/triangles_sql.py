@@ -141,3 +141,21 @@ SELECT u AS vertex, CAST(row_number() OVER (PARTITION BY u ORDER BY n DESC, v) A
 FROM common ANTI JOIN arcs USING (u, v)
 QUALIFY place <= 5
 """
+
+FOUR_CYCLE_ESTIMATE = f"""
+WITH {GRAPH}, {HASHES}, {COMMON_NEIGHBORS},
+kept AS (SELECT j, u, v FROM arcs, hashes WHERE {one_colored("u", "v")}),
+paths AS (
+    SELECT x.j AS run, x.u, y.v, count(*) AS n
+    FROM kept x JOIN kept y ON y.j = x.j AND y.u = x.v WHERE x.u <> y.v GROUP BY ALL),
+runs AS (
+    SELECT j AS run,
+           (SELECT CAST(coalesce(sum(n * (n - 1)), 0) // 8 * 64 AS BIGINT)
+            FROM paths WHERE paths.run = j) AS estimate
+    FROM hashes),
+totals AS (
+    SELECT (SELECT median(estimate) FROM runs) AS median_estimate,
+           (SELECT CAST(coalesce(sum(n * (n - 1)), 0) // 8 AS BIGINT) FROM common) AS four_cycles)
+SELECT *, abs(median_estimate - four_cycles) / nullif(four_cycles, 0) AS relative_error
+FROM runs, totals
+"""

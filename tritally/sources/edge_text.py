@@ -11,7 +11,9 @@ from tritally.functions.parsing import has_two_fields, is_blank, parse_integer_p
 from tritally.operators.graph import has_both_ends
 from tritally.operators.joins import skew_safe_join, stack
 from tritally.storage.folders import Location
+from tritally.storage.layouts import TextFolders
 from tritally.storage.scratch import materialize
+from tritally.storage.store import Store
 
 # What can be wrong with a line. It is given the first of these that fits.
 PROBLEMS = ("blank", "wrong_fields", "bad_number")
@@ -23,15 +25,23 @@ class EdgeFiles:
 
     Each is a dataset of its own under its path below the input's folder, or below the last folder
     of a pattern that has no wildcard. So files of one name stay apart. If ``dataset`` is given, it
-    names a single graph that they are all parts of.
+    names a single graph that they are all parts of. So does a folder ``name=<dataset>.parts`` for
+    the files in it, which is how compacted graphs are written.
     """
 
     path: str
     dataset: str | None = None
 
 
-# Files, just their path, or lines that were read already as rows ``line_id, dataset, line``.
-EdgeInput = EdgeFiles | str | DataFrame
+@dataclass(frozen=True)
+class LoadedEdges:
+    """The output folder of a loading job, whose tables stand in for the text that it has read."""
+
+    path: str
+
+
+# Either of these, the path of files, or lines that were read as rows ``line_id, dataset, line``.
+EdgeInput = EdgeFiles | LoadedEdges | str | DataFrame
 
 
 def read_checked_lines(spark: SparkSession, source: EdgeInput) -> DataFrame:
@@ -40,6 +50,9 @@ def read_checked_lines(spark: SparkSession, source: EdgeInput) -> DataFrame:
     The text is read and parsed once, and the result is stored for all outputs to share. A bad line
     of a ``file`` has its line number, from 1, as ``line_id``.
     """
+    if isinstance(source, LoadedEdges):
+        store = Store(spark, source.path)
+        return stack(store.read("edges").select("dataset", "u", "v"), store.read("quarantine"))
     if isinstance(source, DataFrame):
         return materialize(check_edge_lines(source.select("line_id", "dataset", "line"))).rows
     files = source if isinstance(source, EdgeFiles) else EdgeFiles(source)
@@ -61,6 +74,9 @@ def _scan(spark: SparkSession, files: EdgeFiles) -> DataFrame:
     folders = rf"^[^/]*(//[^/]*)?(/+[^/]+){{{_folder_depth(location)}}}/"
     # Paths come percent-encoded, but with plus signs that stand for themselves.
     name = F.url_decode(F.replace(F.regexp_replace(path, folders, ""), F.lit("+"), F.lit("%2B")))
+    above_folder = F.regexp_replace(name, "([^/]*/)?[^/]*$", "")
+    key = TextFolders.key_of(path)
+    name = F.when(key.isNull(), name).otherwise(F.concat(above_folder, key))
     return spark.read.text(str(files.path)).select(
         path.alias("file"),
         F.col("_metadata.file_block_start").alias("block"),

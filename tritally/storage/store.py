@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tritally.arguments import require_positive
+from tritally.storage import layouts
 from tritally.storage.folders import Location
 from tritally.storage.tables import WrittenTable, write_table
 
@@ -40,7 +41,7 @@ class SettingsMismatch(ValueError):
 
 class _Part(NamedTuple):
     folder: str
-    n_rows: int
+    n_rows: int | None
     is_folded: bool
 
 
@@ -87,6 +88,10 @@ class Store:
         # The limit tells the optimizer that there are no rows, so it drops the branch from plans.
         return self._spark.createDataFrame([], empty_schema).limit(0)
 
+    def folders(self, table: str) -> list[str]:
+        """Where the files of ``table`` are, for other programs. A replaced table has one folder."""
+        return [f"{self.path}/{part.folder}" for part in self._parts(table)]
+
     @contextmanager
     def commit(self) -> Iterator["Commit"]:
         """Gather changes, and publish them all if the ``with`` block ends without an error."""
@@ -136,6 +141,8 @@ class Store:
     def _scan(self, table: str, parts: Sequence[_Part]) -> DataFrame:
         schema = StructType.fromJson(self._manifest["tables"][table]["schema"])
         paths = (f"{self.path}/{part.folder}" for part in parts)
+        if layout := self._manifest["tables"][table].get("layout"):
+            return layouts.described(**layout).read(self._spark, *paths, schema)
         return self._spark.read.schema(schema).parquet(*paths)
 
     def _newest_manifest(self) -> dict[str, Any] | None:
@@ -164,6 +171,17 @@ class Commit:
         """Make ``rows`` the whole content of the table."""
         return self._write(table, [], rows, **stats)
 
+    def lay_out(self, table: str, rows: DataFrame, layout: layouts.Layout) -> None:
+        """Like :meth:`replace`, but in a ``layout`` that allows no later additions."""
+        folder = f"{self._folder}/{table}"
+        layout.write(rows, f"{self._store.path}/{folder}")
+        self.written.append(folder)
+        self._tables[table] = {
+            "schema": rows.schema.toNullable().jsonValue(),
+            "parts": [_Part(folder, None, is_folded=False)],
+            "layout": layouts.describe(layout),
+        }
+
     def append(self, table: str, rows: DataFrame, **stats: Column) -> WrittenTable:
         """Add ``rows`` to the table."""
         return self._write(table, self._folded_parts(table, None), rows, **stats)
