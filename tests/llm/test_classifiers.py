@@ -11,7 +11,8 @@ from tests.llm.corpora import ODD_ROWS, corpus, numbered, prose
 from tritally.llm.language import LanguageModel
 from tritally.llm.pu_learning import Trainer, TrainingSet, non_negative_risk
 from tritally.llm.quality import QualityModel
-from tritally.llm.toxicity import ToxicityModel
+from tritally.llm.queries import toxicity_scores
+from tritally.llm.toxicity import Lexicon, ToxicityModel
 
 SYLLABLES = {
     "de": "sch ung ein ver ich keit ü st en",
@@ -83,6 +84,25 @@ def test_unseen_texts_are_told_apart(
     assert sum((score >= threshold) == truth[doc_id] for doc_id, score in scored) >= 495
 
 
+def test_the_toxicity_query_has_high_recall_and_precision_on_held_out_texts(spark, tmp_path):
+    rows = numbered(insulting(n) if n % 7 == 0 else prose(n, 40 + n % 90) for n in range(2500))
+    corpus(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    labels = label_frame(spark, [(n, int(n % 7 == 0)) for n in range(0, 2500, 2)])
+    labels.toDF("doc_id", "toxic").write.parquet(f"{tmp_path}/labels.parquet")
+    held_out = toxicity_scores(spark, str(tmp_path)).where("held_out").collect()
+    toxic = {row.doc_id for row in held_out if row.doc_id % 7 == 0}
+    flagged = {row.doc_id for row in held_out if row.predicted}
+    assert len(toxic) >= 50 and len(toxic & flagged) >= 0.9 * max(len(toxic), len(flagged))
+
+
+def test_no_suspect_term_is_left_out_however_many_there_are(spark):
+    words = [[f"suspect{n}x{i}" for i in range(25)] for n in range(1000)]
+    docs = corpus(spark, numbered([*map(" ".join, words), *["harmless"] * 9000]))
+    labels = label_frame(spark, [(n, int(n < 1000)) for n in range(10_000)])
+    lexicon = Lexicon.of(TrainingSet.draw(docs, labels, "mark", max_examples=20_000))
+    assert set(lexicon.terms.to_pylist()) >= {f"{word} " for text in words for word in text}
+
+
 @pytest.mark.parametrize(("model_type", "untrained"), [(QualityModel, 0.5), (ToxicityModel, 0.0)])
 def test_odd_rows_are_scored_with_or_without_training(spark, model_type, untrained):
     docs, nothing = corpus(spark, ODD_ROWS), corpus(spark, [])

@@ -19,7 +19,6 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tritally.arguments import require_positive
 from tritally.llm.arrays import Ragged, SparseRows, run_offsets, split_words
 from tritally.llm.pu_learning import LinearScorer, Trainer, TrainingSet
 from tritally.llm.tasks import map_texts
@@ -89,8 +88,12 @@ class Lexicon:
     prior: float
 
     @classmethod
-    def of(cls, training: TrainingSet, max_terms: int) -> "Lexicon":
-        """The ``max_terms`` terms with the most evidence against them."""
+    def of(cls, training: TrainingSet) -> "Lexicon":
+        """All terms with enough evidence for the lowest grade.
+
+        The densities of a text add up to less than 600, however long it is. So there are fewer
+        than ``600 * ln(1 / prior)`` such terms for each positive example.
+        """
         examples = training.examples
         balance = examples.stats["n_positive"] / examples.stats["n_unlabelled"]
         prior = training.prior or _ROUGH_PRIOR
@@ -105,9 +108,8 @@ class Lexicon:
             .groupBy("term")
             .agg(*sums)
             .where(evidence >= _GRADES[0][0])
-            .orderBy(evidence.desc(), "term")
-            .limit(max_terms)
             .toArrow()
+            .sort_by("term")
         )
         terms, *masses = (column.combine_chunks() for column in chosen.columns)
         return cls(terms.cast(pa.string()), *(mass.to_numpy() for mass in masses), balance, prior)
@@ -153,18 +155,16 @@ class ToxicityModel:
         labels: DataFrame,
         column: str = "toxic",
         max_examples: int = 8000,
-        max_terms: int = 20_000,
     ) -> "ToxicityModel":
         """Learn from the documents that ``labels`` marks with 1, and from ``docs`` at large.
 
         At most ``max_examples`` of each are drawn; see :meth:`TrainingSet.draw`. Labels of 0 serve
         only to estimate the class prior. Without a positive example every text scores 0.
         """
-        require_positive(max_terms=max_terms)
         training = TrainingSet.draw(docs, labels, column, max_examples)
         if not training.is_usable:
             return cls()
-        lexicon = Lexicon.of(training, max_terms)
+        lexicon = Lexicon.of(training)
 
         def describe(texts: pa.Array) -> pa.Array:
             return lexicon.densities(texts).to_structs()
