@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 
 from tests.helpers import assert_rows, final_plan
 from tests.llm.corpora import ODD_ROWS, corpus, strings
-from tritally.llm import bpe
+from tritally.llm import bpe, word_stream
 from tritally.llm.pieces import read_tokenizer
 from tritally.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER
 
@@ -59,6 +59,23 @@ def test_words_longer_than_the_window_match_the_library(codec_and_library, lette
         assert list(codec.encode(word)) == library.encode(word, add_special_tokens=False).ids
 
 
+# Marks that compose or change places, Hangul letters and vowel halves that join, and long runs.
+STICKY_FRAGMENTS = [
+    *"e\u0323\u0302\u0345\u0f73\u1100\u1161\u11a8\uac00\u09c7\u09be\u2000=\u0338",
+    *(symbol * 15 for symbol in "a7 \n'é日\u0301"),
+    *"' l s re".split(),
+]
+
+
+@settings(deadline=None, max_examples=600, derandomize=True)
+@given(st.lists(st.sampled_from(FRAGMENTS + STICKY_FRAGMENTS), min_size=8), st.integers(1, 20))
+def test_chunks_may_end_anywhere(codec_and_library, fragments, chunk):
+    (codec, library), text = codec_and_library, "".join(fragments)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(word_stream, "CHUNK_CHARACTERS", chunk)
+        assert list(codec.encode(text)) == library.encode(text, add_special_tokens=False).ids
+
+
 def test_an_endless_word_gives_tokens_after_one_window(codec_and_library):
     transducer, read = codec_and_library[0].transducer, count()
     assert len(list(islice(transducer("ab"[n % 2] for n in read), 10))) == 10

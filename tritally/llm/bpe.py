@@ -5,7 +5,8 @@ distance once, holds back no more than a fixed multiple of it, and emits every t
 final. The decoder holds back only an unfinished UTF-8 character. Neither needs a shuffle.
 
 Vocabularies are files of the ``tokenizers`` library, whose results are matched exactly. That
-library normalizes and splits the text, so that its Unicode tables apply, but does no merging.
+library normalizes and splits the text, so that its Unicode tables apply, but does no merging. It is
+given a chunk at a time, so a text takes little more memory than its results, whatever it holds.
 
 See Berglund and van der Merwe, "Formalizing BPE tokenization", 2023.
 """
@@ -15,6 +16,7 @@ import functools
 import heapq
 import json
 import re
+from array import array
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import islice, pairwise
 
@@ -25,8 +27,14 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tritally.llm.arrays import Ragged
-from tritally.llm.pieces import PieceEncoder, preparation_steps, read_tokenizer
+from tritally.llm.pieces import (
+    PieceEncoder,
+    preparation_steps,
+    read_tokenizer,
+    restarts_at_white_space,
+)
 from tritally.llm.tasks import map_texts, slices
+from tritally.llm.word_stream import WordStream
 from tritally.workers import ship_package
 
 _DECODED_AT_ONCE = 8192
@@ -152,7 +160,7 @@ class BytePairCodec:
 
         empty_model = {"type": "BPE", "vocab": {}, "merges": []}
         steps = Tokenizer.from_str(json.dumps(definition | {"model": empty_model}))
-        self._normalizer, self._pre_tokenizer = steps.normalizer, steps.pre_tokenizer
+        self._words = WordStream(steps, restarts_at_white_space(definition))
         self._added = {token["content"]: token["id"] for token in definition["added_tokens"]}
         longest_first = sorted(self._added, key=len, reverse=True)
         self._added_pattern = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
@@ -167,7 +175,7 @@ class BytePairCodec:
             spelled = bytes(map(alphabet.get, token)) if is_bytes else token.encode()
             spellings[number] = self._separator + spelled
         self._spellings = pa.array(spellings, pa.binary())
-        self.encode_all = PieceEncoder(tokenizer_json, len(spellings) - 1, self._encode_each)
+        self.encode_all = PieceEncoder(tokenizer_json, len(spellings) - 1, self.encode_each)
 
     @staticmethod
     def _check(definition: dict) -> None:
@@ -190,29 +198,33 @@ class BytePairCodec:
             if part in self._added:
                 yield self._added[part]
                 continue
-            normalized = self._normalizer.normalize_str(part) if self._normalizer else part
-            for word, _ in self._pre_tokenizer.pre_tokenize_str(normalized):
+            for word in self._words(part):
                 yield from self.transducer(word)
 
-    def _encode_each(self, texts: list[str]) -> Ragged:
-        ids = [list(self.encode(text)) for text in texts]
-        return Ragged.of_lists(pa.array(ids, pa.list_(pa.int32())))
+    def encode_each(self, texts: list[str]) -> Ragged:
+        ids, offsets = array("i"), [0]
+        for text in texts:
+            ids.extend(self.encode(text))
+            offsets.append(len(ids))
+        return Ragged(np.frombuffer(ids, np.int32), np.array(offsets))
 
     def decoder(self) -> TextDecoder:
         return TextDecoder(self._spellings, self._separator)
 
-    def decode(self, ids: np.ndarray) -> str:
-        decoder = self.decoder()
-        starts = range(0, len(ids), _DECODED_AT_ONCE)
-        parts = [decoder.feed(ids[start : start + _DECODED_AT_ONCE]) for start in starts]
-        return "".join(parts) + decoder.finish()
-
     def decode_all(self, ids: Ragged) -> pa.Array:
-        return pa.array(map(self.decode, ids), pa.string())
+        texts, offsets = bytearray(), [0]
+        for row in ids:
+            decoder = self.decoder()
+            for start in range(0, len(row), _DECODED_AT_ONCE):
+                texts += decoder.feed(row[start : start + _DECODED_AT_ONCE]).encode()
+            texts += decoder.finish().encode()
+            offsets.append(len(texts))
+        decoded = Ragged(np.frombuffer(texts, np.uint8), np.array(offsets))
+        return decoded.to_binaries().cast(pa.string())
 
 
 @functools.lru_cache(maxsize=1)
-def _codec(tokenizer_json: str) -> BytePairCodec:
+def shared_codec(tokenizer_json: str) -> BytePairCodec:
     """One codec per process, so that all its tasks share the pieces it has seen."""
     return BytePairCodec(tokenizer_json)
 
@@ -226,7 +238,7 @@ def encode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     tokenizer = docs.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer_path))
 
     def token_ids(texts: pa.Array) -> pa.Array:
-        return _codec(tokenizer.value).encode_all(texts).to_lists()
+        return shared_codec(tokenizer.value).encode_all(texts).to_lists()
 
     return docs.withColumn("token_ids", map_texts(docs.sparkSession, token_ids, "array<int>"))
 
@@ -240,7 +252,7 @@ def decode(rows: DataFrame, tokenizer_path: str) -> DataFrame:
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for lists in batches:
             for part in slices(4 * Ragged.of_lists(lists).lengths):
-                yield _codec(tokenizer.value).decode_all(Ragged.of_lists(lists[part]))
+                yield shared_codec(tokenizer.value).decode_all(Ragged.of_lists(lists[part]))
 
     return rows.withColumn("decoded", decoded("token_ids"))
 
@@ -250,7 +262,7 @@ def encode_and_decode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     tokenizer = docs.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer_path))
 
     def round_trip(texts: pa.Array) -> pa.Array:
-        codec = _codec(tokenizer.value)
+        codec = shared_codec(tokenizer.value)
         ids = codec.encode_all(texts)
         return pa.StructArray.from_arrays([ids.to_lists(), codec.decode_all(ids)], ["ids", "text"])
 

@@ -57,7 +57,7 @@ def preparation_steps(definition: dict) -> list[dict]:
     return flatten(definition["normalizer"]) + flatten(definition["pre_tokenizer"])
 
 
-def _restarts_at_white_space(definition: dict) -> bool:
+def restarts_at_white_space(definition: dict) -> bool:
     def is_among(step: dict, known: tuple[dict, ...]) -> bool:
         return any(all(step.get(key) == kind[key] for key in kind) for kind in known)
 
@@ -103,7 +103,7 @@ class PieceEncoder:
     def __init__(
         self, tokenizer_json: str, largest_id: int, encode: Callable[[list[str]], Ragged]
     ) -> None:
-        self._may_cut = _restarts_at_white_space(json.loads(tokenizer_json))
+        self._may_cut = restarts_at_white_space(json.loads(tokenizer_json))
         self._encode = encode
         self._keys = np.zeros((2**_SLOT_BITS, _SLOT_BYTES // 8), np.uint64)
         self._ids = np.zeros((2**_SLOT_BITS, _SLOT_IDS), np.min_scalar_type(largest_id))
@@ -114,12 +114,13 @@ class PieceEncoder:
         whole = Ragged.of_bytes(texts)
         cuts = _piece_offsets(whole) if self._may_cut else np.unique(whole.offsets)
         pieces = Ragged(whole.values, cuts).to_binaries().dictionary_encode()
-        packed = Ragged.of_bytes(self._packed_ids(pieces.dictionary).take(pieces.indices))
+        ids, places = self._packed_ids(pieces.dictionary)
+        packed = Ragged.of_bytes(ids.take(places.take(pieces.indices)))
         text_offsets = packed.offsets[np.searchsorted(cuts, whole.offsets)]
         return Ragged(packed.values.view(np.int32), text_offsets // 4)
 
-    def _packed_ids(self, pieces: pa.Array) -> pa.Array:
-        """The ids of distinct, non-empty pieces, as binaries."""
+    def _packed_ids(self, pieces: pa.Array) -> tuple[pa.Array, pa.Array]:
+        """The ids of distinct, non-empty pieces as binaries, and where each piece's stand."""
         spelled = Ragged.of_bytes(pieces)
         lengths = np.minimum(spelled.lengths, _SLOT_BYTES).astype(np.uint8)
         keys = np.column_stack([_padded(spelled, _SLOT_BYTES - 1, np.uint8), lengths])
@@ -139,7 +140,8 @@ class PieceEncoder:
         self._n_ids[claimed] = encoded.lengths[fitting[first]]
 
         both = Ragged(
-            np.concatenate([recalled.astype(np.int32), encoded.values.astype(np.int32)]),
+            np.concatenate([recalled, encoded.values], dtype=np.int32),
             offsets_of(np.concatenate([n_recalled, encoded.lengths])),
         )
-        return both.to_binaries().take(np.argsort(np.concatenate([known, new]), kind="stable"))
+        places = np.argsort(np.concatenate([known, new]), kind="stable")
+        return both.to_binaries(), pa.array(places, pa.int32())

@@ -12,7 +12,8 @@ import functools
 import re
 import uuid
 from collections.abc import Iterator
-from itertools import chain
+from contextlib import suppress
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -25,9 +26,11 @@ from tokenizers import Tokenizer
 from tritally import settings
 from tritally.arguments import require_positive
 from tritally.llm.arrays import Ragged, offsets_of, run_offsets
+from tritally.llm.bpe import shared_codec
 from tritally.llm.pieces import PieceEncoder, read_tokenizer
 from tritally.llm.seekable import FrameReader, FrameWriter
 from tritally.llm.tasks import slices, text_slices, whole_text
+from tritally.llm.word_stream import CHUNK_CHARACTERS
 from tritally.operators.ordering import RowOrder
 from tritally.storage.folders import Location
 from tritally.storage.scratch import materialize
@@ -46,16 +49,24 @@ def _encoder(tokenizer_json: str) -> tuple[PieceEncoder, int]:
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
-    def encode(pieces: list[str]) -> Ragged:
+    def encode_few(pieces: list[str]) -> Ragged:
+        if len(pieces[0]) > CHUNK_CHARACTERS:
+            # The library cannot stream. The codec gives the same ids, if it knows the tokenizer.
+            with suppress(ValueError):
+                return shared_codec(tokenizer_json).encode_each(pieces)
         # The library encodes the strings of a pre-tokenized input each on its own.
-        ids, owners = [np.empty(0, np.int32)], [np.empty(0, np.int64)]
-        for start in range(0, len(pieces), _PIECES_PER_CALL):
-            part = pieces[start : start + _PIECES_PER_CALL]
-            encoding = tokenizer.encode(part, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoding.ids, np.int32))
-            owners.append(start + np.array(encoding.word_ids, np.int64))
-        lengths = np.bincount(np.concatenate(owners), minlength=len(pieces))
-        return Ragged(np.concatenate(ids), offsets_of(lengths))
+        encoding = tokenizer.encode(pieces, is_pretokenized=True, add_special_tokens=False)
+        lengths = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(pieces))
+        return Ragged(np.array(encoding.ids, np.int32), offsets_of(lengths))
+
+    def encode(pieces: list[str]) -> Ragged:
+        # A piece that reaches into another chunk, as every long one does, gets a call of its own.
+        chunks = offsets_of(np.fromiter(map(len, pieces), np.int64)) // CHUNK_CHARACTERS
+        calls = run_offsets(np.arange(len(pieces)) // _PIECES_PER_CALL, chunks[:-1], chunks[1:])
+        parts = [encode_few(pieces[start:stop]) for start, stop in pairwise(calls)]
+        ids = np.concatenate([np.empty(0, np.int32), *(part.values for part in parts)])
+        lengths = np.concatenate([np.empty(0, np.int64), *(part.lengths for part in parts)])
+        return Ragged(ids, offsets_of(lengths))
 
     largest_id = max(tokenizer.get_vocab().values())
     return PieceEncoder(tokenizer_json, largest_id, encode), largest_id
