@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_rows, rows_of
+from tritally.llm import embedding_dedup, queries
 from tritally.llm.embedding_dedup import EmbeddingIndex, Search
 from tritally.llm.multi_index import MultiIndex, unit_rows
 
@@ -22,8 +23,13 @@ def nearby(draws, vectors, spread):
     return unit_rows(vectors + spread * unit_rows(draws.standard_normal(vectors.shape)))
 
 
-def brute_force(vectors):
+def brute_force(vectors, probing=None):
+    """Link counts and components. With ``probing``, of the pairs that its visits bring together."""
     linked = vectors @ vectors.T >= 0.95
+    if probing:
+        cells = probing.index.nearest_cells(vectors, probing.n_cells)
+        visits = (cells[:, :, None] == cells[:, 0]).any(axis=1) & (cells[:, :1] <= cells[:, 0])
+        linked &= visits | visits.T
     firsts = np.arange(len(vectors))
     while (firsts != (reached := np.where(linked, firsts, len(vectors)).min(axis=1))).any():
         firsts = reached
@@ -49,6 +55,7 @@ def test_pairs_around_the_threshold_reach_the_recall_and_none_below_links(spark)
     assert (n_links <= true_links).all() and (firsts == true_firsts)[n_links > 0].all()
     assert n_links.sum() >= 0.96 * true_links.sum() > 2000
     assert index.probing.measured_recall >= 0.98
+    assert index.held_out_recall == pytest.approx(n_links.sum() / true_links.sum(), abs=0.03)
     assert index.probing.n_cells < index.probing.index.size**2 / 10
 
 
@@ -64,6 +71,40 @@ def test_a_crowded_cell_is_shared_by_tiles_and_each_link_counts_once(spark):
     assert_rows(found, [(n, links, first, n == first) for n, (links, first) in enumerate(expected)])
 
 
+def test_a_vector_is_shipped_a_few_times_although_a_grid_row_spans_ten_tiles(spark):
+    vectors = np.random.default_rng(4).standard_normal((8000, 32))
+    search = Search(cell_size=20, tile_size=40)
+    index = EmbeddingIndex(embeddings(spark, range(8000), vectors), search)
+    assert 8000 / index.probing.index.size > 9.5 * search.tile_size
+    visits = embedding_dedup._visits(index._points.rows, index.probings, search)
+    assert embedding_dedup._tiles(visits, search.tile_size).count() < 12 * 8000
+
+
+def test_each_length_is_searched_by_all_its_components(spark):
+    draws = np.random.default_rng(5)
+    # The long vectors have nothing but noise in the components that the short ones have.
+    long = unit_rows(draws.standard_normal((150, 48)) * (np.arange(48) >= 16))
+    long, short = np.vstack([long, nearby(draws, long, 0.1)]), draws.standard_normal((400, 16))
+    for tile_size, lengths in ((200, [16, 48]), (300, [16])):
+        search = Search(cell_size=2, tile_size=tile_size)
+        index = EmbeddingIndex(embeddings(spark, range(700), [*long, *short]), search)
+        assert list(index.probings) == lengths
+        found = index.near_duplicates().where("vec_id < 300")
+        assert_rows(found, [(n, 1, n % 150, n < 150) for n in range(300)])
+
+
+def test_the_query_finds_planted_links_and_states_its_recall(spark, tmp_path):
+    draws = np.random.default_rng(6)
+    originals = unit_rows(draws.standard_normal((1200, 32)))
+    vectors = np.vstack([originals, nearby(draws, originals[np.arange(600) % 250], 0.15)])
+    embeddings(spark, range(1800), vectors).write.parquet(f"{tmp_path}/embeddings.parquet")
+    found = rows_of(queries.embedding_near_duplicates(spark, str(tmp_path)))
+    _, n_links, firsts, _, recalls = np.array(found).T
+    probing = EmbeddingIndex(queries.read(spark, str(tmp_path), "embeddings")).probing
+    assert np.array_equal((n_links, firsts), brute_force(vectors, probing))
+    assert n_links.sum() >= 0.98 * brute_force(vectors)[0].sum() > 2000 and min(recalls) >= 0.98
+
+
 def test_odd_vectors_and_ids(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]]
     rows = [

@@ -128,7 +128,7 @@ def test_periodic_runs(outcome, documents):
 
 def test_unrelated_embeddings_all_stay(outcome, sample_data):
     ids = pq.read_table(f"{sample_data}/embeddings.parquet")["vec_id"].to_pylist()
-    assert_rows(outcome(queries.embedding_near_duplicates), [(n, 0, n, True) for n in ids])
+    assert_rows(outcome(queries.embedding_near_duplicates), [(n, 0, n, True, None) for n in ids])
 
 
 @pytest.mark.parametrize(

@@ -4,9 +4,14 @@ Identical vectors are indexed as one. Every distinct vector lives in its nearest
 (:mod:`tritally.llm.multi_index`) and visits as many next nearest cells as the target recall takes.
 Of two vectors only the one in the lower cell looks for the other, so each pair is met at most once.
 
-A task gets a *tile*: a bounded part of the residents of one grid row, and a bounded part of that
-row's visitors. So a visitor is shipped per row rather than per cell, and a crowded cell is shared
-by many tasks. A tile returns link counts and a spanning forest, never the pairs themselves.
+Grid rows are cut into *ranges* of cells, and a vector is shipped once to each range that it visits.
+That is at most once per cell, however large the grid grows. A task gets a *tile*: the residents of
+a range and a bounded part of its visitors. An overfull range falls apart into single cells, and
+only within a crowded cell are the residents split too. A tile returns link counts and a spanning
+forest, never the pairs themselves.
+
+Vectors of different lengths never link. The commonest length has an index, and so has every other
+that fills a tile. The vectors of a rarer length share a single cell, where all are compared.
 """
 
 import math
@@ -31,7 +36,8 @@ from tritally.storage.scratch import ScratchTable, materialize
 from tritally.workers import ship_package
 
 _BORDERLINE_PAIRS = 2000
-_GRID_ROW = ["dimension", "grid_row"]
+_RANGE = ["dimension", "range"]
+_VISITORS_PER_RESIDENT = 4
 
 
 @dataclass(frozen=True)
@@ -39,8 +45,9 @@ class Search:
     """Vectors link at a cosine of at least ``threshold``, and ``target_recall`` of links are found.
 
     The codebooks are fitted on at most ``sample_size`` distinct vectors, and sized for about
-    ``cell_size`` vectors a cell. Recall is measured by brute force for ``recall_queries`` of those
-    against all vectors. A tile holds about ``tile_size`` residents and as many visitors.
+    ``cell_size`` vectors a cell. The cells to visit are tuned by brute force, for
+    ``recall_queries`` of those against all vectors, and as many others then measure the recall. A
+    tile holds about ``tile_size`` residents and up to four times as many visitors.
     """
 
     threshold: float = 0.95
@@ -48,7 +55,7 @@ class Search:
     sample_size: int = 20_000
     cell_size: int = 64
     recall_queries: int = 512
-    tile_size: int = 8192
+    tile_size: int = 4096
 
     def __post_init__(self) -> None:
         sizes = ("sample_size", "cell_size", "recall_queries", "tile_size")
@@ -61,12 +68,14 @@ class Search:
 class Probing:
     """An index, the cells that a vector visits, and the recall measured for that many.
 
-    ``measured_recall`` is None if no query of the measurement has a neighbor.
+    ``measured_recall`` is that of the queries which chose the number, and ``held_out_recall`` that
+    of others. Either is None if none of its queries has a neighbor.
     """
 
     index: MultiIndex
     n_cells: int
     measured_recall: float | None
+    held_out_recall: float | None
 
 
 def _unit_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -84,8 +93,8 @@ def _borderline_steps(index: MultiIndex, sample: np.ndarray, threshold: float) -
 
 def _true_steps(
     points: DataFrame, index: MultiIndex, queries: pa.Table, threshold: float
-) -> tuple[np.ndarray, np.ndarray]:
-    """By brute force, the steps that the queries take to their neighbors, and the weight of each.
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """By brute force: a query's number, the steps that it takes to neighbors, and their weight.
 
     Every query that has neighbors weighs 1 in all, so that one large group cannot hide the rest.
     Steps are rounded up to four significant bits, which leaves a few dozen rows for each query.
@@ -106,8 +115,7 @@ def _true_steps(
                 yield pa.record_batch({"query": query, "steps": steps, "count": counts})
 
     found = (
-        points.where(F.size("vector") == index.dimension)
-        .select("point", "vector")
+        points.select("point", "vector")
         .mapInArrow(steps_to_neighbors, "query long, steps long, count long")
         .groupBy("query", "steps")
         .agg(F.sum("count").alias("count"))
@@ -115,76 +123,94 @@ def _true_steps(
         .sort_by([("query", "ascending"), ("steps", "ascending")])
     )
     query, steps, counts = (column.to_numpy() for column in found.columns)
-    return steps, counts / np.bincount(query, counts)[query]
+    return query, steps, counts / np.bincount(query, counts)[query]
 
 
-def _calibrate(points: ScratchTable, search: Search) -> Probing:
+def _calibrate(points: DataFrame, n_points: int, search: Search) -> Probing:
     """Fit the index, and visit enough cells for both borderline neighbors and the true ones."""
     draw = uniform("digest")
     sample = (
-        points.rows.where(draw * points.n_rows < 2 * search.sample_size + 30)
+        points.where(draw * n_points < 2 * search.sample_size + 30)
         .orderBy(draw)
         .limit(search.sample_size)
         .select("point", "vector")
         .toArrow()
     )
-    dimensions = Ragged.of_lists(sample["vector"]).lengths
-    sample = sample.filter(dimensions == np.bincount(dimensions).argmax())
     vectors = _unit_matrix(sample["vector"])
-    index = MultiIndex.fit(vectors, math.isqrt(points.n_rows // search.cell_size) + 1)
+    index = MultiIndex.fit(vectors, math.isqrt(n_points // search.cell_size) + 1)
+    queries = sample.take(np.arange(min(len(sample), 2 * search.recall_queries)))
+    query, steps, weights = _true_steps(points, index, queries, search.threshold)
+    tunes = query < search.recall_queries
 
     def enough(steps: np.ndarray, weights: np.ndarray | None = None) -> int:
         return int(np.quantile(steps, search.target_recall, method="inverted_cdf", weights=weights))
 
     n_cells = enough(_borderline_steps(index, vectors, search.threshold))
-    queries = sample.take(np.arange(min(len(sample), search.recall_queries)))
-    steps, weights = _true_steps(points.rows, index, queries, search.threshold)
-    if not len(steps):
-        return Probing(index, n_cells, None)
-    n_cells = max(n_cells, enough(steps, weights))
-    return Probing(index, n_cells, float(np.average(steps <= n_cells, weights=weights)))
+    if tunes.any():
+        n_cells = max(n_cells, enough(steps[tunes], weights[tunes]))
+
+    def recall(among: np.ndarray) -> float | None:
+        return float(np.average(steps <= n_cells, weights=weights * among)) if among.any() else None
+
+    return Probing(index, n_cells, recall(tunes), recall(~tunes))
 
 
-def _visits(points: DataFrame, probing: Probing) -> DataFrame:
-    """Each vector once per ``grid_row`` in which it visits ``cells``. Its own is ``home``."""
-    shared = points.sparkSession.sparkContext.broadcast(probing)
+def _routes(vectors: pa.Array, probing: Probing | None, range_cells: int) -> list[pa.Array]:
+    """The ``home`` of vectors of one length, and their ``stops`` as ``range, cells``."""
+    nearest, row_cells = np.zeros((len(vectors), 1), np.int64), 1
+    if probing:
+        nearest = probing.index.nearest_cells(_unit_matrix(vectors), probing.n_cells)
+        row_cells = probing.index.size
+    ordered = np.sort(nearest, axis=1)
+    cells = Ragged.of_matrix(ordered).where((ordered >= nearest[:, :1]).ravel())
+    ranges = cells.values - cells.values % row_cells % range_cells
+    runs = run_offsets(cells.row_numbers, ranges)
+    fields = pa.array(ranges[runs[:-1]]), Ragged(cells.values, runs).to_lists()
+    stops = pa.StructArray.from_arrays(fields, ["range", "cells"])
+    offsets = pa.array(np.searchsorted(runs, cells.offsets), pa.int32())
+    return [pa.array(nearest[:, 0]), pa.ListArray.from_arrays(offsets, stops)]
 
-    def visits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index, n_cells = shared.value.index, shared.value.n_cells
+
+def _visits(points: DataFrame, probings: dict[int, Probing], search: Search) -> DataFrame:
+    """Each vector once per ``range`` in which it visits ``cells``. It is stored only once."""
+    shared = points.sparkSession.sparkContext.broadcast(probings)
+    range_cells = max(search.tile_size // search.cell_size, 1)
+
+    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            dimensions = Ragged.of_lists(batch["vector"]).lengths
-            for dimension in np.unique(dimensions):
-                alike = batch.filter(dimensions == dimension)
-                for rows in (alike[x] for x in row_blocks(len(alike), dimension * n_cells)):
-                    nearest = index.nearest_cells(_unit_matrix(rows["vector"]), n_cells)
-                    ordered = np.sort(nearest, axis=1)
-                    cells = Ragged.of_matrix(ordered).where((ordered >= nearest[:, :1]).ravel())
-                    runs = run_offsets(cells.row_numbers, cells.values // index.size)
-                    visitors = cells.row_numbers[runs[:-1]]
-                    yield (
-                        rows.take(visitors)
-                        .append_column("home", pa.array(nearest[visitors, 0]))
-                        .append_column("grid_row", pa.array(cells.values[runs[:-1]] // index.size))
-                        .append_column("cells", Ragged(cells.values, runs).to_lists())
-                    )
+            dimensions = batch["dimension"].to_numpy()
+            for dimension in np.unique(dimensions).tolist():
+                alike, probing = batch.filter(dimensions == dimension), shared.value.get(dimension)
+                n_values = dimension * (probing.n_cells if probing else 1)
+                for rows in (alike[block] for block in row_blocks(len(alike), n_values)):
+                    home, stops = _routes(rows["vector"], probing, range_cells)
+                    yield rows.append_column("home", home).append_column("stops", stops)
 
     carried = points.select("point", "n_rows", "vector", F.size("vector").alias("dimension"))
-    kept = ", ".join(f"{name} {kind}" for name, kind in carried.dtypes)
-    return carried.mapInArrow(visits, f"{kept}, home long, grid_row long, cells array<long>")
+    added = "home long, stops array<struct<range: long, cells: array<long>>>"
+    routed = materialize(carried.mapInArrow(route, f"{carried.schema.toDDL()}, {added}"))
+    return routed.rows.select(*carried.columns, "home", F.inline("stops"))
 
 
 def _tiles(visits: DataFrame, tile_size: int) -> DataFrame:
-    """The visits of each ``tile`` of a grid row, flagged by the roles that they play there."""
+    """The visits of each ``tile`` of a range, flagged by the roles that they play there."""
     is_at_home = F.col("cells")[0] == F.col("home")
-    crowded = materialize(
-        visits.groupBy(*_GRID_ROW)
-        .agg(
-            F.greatest(F.ceil(F.count_if(is_at_home) / tile_size), F.lit(1)).alias("n_resident"),
-            F.ceil(F.count("*") / tile_size).alias("n_visitor"),
-        )
-        .where(F.col("n_visitor") > 1)
+    n_full_tiles = F.floor(F.count_if(is_at_home) / tile_size)
+    n_resident = F.greatest(n_full_tiles, F.lit(1)).alias("n_resident")
+    n_visitor = F.ceil(F.count("*") / (_VISITORS_PER_RESIDENT * tile_size)).alias("n_visitor")
+
+    overfull = materialize(visits.groupBy(*_RANGE).agg(n_resident).where(F.col("n_resident") > 1))
+    is_whole = F.col("n_resident").isNull()
+    parts = F.when(is_whole, F.array("cells")).otherwise(F.transform("cells", lambda x: F.array(x)))
+    visits = (
+        look_up(visits, overfull, _RANGE, "left")
+        .withColumn("cells", F.explode(parts))
+        .withColumn("range", F.when(is_whole, F.col("range")).otherwise(F.col("cells")[0]))
+        .select(visits.columns)
     )
-    sized = look_up(visits, crowded, _GRID_ROW, "left").fillna(1, ["n_resident", "n_visitor"])
+    loads = visits.groupBy(*_RANGE).agg(n_resident, n_visitor)
+    crowded = materialize(loads.where(F.col("n_resident") * F.col("n_visitor") > 1))
+    sized = look_up(visits, crowded, _RANGE, "left").fillna(1, ["n_resident", "n_visitor"])
     own_resident, own_visitor = (F.pmod(F.hash("point"), n) for n in ("n_resident", "n_visitor"))
 
     def tiles(n_parts: str, number: Callable[[Column], Column]) -> Column:
@@ -239,7 +265,8 @@ def _link_tile(tile: pa.Table, threshold: float) -> pa.Table:
 class EmbeddingIndex:
     """The distinct vectors of a table with the columns ``vec_id`` and ``embedding``, indexed.
 
-    ``probing`` is None if there are fewer than two. Other columns, such as labels, are ignored.
+    ``probings`` has the index of each length that needs one, and ``probing`` that of the commonest,
+    or None if no two vectors could link. Other columns, such as labels, are ignored.
     """
 
     def __init__(self, embeddings: DataFrame, search: Search = Search()) -> None:
@@ -259,7 +286,20 @@ class EmbeddingIndex:
             .agg(F.count("*").alias("n_rows"), F.min("vec_id").alias("first_id"))
             .withColumn("point", F.monotonically_increasing_id())
         )
-        self.probing = _calibrate(self._points, search) if self._points.n_rows > 1 else None
+        points, dimension = self._points.rows, F.size("vector").alias("dimension")
+        lengths = points.groupBy(dimension).count().orderBy(F.desc("count"), "dimension").collect()
+        self.probings = {
+            length: _calibrate(points.where(dimension == length), n_points, search)
+            for rank, (length, n_points) in enumerate(lengths)
+            if n_points > (search.tile_size if rank else 1)
+        }
+        self.probing = next(iter(self.probings.values()), None)
+
+    @property
+    def held_out_recall(self) -> float | None:
+        """The lowest recall of any index on queries that did not tune it, if one has a neighbor."""
+        recalls = (probing.held_out_recall for probing in self.probings.values())
+        return min((recall for recall in recalls if recall is not None), default=None)
 
     def near_duplicates(self) -> DataFrame:
         """Per row: ``vec_id, n_links, component_id`` (the smallest id reached) and ``kept``.
@@ -285,11 +325,12 @@ class EmbeddingIndex:
         def link(tile: pa.Table) -> pa.Table:
             return _link_tile(tile, threshold)
 
-        tiles = _tiles(_visits(self._points.rows, self.probing), self._search.tile_size)
+        visits = _visits(self._points.rows, self.probings, self._search)
+        tiles = _tiles(visits, self._search.tile_size)
         # Spark would merge partitions by their bytes, which understate the work in a tile.
         n_partitions = settings.shuffle_partitions(tiles.sparkSession)
-        spread = tiles.repartition(n_partitions, *_GRID_ROW, "tile")
-        return spread.groupBy(*_GRID_ROW, "tile").applyInArrow(link, schema)
+        spread = tiles.repartition(n_partitions, *_RANGE, "tile")
+        return spread.groupBy(*_RANGE, "tile").applyInArrow(link, schema)
 
     def _groups(self) -> ScratchTable:
         """``digest, n_links`` and the component's ``first_id`` of each vector that has a link."""

@@ -66,10 +66,6 @@ class MultiIndex:
     def size(self) -> int:
         return len(self.rows)
 
-    @property
-    def dimension(self) -> int:
-        return self.rows.shape[1] + self.columns.shape[1]
-
     def traverse(self, vectors: np.ndarray) -> Iterator[np.ndarray]:
         """The multi-sequence traversal: at each step, the next nearest cell of every vector.
 
@@ -93,10 +89,8 @@ class MultiIndex:
             frontier[each, row] = row_costs[each, row] + column_costs[each, column + 1]
 
     def nearest_cells(self, vectors: np.ndarray, n_cells: int) -> np.ndarray:
-        """The first cells of each traversal. Vectors of another dimension are cut or padded."""
-        resized = np.zeros((len(vectors), self.dimension))
-        resized[:, : vectors.shape[1]] = vectors[:, : self.dimension]
-        blocks = (unit_rows(resized[block]) for block in row_blocks(len(vectors), 8 * self.size))
+        """The first cells of the traversal of each unit vector."""
+        blocks = (vectors[block] for block in row_blocks(len(vectors), 8 * self.size))
         return np.vstack([np.column_stack([*islice(self.traverse(x), n_cells)]) for x in blocks])
 
     def steps_to(self, vectors: np.ndarray, cells: np.ndarray) -> np.ndarray:

@@ -36,7 +36,10 @@ def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every text: its number of tokens, and digests of the ids and the result."""
     coded = bpe.encode_and_decode(read(spark, data_dir, "documents"), WORD_TOKENIZER)
-    spelled_ids = F.array_join(F.col("token_ids").cast("array<string>"), " ")
+    # Unlike an array of strings, the text "[1, 2, 3]" takes no object for each id.
+    spelled_ids = F.col("token_ids").cast("string")
+    for mark in ",[]":
+        spelled_ids = F.replace(spelled_ids, F.lit(mark))
     return coded.select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
@@ -133,8 +136,9 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the vectors whose cosine is at least 0.95. The smallest id of a group stays."""
-    return EmbeddingIndex(read(spark, data_dir, "embeddings")).near_duplicates()
+    """Group the vectors whose cosine is at least 0.95, and state the search's held-out recall."""
+    index = EmbeddingIndex(read(spark, data_dir, "embeddings"))
+    return index.near_duplicates().withColumn("recall", F.lit(index.held_out_recall).cast("double"))
 
 
 def importance_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
