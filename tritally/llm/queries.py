@@ -61,7 +61,8 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each text's secrets as ``kind:start:end``, with counts and a digest of the fixed kinds."""
     docs = read(spark, data_dir, "documents")
-    model = secrets.RandomnessModel.fit(secrets.weakly_labelled_samples(docs))
+    samples = secrets.with_generated_samples(secrets.weakly_labelled_samples(docs))
+    model = secrets.RandomnessModel.fit(samples)
     base_kinds = [rule.kind for rule in secrets.BASE_RULES]
 
     def of_kinds(*kinds: str) -> Column:
