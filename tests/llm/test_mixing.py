@@ -9,6 +9,7 @@ import pytest
 from tests.helpers import assert_rows, final_plan, rows_of
 from tests.llm.corpora import ODD_ROWS, corpus
 from tritally.llm.mixing import Recipe, allocate, mix
+from tritally.llm.sampling import uniform
 
 
 def size_of(text):
@@ -97,3 +98,16 @@ def test_the_mix_repeats_whole_rows_as_allocated(spark, rows):
 def test_senseless_recipes_are_refused(arguments):
     with pytest.raises(ValueError):
         Recipe(*arguments)
+
+
+def test_the_sample_is_the_head_of_a_plain_pareto_ranking(spark):
+    allocation = allocate(corpus(spark, sized_rows({"a": 300, "b": 200, "c": 150})), Recipe([1, 2]))
+    rows = allocation.withColumn("draw", uniform("doc_id", "size")).collect()
+    for source in "abc":
+        members = [row for row in rows if row.source == source and row.size]
+        whole, remainder = divmod(members[0].target, members[0].source_size)
+        scale = remainder / sum(row.size**0.75 for row in members)
+        odds = {row: 1 / (row.size**0.25 / scale - 1) for row in members}
+        for row in sorted(members, key=lambda row: row.draw / (1 - row.draw) / odds[row]):
+            assert row.copies == whole + (row.size / 2 <= remainder)
+            remainder -= row.size
