@@ -29,7 +29,7 @@ def assert_best_partners(found, sets, n_wanted, tested):
     for row, items in enumerate(sets):
         holds[row, items] = 1
     partners = defaultdict(dict)
-    for set_id, other_id, overlap in rows_of(found.where(F.col("set_id") < tested)):
+    for set_id, _, other_id, overlap in rows_of(found.where(F.col("set_id") < tested)):
         assert other_id not in partners[set_id]
         partners[set_id][other_id] = overlap
     for set_id in range(tested):

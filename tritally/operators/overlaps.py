@@ -21,7 +21,7 @@ from itertools import count, islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tritally import settings
@@ -40,17 +40,23 @@ _COUNT_COST = 8
 # In a product, each early item that two sets share adds the square of this, and each late one 1.
 _EARLY = 2**13
 _TILES_PER_BATCH = 64
+# The pairs of a set that wants more partners than this are thinned out by several tasks.
+_PARTNERS_PER_TASK = 4096
+_PAIR = ["set_id", "n_wanted", "other_id", "overlap"]
 
 
 def best_overlaps(sets: ScratchTable) -> DataFrame:
-    """Pairs ``set_id, other_id`` with their exact ``overlap``, each at most once.
+    """Pairs ``set_id, n_wanted, other_id`` with their exact ``overlap``, each at most once.
 
     ``sets`` has ``set_id, items, n_wanted``, and counts all items in its statistic ``n_items``. The
     result holds at least the ``n_wanted`` best partners of every set, itself included. Better means
     a larger overlap, then a smaller id. Disjoint sets are no partners.
     """
-    selves = sets.rows.selectExpr("set_id", "set_id AS other_id", "size(items) AS overlap")
-    return stack(_compare(_tiles(_blocks(sets))), selves)
+    shard = F.pmod(F.xxhash64("other_id"), F.ceil(F.col("n_wanted") / _PARTNERS_PER_TASK))
+    by_merit = Window.partitionBy("set_id", shard).orderBy(F.desc("overlap"), "other_id")
+    ranked = _compare(_tiles(_blocks(sets))).withColumn("place", F.row_number().over(by_merit))
+    selves = sets.rows.withColumns({"other_id": F.col("set_id"), "overlap": F.size("items")})
+    return stack(ranked.where(F.col("place") <= F.col("n_wanted")), selves).select(_PAIR)
 
 
 def _with_sets(seats: DataFrame, sets: DataFrame, n_items: int) -> DataFrame:
@@ -98,12 +104,10 @@ def _seats(sets: ScratchTable) -> Iterator[DataFrame]:
         groups = seats.groupBy("path").agg(size.alias("size"), may_gain.alias("may_gain"))
         shared = materialize(groups.where(F.col("size") > 1), n_large=F.count_if("may_gain"))
         seats = skew_safe_join(seats, shared.rows, ["path"], table_rows=depth * shared.n_rows)
-        if not shared.stats["n_large"]:
-            yield seats.withColumn("is_split", F.lit(False))
-            return
-        split = _worth_splitting(_with_sets(seats.where("may_gain"), items, n_items))
-        n_values = depth * shared.stats["n_large"]
-        decided = skew_safe_join(seats, split, ["path"], "left", table_rows=n_values)
+        decided = seats.withColumn("is_split", F.lit(False))
+        if n_large := shared.stats["n_large"]:
+            split = _worth_splitting(_with_sets(seats.where("may_gain"), items, n_items))
+            decided = skew_safe_join(seats, split, ["path"], "left", table_rows=depth * n_large)
         level = materialize(decided.fillna(False, "is_split"), n_split=F.count_if("is_split"))
         yield level.rows
         if not level.stats["n_split"]:
@@ -182,7 +186,7 @@ def _products(
 
 
 def _best_of_tiles(tiles: pa.RecordBatch) -> Iterator[np.ndarray]:
-    """For each tile, the rows ``set_id, other_id, overlap`` of a matrix with a column per pair."""
+    """For each tile, a matrix with a column for each of its best pairs."""
     *numbers, lists = tiles["sets"].flatten().flatten()
     ids, n_wanted, floors, n_early = (column.to_numpy() for column in numbers)
     items, lengths = lists.flatten().to_numpy(), lists.value_lengths().to_numpy()
@@ -207,15 +211,16 @@ def _best_of_tiles(tiles: pa.RecordBatch) -> Iterator[np.ndarray]:
             last_open = np.sort(merits)[np.arange(n_askers), -n_open.clip(1, n_offered)]
             is_best &= (merits >= last_open[:, None]) & (n_open[:, None] > 0)
         asker, other = np.nonzero(is_best)
-        yield np.array((ids[first + asker], others[other], overlaps[asker, other]))
+        chooser = first + asker
+        yield np.array((ids[chooser], n_wanted[chooser], others[other], overlaps[asker, other]))
 
 
 def _best_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     found = (pairs for tiles in batches for pairs in _best_of_tiles(tiles))
     while gathered := list(islice(found, _TILES_PER_BATCH)):
-        yield pa.record_batch(list(np.hstack(gathered)), names=["set_id", "other_id", "overlap"])
+        yield pa.record_batch(list(np.hstack(gathered)), names=_PAIR)
 
 
 def _compare(tiles: DataFrame) -> DataFrame:
     ship_package(tiles.sparkSession)
-    return tiles.mapInArrow(_best_pairs, "set_id long, other_id long, overlap long")
+    return tiles.mapInArrow(_best_pairs, ", ".join(f"{name} long" for name in _PAIR))

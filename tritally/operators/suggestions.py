@@ -64,11 +64,11 @@ def _best_through_hubs(followers: DataFrame, k: int) -> DataFrame:
     )
 
     # A class goes by its smallest vertex, so the best vertices lie in as many best classes.
-    demands = classes.rows.drop("items")
-    asked = skew_safe_join(overlaps.rows, demands, ["set_id"], table_rows=classes.n_rows)
-    offers = _leading(asked.withColumnRenamed("other_id", "class"), members.rows, members.n_rows)
-    offers = offers.select("set_id", "vertex", "overlap").toDF("class", "v", "overlap")
-    ranking = materialize(numbered(offers, ["class"], [F.desc("overlap"), "v"]).drop("overlap"))
+    asked = overlaps.rows.selectExpr("*", "other_id AS class", "n_wanted AS n_kept")
+    offers = _leading(asked, members.rows.drop("degree"), members.n_rows)
+    offers = offers.selectExpr("set_id AS class", "vertex AS v", "overlap", "n_kept")
+    ranked = numbered(offers, ["class"], [F.desc("overlap"), "v"])
+    ranking = materialize(ranked.where("position < n_kept").select("class", "v", "position"))
     askers = members.rows.select(F.col("vertex").alias("u"), "class", n_wanted)
     return _leading(askers, ranking.rows, ranking.n_rows)
 
