@@ -192,8 +192,9 @@ def remove_repeats(
 
     A null or blank text has no words. A null id comes first. Rows that share an id are separate
     documents, in the order of the CRC-32 of ``<id>:<text>``, so only one of two identical rows
-    keeps its passages. A task needs about thirty times ``shard_bytes`` or its longest text,
-    whichever is more. No result depends on that setting. ``docs`` is scanned twice.
+    keeps its passages. A task needs about thirty times the size of a shard. That is about
+    ``shard_bytes``, on which no result depends, but a text and the rows that repeat it under the
+    same id are never parted. ``docs`` is scanned twice.
     """
     require_positive(window=window, shard_bytes=shard_bytes)
     spark, outputs = docs.sparkSession, StructType.fromDDL(_OUTPUTS)
