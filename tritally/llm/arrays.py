@@ -1,5 +1,6 @@
 """NumPy views of Arrow columns. Rows of unequal length are one flat array and their offsets."""
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -8,6 +9,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
+# Steps that need many bytes for each word or letter take so many of them at a time.
+_CHUNK_VALUES = 1 << 17
+
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each row starts, followed by where the last one ends."""
@@ -74,6 +78,12 @@ class Ragged:
     def of_matrix(cls, matrix: np.ndarray) -> "Ragged":
         return cls(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
 
+    @classmethod
+    def of_chunks(cls, chunks: Iterable["Ragged"]) -> "Ragged":
+        """Whole rows again, from what was made of each of :meth:`chunks` without its lead."""
+        values, offsets = zip(*((chunk.values, chunk.offsets) for chunk in chunks), strict=True)
+        return cls(np.concatenate(values), sum(offsets))
+
     def __len__(self) -> int:
         return len(self.offsets) - 1
 
@@ -89,6 +99,22 @@ class Ragged:
         """The row that each value belongs to."""
         return np.repeat(np.arange(len(self)), self.lengths)
 
+    @cached_property
+    def starts(self) -> np.ndarray:
+        """The position of the first value of each row that has one."""
+        return self.offsets[:-1][self.lengths > 0]
+
+    def chunks(self, overlap: int = 0, size: int | None = None) -> Iterator[tuple["Ragged", int]]:
+        """The same rows once or more, each time with only the next ``size`` of all their values.
+
+        A chunk is led by the ``overlap`` values before its own, and comes with how many there were.
+        """
+        size = size or _CHUNK_VALUES
+        for start in range(0, max(len(self.values), 1), size):
+            first, stop = max(start - overlap, 0), start + size
+            offsets = self.offsets.clip(first, stop) - first
+            yield Ragged(self.values[first:stop], offsets), start - first
+
     def where(self, wanted: np.ndarray) -> "Ragged":
         """The same rows with only the ``wanted`` values."""
         positions = np.flatnonzero(wanted)
@@ -107,12 +133,16 @@ class Ragged:
     def sorted_sets(self) -> "Ragged":
         """The distinct values of each row, in ascending order."""
         ordered = Ragged(self.values.copy(), self.offsets)
-        for row in ordered:
+        return ordered.where(ordered.sort_rows())
+
+    def sort_rows(self) -> np.ndarray:
+        """Sort each row in place, and tell which values are the first of their kind in it."""
+        for row in self:
             row.sort()
         is_first = np.ones(len(self.values) + 1, dtype=bool)
-        is_first[1:-1] = ordered.values[1:] != ordered.values[:-1]
+        is_first[1:-1] = self.values[1:] != self.values[:-1]
         is_first[self.offsets] = True
-        return ordered.where(is_first[:-1])
+        return is_first[:-1]
 
     def to_matrix(self) -> np.ndarray:
         """One or more rows of equal length."""
@@ -158,6 +188,25 @@ def ngram_hashes(words: Ragged, width: int) -> Ragged:
     return Ragged(hashes[ranges(padded_starts, counts)], offsets_of(counts))
 
 
+def ngram_sets(words: Ragged, word_hashes: np.ndarray, width: int, bits: int = 64) -> Ragged:
+    """The top ``bits`` of each row's :func:`ngram_hashes`, distinct and in ascending order.
+
+    ``words`` are positions in ``word_hashes``. They are hashed a chunk at a time.
+    """
+    offsets = offsets_of(np.maximum(words.lengths - width + 1, words.lengths > 0))
+    hashes, n_done = np.empty(offsets[-1], np.uint64), 0
+    for chunk, lead in words.chunks(width - 1):
+        found = ngram_hashes(Ragged(word_hashes[chunk.values], chunk.offsets), width)
+        # The stub of a longer row is no n-gram, and a short row counts in the chunk where it ends.
+        is_own = (chunk.lengths >= np.minimum(words.lengths, width)) & (chunk.offsets[1:] > lead)
+        fresh = found.values[np.repeat(is_own, found.lengths)]
+        hashes[n_done : n_done + len(fresh)] = fresh >> 64 - bits
+        n_done += len(fresh)
+    is_first = Ragged(hashes, offsets).sort_rows()
+    lengths = np.fromiter(map(np.count_nonzero, Ragged(is_first, offsets)), np.int64)
+    return Ragged(hashes[is_first], offsets_of(lengths))
+
+
 @dataclass(frozen=True)
 class SparseRows:
     """A matrix whose row ``i`` has ``values`` in the ``columns[i]`` and zeros elsewhere."""

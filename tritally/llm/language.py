@@ -9,7 +9,7 @@ See Hsieh et al., "A dual coordinate descent method for large-scale linear SVM",
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from itertools import combinations
+from itertools import combinations, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -47,27 +47,37 @@ _TOLERANCE = 0.05
 _LETTER_BYTES = np.array([x if x >= 0x80 or chr(x).islower() else 0x20 for x in range(256)], "u1")
 
 
+def _letters(texts: pa.Array) -> Ragged:
+    """The lower-cased bytes of each text, with one space around and between its runs of letters."""
+
+    def squeeze(raw: Ragged, lead: int) -> Ragged:
+        letters = _LETTER_BYTES[raw.values]
+        is_kept = (letters != 0x20) | (np.roll(letters, 1) != 0x20)
+        is_kept[raw.starts] = True
+        is_kept[:lead] = False
+        return Ragged(letters, raw.offsets).where(is_kept)
+
+    framed = pc.binary_join_element_wise("", pc.utf8_lower(texts).cast(pa.string()), "", " ")
+    return Ragged.of_chunks(starmap(squeeze, Ragged.of_bytes(framed).chunks(overlap=1)))
+
+
 def ngram_features(texts: pa.Array) -> np.ndarray:
     """For each text, the square roots of the shares of its hashed n-grams: a unit vector."""
-    framed = pc.binary_join_element_wise("", pc.utf8_lower(texts).cast(pa.string()), "", " ")
-    raw = Ragged.of_bytes(framed)
-    letters = _LETTER_BYTES[raw.values]
-    is_kept = (letters != 0x20) | (np.roll(letters, 1) != 0x20)
-    is_kept[raw.offsets[:-1]] = True
-    text = Ragged(letters, raw.offsets).where(is_kept)
-
-    n_cells = len(text) << _FEATURE_BITS
-    row_starts = np.repeat(np.arange(len(text), dtype=np.uint32) << _FEATURE_BITS, text.lengths)
-    counts = np.zeros(n_cells, np.float32)
-    ngrams = np.zeros(len(text.values), np.uint32)
-    for before in range(_LONGEST_NGRAM):
-        # N-grams end at each byte. They are shorter near the start of a text.
-        ngrams[1:] = ngrams[:-1] << 8
-        ngrams[text.offsets[:-1]] = 0
-        ngrams |= text.values
-        if before:
-            cells = row_starts | ngrams * np.uint32(0x9E3779B1) >> 32 - _FEATURE_BITS
-            counts += np.bincount(cells, minlength=n_cells)
+    text = _letters(texts)
+    first_cells = np.arange(len(text), dtype=np.uint32) << _FEATURE_BITS
+    counts = np.zeros(len(text) << _FEATURE_BITS, np.float32)
+    for chunk, lead in text.chunks(overlap=_LONGEST_NGRAM - 1):
+        row_starts = np.repeat(first_cells, chunk.lengths)
+        lowest, ngrams = row_starts[0], np.zeros(len(chunk.values), np.uint32)
+        for before in range(_LONGEST_NGRAM):
+            # N-grams end at each byte. They are shorter near the start of a text.
+            ngrams[1:] = ngrams[:-1] << 8
+            ngrams[chunk.starts] = 0
+            ngrams |= chunk.values
+            if before:
+                cells = row_starts | ngrams * np.uint32(0x9E3779B1) >> 32 - _FEATURE_BITS
+                found = np.bincount(cells[lead:] - lowest)
+                counts[lowest : lowest + len(found)] += found
     counts = counts.reshape(len(text), -1)
     return np.sqrt(counts / counts.sum(axis=1, keepdims=True))
 

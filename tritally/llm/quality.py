@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tritally.llm.arrays import Ragged, ngram_hashes, scramble, split_words
+from tritally.llm.arrays import Ragged, ngram_sets, scramble, split_words
 from tritally.llm.pu_learning import LinearScorer, Trainer, TrainingSet
 from tritally.llm.tasks import map_texts
 
@@ -42,19 +42,26 @@ def text_statistics(texts: pa.Array) -> np.ndarray:
     kinds = np.zeros(len(vocabulary), np.int64)
     for bit, pattern in enumerate(_WORD_KINDS.values()):
         kinds += pc.match_substring_regex(vocabulary, pattern).to_numpy(False) << bit
-    cells = words.row_numbers << n_kinds | kinds[words.values]
-    by_combination = np.bincount(cells, minlength=len(words) << n_kinds).reshape(len(words), -1)
-    by_kind = by_combination @ (np.arange(2**n_kinds)[:, None] >> np.arange(n_kinds) & 1)
-
-    placed = words.row_numbers * len(vocabulary) + words.values
-    stutters = words.row_sums(np.diff(placed, prepend=-1) == 0)
-    hashes = Ragged(scramble(words.values.astype(np.uint64) + 1), words.offsets)
-    ngrams = (ngram_hashes(hashes, width) for width in _REPEAT_WIDTHS)
-    repeats = [each.lengths - each.sorted_sets().lengths for each in ngrams]
+    widths = pc.utf8_length(vocabulary).to_numpy()
+    by_combination = np.zeros(len(words) << n_kinds, np.int64)
+    stutters, n_characters = np.zeros((2, len(words)))
+    for chunk, lead in words.chunks(overlap=1):
+        rows, codes = chunk.row_numbers[lead:], chunk.values[lead:]
+        by_combination += np.bincount(rows << n_kinds | kinds[codes], minlength=len(by_combination))
+        placed = chunk.row_numbers * len(vocabulary) + chunk.values
+        stutters += chunk.row_sums(np.diff(placed, prepend=-1) == 0)
+        n_characters += np.bincount(rows, widths[codes], len(words))
+    kinds_of_combination = np.arange(2**n_kinds)[:, None] >> np.arange(n_kinds) & 1
+    by_kind = by_combination.reshape(len(words), -1) @ kinds_of_combination
+
+    hashes = scramble(np.arange(len(vocabulary), dtype=np.uint64) + 1)
+    repeats = [
+        np.maximum(n_words - width + 1 - ngram_sets(words, hashes, width).lengths, 0)
+        for width in _REPEAT_WIDTHS
+    ]
     line_breaks = pc.count_substring(texts, "\n").to_numpy()
     counts = np.column_stack([by_kind, stutters, *repeats, line_breaks])
 
-    n_characters = words.row_sums(pc.utf8_length(vocabulary).to_numpy()[words.values])
     sizes = np.log1p([n_words, n_characters / np.maximum(n_words, 1)]).T
     return np.hstack([counts / (n_words[:, None] + _DAMPING_WORDS), sizes])
 

@@ -25,7 +25,7 @@ from tritally import settings
 from tritally.functions.numeric import total
 from tritally.llm.arrays import (
     Ragged,
-    ngram_hashes,
+    ngram_sets,
     offsets_of,
     run_offsets,
     split_words,
@@ -43,6 +43,8 @@ _TOP_MAGNITUDE = 31
 _COMMON_IN_SLICE = 8
 # So many of those are broadcast. Any other has less than its share of them, plus 8 for each slice.
 _MAX_HOT_SHINGLES = 100_000
+# Shingles are dealt to their buckets so many at a time, however long their text is.
+_POSTED_AT_ONCE = 1 << 20
 # A prime and its golden section. Multiplying by them scatters ids that come in even steps.
 _ID_MODULUS, _ID_MULTIPLIER = 2**31 - 1, 1_327_217_885
 
@@ -53,9 +55,8 @@ _POSTINGS = "bucket int, set_ids array<long>, counts array<int>, shingles binary
 def shingle_sets(texts: pa.Array, width: int) -> Ragged:
     """The ascending, distinct shingle hashes of each text."""
     words, vocabulary = split_words(pc.ascii_lower(texts))
-    shingles = ngram_hashes(Ragged(string_hashes(vocabulary)[words.values], words.offsets), width)
-    hashes = (shingles.values >> 64 - HASH_BITS).view(np.int64)
-    return Ragged(hashes, shingles.offsets).sorted_sets()
+    sets = ngram_sets(words, string_hashes(vocabulary), width, HASH_BITS)
+    return Ragged(sets.values.view(np.int64), sets.offsets)
 
 
 def _positions_in(listed: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -69,19 +70,25 @@ def _positions_in(listed: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, n
     return probes[is_listed], places[is_listed]
 
 
+def _common(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ascending ``hashes`` that are common in their slice, and how often each occurs."""
+    ordered, gap = np.sort(hashes), _COMMON_IN_SLICE - 1
+    common, further = np.unique(ordered[gap:][ordered[gap:] == ordered[:-gap]], return_counts=True)
+    return common, gap + further
+
+
 def _profiles(texts: pa.Array, width: int) -> pa.Array:
     """Each set's size and digest. A common shingle and its count go with one text that has it."""
     sets = shingle_sets(texts, width)
-    distinct, counts = np.unique(sets.values, return_counts=True)
-    is_common = counts >= _COMMON_IN_SLICE
-    positions, places = _positions_in(distinct[is_common], sets.values)
+    common, counts = _common(sets.values)
+    positions, places = _positions_in(common, sets.values)
     firsts = np.sort(np.unique(places, return_index=True)[1])
     offsets = np.searchsorted(positions[firsts], sets.offsets)
     columns = {
         "n_shingles": pa.array(sets.lengths),
         "digest": pa.array(map(xxhash.xxh3_128_digest, sets), pa.binary()),
-        "common": Ragged(distinct[is_common][places[firsts]], offsets).to_lists(),
-        "common_counts": Ragged(counts[is_common][places[firsts]], offsets).to_lists(),
+        "common": Ragged(common[places[firsts]], offsets).to_lists(),
+        "common_counts": Ragged(counts[places[firsts]], offsets).to_lists(),
     }
     return pa.StructArray.from_arrays(columns.values(), columns)
 
@@ -225,10 +232,11 @@ class ShingledCorpus:
         def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for rows in (batch[part] for batch in batches for part in text_slices(batch["text"])):
                 sets, set_ids = shingle_sets(rows["text"], width), rows["set_id"].to_numpy()
-                hot_at, _ = _positions_in(hot.value[0], sets.values)
-                routes = sets.values.copy()
-                routes[hot_at] = _scattered(set_ids)[sets.row_numbers[hot_at]]
-                yield _postings(sets, set_ids, routes, n_buckets)
+                for chunk, _ in sets.chunks(size=_POSTED_AT_ONCE):
+                    hot_at, _ = _positions_in(hot.value[0], chunk.values)
+                    routes = chunk.values.copy()
+                    routes[hot_at] = _scattered(set_ids)[chunk.row_numbers[hot_at]]
+                    yield _postings(chunk, set_ids, routes, n_buckets)
 
         def count(postings: pa.Table) -> pa.Table:
             parts, set_ids = _unpacked(postings)

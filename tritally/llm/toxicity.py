@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tritally.llm.arrays import Ragged, SparseRows, run_offsets, split_words
+from tritally.llm.arrays import Ragged, SparseRows, split_words
 from tritally.llm.pu_learning import LinearScorer, Trainer, TrainingSet
 from tritally.llm.tasks import map_texts
 
@@ -35,10 +35,11 @@ _TRAINER = Trainer(decay=1e-4, min_weight=0.0, rate=0.1)
 
 def _words(texts: pa.Array) -> tuple[Ragged, pa.Array]:
     """The lower-cased runs of letters and digits, as positions in a list of the distinct ones."""
-    chunks, distinct_chunks = split_words(texts)
-    spaced = pc.replace_substring_regex(pc.utf8_lower(distinct_chunks), r"[^\pL\pM\pN]+", " ")
-    words_of_chunk, vocabulary = split_words(spaced)
-    return chunks.expand(words_of_chunk), vocabulary
+    tokens, distinct_tokens = split_words(texts)
+    spaced = pc.replace_substring_regex(pc.utf8_lower(distinct_tokens), r"[^\pL\pM\pN]+", " ")
+    words_of_token, vocabulary = split_words(spaced)
+    words = Ragged.of_chunks(chunk.expand(words_of_token) for chunk, _ in tokens.chunks())
+    return words, vocabulary
 
 
 def _terms(vocabulary: pa.Array) -> pa.Array:
@@ -47,6 +48,13 @@ def _terms(vocabulary: pa.Array) -> pa.Array:
     return pa.concat_arrays([words, *(pc.utf8_slice_codeunits(words, 0, n) for n in _STEM_LENGTHS)])
 
 
+def _summed(cells: np.ndarray, counts: np.ndarray, n_rows: int) -> tuple[Ragged, np.ndarray]:
+    """Each row's distinct values and their total counts, from cells ``row << 32 | value``."""
+    cells, places = np.unique(cells, return_inverse=True)
+    offsets = np.searchsorted(cells, np.arange(n_rows + 1) << 32)
+    return Ragged(cells & 0xFFFF_FFFF, offsets), np.bincount(places, counts)
+
+
 def _densities(words: Ragged, term_numbers: pa.Array, n_terms: int) -> SparseRows:
     """Each text's density of each term, from 0 to 1.
 
@@ -55,13 +63,14 @@ def _densities(words: Ragged, term_numbers: pa.Array, n_terms: int) -> SparseRow
     numbers = term_numbers.fill_null(-1).to_numpy().reshape(len(_STEM_LENGTHS) + 1, -1)
     numbers = np.sort(numbers.T, axis=1)
     by_word = Ragged.of_matrix(numbers).where(np.diff(numbers, axis=1, prepend=-1).ravel() > 0)
-    hits = words.expand(by_word)
-    cells = np.sort(hits.row_numbers << 32 | hits.values)
-    runs = run_offsets(cells)
-    rows, columns = np.divmod(cells[runs[:-1]], 2**32)
-    densities = np.tanh(100 * np.diff(runs) / (words.lengths[rows] + _DAMPING_WORDS))
-    offsets = np.searchsorted(rows, np.arange(len(words) + 1))
-    return SparseRows(Ragged(columns, offsets), densities.astype(np.float32), n_terms)
+    # Words are counted first, so each is turned into its terms once per text.
+    used = (chunk.where(by_word.lengths[chunk.values] > 0) for chunk, _ in words.chunks())
+    tallies = (np.unique(each.row_numbers << 32 | each.values, return_counts=True) for each in used)
+    bags, counts = _summed(*map(np.concatenate, zip(*tallies, strict=True)), len(words))
+    hits, counts = bags.expand(by_word), np.repeat(counts, by_word.lengths[bags.values])
+    terms, counts = _summed(hits.row_numbers << 32 | hits.values, counts, len(words))
+    densities = np.tanh(100 * counts / (words.lengths[terms.row_numbers] + _DAMPING_WORDS))
+    return SparseRows(terms, densities.astype(np.float32), n_terms)
 
 
 def _all_densities(texts: pa.Array) -> pa.Array:
