@@ -4,15 +4,16 @@ import hashlib
 import math
 import re
 import string
+import tracemalloc
 import zlib
 from collections import Counter
 
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.helpers import assert_rows, frame, rows_of
-from tests.llm.corpora import ODD_ROWS, corpus, numbered, prose
+from tests.llm.corpora import ODD_ROWS, corpus, numbered, prose, strings
 from tritally.llm import importance
 from tritally.llm.importance import Draw, Features, rank_documents, resample
 
@@ -22,16 +23,21 @@ OTHER_SYLLABLES = "zu xi qa wo"
 TARGET = [prose(seed, 40, OTHER_SYLLABLES) for seed in range(20)] + [None, "", "Été, ONE"]
 
 
-def expected_ranks(rows, target, draw=Draw()):
-    width, n_buckets = draw.features.max_words, draw.features.n_buckets
+def words(text):
+    return re.findall(WORD, (text or "").translate(LOWER))
+
+
+def expected_buckets(text, features):
+    x, widths = words(text), range(1, features.max_words + 1)
+    runs = (x[i : i + n] for n in widths for i in range(len(x) - n + 1))
+    return [zlib.crc32(" ".join(run).encode()) % features.n_buckets for run in runs]
+
 
-    def words(text):
-        return re.findall(WORD, (text or "").translate(LOWER))
+def expected_ranks(rows, target, draw=Draw()):
+    n_buckets = draw.features.n_buckets
 
     def buckets(text):
-        x = words(text)
-        runs = (x[i : i + n] for n in range(1, width + 1) for i in range(len(x) - n + 1))
-        return [zlib.crc32(" ".join(run).encode()) % n_buckets for run in runs]
+        return expected_buckets(text, draw.features)
 
     s = Counter(bucket for row in rows for bucket in buckets(row[1]))
     t = Counter(bucket for text in target for bucket in buckets(text))
@@ -66,6 +72,30 @@ def test_word_offsets_do_not_depend_on_where_chunks_end(text, chunk_bytes):
     assert found.tolist() == [list(x.span()) for x in re.finditer(WORD.encode(), text.encode())]
 
 
+@settings(deadline=None, max_examples=200)
+@given(st.lists(st.text("aZ9 ,\né日😀"), min_size=1), st.integers(1, 12), st.integers(1, 4))
+def test_features_do_not_depend_on_where_sections_end(texts, section_bytes, max_words):
+    features = Features(max_words)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(importance, "_SECTION_BYTES", section_bytes)
+        n_words, packed = features._extract(strings(texts)).flatten()
+    assert n_words.to_pylist() == [len(words(text)) for text in texts]
+    for text, buckets in zip(texts, features.unpack(packed), strict=True):
+        assert sorted(buckets) == sorted(expected_buckets(text, features))
+
+
+def test_the_offsets_of_a_long_text_are_never_held_at_once():
+    texts = strings([f"{prose(1, 5000)} " * 200])
+    tracemalloc.start()
+    try:
+        n_words, _ = Features()._extract(texts).flatten()
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert n_words.to_pylist() == [1_000_000]
+    assert peak < 2 * texts.nbytes
+
+
 @pytest.mark.parametrize(
     ("rows", "target", "draw"),
     [

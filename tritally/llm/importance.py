@@ -13,6 +13,7 @@ See Xie, Santurkar, Ma and Liang, "Data selection for language models via import
 2023.
 """
 
+import re
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -39,6 +40,8 @@ from tritally.storage.scratch import materialize
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 # The splitter takes some fifty bytes for each that it reads, so it gets this many at a time.
 _CHUNK_BYTES = 1 << 14
+# Offsets and windows take some hundred bytes for each word, so they are made for so much text.
+_SECTION_BYTES = 1 << 18
 _MILLI = 1000
 
 
@@ -63,8 +66,20 @@ def word_offsets(text: bytes) -> np.ndarray:
     return np.delete(bounds, np.concatenate((seams, seams + 1))).reshape(-1, 2)
 
 
+def _sections(text: np.ndarray) -> Iterator[np.ndarray]:
+    """The offsets of all words, a section at a time. A separator must end the text."""
+    separators, start = re.compile(SEPARATORS.encode()), 0
+    while start < len(text):
+        stop = separators.search(text.data, min(start + _SECTION_BYTES, len(text) - 1)).end()
+        yield start + word_offsets(text[start:stop].tobytes())
+        start = stop
+
+
 def _single_spaced(text: np.ndarray, words: np.ndarray) -> bytes:
     """The words at these offsets, each followed by one space. A separator must end the text."""
+    if not len(words):
+        return b""
+    text, words = text[words[0, 0] : words[-1, 1] + 1], words - words[0, 0]
     steps = np.zeros(len(text), np.int8)
     steps[words[:, 0]], steps[words[:, 1]] = 1, -1
     is_kept, spaced = np.cumsum(steps, dtype=np.int8).view(bool), text.copy()
@@ -97,7 +112,8 @@ class Features:
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             counts = np.zeros(self.n_buckets, np.int64)
             for packed in (batch[0][rows] for batch in batches for rows in text_slices(batch[0])):
-                counts += np.bincount(self.unpack(packed).values, minlength=self.n_buckets)
+                for chunk, _ in self.unpack(packed).chunks():
+                    counts += np.bincount(chunk.values, minlength=self.n_buckets)
             yield pa.record_batch({"bucket": np.flatnonzero(counts), "n": counts[counts > 0]})
 
         partial = featured.select("buckets").mapInArrow(count, "bucket long, n long")
@@ -113,20 +129,29 @@ class Features:
     def _extract(self, texts: pa.Array) -> pa.Array:
         ended = pc.binary_join_element_wise(pc.ascii_lower(texts).cast(pa.string()), "", " ")
         text = Ragged.of_bytes(ended)
-        offsets = word_offsets(text.values.tobytes())
-        spaced = _single_spaced(text.values, offsets)
-        starts = offsets_of(offsets[:, 1] - offsets[:, 0] + 1)
-        words = Ragged(np.arange(len(offsets)), np.searchsorted(offsets[:, 0], text.offsets))
+        n_words, words, chunks = np.zeros(len(text), np.int64), np.empty((0, 2), np.int64), []
+        for section in _sections(text.values):
+            lead = words[max(len(words) - self.max_words + 1, 0) :]
+            words = np.concatenate((lead, section))
+            n_words += np.diff(np.searchsorted(section[:, 0], text.offsets))
+            chunks.append(self._buckets(text, words, len(lead)))
+        columns = [pa.array(n_words), Ragged.of_chunks(chunks).to_binaries().cast(pa.binary())]
+        return pa.StructArray.from_arrays(columns, ["n_words", "buckets"])
+
+    def _buckets(self, text: Ragged, words: np.ndarray, n_lead: int) -> Ragged:
+        """Per text, the buckets of the features that end after the first ``n_lead`` words."""
+        spaced = _single_spaced(text.values, words)
+        starts = offsets_of(words[:, 1] - words[:, 0] + 1)
+        bounds = np.searchsorted(words[:, 0], text.offsets)
+        n_before = np.arange(len(words)) - np.repeat(bounds[:-1], np.diff(bounds))
+        n_before[:n_lead] = -1
 
         # A window is a pair of offsets: where its first word starts, and where its last one ends.
-        room = np.repeat(words.offsets[1:], words.lengths) - words.values
-        firsts, further = np.nonzero(room[:, None] > np.arange(self.max_words))
-        windows = map(slice, starts[firsts].data, (starts[firsts + further + 1] - 1).data)
-        sums = np.fromiter(map(zlib.crc32, map(spaced.__getitem__, windows)), np.int64, len(firsts))
+        lasts, further = np.nonzero(n_before[:, None] >= np.arange(self.max_words))
+        windows = map(slice, starts[lasts - further].data, (starts[lasts + 1] - 1).data)
+        sums = np.fromiter(map(zlib.crc32, map(spaced.__getitem__, windows)), np.int64, len(lasts))
         buckets = (sums % self.n_buckets).astype(self._bucket_type)
-        packed = Ragged(buckets, np.searchsorted(firsts, words.offsets)).to_binaries()
-        columns = [pa.array(words.lengths), packed.cast(pa.binary())]
-        return pa.StructArray.from_arrays(columns, ["n_words", "buckets"])
+        return Ragged(buckets, np.searchsorted(lasts, bounds))
 
 
 @dataclass(frozen=True)
@@ -161,7 +186,7 @@ def _weighed(features: Features, gains: np.ndarray) -> Column:
     def mean_gains(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for packed in (batch[rows] for batch in batches for rows in text_slices(batch)):
             buckets = features.unpack(packed)
-            sums = np.diff(offsets_of(gains[buckets.values])[buckets.offsets])
+            sums = sum(np.diff(offsets_of(gains[x.values])[x.offsets]) for x, _ in buckets.chunks())
             columns = buckets.lengths, sums // np.maximum(buckets.lengths, 1)
             yield pa.StructArray.from_arrays(map(pa.array, columns), ["n_features", "weight"])
 
@@ -197,7 +222,7 @@ def rank_documents(docs: DataFrame, target: DataFrame, draw: Draw = Draw()) -> D
 
     A null or empty text has no features and the weight 0. An empty target counts as uniform.
     Repeated rows are counted and ranked one by one. A null id gets the noise of the empty string
-    and loses all ties. A task needs about twenty times the size of its longest text.
+    and loses all ties. A task needs about four times the size of its longest text.
     """
     ranked, too_short = _ranked(docs, target, draw)
     rows = ranked.unionByName(too_short, allowMissingColumns=True)
