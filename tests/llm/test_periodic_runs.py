@@ -1,6 +1,7 @@
 """Periodic runs, against a search of every period at every place."""
 
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -9,7 +10,7 @@ from hypothesis import strategies as st
 
 from tests.helpers import assert_rows
 from tests.llm.corpora import ODD_ROWS, corpus, numbered, prose, sha256, strings, words_of
-from tritally.llm.arrays import split_words
+from tritally.llm.arrays import Ragged, split_words
 from tritally.llm.periodic_runs import RunRule, earlier_occurrences, find_runs, follow_diagonals
 from tritally.llm.queries import summarize_runs
 
@@ -87,6 +88,20 @@ def test_monotonous_texts_try_few_occurrences_per_word(words):
     assert found_runs(text) == expected_runs(words)
 
 
+@pytest.mark.parametrize("period", [1, 1000, 300_000], ids=["one word", "loop", "no loop"])
+def test_the_occurrences_in_a_long_text_take_few_bytes_per_word(period):
+    n_words = 300_000
+    drawn = np.random.default_rng(1).integers(3000, size=period, dtype=np.int32)
+    words = Ragged.of_matrix(np.resize(drawn, (1, n_words)))
+    tracemalloc.start()
+    try:
+        earlier_occurrences(words, RunRule())
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 55 * n_words
+
+
 LOOPING_TEXTS = [
     "go " * 23,
     "go " * 23,

@@ -14,9 +14,10 @@ ends the same ``width`` words is tried. That loses no run, and leaves at most ``
 per word. Words are compared exactly, not by hash. Nothing is shuffled.
 """
 
+import heapq
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import chain, groupby
+from itertools import chain, groupby, repeat
 from operator import itemgetter
 
 import numpy as np
@@ -25,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tritally.arguments import require_positive
-from tritally.llm.arrays import Ragged, covered, join_words, run_offsets, split_words
+from tritally.llm.arrays import Ragged, covered, join_words, split_words
 from tritally.llm.tasks import map_texts
 
 _RUN_FIELDS = ["start", "length", "period"]
@@ -52,35 +53,60 @@ class RunRule:
         return np.maximum(self.min_length, self.min_repeats * lag) - lag
 
 
+@dataclass(frozen=True)
+class _Contexts:
+    """The ``ends`` of stretches of ``width`` words. Equal stretches stand together, in text order.
+
+    ``is_again`` marks all but the first of each kind. Arrow's strings keep positions to 32 bits.
+    """
+
+    width: int
+    ends: np.ndarray
+    is_again: np.ndarray
+
+    @classmethod
+    def of(cls, width: int, ends: np.ndarray, left: np.ndarray, right: np.ndarray) -> "_Contexts":
+        """From two numbers per stretch that together identify it."""
+        keys = left.astype(np.int64) << 32 | right
+        order = np.argsort(keys, kind="stable")
+        keys.sort()
+        is_again = np.zeros(len(keys), dtype=bool)
+        is_again[1:] = keys[1:] == keys[:-1]
+        return cls(width, ends[order], is_again)
+
+    def occurrences(self, rule: RunRule) -> Iterator[tuple[int, int, int]]:
+        """``position, lag, width`` by position, for the lags that belong to this width."""
+        lags = np.diff(self.ends, prepend=self.ends[:1])
+        near = np.flatnonzero(self.is_again & (lags < self.width))
+        fits = (rule.matches_needed(np.arange(self.width)) // self.width == 1)[lags[near]]
+        ends, lags = self.ends[near][fits], lags[near][fits]
+        order = np.argsort(ends)
+        return zip(ends[order].data, lags[order].data, repeat(self.width))
+
+    def halves(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The ends of the stretches twice as wide whose halves both recur, and those halves."""
+        names = np.zeros(len(rows), np.int32)
+        recurs = self.is_again | np.roll(self.is_again, -1)
+        names[self.ends] = np.cumsum(~self.is_again, dtype=np.int32) * recurs
+        left, right = names[: -self.width], names[self.width :]
+        may_recur = (left > 0) & (right > 0) & (rows[: -self.width] == rows[self.width :])
+        ends = np.arange(self.width, len(rows), dtype=np.int32)
+        return ends[may_recur], left[may_recur], right[may_recur]
+
+
 def earlier_occurrences(words: Ragged, rule: RunRule) -> Iterator[tuple[int, int, int]]:
     """``position, lag, width`` in order of position, for the occurrences that can belong to a run.
 
     The ``width`` words that end at ``position`` also end ``lag`` places earlier in the same row. A
     lag is reported at one width only: the largest that is within the matches it needs.
     """
-    found = [np.empty((3, 0), np.int64)]
-    size, width = len(words.values), 1
-    ends, contexts = np.arange(size), words.row_numbers << 32 | words.values
-    while len(ends):
-        order = np.argsort(contexts, kind="stable")
-        ends, contexts = ends[order], contexts[order]
-        again = np.flatnonzero(contexts[1:] == contexts[:-1])
-        lags = ends[again + 1] - ends[again]
-        fits = rule.matches_needed(lags) // width == 1
-        found.append(np.stack((ends[again + 1][fits], lags[fits], np.full(fits.sum(), width))))
-
-        # A context can recur only if both its halves do. A half is named by where it first ends.
-        groups = run_offsets(contexts)
-        counts = np.diff(groups)
-        names = np.full(size, -1)
-        names[ends] = np.repeat(np.where(counts > 1, ends[groups[:-1]], -1), counts)
-        ends = width + np.flatnonzero((names[width:] >= 0) & (names[:-width] >= 0))
-        ends = ends[words.row_numbers[ends] == words.row_numbers[ends - width]]
-        contexts = names[ends - width] << 32 | names[ends]
-        width *= 2
-    occurrences = np.concatenate(found, axis=1)
-    order = np.argsort(occurrences[0])
-    return zip(*(column[order].data for column in occurrences), strict=True)
+    rows = np.repeat(np.arange(len(words), dtype=np.min_scalar_type(len(words))), words.lengths)
+    contexts = _Contexts.of(1, np.arange(len(rows), dtype=np.int32), rows, words.values)
+    by_width = []
+    while contexts.is_again.any():
+        by_width.append(contexts.occurrences(rule))
+        contexts = _Contexts.of(2 * contexts.width, *contexts.halves(rows))
+    return heapq.merge(*by_width)
 
 
 def follow_diagonals(
@@ -122,7 +148,7 @@ def find_runs(docs: DataFrame, rule: RunRule = RunRule()) -> DataFrame:
     holds after its first period, and has one space between the others.
 
     Each row is judged alone, so ids and repeated rows do not matter. A null or blank text has no
-    runs and collapses to the empty one. A task needs about thirty times its longest text.
+    runs and collapses to the empty one. A task needs about ten times its longest prose text.
     """
     schema = ", ".join(f"{name} {kind}" for name, kind in _OUTPUTS.items())
     found = map_texts(docs.sparkSession, lambda texts: _analyze(texts, rule), schema)
