@@ -1,9 +1,14 @@
 """Cores, trusses, components and communities, checked against brute force."""
 
 import random
+from collections import Counter
+from itertools import combinations
 from unittest.mock import Mock
 
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from tests import brute_force, graphs
 from tests.helpers import assert_rows, edge_frame, rows_of, run_sql
@@ -78,6 +83,44 @@ def test_a_long_cascade_with_shuffled_ids_is_shared_by_tasks_and_takes_few_round
     assert 5 < len(largest_regions) <= 25 and max(largest_regions) <= len(chain) / 3
 
 
+@settings(deadline=None)
+@given(st.randoms(use_true_random=True), st.integers(2, 5), st.floats(0.3, 1))
+def test_a_task_removes_nothing_of_the_core_and_finds_nothing_else_safe(draws, k, share):
+    edges = draws.sample(list(combinations(range(14), 2)), 32)
+    degrees, own = Counter(x for edge in edges for x in edge), edges[: int(share * len(edges))]
+    rows = [{"u": u, "v": v, "support_0": degrees[u], "support_1": degrees[v]} for u, v in own]
+    left = peeling._Peeler([["u"], ["v"]], k, by=())._survivors(pa.Table.from_pylist(rows))
+    us, vs, u_supports, v_supports = left.to_pydict().values()
+    safe = {x for x, known in zip(us + vs, u_supports + v_supports) if known == peeling._SAFE}
+    core, own_core = ({vertex for vertex, _ in brute_force.core(x, k)} for x in (edges, own))
+    assert safe == own_core <= core
+    assert set(zip(us, vs)) >= {edge for edge in own if core.issuperset(edge)}
+
+
+@pytest.mark.parametrize(
+    ("peel", "expected", "steps"),
+    [
+        (peeling.k_core, brute_force.core, (1, 2, 3)),
+        (peeling.k_truss, brute_force.truss, (1, 5, 6)),
+    ],
+    ids=["band", "tube"],
+)
+def test_dense_groups_are_set_aside_while_a_cascade_goes_on(
+    spark, monkeypatch, peel, expected, steps
+):
+    def counting(peeler, placed, n_tasks):
+        n_shuffled.append(placed.count())
+        return peel_regions(peeler, placed, n_tasks)
+
+    n_shuffled, peel_regions = [], peeling._Peeler._peel_regions
+    monkeypatch.setattr(peeling._Peeler, "_peel_regions", counting)
+    ids = random.Random(2).sample(range(10**9), 3400)
+    edges = [edge for step in steps for edge in zip(ids[2998:], ids[2998 + step :])]
+    edges += [edge for at in range(0, 3000, 6) for edge in graphs.clique(ids[at : at + 6])]
+    assert_rows(peel(Graph.from_edges(edge_frame(spark, edges)), 4), expected(edges, 4))
+    assert n_shuffled[-1] < n_shuffled[0] / 10
+
+
 def test_a_cascade_through_members_that_seemed_safe(spark):
     edges = graphs.book(300) + graphs.clique(range(297, 303))
     graph = Graph.from_edges(edge_frame(spark, edges))

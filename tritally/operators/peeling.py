@@ -11,12 +11,16 @@ task into another. After each round, regions merge across their weakest members
 (:mod:`tritally.operators.regions`). So a short cascade needs few merges, and a long one soon takes
 only a round or two for each task that it passes through, however the vertices are numbered.
 
-These rounds touch only the cliques of members with little support to spare. If the others turn out
-to have weakened too, the circle is widened.
+These rounds touch only the cliques of members *at risk*: those with little support to spare. If the
+others turn out to have weakened too, the circle is widened. It also narrows from round to round. A
+task peels its cliques a second time as if there were no others, and a member that outlasts even
+that is *safe*. Cliques with no member at risk are set aside. So a long cascade shuffles the part of
+the graph that is still undecided, and not the dense groups around it.
 """
 
 import math
 from collections.abc import Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -28,15 +32,37 @@ from tritally.arguments import MAX_LONG, require_positive
 from tritally.operators import regions
 from tritally.operators.clustering import edge_support
 from tritally.operators.graph import Graph
-from tritally.operators.joins import HotKeys, skew_safe_join
+from tritally.operators.joins import HotKeys, skew_safe_join, stack
 from tritally.operators.triangles import SIDES, list_triangles
 from tritally.storage.scratch import ScratchSlot, ScratchTable, materialize
+from tritally.threads import side_by_side
 from tritally.workers import ship_package
 
 CLIQUES_PER_TASK = 500_000
 _MIN_TASKS = 8
 # A member is at risk with less support to spare than this. Each widening multiplies it by this.
 _MARGIN = 16
+# Stands in for the support of a member that no cascade can reach.
+_SAFE = MAX_LONG
+
+
+def _outlasting(members_of: np.ndarray, support: np.ndarray, min_support: int) -> np.ndarray:
+    """For each row of member numbers, whether it is left once all weak members are gone."""
+    cliques_of = np.argsort(members_of, axis=None) // members_of.shape[1]
+    n_seats = np.bincount(members_of.ravel(), minlength=len(support))
+    starts = np.concatenate(([0], np.cumsum(n_seats)))
+    is_alive = np.ones(len(members_of), dtype=bool)
+    doomed, support = np.flatnonzero(support < min_support).tolist(), support.tolist()
+    while doomed:
+        member = doomed.pop()
+        for clique in cliques_of[starts[member] : starts[member + 1]].tolist():
+            if is_alive[clique]:
+                is_alive[clique] = False
+                for other in members_of[clique].tolist():
+                    support[other] -= 1
+                    if support[other] == min_support - 1:
+                        doomed.append(other)
+    return is_alive
 
 
 class _Peeler:
@@ -57,7 +83,7 @@ class _Peeler:
         is_exposed = F.coalesce(*self._supports).isNotNull()
         supports, markings, survivors = ScratchSlot(), ScratchSlot(), ScratchSlot()
         margin = _MARGIN
-        while (support := self._count(self._members(cliques), supports)).stats["n_weak"]:
+        while (support := self._count(cliques, supports)).stats["n_weak"]:
             at_risk = support.rows.where(F.col("support") < self._min_support + margin)
             marked = self._with_supports(cliques, at_risk, support.n_rows)
             stored = markings.fill(marked, n_exposed=F.count_if(is_exposed))
@@ -69,32 +95,63 @@ class _Peeler:
     def _settle(self, exposed: DataFrame, n_exposed: int, survivors: ScratchSlot) -> DataFrame:
         """The exposed cliques that are left once no member at risk is weak."""
         min_tasks = min(_MIN_TASKS, settings.shuffle_partitions(exposed.sparkSession))
-        n_tasks = max(math.ceil(n_exposed / CLIQUES_PER_TASK), min_tasks)
+
+        def n_tasks(n_cliques: int) -> int:
+            return max(math.ceil(n_cliques / CLIQUES_PER_TASK), min_tasks)
+
         joints = (
             F.struct(F.col(support).alias("strength"), F.xxhash64(*role).alias("joint"))
             for role, support in zip(self._roles, self._supports, strict=True)
         )
-        layout, supports = regions.Regions(F.array(*joints), n_exposed / n_tasks), ScratchSlot()
-        placed = layout.start(exposed)
+        layout = regions.Regions(F.array(*joints), n_exposed / n_tasks(n_exposed))
+        is_open, supports = F.least(*self._supports, F.lit(_SAFE)) < _SAFE, ScratchSlot()
+        placed, n_placed, settled = layout.start(exposed), n_exposed, []
         while True:
-            left = survivors.fill(self._peel_regions(placed, n_tasks))
-            at_risk = self._count(self._members(left.rows, only_at_risk=True), supports)
+            peeled = self._peel_regions(placed, n_tasks(n_placed))
+            left = survivors.fill(peeled, n_open=F.count_if(is_open))
+            at_risk = self._count_at_risk(left.rows, supports)
             if not at_risk.stats["n_weak"]:
-                return left.rows.select(self._columns)
-            placed = self._with_supports(layout.grow(left.rows), at_risk.rows, at_risk.n_rows)
-
-    def _members(self, cliques: DataFrame, only_at_risk: bool = False) -> DataFrame:
+                return stack(*settled, left.rows.select(self._columns))
+
+            # Setting aside no less than a quarter keeps the number of parts logarithmic.
+            if 4 * left.stats["n_open"] <= 3 * left.n_rows:
+                grown, part = side_by_side(
+                    exposed.sparkSession,
+                    partial(layout.grow, left.rows.where(is_open)),
+                    partial(materialize, left.rows.where(~is_open).select(self._columns)),
+                )
+                settled.append(part.rows)
+                n_placed = left.stats["n_open"]
+            else:
+                grown, n_placed = layout.grow(left.rows), left.n_rows
+            placed = self._with_supports(grown, at_risk.rows, at_risk.n_rows)
+
+    def _members(self, cliques: DataFrame, with_support: bool = False) -> DataFrame:
         members = (
             F.struct(
                 *(F.col(old).alias(new) for old, new in zip(role, self._keys, strict=True)),
-                (F.col(support).isNotNull() if only_at_risk else F.lit(True)).alias("counts"),
+                *([F.col(support).alias("known")] if with_support else []),
             )
             for role, support in zip(self._roles, self._supports, strict=True)
         )
-        return cliques.select(F.inline(F.array(*members))).where("counts").drop("counts")
+        return cliques.select(F.inline(F.array(*members)))
+
+    def _count(self, cliques: DataFrame, slot: ScratchSlot) -> ScratchTable:
+        """Every member with its ``support``."""
+        members = self._members(cliques).groupBy(*self._keys)
+        return self._store(members.agg(F.count("*").alias("support")), slot)
+
+    def _count_at_risk(self, cliques: DataFrame, slot: ScratchSlot) -> ScratchTable:
+        """The members at risk with their ``support``, unless some task has found them safe."""
+        counted = (
+            self._members(cliques, with_support=True)
+            .where(F.col("known").isNotNull())
+            .groupBy(*self._keys)
+            .agg(F.count("*").alias("support"), F.max("known").alias("known"))
+        )
+        return self._store(counted.where(F.col("known") < _SAFE).drop("known"), slot)
 
-    def _count(self, members: DataFrame, slot: ScratchSlot) -> ScratchTable:
-        counted = members.groupBy(*self._keys).agg(F.count("*").alias("support"))
+    def _store(self, counted: DataFrame, slot: ScratchSlot) -> ScratchTable:
         return slot.fill(counted, n_weak=F.count_if(F.col("support") < self._min_support))
 
     def _with_supports(self, cliques: DataFrame, at_risk: DataFrame, n_at_risk: int) -> DataFrame:
@@ -118,29 +175,27 @@ class _Peeler:
         return placed.repartition(n_tasks, "region").mapInArrow(peel_share, placed.schema)
 
     def _survivors(self, cliques: pa.Table) -> pa.Table:
-        """The cliques of one task that no cascade among them removes."""
+        """The cliques of one task that no cascade among them removes, with safe members marked."""
         seats = pa.concat_tables(
             (cliques.select(role).rename_columns(self._keys) for role in self._roles),
             promote_options="default",
         )
         sitters = seats.to_pandas().groupby(self._keys, sort=False).ngroup().to_numpy()
         members_of = sitters.reshape(len(self._roles), -1).T
-        cliques_of = np.argsort(sitters) % len(cliques)
-        starts = np.concatenate(([0], np.cumsum(np.bincount(sitters))))
-        support = np.empty(len(starts) - 1, np.int64)
-        support[sitters] = np.concatenate([cliques[x].fill_null(MAX_LONG) for x in self._supports])
-
-        is_alive = np.ones(len(cliques), dtype=bool)
-        doomed, support = np.flatnonzero(support < self._min_support).tolist(), support.tolist()
-        while doomed:
-            member = doomed.pop()
-            for clique in cliques_of[starts[member] : starts[member + 1]].tolist():
-                if is_alive[clique]:
-                    is_alive[clique] = False
-                    for other in members_of[clique].tolist():
-                        support[other] -= 1
-                        if support[other] == self._min_support - 1:
-                            doomed.append(other)
+        support = np.empty(sitters.max(initial=0) + 1, np.int64)
+        support[sitters] = np.concatenate([cliques[x].fill_null(_SAFE) for x in self._supports])
+        is_alive = _outlasting(members_of, support, self._min_support)
+
+        def support_from(own: np.ndarray) -> np.ndarray:
+            n_seats = np.bincount(own.ravel(), minlength=len(support))
+            return np.where(support == _SAFE, _SAFE, n_seats)
+
+        alive = members_of[is_alive]
+        assured = alive[_outlasting(alive, support_from(alive), self._min_support)]
+        support[support_from(assured) >= self._min_support] = _SAFE
+        for name, members in zip(self._supports, members_of.T, strict=True):
+            marked = pa.array(support[members], mask=cliques[name].is_null().to_numpy())
+            cliques = cliques.set_column(cliques.column_names.index(name), name, marked)
         return cliques.filter(is_alive)
 
 
