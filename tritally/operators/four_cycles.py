@@ -26,9 +26,9 @@ def count_four_cycles(graph: Graph) -> DataFrame:
         Wedges(graph, inner_only=True)
         .low()
         .groupBy(*graph.by, "highest", "opposite")
-        .count()
+        .agg(F.sum("n_paths").alias("n_paths"))
         .groupBy(*graph.by)
-        .agg(total(pair_count("count")).alias("four_cycles"))
+        .agg(total(pair_count("n_paths")).alias("four_cycles"))
     )
 
 

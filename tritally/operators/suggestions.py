@@ -82,8 +82,7 @@ def closing_suggestions(graph: Graph, k: int) -> DataFrame:
     require_positive(k=k)
     wedges = Wedges(graph)
     followers = wedges.higher.rows.selectExpr("middle AS vertex", "degree", "tops.id AS hubs")
-    low = wedges.low().toDF("u", "v").withColumn("wedges", F.lit(1))
-    met = stack(low, _best_through_hubs(followers, k))
+    met = stack(wedges.low().toDF("u", "v", "wedges"), _best_through_hubs(followers, k))
     pairs = ordered_ends(met, ["wedges"]).groupBy("u", "v").agg(total("wedges").alias("wedges"))
     strangers = materialize(join_by_edge(pairs, graph.edges, graph.n_edges, "left_anti"))
     scored = join_both_ends(strangers.rows, followers, "hubs", graph.n_edges, how="left")

@@ -5,17 +5,24 @@ middle. Each edge starts no more low paths than its lower end has neighbors, so
 most ``2m * sqrt(2m)`` of them, and a star gives none. All other paths are left implicit: their
 middle is among the higher neighbors of both ends, and no vertex has over ``sqrt(2m)`` of those.
 
+Vertices with the same higher neighbors give the same paths between those. Such paths are made once
+and weighted, so the hubs of any number of like-minded followers are paired a single time.
+
 See Chiba and Nishizeki, "Arboricity and subgraph listing algorithms", 1985.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tritally import settings
 from tritally.functions.numeric import total
 from tritally.operators.graph import Graph, is_inner, join_both_ends
-from tritally.operators.joins import skew_safe_join
+from tritally.operators.joins import skew_safe_join, stack
 from tritally.storage.scratch import materialize
 
+# A long list is paired by several tasks. Each takes this many of its entries with all later ones.
+_ENDS_PER_ROW = 64
+
 
 class Wedges:
     """The paths of a graph, or with ``inner_only`` those whose ends have further neighbors.
@@ -45,11 +52,35 @@ class Wedges:
         )
 
     def low(self) -> DataFrame:
-        """One row per low path, with its ``highest`` vertex and the ``opposite`` end."""
+        """The low paths, by their ``highest`` vertex and the ``opposite`` end.
+
+        A row stands for ``n_paths`` of them, and the same ends may have several rows.
+        """
+        paths = stack(self._rising(), self._between_tops())
+        return paths.select(*self._by, "highest", "opposite", "n_paths")
+
+    def _rising(self) -> DataFrame:
+        """The paths whose middle outranks one of its ends."""
         tops, n_values = self.higher.rows.drop("degree"), 2 * self.higher.stats["n_entries"]
+        lower = self._spokes.where(F.col("end") < F.col("center"))
+        return skew_safe_join(lower, tops, [*self._by, "middle"], table_rows=n_values).withColumns(
+            {"highest": F.explode("tops.id"), "opposite": F.col("end.id"), "n_paths": F.lit(1)}
+        )
+
+    def _between_tops(self) -> DataFrame:
+        """The paths whose ends both outrank their middle, once for each distinct list of tops."""
+        n_tasks, size = settings.shuffle_partitions(self._spokes.sparkSession), F.size("ids")
+        firsts = F.sequence(F.lit(1), size - 1, F.lit(_ENDS_PER_ROW))
+        own_ends = F.slice("ids", "first", _ENDS_PER_ROW)
         return (
-            skew_safe_join(self._spokes, tops, [*self._by, "middle"], table_rows=n_values)
-            .withColumn("top", F.explode("tops"))
-            .where(F.col("top") > F.col("end"))
-            .select(*self._by, F.col("top.id").alias("highest"), F.col("end.id").alias("opposite"))
+            self.higher.rows.select(*self._by, F.col("tops.id").alias("ids"))
+            .where(size > 1)
+            .groupBy(*self._by, "ids")
+            .agg(F.count("*").alias("n_paths"))
+            .withColumn("first", F.explode(firsts))
+            # Spark would merge partitions by their bytes, which understate the pairs to come.
+            .repartition(n_tasks, *self._by, "ids", "first")
+            .select("*", F.posexplode(own_ends).alias("step", "opposite"))
+            .withColumn("next", F.col("first") + F.col("step") + 1)
+            .withColumn("highest", F.explode(F.slice("ids", "next", size)))
         )
