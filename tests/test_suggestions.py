@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tests import brute_force, graphs
 from tests.helpers import assert_rows, edge_frame, rows_of
 from tritally.functions.numeric import total
-from tritally.operators import overlaps, suggestions
+from tritally.operators import neighborhoods, overlaps, suggestions
 from tritally.operators.graph import Graph
 from tritally.operators.suggestions import closing_suggestions
 from tritally.operators.wedges import Wedges
@@ -99,3 +99,23 @@ def test_the_leaves_of_stars_of_any_size_are_not_paired(spark, monkeypatch, n_st
     assert_rows(found, [(0, n_edges - n_stars), (1, n_stars)])
     assert Wedges(graph).low().isEmpty()
     assert max(table.n_rows for table in tables) <= 3 * n_edges
+
+
+def test_plain_neighbors_do_not_split_the_classes_of_followers(spark, monkeypatch):
+    search = Mock(wraps=overlaps.best_overlaps)
+    monkeypatch.setattr(suggestions, "best_overlaps", search)
+    edges = graphs.book(200) + graphs.band(0, 200, reach=3)
+    found = closing_suggestions(Graph.from_edges(edge_frame(spark, edges)), k=5)
+    assert_rows(found, brute_force.suggestions(edges, 5))
+    assert search.call_args.args[0].n_rows == 2
+
+
+@pytest.mark.parametrize("max_plain_degree", [0, 6, 1000])
+def test_suggestions_are_exact_whichever_vertices_are_hubs(spark, monkeypatch, max_plain_degree):
+    monkeypatch.setattr(suggestions, "_MAX_PLAIN_DEGREE", max_plain_degree)
+    monkeypatch.setattr(neighborhoods, "_IDS_PER_SENDER", 1000)
+    monkeypatch.setattr(neighborhoods, "_IDS_PER_BUCKET", 4000)
+    edges = graphs.book(40) + graphs.wheel(30) + graphs.EXTREME_CLIQUE + graphs.DIRT
+    edges += graphs.scattered(200, 500, seed=8)
+    found = closing_suggestions(Graph.from_edges(edge_frame(spark, edges)), k=4)
+    assert_rows(found, brute_force.suggestions(edges, 4))

@@ -1,12 +1,17 @@
 """For every vertex, the missing edges that would close the most triangles.
 
 Any two neighbors of a vertex are candidates for each other, which makes too many pairs to write
-out. Call the neighbors that outrank a vertex by degree its *hubs*. Only paths whose middle is not a
-hub of both ends become rows; see :mod:`tritally.operators.wedges`.
+out. A vertex of high degree is a *hub*, any other is *plain*, and a vertex *follows* the hubs among
+its neighbors that outrank it. A common neighbor of two vertices is counted in one of three ways:
 
-Any other candidate is as good as the number of hubs shared. So vertices with the same hubs form a
-*class*, each class finds the classes closest to it (:mod:`tritally.operators.overlaps`), and a
-vertex needs only the head of that ranking. The result is exact, and all degrees are treated alike.
+- A plain one tells its few neighbors of each other; see :mod:`tritally.operators.neighborhoods`.
+- Paths between two hubs, and those through a hub that one end outranks, become rows; see
+  :mod:`tritally.operators.wedges`.
+- The rest are hubs that both follow. Vertices with the same hubs form a *class*, each class finds
+  the classes closest to it (:mod:`tritally.operators.overlaps`), and a vertex needs only the head
+  of that ranking.
+
+The result is exact wherever the line between hubs and plain vertices is drawn.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -14,20 +19,18 @@ from pyspark.sql import functions as F
 
 from tritally.arguments import require_positive
 from tritally.functions.numeric import total
-from tritally.operators.graph import (
-    Graph,
-    each_direction,
-    join_both_ends,
-    join_by_edge,
-    ordered_ends,
-)
+from tritally.operators.graph import Graph, each_direction, join_both_ends
 from tritally.operators.joins import skew_safe_join, stack
+from tritally.operators.neighborhoods import best_strangers
 from tritally.operators.ordering import numbered, top_rows
 from tritally.operators.overlaps import best_overlaps
 from tritally.operators.wedges import Wedges
-from tritally.storage.scratch import materialize
+from tritally.storage.scratch import ScratchTable, materialize
 from tritally.threads import side_by_side
 
+# Up to this degree, pairing the neighbors of a vertex costs less than the classes it would split.
+_MAX_PLAIN_DEGREE = 32
+
 
 def _leading(askers: DataFrame, ranking: DataFrame, n_ranked: int) -> DataFrame:
     """Each of ``askers`` with the first ``n_wanted`` rows of its ``class`` in a ranking.
@@ -45,8 +48,34 @@ def _leading(askers: DataFrame, ranking: DataFrame, n_ranked: int) -> DataFrame:
     return met.where(F.col("position") < F.col("n_wanted")).drop(*on, "position", "n_wanted")
 
 
+def _offers(overlaps: DataFrame, members: ScratchTable) -> DataFrame:
+    """For each ``class``, the members of its partners that could be among its ``n_kept`` best.
+
+    A partner with that many members fills the ranking alone, so the last of them is a bar for all.
+    """
+
+    def standing(vertex: str) -> Column:
+        return F.struct((-F.col("overlap")).alias("lack"), F.col(vertex).alias("id"))
+
+    def clears_bar(vertex: str) -> Column:
+        return F.col("bar").isNull() | (standing(vertex) <= F.col("bar"))
+
+    asked = overlaps.selectExpr("*", "other_id AS class", "n_wanted AS n_kept")
+    listed, last = members.rows.drop("degree"), asked.withColumn("position", F.col("n_wanted") - 1)
+    filled = skew_safe_join(last, listed, ["class", "position"], table_rows=members.n_rows)
+    bars = materialize(filled.groupBy("set_id").agg(F.min(standing("vertex")).alias("bar")))
+    barred = skew_safe_join(asked, bars.rows, ["set_id"], "left", table_rows=2 * bars.n_rows)
+    # A class goes by its smallest vertex, so the best vertices lie in as many best classes.
+    offers = _leading(barred.where(clears_bar("class")), listed, members.n_rows)
+    kept = offers.where(clears_bar("vertex"))
+    return kept.selectExpr("set_id AS class", "vertex AS candidate", "overlap", "n_kept")
+
+
 def _best_through_hubs(followers: DataFrame, k: int) -> DataFrame:
-    """Pairs ``u, v`` that hold, for each ``u``, the ``k`` strangers sharing most hubs with it."""
+    """Rows ``vertex, degree, candidate`` with the ``overlap`` of the hubs that the two follow.
+
+    They hold, for each vertex, the ``k`` strangers with the largest overlap.
+    """
     # So many of a ranking suffice even if a vertex and all its neighbors come first.
     n_wanted = (F.col("degree") + k + 1).alias("n_wanted")
     classes = materialize(
@@ -63,16 +92,43 @@ def _best_through_hubs(followers: DataFrame, k: int) -> DataFrame:
         lambda: materialize(best_overlaps(classes)),
     )
 
-    # A class goes by its smallest vertex, so the best vertices lie in as many best classes.
-    asked = overlaps.rows.selectExpr("*", "other_id AS class", "n_wanted AS n_kept")
-    offers = _leading(asked, members.rows.drop("degree"), members.n_rows)
-    offers = offers.selectExpr("set_id AS class", "vertex AS v", "overlap", "n_kept")
-    ranked = numbered(offers, ["class"], [F.desc("overlap"), "v"])
-    ranking = materialize(ranked.where("position < n_kept").select("class", "v", "position"))
-    askers = members.rows.select(F.col("vertex").alias("u"), "class", n_wanted)
+    offers = materialize(_offers(overlaps.rows, members)).rows
+    ranked = numbered(offers, ["class"], [F.desc("overlap"), "candidate"])
+    ranking = materialize(ranked.where("position < n_kept").drop("n_kept"))
+    askers = members.rows.select("vertex", "degree", "class", n_wanted)
     return _leading(askers, ranking.rows, ranking.n_rows)
 
 
+def _paths_to_hubs(wedges: Wedges, followers: DataFrame) -> ScratchTable:
+    """The ends of the low paths, with their ``n_paths`` and the ``overlap`` of their hubs.
+
+    ``v`` is the higher end, and ``is_plain`` describes the lower end ``u``.
+    """
+    paths = wedges.low().toDF("v", "u", "n_paths")
+    pairs = materialize(paths.groupBy("u", "v").agg(total("n_paths").alias("n_paths")))
+    profiles = followers.select("vertex", F.struct("degree", "hubs").alias("own"))
+    n_values = wedges.higher.stats["n_entries"]
+    described = join_both_ends(pairs.rows, profiles, "own", n_values, how="left")
+    overlap = F.coalesce(F.array_size(F.array_intersect("u_own.hubs", "v_own.hubs")), F.lit(0))
+    is_plain = F.coalesce(F.col("u_own.degree") <= _MAX_PLAIN_DEGREE, F.lit(False))
+    return materialize(
+        described.select("u", "v", "n_paths", overlap.alias("overlap"), is_plain.alias("is_plain"))
+    )
+
+
+def _best_of_hubs(candidates: DataFrame, neighbors: DataFrame, k: int) -> DataFrame:
+    """Rank candidates that may be neighbors, and may come again with too small a ``common``."""
+    strangers = (
+        stack(candidates, neighbors.selectExpr("vertex", "neighbor AS candidate"))
+        .where(F.col("vertex") != F.col("candidate"))
+        .groupBy("vertex", "candidate")
+        .agg(F.max("common").alias("common"), F.every(F.isnotnull("common")).alias("is_stranger"))
+        .where("is_stranger")
+        .drop("is_stranger")
+    )
+    return top_rows(strangers, k, measure="common", tie_breaker="candidate", by=["vertex"])
+
+
 def closing_suggestions(graph: Graph, k: int) -> DataFrame:
     """Each ``vertex`` with the ``k`` strangers that have the most ``common_neighbors`` with it.
 
@@ -80,14 +136,50 @@ def closing_suggestions(graph: Graph, k: int) -> DataFrame:
     """
     graph.require_single()
     require_positive(k=k)
-    wedges = Wedges(graph)
+    degree, degrees = F.col("degree"), graph.degrees.rows
+    is_plain = degree <= _MAX_PLAIN_DEGREE
+    n_hubs, n_spokes, n_listed = degrees.agg(
+        F.count_if(~is_plain), *(total(F.when(is_plain, x)) for x in (degree, degree * degree))
+    ).first()
+    hubs = degrees.where(~is_plain).withColumn("is_hub", F.lit(True))
+    edges = join_both_ends(graph.edges, hubs, "is_hub", n_hubs, how="left", hubs=graph.hubs)
+    u, v = (F.struct(F.col(x).alias("id"), F.isnotnull(f"{x}_is_hub").alias("hub")) for x in "uv")
+    spokes = (
+        edges.select(u.alias("u"), v.alias("v"))
+        .select(each_direction())
+        .select("vertex.id", "neighbor.id", "vertex.hub", "neighbor.hub")
+        .toDF("vertex", "neighbor", "of_hub", "is_hub")
+    )
+
+    wedges = Wedges(Graph(edges.where("u_is_hub OR v_is_hub").select("u", "v"), whole=graph))
     followers = wedges.higher.rows.selectExpr("middle AS vertex", "degree", "tops.id AS hubs")
-    met = stack(wedges.low().toDF("u", "v", "wedges"), _best_through_hubs(followers, k))
-    pairs = ordered_ends(met, ["wedges"]).groupBy("u", "v").agg(total("wedges").alias("wedges"))
-    strangers = materialize(join_by_edge(pairs, graph.edges, graph.n_edges, "left_anti"))
-    scored = join_both_ends(strangers.rows, followers, "hubs", graph.n_edges, how="left")
-    through_hubs = F.coalesce(F.array_size(F.array_intersect("u_hubs", "v_hubs")), F.lit(0))
-    common = scored.withColumn("common", F.col("wedges") + through_hubs)
-    candidates = common.select(each_direction(), "common")
-    best = top_rows(candidates, k, measure="common", tie_breaker="neighbor", by=["vertex"])
-    return best.selectExpr("vertex", "place", "neighbor AS candidate", "common AS common_neighbors")
+    paths, alike, (n_followed,) = side_by_side(
+        followers.sparkSession,
+        lambda: _paths_to_hubs(wedges, followers),
+        lambda: _best_through_hubs(followers, k).withColumn("n_paths", F.lit(0)),
+        followers.agg(total(degree * F.size("hubs"))).first,
+    )
+
+    plain_spokes = skew_safe_join(
+        spokes.where("NOT of_hub").drop("of_hub"),
+        followers.selectExpr("vertex AS neighbor", "hubs"),
+        ["neighbor"],
+        "left",
+        table_rows=wedges.higher.stats["n_entries"],
+        hot_keys=graph.hubs,
+    )
+    rising = paths.rows.where("is_plain").withColumnsRenamed({"u": "vertex", "v": "candidate"})
+    known, n_ids = stack(rising, alike.where(is_plain)), n_spokes + n_followed
+    n_copies = 1 + n_listed / max(n_spokes, 1)
+    found = materialize(best_strangers(plain_spokes, known, k, n_ids, n_copies)).rows
+
+    common = (F.col("n_paths") + F.col("overlap")).alias("common")
+    between_hubs = paths.rows.where("NOT is_plain").select(each_direction(), common)
+    for_hubs = stack(
+        found.where("place = 0").drop("place"),
+        between_hubs.withColumnRenamed("neighbor", "candidate"),
+        alike.where(~is_plain).select("vertex", "candidate", common),
+    )
+    best = stack(found.where("place > 0"), _best_of_hubs(for_hubs, spokes.where("of_hub"), k))
+    place = F.col("place").cast("int")
+    return best.select("vertex", place, "candidate", F.col("common").alias("common_neighbors"))
