@@ -10,10 +10,14 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tritally import settings
 from tritally.functions.numeric import total
 from tritally.operators.joins import NO_HOT_KEYS, HotKeys, skew_safe_join
 from tritally.storage.scratch import ScratchTable, materialize
 
+# The neighbors of a vertex with no more than this many make a short list in any order.
+SMALL_DEGREE = 32
+
 
 def has_both_ends() -> Column:
     return F.col("u").isNotNull() & F.col("v").isNotNull()
@@ -104,6 +108,12 @@ class Graph:
             inner_ends=total(F.when(is_inner(), F.col("degree"))),
         )
 
+    @cached_property
+    def large_degrees(self) -> ScratchTable:
+        """The ``degrees`` above both ``SMALL_DEGREE`` and twice the mean of the inner vertices."""
+        mean = self.degrees.stats["inner_ends"] // max(self.degrees.stats["n_inner"], 1)
+        return materialize(self.degrees.rows.where(F.col("degree") > max(SMALL_DEGREE, 2 * mean)))
+
     @cached_property
     def hubs(self) -> HotKeys:
         """The vertices with too many edges for one task, for all joins on a vertex to share."""
@@ -138,6 +148,22 @@ def join_both_ends(
     return joined
 
 
+def ranked_edges(graph: Graph) -> DataFrame:
+    """At least the edges that can lie in a cycle, with ``u_degree, v_degree`` to rank the ends by.
+
+    Any order of the vertices finds each cycle once, and only the large degrees matter for keeping
+    the lists of higher neighbors short. So if not all degrees can be broadcast, the others count
+    as 0. That spares shuffling the edges by each of their ends.
+    """
+    whole = graph.whole
+    degrees, n_rows = whole.degrees.rows.where(is_inner()), whole.degrees.stats["n_inner"]
+    if n_rows * len(degrees.columns) <= settings.max_broadcast_values(degrees.sparkSession):
+        return join_both_ends(graph.edges, degrees, "degree", n_rows, whole.by, hubs=whole.hubs)
+    degrees, n_rows = whole.large_degrees.rows, whole.large_degrees.n_rows
+    edges = join_both_ends(graph.edges, degrees, "degree", n_rows, whole.by, "left", whole.hubs)
+    return edges.fillna(0, ["u_degree", "v_degree"])
+
+
 def join_by_edge(
     edges: DataFrame,
     table: DataFrame,

@@ -4,12 +4,15 @@ The k-core and the k-truss are one computation. There are cliques (edges, or tri
 members (vertices, or edges). A member's support is the number of cliques it lies in. A member with
 too little is removed together with its cliques, which may weaken other members in turn.
 
-Such a cascade can be as long as the graph is large, so it is not followed step by step. Each task
-takes some regions of the cliques, knows the full support of their members, and follows the cascade
-as far as its own cliques prove it. A further round is needed only where a cascade crosses from one
-task into another. After each round, regions merge across their weakest members
-(:mod:`tritally.operators.regions`). So a short cascade needs few merges, and a long one soon takes
-only a round or two for each task that it passes through, however the vertices are numbered.
+Most cascades fade quickly. So weak members are first removed step by step, which shuffles only the
+support that the others lose. The cliques and their supports are rewritten now and then.
+
+But a cascade can be as long as the graph is large, so these steps are limited. From then on, each
+task takes some regions of the cliques, knows the full support of their members, and follows the
+cascade as far as its own cliques prove it. A further round is needed only where a cascade crosses
+from one task into another. After each round, regions merge across their weakest members
+(:mod:`tritally.operators.regions`). So a long cascade soon takes only a round or two for each task
+that it passes through, however the vertices are numbered.
 
 These rounds touch only the cliques of members *at risk*: those with little support to spare. If the
 others turn out to have weakened too, the circle is widened. It also narrows from round to round. A
@@ -32,7 +35,7 @@ from tritally.arguments import MAX_LONG, require_positive
 from tritally.operators import regions
 from tritally.operators.clustering import edge_support
 from tritally.operators.graph import Graph
-from tritally.operators.joins import HotKeys, skew_safe_join, stack
+from tritally.operators.joins import NO_HOT_KEYS, HotKeys, skew_safe_join, stack
 from tritally.operators.triangles import SIDES, list_triangles
 from tritally.storage.scratch import ScratchSlot, ScratchTable, materialize
 from tritally.threads import side_by_side
@@ -40,6 +43,10 @@ from tritally.workers import ship_package
 
 CLIQUES_PER_TASK = 500_000
 _MIN_TASKS = 8
+# A cascade gets as many single steps as it would take to fade if it halved in this many.
+_STEPS_PER_HALVING = 3
+# Tables are rewritten once the steps since the last time have looked up one member in this many.
+_REWRITE_AT_ONE_IN = 8
 # A member is at risk with less support to spare than this. Each widening multiplies it by this.
 _MARGIN = 16
 # Stands in for the support of a member that no cascade can reach.
@@ -79,6 +86,48 @@ class _Peeler:
 
     def peel(self, cliques: DataFrame) -> DataFrame:
         """The members that remain in the end, with their ``support`` among the remaining."""
+        is_weak, is_held = F.col("support") < self._min_support, F.col("support") > 0
+        is_broken = F.coalesce(*self._supports).isNotNull().alias("is_broken")
+        supports, markings, losses, removals = (ScratchSlot() for _ in range(4))
+        support = self._count(cliques, supports)
+        # All members removed since the cliques and their support were last written are ``gone``.
+        left, gone = support.rows, support.rows.where(is_weak)
+        n_new = n_gone = n_looked_up = support.stats["n_weak"]
+        n_steps = _STEPS_PER_HALVING * n_new.bit_length()
+        while n_new and n_steps:
+            n_steps -= 1
+            marked = self._with_supports(cliques, gone, n_gone).select(*self._columns, is_broken)
+            if n_steps and not self._needs_rewrite(support, n_gone, n_looked_up):
+                left = self._without(support, marked.where("is_broken"), losses)
+                weak = removals.fill(left.where(is_weak), n_new=F.count_if(is_held))
+                gone, n_gone, n_new = weak.rows, weak.n_rows, weak.stats["n_new"]
+                n_looked_up += n_gone
+            else:
+                marked = markings.fill(marked).rows
+                cliques = marked.where(~F.col("is_broken")).select(self._columns)
+                left = self._without(support, marked.where("is_broken"), losses)
+                support = self._store(left.where(is_held), supports)
+                left, gone = support.rows, support.rows.where(is_weak)
+                n_new = n_gone = n_looked_up = support.stats["n_weak"]
+        return self._follow_long_cascades(cliques) if n_new else left.where(is_held)
+
+    def _needs_rewrite(self, support: ScratchTable, n_gone: int, n_looked_up: int) -> bool:
+        """Whether the removed members cost too much to keep, or their losses to broadcast."""
+        n_losers = n_gone * (1 + (len(self._roles) - 1) * (self._min_support - 1))
+        limit = settings.max_broadcast_values(support.rows.sparkSession)
+        too_many = n_losers * len(support.rows.columns) > limit
+        return too_many or n_looked_up * _REWRITE_AT_ONE_IN > support.n_rows
+
+    def _without(self, support: ScratchTable, broken: DataFrame, slot: ScratchSlot) -> DataFrame:
+        """Every member with the ``support`` that it has without the ``broken`` cliques."""
+        lost = slot.fill(self._members(broken).groupBy(*self._keys).count())
+        options = {"table_rows": lost.n_rows, "hot_keys": NO_HOT_KEYS}
+        joined = skew_safe_join(support.rows, lost.rows, self._keys, "left", **options)
+        rest = F.col("support") - F.coalesce("count", F.lit(0))
+        return joined.select(*self._keys, rest.alias("support"))
+
+    def _follow_long_cascades(self, cliques: DataFrame) -> DataFrame:
+        """What :meth:`peel` gives, in rounds that each follow a cascade through whole regions."""
         ship_package(cliques.sparkSession)
         is_exposed = F.coalesce(*self._supports).isNotNull()
         supports, markings, survivors = ScratchSlot(), ScratchSlot(), ScratchSlot()

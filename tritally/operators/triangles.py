@@ -4,7 +4,8 @@ Vertices are ranked by degree and then by id, and each edge points from its lowe
 A triangle is found exactly once, at the edge between its two lowest vertices: the third is a target
 of both. A vertex with ``d`` targets has ``d`` neighbors of degree ``d`` or more, so among ``m``
 edges no list of targets is longer than ``sqrt(2 * m)``, however large the hubs are. Lists are
-intersected in place, and no open two-edge path ever becomes a row.
+intersected in place, and no open two-edge path ever becomes a row. In a large graph, vertices of
+ordinary degree are ranked by id alone; see :func:`tritally.operators.graph.ranked_edges`.
 
 See Suri and Vassilvitskii, "Counting triangles and the curse of the last reducer", 2011.
 """
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tritally import settings
 from tritally.functions.numeric import total
-from tritally.operators.graph import Graph, is_inner, join_both_ends, ordered_ends
+from tritally.operators.graph import Graph, ordered_ends, ranked_edges
 from tritally.operators.joins import skew_safe_join, with_zero_rows
 from tritally.storage.scratch import ScratchTable, materialize
 
@@ -42,10 +43,7 @@ def _partitions(graph: Graph) -> int:
 
 def _target_lists(graph: Graph, label: str | None) -> ScratchTable:
     """One stored row per ``source``: its ``targets`` by rising rank, and their edges' labels."""
-    whole = graph.whole
-    degrees = whole.degrees
-    inner, n_inner = degrees.rows.where(is_inner()), degrees.stats["n_inner"]
-    edges = join_both_ends(graph.edges, inner, "degree", n_inner, whole.by, hubs=whole.hubs)
+    edges = ranked_edges(graph)
     u_is_lower = F.col("u_degree") <= F.col("v_degree")
     target = F.struct(
         F.greatest("u_degree", "v_degree").alias("degree"),
@@ -60,7 +58,7 @@ def _target_lists(graph: Graph, label: str | None) -> ScratchTable:
             F.when(u_is_lower, F.col("u")).otherwise(F.col("v")).alias("source"),
             target.alias("target"),
         )
-        .repartition(_partitions(whole), *keys)
+        .repartition(_partitions(graph.whole), *keys)
         .groupBy(*keys)
         .agg(F.sort_array(F.collect_list("target")).alias("ranked"))
         .select(
