@@ -5,7 +5,8 @@ A triangle is found exactly once, at the edge between its two lowest vertices: t
 of both. A vertex with ``d`` targets has ``d`` neighbors of degree ``d`` or more, so among ``m``
 edges no list of targets is longer than ``sqrt(2 * m)``, however large the hubs are. Lists are
 intersected in place, and no open two-edge path ever becomes a row. In a large graph, vertices of
-ordinary degree are ranked by id alone; see :func:`tritally.operators.graph.ranked_edges`.
+ordinary degree are ranked by id alone; see :func:`tritally.operators.graph.ranked_edges`. Long
+lists of one graph without labels are not sent to each target; see :mod:`tritally.operators.cells`.
 
 See Suri and Vassilvitskii, "Counting triangles and the curse of the last reducer", 2011.
 """
@@ -14,7 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tritally import settings
-from tritally.functions.numeric import total
+from tritally.functions.numeric import pair_count, total
+from tritally.operators import cells
 from tritally.operators.graph import Graph, ordered_ends, ranked_edges
 from tritally.operators.joins import skew_safe_join, with_zero_rows
 from tritally.storage.scratch import ScratchTable, materialize
@@ -22,6 +24,8 @@ from tritally.storage.scratch import ScratchTable, materialize
 # The three edges of a listed triangle u < v < w.
 SIDES = (("u", "v"), ("u", "w"), ("v", "w"))
 _MIN_EDGES_PER_TASK = 20_000
+# A task that sorts more edges than this into lists is apt to spill them.
+_MAX_EDGES_PER_TASK = 3_000_000
 
 
 def each_corner() -> Column:
@@ -37,8 +41,10 @@ def each_side() -> Column:
 
 def _partitions(graph: Graph) -> int:
     """Tasks for the lists. Spark would choose their number by bytes, which understate the work."""
-    needed = graph.degrees.stats["inner_ends"] // (2 * _MIN_EDGES_PER_TASK)
-    return min(max(needed, 2), settings.shuffle_partitions(graph.edges.sparkSession))
+    n_edges = graph.degrees.stats["inner_ends"] // 2
+    needed = max(n_edges // _MIN_EDGES_PER_TASK, 2)
+    wanted = min(needed, settings.shuffle_partitions(graph.edges.sparkSession))
+    return max(wanted, n_edges // _MAX_EDGES_PER_TASK)
 
 
 def _target_lists(graph: Graph, label: str | None) -> ScratchTable:
@@ -67,13 +73,8 @@ def _target_lists(graph: Graph, label: str | None) -> ScratchTable:
             *([F.col("ranked.label").alias("labels")] if label else []),
         )
     )
-    return materialize(lists, n_entries=total(F.size("targets")))
-
-
-def _edges_with_lists(graph: Graph, label: str | None = None) -> DataFrame:
-    """For each edge ``lowest -> source``, the two lists whose common vertices close a triangle."""
-    lists = _target_lists(graph, label)
-    return _step_to_targets(lists.rows, lists, graph, label)
+    size = F.size("targets").cast("long")
+    return materialize(lists, n_entries=total(size), n_pairs=total(pair_count(size)))
 
 
 def _step_to_targets(
@@ -111,8 +112,11 @@ def count_triangles(graph: Graph) -> DataFrame:
     A single graph always gives one row. Of several, those without a triangle may be missing; see
     :func:`count_edges_and_triangles`.
     """
-    closed = F.size(_closing_vertices())
-    return _edges_with_lists(graph).groupBy(*graph.by).agg(total(closed).alias("triangles"))
+    lists = _target_lists(graph, label=None)
+    if not graph.by and cells.are_cheaper(lists):
+        return cells.closed_pairs(lists).agg(F.count("*").alias("triangles"))
+    edges, closed = _step_to_targets(lists.rows, lists, graph), F.size(_closing_vertices())
+    return edges.groupBy(*graph.by).agg(total(closed).alias("triangles"))
 
 
 def count_cliques(graph: Graph, size: int) -> DataFrame:
@@ -146,9 +150,14 @@ def list_triangles(graph: Graph, label: str | None = None) -> DataFrame:
     If ``label`` names a further column of the graph's edges, its values on the three edges of the
     triangle are added as the array ``labels``, in no particular order.
     """
-    found = _edges_with_lists(graph, label).withColumn("highest", F.explode(_closing_vertices()))
-    corners = ("lowest", "source", "highest")
-    middle = F.greatest(F.least(*corners[:2]), F.least(F.greatest(*corners[:2]), "highest"))
+    lists = _target_lists(graph, label)
+    if not graph.by and not label and cells.are_cheaper(lists):
+        found, corners = cells.closed_pairs(lists), ("lowest", "left", "right")
+    else:
+        edges = _step_to_targets(lists.rows, lists, graph, label)
+        found = edges.withColumn("highest", F.explode(_closing_vertices()))
+        corners = ("lowest", "source", "highest")
+    middle = F.greatest(F.least(*corners[:2]), F.least(F.greatest(*corners[:2]), corners[2]))
     columns = [F.least(*corners).alias("u"), middle.alias("v"), F.greatest(*corners).alias("w")]
     if label:
         closing = (
