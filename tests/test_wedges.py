@@ -1,13 +1,14 @@
 """Low paths of two edges: all of them are counted, in few rows."""
 
 import math
+import re
 from collections import Counter, defaultdict
 from itertools import combinations
 
 import pytest
 
 from tests import graphs
-from tests.helpers import SHUFFLED_JOINS, assert_rows, edge_frame, session_settings
+from tests.helpers import SHUFFLED_JOINS, assert_rows, edge_frame, final_plan, session_settings
 from tritally.operators.four_cycles import count_four_cycles
 from tritally.operators.graph import Graph
 from tritally.operators.wedges import Wedges
@@ -46,3 +47,17 @@ def test_hubs_with_the_same_followers_are_paired_once(spark):
     graph = Graph.from_edges(numbers.selectExpr(f"-1 - id % {n_hubs} u", f"id DIV {n_hubs} v"))
     assert Wedges(graph).low().count() == math.comb(n_hubs, 2)
     assert_rows(count_four_cycles(graph), [(math.comb(n_hubs, 2) * math.comb(n_followers, 2),)])
+
+
+@pytest.mark.parametrize("joins", [{}, SHUFFLED_JOINS], ids=["broadcast", "shuffled"])
+def test_ends_of_small_degree_add_up_their_paths_from_whole_lists(spark, joins):
+    # The degrees lie on both sides of the line between small and large.
+    edges = graphs.scattered(90, 1800, seed=4) + graphs.wheel(200) + graphs.EXTREME_CLIQUE
+    edges += [(0, 999), *graphs.DIRT]
+    expected = expected_low_paths(edges)
+    with session_settings(spark, joins):
+        graph = Graph.from_edges(edge_frame(spark, edges))
+        cycles = count_four_cycles(graph)
+        assert re.search(r"hashpartitioning\(opposite#\w+, \d+\)", final_plan(cycles))
+        assert_rows(cycles, [(sum(math.comb(n_paths, 2) for *_, n_paths in expected),)])
+        assert_rows(Wedges(graph).low_totals(), expected)

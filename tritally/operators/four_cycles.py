@@ -24,9 +24,7 @@ def count_four_cycles(graph: Graph) -> DataFrame:
     """
     return (
         Wedges(graph, inner_only=True)
-        .low()
-        .groupBy(*graph.by, "highest", "opposite")
-        .agg(F.sum("n_paths").alias("n_paths"))
+        .low_totals()
         .groupBy(*graph.by)
         .agg(total(pair_count("n_paths")).alias("four_cycles"))
     )

@@ -11,44 +11,50 @@ and weighted, so the hubs of any number of like-minded followers are paired a si
 See Chiba and Nishizeki, "Arboricity and subgraph listing algorithms", 1985.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tritally import settings
 from tritally.functions.numeric import total
-from tritally.operators.graph import Graph, is_inner, join_both_ends
+from tritally.operators.graph import SMALL_DEGREE, Graph, join_both_ends, ranked_edges
 from tritally.operators.joins import skew_safe_join, stack
 from tritally.storage.scratch import materialize
 
 # A long list is paired by several tasks. Each takes this many of its entries with all later ones.
 _ENDS_PER_ROW = 64
+# A task can add up this many paths without spilling.
+_PATHS_PER_TASK = 2_000_000
 
 
 class Wedges:
-    """The paths of a graph, or with ``inner_only`` those whose ends have further neighbors.
+    """The paths of a graph, or with ``inner_only`` at least those that can lie in a cycle.
 
     ``higher`` stores for each ``middle`` its ``degree`` and its ``tops``: the ``degree, id`` of its
-    higher neighbors, by rising rank. Its statistic ``n_entries`` counts all tops.
+    higher neighbors, by rising rank. Its statistic ``n_entries`` counts all tops. With
+    ``inner_only``, the degrees are those of :func:`tritally.operators.graph.ranked_edges`.
     """
 
     def __init__(self, graph: Graph, inner_only: bool = False) -> None:
         whole = graph.whole
-        degrees, n_vertices = whole.degrees.rows, whole.degrees.n_rows
         if inner_only:
-            degrees, n_vertices = degrees.where(is_inner()), whole.degrees.stats["n_inner"]
+            edges = ranked_edges(graph)
+        else:
+            table, n_rows = whole.degrees.rows, whole.degrees.n_rows
+            edges = join_both_ends(graph.edges, table, "degree", n_rows, whole.by, hubs=whole.hubs)
         u, v = (F.struct(F.col(f"{x}_degree").alias("degree"), F.col(x).alias("id")) for x in "uv")
-        both_ways = (F.struct(a.alias("center"), b.alias("end")) for a, b in ((u, v), (v, u)))
+        low, high, size = F.least(u, v), F.greatest(u, v), F.size("tops").cast("long")
+        top = F.struct(F.col("top_degree").alias("degree"), F.col("top").alias("id"))
         self._by = graph.by
-        self._spokes = (
-            join_both_ends(graph.edges, degrees, "degree", n_vertices, whole.by, hubs=whole.hubs)
-            .select(*graph.by, F.inline(F.array(*both_ways)))
-            .withColumn("middle", F.col("center.id"))
-        )
+        self._n_tasks = settings.shuffle_partitions(edges.sparkSession)
         self.higher = materialize(
-            self._spokes.where(F.col("end") > F.col("center"))
-            .groupBy("middle", *graph.by, F.col("center.degree").alias("degree"))
-            .agg(F.sort_array(F.collect_list("end")).alias("tops")),
-            n_entries=total(F.size("tops")),
+            edges.select(*graph.by, low["id"], low["degree"], high["id"], high["degree"])
+            .toDF(*graph.by, "middle", "degree", "top", "top_degree")
+            # Before the shuffle a task has too few edges of any one vertex to gain from lists.
+            .repartition("middle", *graph.by)
+            .groupBy("middle", *graph.by, "degree")
+            .agg(F.sort_array(F.collect_list(top)).alias("tops")),
+            n_entries=total(size),
+            n_short_paths=total(size * F.least(size, F.lit(SMALL_DEGREE))),
         )
 
     def low(self) -> DataFrame:
@@ -56,30 +62,62 @@ class Wedges:
 
         A row stands for ``n_paths`` of them, and the same ends may have several rows.
         """
-        paths = stack(self._rising(), self._between_tops())
+        return self._paths(min_degree=0)
+
+    def low_totals(self) -> DataFrame:
+        """The low paths as in :meth:`low`, but with a single row for any two ends.
+
+        An opposite end of small degree is sent the highest vertices as whole lists, and counts
+        them in its own task. Only the paths of the other ends are shuffled as pairs.
+        """
+        is_small, ends = F.col("degree") <= SMALL_DEGREE, [*self._by, "highest", "opposite"]
+        tops = self.higher.rows.select(*self._by, "tops", F.posexplode("tops").alias("at", "top"))
+        later = F.slice("tops.id", F.col("at") + 2, F.size("tops")).alias("ids")
+        beside = tops.where(F.col("at") < F.size("tops") - 1).select(
+            *self._by, F.col("top.id").alias("opposite"), "top.degree", later
+        )
+        n_tasks = max(self._n_tasks, self.higher.stats["n_short_paths"] // _PATHS_PER_TASK)
+        listed = (
+            stack(self._rising(is_small), beside.where(is_small).drop("degree"))
+            .repartition(n_tasks, *self._by, "opposite")
+            .withColumn("highest", F.explode("ids"))
+            .groupBy(*ends)
+            .agg(F.count("*").alias("n_paths"))
+        )
+        paired = self._paths(min_degree=SMALL_DEGREE + 1).groupBy(*ends)
+        return stack(listed, paired.agg(F.sum("n_paths").alias("n_paths")))
+
+    def _paths(self, min_degree: int) -> DataFrame:
+        """The low paths whose ends both have at least this degree."""
+        each_path = {"highest": F.explode("ids"), "n_paths": F.lit(1)}
+        rising = self._rising(F.col("degree") >= min_degree).withColumns(each_path)
+        paths = stack(rising, self._between_tops(min_degree))
         return paths.select(*self._by, "highest", "opposite", "n_paths")
 
-    def _rising(self) -> DataFrame:
-        """The paths whose middle outranks one of its ends."""
-        tops, n_values = self.higher.rows.drop("degree"), 2 * self.higher.stats["n_entries"]
-        lower = self._spokes.where(F.col("end") < F.col("center"))
-        return skew_safe_join(lower, tops, [*self._by, "middle"], table_rows=n_values).withColumns(
-            {"highest": F.explode("tops.id"), "opposite": F.col("end.id"), "n_paths": F.lit(1)}
+    def _rising(self, is_wanted: Column) -> DataFrame:
+        """The paths whose middle outranks their ``opposite`` end, with the other ends' ``ids``."""
+        higher, on = self.higher.rows, [*self._by, "middle"]
+        lower = higher.where(is_wanted).select(
+            *self._by, F.col("middle").alias("opposite"), F.explode("tops.id").alias("top")
         )
+        tops = higher.select(*on, F.col("tops.id").alias("ids"))
+        spokes, n_values = lower.withColumnRenamed("top", "middle"), self.higher.stats["n_entries"]
+        return skew_safe_join(spokes, tops, on, table_rows=2 * n_values).drop("middle")
 
-    def _between_tops(self) -> DataFrame:
+    def _between_tops(self, min_degree: int) -> DataFrame:
         """The paths whose ends both outrank their middle, once for each distinct list of tops."""
-        n_tasks, size = settings.shuffle_partitions(self._spokes.sparkSession), F.size("ids")
+        size = F.size("ids")
         firsts = F.sequence(F.lit(1), size - 1, F.lit(_ENDS_PER_ROW))
         own_ends = F.slice("ids", "first", _ENDS_PER_ROW)
+        wanted = F.filter("tops", lambda top: top["degree"] >= min_degree)
         return (
-            self.higher.rows.select(*self._by, F.col("tops.id").alias("ids"))
+            self.higher.rows.select(*self._by, wanted["id"].alias("ids"))
             .where(size > 1)
             .groupBy(*self._by, "ids")
             .agg(F.count("*").alias("n_paths"))
             .withColumn("first", F.explode(firsts))
             # Spark would merge partitions by their bytes, which understate the pairs to come.
-            .repartition(n_tasks, *self._by, "ids", "first")
+            .repartition(self._n_tasks, *self._by, "ids", "first")
             .select("*", F.posexplode(own_ends).alias("step", "opposite"))
             .withColumn("next", F.col("first") + F.col("step") + 1)
             .withColumn("highest", F.explode(F.slice("ids", "next", size)))
