@@ -147,3 +147,12 @@ def test_pointers_that_stand_still_are_followed_only_once(spark, monkeypatch):
 def test_triangles_that_share_only_a_vertex_are_separate_communities(spark):
     graph = Graph.from_edges(edge_frame(spark, graphs.TRIANGLE + graphs.clique([1, 4, 5, 6])))
     assert_rows(components.community_summary(graph), [(1, 2, 1, 3, 3), (1, 4, 4, 6, 4)])
+
+
+def test_close_triangles_are_merged_before_any_link_is_shuffled(spark, monkeypatch):
+    labelling = Mock(wraps=components.component_labels)
+    monkeypatch.setattr(components, "component_labels", labelling)
+    edges = graphs.clique(range(30)) + graphs.clique(range(29, 50))
+    found = components.community_summary(Graph.from_edges(edge_frame(spark, edges)))
+    assert_rows(found, [(0, 1, 4060, 435, 30), (29, 30, 1330, 210, 21)])
+    assert labelling.call_args.args[0].count() < len(edges)

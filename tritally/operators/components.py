@@ -1,17 +1,27 @@
 """Connected components, of vertices joined by edges and of triangles joined by shared edges."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tritally import settings
 from tritally.functions.numeric import quotient, total
 from tritally.operators.clustering import local_clustering
-from tritally.operators.graph import Graph, each_end, join_both_ends, ordered_ends, simple_edges
+from tritally.operators.graph import Graph, each_end, join_both_ends, simple_edges
 from tritally.operators.joins import skew_safe_join
-from tritally.operators.triangles import each_side, list_triangles
+from tritally.operators.parcels import gathered
+from tritally.operators.triangles import list_triangles
 from tritally.storage.scratch import ScratchSlot, ScratchTable, materialize
+from tritally.workers import ship_package
 
 # Two doublings follow four pointers, which brings nearly every vertex to the end of its path.
 _POINTER_DOUBLINGS = 2
+_EDGES_PER_TASK = 1_000_000
+_PATCH_EDGE = ["u", "v", "support", "patch"]
 
 
 def _choose_leaders(edges: DataFrame) -> ScratchTable:
@@ -85,25 +95,62 @@ def component_summary(graph: Graph) -> DataFrame:
     )
 
 
+def _roots(firsts: np.ndarray, seconds: np.ndarray, size: int) -> np.ndarray:
+    """For each number below ``size``, the smallest one that the given pairs connect it to."""
+    roots = np.arange(size)
+    while len(firsts):
+        np.minimum.at(roots, np.maximum(firsts, seconds), np.minimum(firsts, seconds))
+        while not np.array_equal(onward := roots[roots], roots):
+            roots = onward
+        apart = roots[firsts] != roots[seconds]
+        firsts, seconds = roots[firsts[apart]], roots[seconds[apart]]
+    return roots
+
+
+def _patches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The edges of each run of triangles, with their ``support`` and their ``patch`` within it.
+
+    A patch is a community of the run alone, and goes by the ``id`` of one of its triangles.
+    """
+    for triangles in gathered(batches):
+        corners, ids = pd.factorize(np.concatenate([triangles[x].to_numpy() for x in "uvw"]))
+        u, v, w = corners.reshape(3, -1)
+        sides, edges = pd.factorize(np.hstack([u, u, v]) * len(ids) + np.hstack([v, w, w]))
+        roots = _roots(np.tile(sides[: len(u)], 2), sides[len(u) :], len(edges))
+        names = np.zeros(len(edges), np.int64)
+        np.maximum.at(names, roots[sides[: len(u)]], triangles["id"].to_numpy())
+        ends = (ids[numbers] for numbers in np.divmod(edges, len(ids)))
+        yield pa.record_batch([*ends, np.bincount(sides), names[roots]], names=_PATCH_EDGE)
+
+
 def edge_communities(graph: Graph) -> DataFrame:
     """Each edge that lies in a triangle, with its ``support`` and the id of its ``community``.
 
-    A community is a set of triangles chained together by shared edges. The triangles on an edge
-    are not linked in pairs, but each to one of them, the edge's anchor. That gives the same
-    components with at most three links per triangle.
+    A community is a set of triangles chained together by shared edges. Tasks first merge close
+    triangles into patches, so that only those have to be connected by shuffles. An edge lies in at
+    most one patch of each run of triangles, and its patches are all linked to one, its anchor.
     """
     graph.require_single()
-    # The ids are stored with the triangles, so that every later scan sees the same ones.
-    triangles = materialize(list_triangles(graph).withColumn("id", F.monotonically_increasing_id()))
-    sides = triangles.rows.select("id", each_side())
+    spark = graph.edges.sparkSession
+    ship_package(spark)
+    n_tasks = max(settings.shuffle_partitions(spark), graph.n_edges // _EDGES_PER_TASK)
+    anchor = F.array_min("patches")
     edges = materialize(
-        sides.groupBy("u", "v").agg(F.count("*").alias("support"), F.min("id").alias("anchor"))
+        list_triangles(graph, with_lowest=True)
+        .repartition(n_tasks, "lowest")
+        # In a full order, a task that is repeated makes the same ids and patches as before.
+        .sortWithinPartitions("lowest", "u", "v", "w")
+        .select("u", "v", "w", F.monotonically_increasing_id().alias("id"))
+        .mapInArrow(_patches, ", ".join(f"{name} long" for name in _PATCH_EDGE))
+        .repartition(n_tasks, "u", "v")
+        .groupBy("u", "v")
+        .agg(F.sum("support").alias("support"), F.collect_list("patch").alias("patches"))
+        .withColumns({"anchor": anchor, "patches": F.array_remove("patches", anchor)})
     )
-    anchored = skew_safe_join(sides, edges.rows, ["u", "v"], table_rows=edges.n_rows)
-    links = materialize(ordered_ends(anchored.select("anchor", "id").toDF("u", "v")))
-    labels = component_labels(links.rows).withColumnRenamed("vertex", "anchor")
-    # A triangle anchors at most three edges, so this join has no hot key.
-    return edges.rows.join(labels, "anchor", "left").select(
+    touching = edges.rows.select("anchor", F.explode("patches")).toDF("u", "v")
+    labels = materialize(component_labels(materialize(simple_edges(touching)).rows))
+    anchored, named = edges.rows.drop("patches"), labels.rows.withColumnRenamed("vertex", "anchor")
+    return skew_safe_join(anchored, named, ["anchor"], "left", table_rows=labels.n_rows).select(
         "u", "v", "support", F.coalesce("label", "anchor").alias("community")
     )
 

@@ -144,11 +144,12 @@ def count_edges_and_triangles(graph: Graph) -> DataFrame:
     return with_zero_rows(sizes, counts, graph.by)
 
 
-def list_triangles(graph: Graph, label: str | None = None) -> DataFrame:
+def list_triangles(graph: Graph, label: str | None = None, with_lowest: bool = False) -> DataFrame:
     """One row ``u < v < w`` per triangle.
 
     If ``label`` names a further column of the graph's edges, its values on the three edges of the
-    triangle are added as the array ``labels``, in no particular order.
+    triangle are added as the array ``labels``, in no particular order. ``with_lowest`` adds the
+    corner of ``lowest`` rank, a key that brings close triangles together but not all of a hub's.
     """
     lists = _target_lists(graph, label)
     if not graph.by and not label and cells.are_cheaper(lists):
@@ -165,7 +166,7 @@ def list_triangles(graph: Graph, label: str | None = None) -> DataFrame:
             for ends, labels in (("candidates", "own_labels"), ("targets", "labels"))
         )
         columns.append(F.array("label", *closing).alias("labels"))
-    return found.select(*graph.by, *columns)
+    return found.select(*graph.by, *columns, *(["lowest"] if with_lowest else []))
 
 
 def count_by_new_edges(old_edges: DataFrame, added_edges: DataFrame) -> DataFrame:
