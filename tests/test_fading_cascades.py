@@ -33,3 +33,11 @@ def test_edges_are_ranked_in_place_when_not_all_degrees_can_be_broadcast(spark):
         graph = Graph.from_edges(edge_frame(spark, edges))
         assert "hashpartitioning" not in final_plan(ranked_edges(graph))
         assert_rows(list_triangles(graph), brute_force.triangles(edges))
+
+
+@pytest.mark.usefixtures("no_regions")
+def test_frayed_cores_are_found_without_dealing_out_their_edges(spark):
+    named = {"a": GROUPS + graphs.scattered(100, 330, seed=3), "b": graphs.band(0, 12, reach=3)}
+    a, b = (edge_frame(spark, x).selectExpr(f"'{name}' AS name", "*") for name, x in named.items())
+    expected = [(name, *row) for name, edges in named.items() for row in brute_force.core(edges, 4)]
+    assert_rows(peeling.k_core(Graph.from_edges(a.union(b), ["name"]), 4), expected)
