@@ -2,6 +2,7 @@
 
 import random
 import shutil
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -55,6 +56,32 @@ def test_what_new_edges_read_does_not_grow_with_the_graph(spark, tmp_path, monke
     assert 0 < sum(answer.stats["n_neighbors"] for answer in answers) < 100 * len(arrivals)
 
 
+def test_a_first_graph_is_indexed_by_whole_pages_and_not_loaded_again(spark, tmp_path, monkeypatch):
+    def counting(index, keys, commit, *entries):
+        n_sent.extend(rows.count() for rows in entries)
+        return fetch(index, keys, commit, *entries)
+
+    n_sent, fetch, running = [], NeighborIndex.fetch, Mock(wraps=NeighborIndex.running)
+    monkeypatch.setattr(NeighborIndex, "fetch", counting)
+    monkeypatch.setattr(NeighborIndex, "running", running)
+    job = TriangleLog(spark, tmp_path)
+    with job.indexed():
+        job.start_from(edge_frame(spark, graphs.clique(range(20))))
+        job.run(Replay.of(frame(spark, [(0, 20, 0), (0, 20, 1)], SCHEMAS["edge_arrivals"])))
+    assert_rows(job.log().select("new_triangles", "triangles"), [(1, 1141)])
+    assert (sum(n_sent), running.call_count) == (20, 1)
+
+
+def test_an_index_of_another_layout_is_built_anew(spark, tmp_path, monkeypatch):
+    with monkeypatch.context() as patch:
+        patch.setattr(neighbor_index, "_FOLDER_PREFIX", "_index/")
+        TriangleLog(spark, tmp_path).start_from(edge_frame(spark, graphs.SQUARE))
+    job = TriangleLog(spark, tmp_path)
+    job.run(Replay.of(frame(spark, [(0, 1, 3)], SCHEMAS["edge_arrivals"])))
+    assert_rows(job.log().select("n_edges", "triangles"), [(5, 2)])
+    assert job.store.values["index"]["folder"].startswith(neighbor_index._FOLDER_PREFIX)
+
+
 @pytest.mark.parametrize("n_batches", [1, 50])
 def test_a_task_hands_on_edges_by_the_capacity_of_the_sample(spark, monkeypatch, n_batches):
     def counting(rows, **stats):

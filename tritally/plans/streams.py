@@ -189,8 +189,9 @@ def stream_late_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _triangle_log(job: TriangleLog, spark: SparkSession, data_dir: str) -> DataFrame:
-    job.start_from(read_table(spark, data_dir, "graph_edges"))
-    return job.run(replay_table(spark, data_dir, "edge_arrivals")).log()
+    with job.indexed():
+        job.start_from(read_table(spark, data_dir, "graph_edges"))
+        return job.run(replay_table(spark, data_dir, "edge_arrivals")).log()
 
 
 def stream_triangle_count(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,26 +46,36 @@ class TriangleLog(StreamJob):
         if not self.store.tables:
             no_batch = F.lit(None).cast("long")
             kept = simple_edges(self._kept(edges)).withColumn("batch_id", no_batch)
-            with scratch_scope(), self._indexed(), self.store.commit() as commit:
+            with scratch_scope(), self.indexed(), self.store.commit() as commit:
                 stored = commit.append("edges", kept)
+                graph = Graph(stored.rows)
+                # Both steps need the degrees, which are therefore stored before either begins.
+                _ = graph.degrees
                 counted, _ = side_by_side(
                     self._spark,
-                    lambda: count_triangles(Graph(stored.rows)).first(),
-                    lambda: self._graph.index_first(stored.rows, commit),
+                    lambda: count_triangles(graph).first(),
+                    lambda: self._graph.index_first(graph, commit),
                 )
                 commit.add("n_edges", stored.n_rows)
                 commit.add("triangles", counted["triangles"])
         return self
 
     def run(self, source: StreamSource, keep_commits: int | None = None) -> Self:
-        with self._indexed():
+        with self.indexed():
             return super().run(source, keep_commits)
 
     @contextmanager
-    def _indexed(self) -> Iterator[None]:
+    def indexed(self) -> Iterator[None]:
+        """Keep the index open for all calls in the block, which otherwise each load it anew."""
+        if self._graph:
+            yield
+            return
         with NeighborIndex.running(self._spark, self.store) as index:
             self._graph = GrowingGraph(self.store, index)
-            yield
+            try:
+                yield
+            finally:
+                self._graph = None
 
     def update(self, rows: DataFrame, commit: Commit) -> None:
         added, completions = self._graph.grow(self._kept(rows), commit)

@@ -14,13 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tritally.functions.numeric import quotient, total
-from tritally.operators.graph import (
-    each_direction,
-    each_end,
-    join_both_ends,
-    ordered_ends,
-    vertex_degrees,
-)
+from tritally.operators.graph import Graph, each_direction, each_end, join_both_ends, ordered_ends
 from tritally.operators.joins import NO_HOT_KEYS, skew_safe_join, stack
 from tritally.storage.scratch import ScratchTable, materialize
 from tritally.storage.store import Commit, Store
@@ -39,8 +33,8 @@ def _arcs(*pages: DataFrame) -> DataFrame:
     return stack(*pages).select("vertex", F.explode("neighbors").alias("neighbor"))
 
 
-def _first_entries(edges: DataFrame) -> DataFrame:
-    return neighbor_index.entries(edges.select(each_direction()), vertex_degrees(edges))
+def _first_entries(graph: Graph) -> DataFrame:
+    return neighbor_index.entries(graph.edges.select(each_direction()), graph.degrees)
 
 
 def _from_pivots(offered: DataFrame, firsts: DataFrame, n_ends: int) -> DataFrame:
@@ -67,9 +61,9 @@ class GrowingGraph:
         self._store = store
         self._index = index
 
-    def index_first(self, edges: DataFrame, commit: Commit) -> None:
+    def index_first(self, graph: Graph, commit: Commit) -> None:
         """Index the edges of the first commit at once. Until then, no commit knows of the index."""
-        entries = _first_entries(edges)
+        entries = _first_entries(graph)
         self._index.fetch(entries.limit(0), commit, entries)
 
     def grow(self, arrivals: DataFrame, commit: Commit) -> tuple[DataFrame, DataFrame]:
@@ -102,14 +96,14 @@ class GrowingGraph:
 
     def _unindexed(self) -> DataFrame:
         if self._index.is_new:
-            return _first_entries(stored_edges(self._store))
+            return _first_entries(Graph(stored_edges(self._store)))
         return self._store.read("unindexed", neighbor_index.ENTRY_SCHEMA)
 
     def _insert(self, new: DataFrame, firsts: DataFrame, commit: Commit) -> DataFrame:
         edges = new.select(F.least(*_ARC).alias("u"), F.greatest(*_ARC).alias("v"), "batch_id")
         added = commit.append("edges", edges).rows
         ends = stack(added.select(each_end(), F.lit(1).alias("degree")), firsts["vertex", "degree"])
-        degrees = ends.groupBy("vertex").agg(total("degree").alias("degree"))
+        degrees = materialize(ends.groupBy("vertex").agg(total("degree").alias("degree")))
         commit.replace("unindexed", neighbor_index.entries(added.select(each_direction()), degrees))
         return added
 

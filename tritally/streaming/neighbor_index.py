@@ -8,7 +8,8 @@ one page, which also holds its degree. Whenever it outgrows its pages, it gets a
 with eight times as many, among which its further neighbors are dealt by hash. Nothing ever moves,
 and a given neighbor can be in only one page of each generation.
 
-A page is a set and a degree is a maximum, so sending the same entries twice does no harm.
+An entry brings all new neighbors of a page at once, since the aggregation sorts its rows several
+times. A page is a set and a degree is a maximum, so sending the same entries twice does no harm.
 """
 
 import uuid
@@ -16,20 +17,26 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import copy_context
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tritally import settings
 from tritally.functions.numeric import quotient, total
 from tritally.operators.joins import skew_safe_join, stack
+from tritally.operators.parcels import gathered, offsets
 from tritally.storage.folders import Location
 from tritally.storage.scratch import ScratchTable, materialize, scratch_path
 from tritally.storage.store import Commit, Store
 from tritally.streaming.job import LARGE_STATE
+from tritally.workers import ship_package
 
 PAGE_NEIGHBORS = 256
-ENTRY_SCHEMA = "vertex bigint, page bigint, neighbor bigint, degree bigint"
+ENTRY_SCHEMA = "vertex bigint, page bigint, neighbors array<bigint>, degree bigint"
 _GROWTH = 8
+# An index under any other name has another layout of its state, and is built anew.
+_FOLDER_PREFIX = "_index/lists-"
 
 
 def is_paged() -> Column:
@@ -73,13 +80,32 @@ def pages_holding(arcs: DataFrame) -> DataFrame:
     return _in_later_generations(arcs).select("vertex", _page_of_neighbor("generation")).distinct()
 
 
-def entries(arcs: DataFrame, degrees: DataFrame) -> DataFrame:
+def _by_page(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Entries for the rows ``vertex, page, neighbor, degree``. A degree of 0 marks a neighbor."""
+    for rows in gathered(batches):
+        order = np.lexsort((rows["page"].to_numpy(), rows["vertex"].to_numpy()))
+        vertices, pages, neighbors, degrees = (column.to_numpy()[order] for column in rows.columns)
+        is_first = np.append(True, (vertices[1:] != vertices[:-1]) | (pages[1:] != pages[:-1]))
+        firsts, is_neighbor = np.flatnonzero(is_first), degrees == 0
+        bounds = offsets(is_neighbor)[np.append(firsts, len(order))].astype(np.int32)
+        lists = pa.ListArray.from_arrays(bounds, neighbors[is_neighbor])
+        columns = [vertices[firsts], pages[firsts], lists, np.maximum.reduceat(degrees, firsts)]
+        yield pa.record_batch(columns, names=["vertex", "page", "neighbors", "degree"])
+
+
+def entries(arcs: DataFrame, degrees: ScratchTable) -> DataFrame:
     """What adds new rows ``vertex, neighbor``, given the ``degrees`` with them counted in."""
-    stored = materialize(degrees, n_paged=F.count_if(is_paged()))
-    paged, n_paged = stored.rows.where(is_paged()), stored.stats["n_paged"]
-    sized = skew_safe_join(arcs, paged, ["vertex"], "left", table_rows=n_paged)
+    ship_package(arcs.sparkSession)
+    paged = degrees.rows.where(is_paged())
+    sized = skew_safe_join(arcs, paged, ["vertex"], "left", table_rows=paged.count())
     neighbors = sized.select("vertex", _page_of_neighbor(_generation()), "neighbor")
-    return stack(neighbors, stored.rows.select("vertex", first_page(), "degree"))
+    return (
+        stack(neighbors, degrees.rows.select("vertex", first_page(), "degree"))
+        .fillna(0)
+        .repartition("vertex", "page")
+        .sortWithinPartitions("vertex")
+        .mapInArrow(_by_page, ENTRY_SCHEMA)
+    )
 
 
 class NeighborIndex:
@@ -90,8 +116,9 @@ class NeighborIndex:
         self._inbox = Location(spark, scratch_path(spark, "lookups"))
         self._inbox.make_folder()
         last, root = store.values.get("index"), Location(spark, store.path)
-        is_intact = last and (root / f"{last['folder']}/commits/{last['step']}").exists()
-        self._folder = last["folder"] if is_intact else f"_index/{uuid.uuid4().hex}"
+        is_known = last and last["folder"].startswith(_FOLDER_PREFIX)
+        is_intact = is_known and (root / f"{last['folder']}/commits/{last['step']}").exists()
+        self._folder = last["folder"] if is_intact else f"{_FOLDER_PREFIX}{uuid.uuid4().hex}"
         self._asker, self._scope = -1, copy_context()
         self._answers: list[tuple[int, ScratchTable]] = []
 
@@ -103,7 +130,7 @@ class NeighborIndex:
             .parquet(self._inbox.path)
             .groupBy("vertex", "page")
             .agg(
-                F.collect_set("neighbor").alias("neighbors"),
+                F.collect_set("neighbors").alias("neighbors"),
                 *(F.max(name).alias(name) for name in ("degree", "asker")),
             )
             .writeStream.outputMode("update")
@@ -154,5 +181,6 @@ class NeighborIndex:
 
     def _answer(self, changed: DataFrame, step: int) -> None:
         asked = changed.where(F.col("asker") == self._asker).drop("asker")
+        asked = asked.withColumn("neighbors", F.array_distinct(F.flatten("neighbors")))
         pages = self._scope.run(materialize, asked, n_neighbors=total(F.size("neighbors")))
         self._answers.append((step, pages))
