@@ -4,7 +4,7 @@ import math
 from collections.abc import Sequence
 from functools import cached_property, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
@@ -18,6 +18,8 @@ _PIECES_PER_PARTITION = 4
 _SAMPLE_HITS = 200
 # A group is paired in blocks of about this many rows.
 _PAIR_BLOCK_ROWS = 512
+# Keys per 64-bit word of a Bloom filter. It lets about 0.2% to 16% of all other keys through.
+_MIN_KEYS_PER_WORD, _MAX_KEYS_PER_WORD = 2, 16
 
 
 class HotKeys:
@@ -123,6 +125,48 @@ def salted_join(
     return salted_facts.join(salted_table.hint(strategy), [*on, "_salt"], how).drop("_salt")
 
 
+def _filter_bits(key: Sequence[Column | str], n_words: int) -> tuple[Column, Column]:
+    """The word of a Bloom filter that holds ``key``, and a mask of the key's three bits in it."""
+    hashed, one = F.xxhash64(*key), F.lit(1).cast("long")
+    places = (F.shiftright(hashed, shift).bitwiseAND(63).cast("int") for shift in (46, 52, 58))
+    bits = (F.call_function("shiftleft", one, place) for place in places)
+    return F.pmod(hashed, n_words), reduce(Column.bitwiseOR, bits)
+
+
+def sift(
+    facts: DataFrame,
+    table: DataFrame,
+    key: Sequence[str],
+    references: Sequence[Sequence[str]],
+    *,
+    table_rows: int,
+) -> tuple[DataFrame, DataFrame]:
+    """Part ``facts`` into those that need to be joined to ``table`` and those that match nothing.
+
+    A fact matches if any of its ``references`` equals the ``key`` of a row. A table that is too
+    large to broadcast may still have a Bloom filter that is not, and then little more than the
+    matching facts need be shuffled. For any other table, all facts are in the first part.
+    """
+    limit = settings.max_broadcast_values(facts.sparkSession)
+    n_words = min(math.ceil(table_rows / _MIN_KEYS_PER_WORD), limit // 2)
+    if table_rows * len(table.columns) <= limit or table_rows > n_words * _MAX_KEYS_PER_WORD:
+        return facts, facts.limit(0)
+
+    word, mask = _filter_bits(key, n_words)
+    words = F.broadcast(table.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits")))
+    tested = facts.withColumn("_may_match", F.lit(False))
+    for reference in references:
+        # Equal values have equal hashes only if they are of the same type.
+        names = zip(reference, key, strict=True)
+        typed = [F.col(own).cast(table.schema[other].dataType) for own, other in names]
+        word, mask = _filter_bits(typed, n_words)
+        may_match = F.col("_may_match") | F.col("_bits").bitwiseAND(mask).eqNullSafe(mask)
+        looked_up = tested.withColumn("_word", word).join(words, "_word", "left")
+        tested = looked_up.select(*facts.columns, may_match.alias("_may_match"))
+    passed, refused = tested.where("_may_match"), tested.where(~F.col("_may_match"))
+    return passed.select(facts.columns), refused.select(facts.columns)
+
+
 def pairs_within(
     rows: DataFrame, by: Sequence[str], key: str, largest: float = math.inf
 ) -> DataFrame:

@@ -5,7 +5,9 @@ members (vertices, or edges). A member's support is the number of cliques it lie
 too little is removed together with its cliques, which may weaken other members in turn.
 
 Most cascades fade quickly. So weak members are first removed step by step, which shuffles only the
-support that the others lose. The cliques and their supports are rewritten now and then.
+support that the others lose. Where a step removes too many to broadcast, a Bloom filter picks the
+cliques to join them to. The supports are rewritten now and then, and the triangles with them. Edges
+stay where they are until half of them are gone.
 
 But a cascade can be as long as the graph is large, so these steps are limited. From then on, each
 task takes some regions of the cliques, knows the full support of their members, and follows the
@@ -32,10 +34,11 @@ from pyspark.sql import functions as F
 
 from tritally import settings
 from tritally.arguments import MAX_LONG, require_positive
+from tritally.functions.numeric import total
 from tritally.operators import regions
 from tritally.operators.clustering import edge_support
 from tritally.operators.graph import Graph
-from tritally.operators.joins import NO_HOT_KEYS, HotKeys, skew_safe_join, stack
+from tritally.operators.joins import NO_HOT_KEYS, HotKeys, sift, skew_safe_join, stack
 from tritally.operators.triangles import SIDES, list_triangles
 from tritally.storage.scratch import ScratchSlot, ScratchTable, materialize
 from tritally.threads import side_by_side
@@ -45,7 +48,7 @@ CLIQUES_PER_TASK = 500_000
 _MIN_TASKS = 8
 # A cascade gets as many single steps as it would take to fade if it halved in this many.
 _STEPS_PER_HALVING = 3
-# Tables are rewritten once the steps since the last time have looked up one member in this many.
+# Supports are rewritten once the steps since the last time have looked up one member in this many.
 _REWRITE_AT_ONE_IN = 8
 # A member is at risk with less support to spare than this. Each widening multiplies it by this.
 _MARGIN = 16
@@ -87,44 +90,74 @@ class _Peeler:
     def peel(self, cliques: DataFrame) -> DataFrame:
         """The members that remain in the end, with their ``support`` among the remaining."""
         is_weak, is_held = F.col("support") < self._min_support, F.col("support") > 0
-        is_broken = F.coalesce(*self._supports).isNotNull().alias("is_broken")
-        supports, markings, losses, removals = (ScratchSlot() for _ in range(4))
+        supports, remainders, losses, removals = (ScratchSlot() for _ in range(4))
         support = self._count(cliques, supports)
-        # All members removed since the cliques and their support were last written are ``gone``.
-        left, gone = support.rows, support.rows.where(is_weak)
+        # All members removed since the supports were last written are ``gone``. Those removed
+        # before are ``unswept`` as long as their cliques are stored.
+        left, gone, unswept = support.rows, support.rows.where(is_weak), []
         n_new = n_gone = n_looked_up = support.stats["n_weak"]
-        n_steps = _STEPS_PER_HALVING * n_new.bit_length()
+        n_steps, n_stored_seats = _STEPS_PER_HALVING * n_new.bit_length(), support.stats["n_seats"]
         while n_new and n_steps:
             n_steps -= 1
-            marked = self._with_supports(cliques, gone, n_gone).select(*self._columns, is_broken)
-            if n_steps and not self._needs_rewrite(support, n_gone, n_looked_up):
+            marked = self._mark(cliques, gone, n_gone)
+            if n_steps and n_looked_up * _REWRITE_AT_ONE_IN <= support.n_rows:
                 left = self._without(support, marked.where("is_broken"), losses)
                 weak = removals.fill(left.where(is_weak), n_new=F.count_if(is_held))
                 gone, n_gone, n_new = weak.rows, weak.n_rows, weak.stats["n_new"]
                 n_looked_up += n_gone
+                continue
+
+            # A broken triangle would break again with its second side, and cost the third its
+            # support twice. An edge has no third member, so a broken one only takes time to scan.
+            if len(self._roles) > 2:
+                marked = remainders.fill(marked).rows
+                cliques = self._unbroken(marked)
             else:
-                marked = markings.fill(marked).rows
-                cliques = marked.where(~F.col("is_broken")).select(self._columns)
-                left = self._without(support, marked.where("is_broken"), losses)
-                support = self._store(left.where(is_held), supports)
-                left, gone = support.rows, support.rows.where(is_weak)
-                n_new = n_gone = n_looked_up = support.stats["n_weak"]
+                unswept.append(materialize(gone))
+            left = self._without(support, marked.where("is_broken"), losses)
+            support = self._store(left.where(is_held), supports)
+            left, gone = support.rows, support.rows.where(is_weak)
+            n_new = n_gone = n_looked_up = support.stats["n_weak"]
+            has_halved = 2 * support.stats["n_seats"] <= n_stored_seats
+            if unswept and n_new and (has_halved or not n_steps):
+                cliques = self._sweep(cliques, unswept, remainders)
+                unswept, n_stored_seats = [], support.stats["n_seats"]
         return self._follow_long_cascades(cliques) if n_new else left.where(is_held)
 
-    def _needs_rewrite(self, support: ScratchTable, n_gone: int, n_looked_up: int) -> bool:
-        """Whether the removed members cost too much to keep, or their losses to broadcast."""
-        n_losers = n_gone * (1 + (len(self._roles) - 1) * (self._min_support - 1))
-        limit = settings.max_broadcast_values(support.rows.sparkSession)
-        too_many = n_losers * len(support.rows.columns) > limit
-        return too_many or n_looked_up * _REWRITE_AT_ONE_IN > support.n_rows
+    def _mark(self, cliques: DataFrame, gone: DataFrame, n_gone: int) -> DataFrame:
+        """The cliques with ``is_broken``: whether one of their members is among the ``gone``."""
+        suspects, spared = sift(cliques, gone, self._keys, self._roles, table_rows=n_gone)
+        is_broken = F.coalesce(*self._supports).isNotNull().alias("is_broken")
+        return stack(
+            self._with_supports(suspects, gone, n_gone).select(*self._columns, is_broken),
+            spared.select(*self._columns, F.lit(False).alias("is_broken")),
+        )
+
+    def _unbroken(self, marked: DataFrame) -> DataFrame:
+        return marked.where(~F.col("is_broken")).select(self._columns)
+
+    def _sweep(
+        self, cliques: DataFrame, removed: Sequence[ScratchTable], slot: ScratchSlot
+    ) -> DataFrame:
+        """Store the cliques that have no member in the ``removed`` tables, and discard those."""
+        members, n_members = stack(*(x.rows for x in removed)), sum(x.n_rows for x in removed)
+        stored = slot.fill(self._unbroken(self._mark(cliques, members, n_members)))
+        for table in removed:
+            table.discard()
+        return stored.rows
 
     def _without(self, support: ScratchTable, broken: DataFrame, slot: ScratchSlot) -> DataFrame:
-        """Every member with the ``support`` that it has without the ``broken`` cliques."""
+        """Every member with the ``support`` that it has without the ``broken`` cliques.
+
+        That of a removed member falls below zero if some of its cliques had broken before.
+        """
         lost = slot.fill(self._members(broken).groupBy(*self._keys).count())
-        options = {"table_rows": lost.n_rows, "hot_keys": NO_HOT_KEYS}
-        joined = skew_safe_join(support.rows, lost.rows, self._keys, "left", **options)
+        keys, n_losers = self._keys, lost.n_rows
+        suspects, spared = sift(support.rows, lost.rows, keys, [keys], table_rows=n_losers)
+        options = {"table_rows": n_losers, "hot_keys": NO_HOT_KEYS}
+        joined = skew_safe_join(suspects, lost.rows, keys, "left", **options)
         rest = F.col("support") - F.coalesce("count", F.lit(0))
-        return joined.select(*self._keys, rest.alias("support"))
+        return stack(joined.select(*keys, rest.alias("support")), spared)
 
     def _follow_long_cascades(self, cliques: DataFrame) -> DataFrame:
         """What :meth:`peel` gives, in rounds that each follow a cascade through whole regions."""
@@ -201,7 +234,8 @@ class _Peeler:
         return self._store(counted.where(F.col("known") < _SAFE).drop("known"), slot)
 
     def _store(self, counted: DataFrame, slot: ScratchSlot) -> ScratchTable:
-        return slot.fill(counted, n_weak=F.count_if(F.col("support") < self._min_support))
+        n_weak = F.count_if(F.col("support") < self._min_support)
+        return slot.fill(counted, n_weak=n_weak, n_seats=total("support"))
 
     def _with_supports(self, cliques: DataFrame, at_risk: DataFrame, n_at_risk: int) -> DataFrame:
         """Each clique with the support of each of its members, or null for one not at risk."""
