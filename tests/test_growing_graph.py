@@ -8,11 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import brute_force, graphs
-from tests.helpers import assert_rows, edge_frame, frame, rows_of
+from tests.helpers import SHUFFLED_JOINS, assert_rows, edge_frame, frame, rows_of, session_settings
 from tritally.sources.replay import Replay
 from tritally.sources.tables import SCHEMAS
 from tritally.storage.scratch import materialize
-from tritally.streaming import edge_sample, neighbor_index
+from tritally.streaming import edge_sample, growing_graph, neighbor_index
 from tritally.streaming.graphs import TriangleLog
 from tritally.streaming.neighbor_index import NeighborIndex
 
@@ -72,6 +72,43 @@ def test_a_first_graph_is_indexed_by_whole_pages_and_not_loaded_again(spark, tmp
     assert (sum(n_sent), running.call_count) == (20, 1)
 
 
+def test_a_load_stores_no_row_for_each_neighbor_of_its_ends(spark, tmp_path, monkeypatch):
+    def counting(rows, **stats):
+        tables.append(materialize(rows, **stats))
+        return tables[-1]
+
+    tables, arrivals = [], [(0, x, x + 1) for x in range(0, 20, 2)]
+    first = [(x, y) for x in range(20) for y in range(100, 200)]
+    monkeypatch.setattr(growing_graph, "materialize", counting)
+    job = TriangleLog(spark, tmp_path)
+    with job.indexed():
+        job.start_from(edge_frame(spark, first))
+        job.run(Replay.of(frame(spark, arrivals, SCHEMAS["edge_arrivals"])))
+    assert_rows(job.log().select("new_edges", "triangles"), [(10, 1000)])
+    assert max(table.n_rows for table in tables) <= 2 * len(arrivals)
+
+
+@pytest.mark.parametrize("joins", [{}, SHUFFLED_JOINS], ids=["broadcast", "shuffled"])
+def test_odd_rows_and_many_wedges_on_one_edge(spark, tmp_path, monkeypatch, joins):
+    monkeypatch.setattr(neighbor_index, "PAGE_NEIGHBORS", 2)
+    batches = [graphs.DIRT, graphs.book(40) * 2, [(-1, 500)], [(500, -2), (-1, 500), (None, 7)]]
+    arrivals = [(n, *edge) for n, edges in enumerate(batches) for edge in edges]
+    job = TriangleLog(spark, tmp_path)
+    with session_settings(spark, joins), job.indexed():
+        job.start_from(edge_frame(spark, graphs.TRIANGLE + graphs.DIRT + graphs.book(5)))
+        job.run(Replay.of(frame(spark, arrivals, SCHEMAS["edge_arrivals"])))
+    log = job.log().select("batch_id", "new_edges", "new_triangles", "triangles")
+    assert_rows(log, [(0, 0, 0, 12), (1, 70, 35, 47), (2, 1, 0, 47), (3, 1, 1, 48)])
+
+
+def test_a_lone_edge_to_a_hub_asks_for_none_of_its_later_pages(spark, tmp_path):
+    job = TriangleLog(spark, tmp_path)
+    with job.indexed():
+        job.start_from(edge_frame(spark, graphs.wheel(300)))
+        job.run(Replay.of(frame(spark, [(0, 0, -1)], SCHEMAS["edge_arrivals"])))
+    assert_rows(job.log().select("new_edges", "new_triangles", "triangles"), [(1, 0, 300)])
+
+
 def test_an_index_of_another_layout_is_built_anew(spark, tmp_path, monkeypatch):
     with monkeypatch.context() as patch:
         patch.setattr(neighbor_index, "_FOLDER_PREFIX", "_index/")

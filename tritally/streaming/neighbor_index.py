@@ -4,9 +4,9 @@ The index is a streaming aggregation that runs beside the job that uses it. Rows
 neighbors or ask for them, and it answers with just the keys that were asked for.
 
 Neighbors are kept in *pages*, so that no hub makes a large value or a hot key. A vertex starts with
-one page, which also holds its degree. Whenever it outgrows its pages, it gets a new *generation*
-with eight times as many, among which its further neighbors are dealt by hash. Nothing ever moves,
-and a given neighbor can be in only one page of each generation.
+one page. Whenever it outgrows its pages, it gets a new *generation* with eight times as many, among
+which its further neighbors are dealt by hash. Nothing ever moves, and a given neighbor can be in
+only one page of each generation. If a vertex has several pages, the first also holds its degree.
 
 An entry brings all new neighbors of a page at once, since the aggregation sorts its rows several
 times. A page is a set and a degree is a maximum, so sending the same entries twice does no harm.
@@ -39,9 +39,9 @@ _GROWTH = 8
 _FOLDER_PREFIX = "_index/lists-"
 
 
-def is_paged() -> Column:
+def is_paged(degree: str = "degree") -> Column:
     """True for a ``degree`` that takes more than the first page."""
-    return F.col("degree") > PAGE_NEIGHBORS
+    return F.col(degree) > PAGE_NEIGHBORS
 
 
 def _generation() -> Column:
@@ -93,14 +93,14 @@ def _by_page(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(columns, names=["vertex", "page", "neighbors", "degree"])
 
 
-def entries(arcs: DataFrame, degrees: ScratchTable) -> DataFrame:
+def entries(arcs: DataFrame, degrees: DataFrame) -> DataFrame:
     """What adds new rows ``vertex, neighbor``, given the ``degrees`` with them counted in."""
     ship_package(arcs.sparkSession)
-    paged = degrees.rows.where(is_paged())
-    sized = skew_safe_join(arcs, paged, ["vertex"], "left", table_rows=paged.count())
+    paged = materialize(degrees.where(is_paged()))
+    sized = skew_safe_join(arcs, paged.rows, ["vertex"], "left", table_rows=paged.n_rows)
     neighbors = sized.select("vertex", _page_of_neighbor(_generation()), "neighbor")
     return (
-        stack(neighbors, degrees.rows.select("vertex", first_page(), "degree"))
+        stack(neighbors, paged.rows.select("vertex", first_page(), "degree"))
         .fillna(0)
         .repartition("vertex", "page")
         .sortWithinPartitions("vertex")
@@ -182,5 +182,6 @@ class NeighborIndex:
     def _answer(self, changed: DataFrame, step: int) -> None:
         asked = changed.where(F.col("asker") == self._asker).drop("asker")
         asked = asked.withColumn("neighbors", F.array_distinct(F.flatten("neighbors")))
+        asked = asked.withColumn("degree", F.greatest("degree", F.size("neighbors")))
         pages = self._scope.run(materialize, asked, n_neighbors=total(F.size("neighbors")))
         self._answers.append((step, pages))
