@@ -8,9 +8,17 @@ from itertools import combinations
 import pytest
 
 from tests import graphs
-from tests.helpers import SHUFFLED_JOINS, assert_rows, edge_frame, final_plan, session_settings
+from tests.helpers import (
+    SHUFFLED_JOINS,
+    assert_rows,
+    edge_frame,
+    final_plan,
+    frame,
+    session_settings,
+)
 from tritally.operators.four_cycles import count_four_cycles
 from tritally.operators.graph import Graph
+from tritally.operators.joins import CountedKeys
 from tritally.operators.wedges import Wedges
 
 
@@ -61,3 +69,34 @@ def test_ends_of_small_degree_add_up_their_paths_from_whole_lists(spark, joins):
         assert re.search(r"hashpartitioning\(opposite#\w+, \d+\)", final_plan(cycles))
         assert_rows(cycles, [(sum(math.comb(n_paths, 2) for *_, n_paths in expected),)])
         assert_rows(Wedges(graph).low_totals(), expected)
+
+
+def test_paths_between_large_ends_do_not_scan_all_lists_again(spark):
+    edges = graphs.book(300) + graphs.clique(range(1000, 1040)) + graphs.SQUARE + graphs.DIRT
+    with session_settings(spark, SHUFFLED_JOINS):
+        totals = Wedges(Graph.from_edges(edge_frame(spark, edges * 2))).low_totals()
+        plan = final_plan(totals)
+        assert len(re.findall(r"FileScan parquet \[[^\]]*tops#", plan)) == 3
+        assert re.search(r"hashpartitioning\(middle#\w+, _salt#", plan)
+        assert_rows(totals, expected_low_paths(edges))
+
+
+@pytest.mark.parametrize(
+    ("edges", "n_cycles"), [([], 0), (graphs.SQUARE + graphs.DIRT, 1)], ids=["empty", "odd rows"]
+)
+def test_graphs_without_large_degrees(spark, edges, n_cycles):
+    with session_settings(spark, SHUFFLED_JOINS):
+        assert_rows(count_four_cycles(Graph.from_edges(edge_frame(spark, edges))), [(n_cycles,)])
+
+
+def test_a_dense_core_makes_its_paths_in_several_tasks(spark):
+    graph = Graph.from_edges(edge_frame(spark, graphs.clique(range(200))))
+    assert len(Wedges(graph)._large_tops().rows.inputFiles()) > 1
+    assert_rows(count_four_cycles(graph), [(3 * math.comb(200, 4),)])
+
+
+def test_hot_middles_are_cut_by_the_sum_of_their_counts(spark):
+    keys = frame(spark, [(1, 150), (1, 100), (2, 100), (None, 101)], "middle bigint, count bigint")
+    with session_settings(spark, SHUFFLED_JOINS):
+        assert_rows(CountedKeys(keys, n_facts=3200).table, [(1, 3), (None, 2)])
+        assert CountedKeys(keys, n_facts=32_000).table is None

Scan the neighbor lists half as often in four_cycle_estimate

Symptom: four_cycle_estimate read 23.0 million rows for 2.2 million rows of input.
Evidence: The stored neighbor lists were scanned 15 times; nine of those scans only served to find hot keys or the few paths between vertices of large degree.
Fix: One scan per graph cuts the lists down to their large-degree vertices and merges equal ones. The paths between large vertices and the exact hot keys both come from that small table.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 995 -> 937 s, shuffle 5.21 -> 4.66 GB, spill 0.00 -> 0.00 GB, read 3.60 -> 2.41 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 4633 -> 4249 s, shuffle 31.01 -> 27.75 GB, spill 1.60 -> 1.60 GB, read 21.76 -> 14.59 GB, longest task 27 -> 25 s, peak JVM execution memory of a task 1107 -> 1107 MB; with hot keys, at 1 GB of input CPU 856 -> 790 s, shuffle 4.01 -> 3.53 GB, spill 0.00 -> 0.00 GB, read 2.92 -> 1.99 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -55,6 +55,26 @@ class HotKeys:
         return counts.rows.where(F.col("count") > piece_size).select(*self._keys.columns, pieces)
 
 
+class CountedKeys(HotKeys):
+    """The hot keys of ``n_facts`` facts, found without a scan of those.
+
+    Each row of ``keys`` stands for ``count`` facts. Keys that cannot be hot may be left out.
+    """
+
+    def __init__(self, keys: DataFrame, n_facts: int) -> None:
+        super().__init__(keys)
+        self._n_facts = n_facts
+
+    @cached_property
+    def table(self) -> DataFrame | None:
+        spark, names = self._keys.sparkSession, self._keys.drop("count").columns
+        max_pieces = _PIECES_PER_PARTITION * settings.shuffle_partitions(spark)
+        piece_size = max(self._n_facts / max_pieces, settings.min_hot_key_rows(spark))
+        pieces = F.ceil(F.sum("count") / piece_size).cast("int").alias("_pieces")
+        hot = materialize(self._keys.groupBy(*names).agg(pieces).where(F.col("_pieces") > 1))
+        return hot.rows if hot.n_rows else None
+
+
 # For facts whose keys are known to be unique.
 NO_HOT_KEYS = HotKeys(None)
 

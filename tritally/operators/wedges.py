@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from tritally import settings
 from tritally.functions.numeric import total
 from tritally.operators.graph import SMALL_DEGREE, Graph, join_both_ends, ranked_edges
-from tritally.operators.joins import skew_safe_join, stack
-from tritally.storage.scratch import materialize
+from tritally.operators.joins import CountedKeys, HotKeys, skew_safe_join, stack
+from tritally.storage.scratch import ScratchTable, materialize
 
 # A long list is paired by several tasks. Each takes this many of its entries with all later ones.
 _ENDS_PER_ROW = 64
@@ -56,13 +56,14 @@ class Wedges:
             n_entries=total(size),
             n_short_paths=total(size * F.least(size, F.lit(SMALL_DEGREE))),
         )
+        self._lists = self.higher.rows.withColumns({"ids": F.col("tops.id"), "count": F.lit(1)})
 
     def low(self) -> DataFrame:
         """The low paths, by their ``highest`` vertex and the ``opposite`` end.
 
         A row stands for ``n_paths`` of them, and the same ends may have several rows.
         """
-        return self._paths(min_degree=0)
+        return self._paths(self._lists, self.higher.stats["n_entries"])
 
     def low_totals(self) -> DataFrame:
         """The low paths as in :meth:`low`, but with a single row for any two ends.
@@ -77,44 +78,67 @@ class Wedges:
             *self._by, F.col("top.id").alias("opposite"), "top.degree", later
         )
         n_tasks = max(self._n_tasks, self.higher.stats["n_short_paths"] // _PATHS_PER_TASK)
+        large, n_entries = self._large_tops(), self.higher.stats["n_entries"]
+        middles = large.rows.select(*self._by, F.explode("ids").alias("middle"), "count")
+        hubs = CountedKeys(middles, n_entries)
+        rising = self._rising(self._lists.where(is_small), self._lists, n_entries, hubs)
         listed = (
-            stack(self._rising(is_small), beside.where(is_small).drop("degree"))
+            stack(rising, beside.where(is_small).drop("degree"))
             .repartition(n_tasks, *self._by, "opposite")
             .withColumn("highest", F.explode("ids"))
             .groupBy(*ends)
             .agg(F.count("*").alias("n_paths"))
         )
-        paired = self._paths(min_degree=SMALL_DEGREE + 1).groupBy(*ends)
+        paired = self._paths(large.rows, large.stats["n_entries"]).groupBy(*ends)
         return stack(listed, paired.agg(F.sum("n_paths").alias("n_paths")))
 
-    def _paths(self, min_degree: int) -> DataFrame:
-        """The low paths whose ends both have at least this degree."""
+    def _large_tops(self) -> ScratchTable:
+        """The lists cut down to their ``ids`` of large degree, with the ``count`` of equal ones.
+
+        Only a ``middle`` of large degree is named, so the many followers of the same hubs make one
+        row. The statistic ``n_entries`` counts the ids of the named middles.
+        """
+        middle = F.when(F.col("degree") > SMALL_DEGREE, F.col("middle"))
+        ids, size = F.filter("tops", lambda top: top["degree"] > SMALL_DEGREE)["id"], F.size("ids")
+        lists = self.higher.rows.select(*self._by, middle.alias("middle"), ids.alias("ids"))
+        named_size = F.when(F.col("middle").isNotNull(), size).otherwise(0)
+        stats = {"n_entries": total(named_size), "longest": F.max(named_size)}
+        large = materialize(lists.where(size > 0).groupBy(*lists.columns).count(), **stats)
+        if not large.n_rows or large.stats["n_entries"] * large.stats["longest"] <= _PATHS_PER_TASK:
+            return large
+        # Spark sizes files by their bytes, which understate the paths to come.
+        return materialize(large.rows.repartition(self._n_tasks), **stats)
+
+    def _paths(self, lists: DataFrame, n_entries: int) -> DataFrame:
+        """The low paths of the lists ``middle, ids, count``. An unnamed middle is no path's end."""
+        named = lists.where(F.col("middle").isNotNull())
         each_path = {"highest": F.explode("ids"), "n_paths": F.lit(1)}
-        rising = self._rising(F.col("degree") >= min_degree).withColumns(each_path)
-        paths = stack(rising, self._between_tops(min_degree))
+        rising = self._rising(named, named, n_entries).withColumns(each_path)
+        paths = stack(rising, self._between_tops(lists))
         return paths.select(*self._by, "highest", "opposite", "n_paths")
 
-    def _rising(self, is_wanted: Column) -> DataFrame:
-        """The paths whose middle outranks their ``opposite`` end, with the other ends' ``ids``."""
-        higher, on = self.higher.rows, [*self._by, "middle"]
-        lower = higher.where(is_wanted).select(
-            *self._by, F.col("middle").alias("opposite"), F.explode("tops.id").alias("top")
-        )
-        tops = higher.select(*on, F.col("tops.id").alias("ids"))
-        spokes, n_values = lower.withColumnRenamed("top", "middle"), self.higher.stats["n_entries"]
-        return skew_safe_join(spokes, tops, on, table_rows=2 * n_values).drop("middle")
+    def _rising(
+        self, starts: DataFrame, lists: DataFrame, n_entries: int, hubs: HotKeys | None = None
+    ) -> DataFrame:
+        """The paths whose middle outranks their ``opposite`` end, with the other ends' ``ids``.
 
-    def _between_tops(self, min_degree: int) -> DataFrame:
+        ``starts`` has the lists of the opposite ends, and ``lists`` those of the middles.
+        """
+        on, opposite = [*self._by, "middle"], F.col("middle").alias("opposite")
+        lower = starts.select(*self._by, opposite, F.explode("ids").alias("top"))
+        spokes, tops = lower.withColumnRenamed("top", "middle"), lists.select(*on, "ids")
+        options = {"table_rows": 2 * n_entries, "hot_keys": hubs}
+        return skew_safe_join(spokes, tops, on, **options).drop("middle")
+
+    def _between_tops(self, lists: DataFrame) -> DataFrame:
         """The paths whose ends both outrank their middle, once for each distinct list of tops."""
         size = F.size("ids")
         firsts = F.sequence(F.lit(1), size - 1, F.lit(_ENDS_PER_ROW))
         own_ends = F.slice("ids", "first", _ENDS_PER_ROW)
-        wanted = F.filter("tops", lambda top: top["degree"] >= min_degree)
         return (
-            self.higher.rows.select(*self._by, wanted["id"].alias("ids"))
-            .where(size > 1)
+            lists.where(size > 1)
             .groupBy(*self._by, "ids")
-            .agg(F.count("*").alias("n_paths"))
+            .agg(F.sum("count").alias("n_paths"))
             .withColumn("first", F.explode(firsts))
             # Spark would merge partitions by their bytes, which understate the pairs to come.
             .repartition(self._n_tasks, *self._by, "ids", "first")
