@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from tests.helpers import SHUFFLED_JOINS, assert_rows, frame, session_settings
+from tritally import settings
 from tritally.arguments import MAX_LONG, MIN_LONG
 from tritally.functions.hashing import affine_colorings
 from tritally.operators import cooccurrence, joins
@@ -79,3 +80,34 @@ def test_many_large_baskets_that_overlap(spark):
     baskets = [draws.sample(range(600), 130) for _ in range(60)]
     counted = count_baskets(spark, baskets, affine_colorings(1, 1))
     assert_rows(counted, [(169_730, 30_378_955, 30_378_955)])
+
+
+@pytest.mark.parametrize(
+    ("sizes", "implicit_from"),
+    [([12] * 100, None), ([40] * 8 + [3] * 20, 1000), ([200] + [12] * 100, 100)],
+    ids=["small", "medium", "one implicit"],
+)
+def test_the_edges_of_a_task_are_bounded(spark, monkeypatch, sizes, implicit_from):
+    listing = Mock(wraps=cooccurrence.list_triangles)
+    monkeypatch.setattr(cooccurrence, "list_triangles", listing)
+    monkeypatch.setattr(cooccurrence, "_PAIRS_PER_TASK", 400)
+    draws, colorings, before = random.Random(2), affine_colorings(2, 3), spark.conf.getAll
+    drawn = (draws.sample(range(900), size) for size in sizes)
+    baskets = [[*parts, parts[0], None] for parts in drawn]
+    counted = count_baskets(spark, baskets, colorings, implicit_from=implicit_from)
+    assert_rows(counted, [by_adjacency_matrix(baskets, colorings)])
+    assert counted.sparkSession is spark
+    assert spark.conf.getAll == before
+
+    graph = listing.call_args.args[0]
+    n_tasks = graph.edges.select("u", "v").distinct().rdd.getNumPartitions()
+    assert n_tasks >= graph.n_edges / 400 > settings.shuffle_partitions(spark)
+
+
+@pytest.mark.parametrize(
+    "lines", [[], [(None, 1), (None, 2), (1, None), (2, 5), (2, 5)]], ids=["empty", "odd rows"]
+)
+def test_lines_that_join_no_parts(spark, lines):
+    rows, colorings = frame(spark, lines, "basket_id bigint, part bigint"), affine_colorings(2, 3)
+    counted = cooccurrence.count_cooccurrence_triangles(rows, *rows.columns, colorings)
+    assert_rows(counted, [(0, 0, 0.0)])

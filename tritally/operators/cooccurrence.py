Size shuffles by pairs in parts_ordered_together_triangles

Symptom: parts_ordered_together_triangles spills to disk on large order tables.
Evidence: On a larger copy of lineitem, all spill came from removing repeated pairs and sorting edges into lists. Those stages kept the session's partition count, so each task's share grew with the pairs.
Fix: The pairs are counted before they are made, and the graph's shuffles get one partition per million of them. Tasks still drop repeats before shuffling, and the caller's settings are untouched.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1033 -> 1129 s, shuffle 4.93 -> 4.93 GB, spill 0.12 -> 0.00 GB, read 2.57 -> 2.57 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 503 -> 268 MB; at 6 GB of input CPU 6022 -> 5582 s, shuffle 41.31 -> 43.21 GB, spill 5.73 -> 0.80 GB, read 15.49 -> 16.08 GB, longest task 51 -> 31 s, peak JVM execution memory of a task 906 -> 973 MB; with hot keys, at 1 GB of input CPU 1104 -> 1156 s, shuffle 4.84 -> 4.80 GB, spill 0.00 -> 0.00 GB, read 4.22 -> 4.17 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 470 -> 268 MB.

@@ -9,11 +9,12 @@ counts are exact whichever it is.
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tritally import settings
 from tritally.functions.hashing import Coloring
-from tritally.functions.numeric import array_median, total
+from tritally.functions.numeric import array_median, pair_count, total
 from tritally.operators.coloring import share_a_color
 from tritally.operators.graph import Graph
 from tritally.operators.implicit_cliques import ImplicitCliques
@@ -26,6 +27,8 @@ from tritally.threads import side_by_side
 _LARGE_BASKET = 32
 # A pair of classes costs about as much as this many pairs of vertices.
 _CLASS_PAIR_COST = 8
+# A task can drop the repeats among this many pairs, or sort them into lists, without spilling.
+_PAIRS_PER_TASK = 1_000_000
 
 
 def _pairs_in_rows(lines: DataFrame) -> DataFrame:
@@ -55,18 +58,42 @@ def _cheapest_cut(members: ScratchTable, n_lines: int) -> float:
     return min(zip(baskets.agg(*costs, F.sum(size**2)).first(), [*cuts, math.inf], strict=True))[1]
 
 
+def _session_for(spark: SparkSession, n_pairs: int) -> SparkSession:
+    """A session whose shuffles have enough partitions for this many pairs.
+
+    The caller's are sized to the lines, which are far fewer. Unlike ``repartition``, the setting
+    lets each task drop its repeats before it shuffles, so a popular pair is no hot key.
+    """
+    if n_pairs <= _PAIRS_PER_TASK:
+        return spark
+    n_tasks = max(math.ceil(n_pairs / _PAIRS_PER_TASK), settings.shuffle_partitions(spark))
+    # Spark would merge partitions by their bytes, which understate the pairs to come.
+    changes = {settings.SHUFFLE_PARTITIONS: n_tasks, settings.COALESCE_PARTITIONS: "false"}
+    return settings.session_like(spark, changes)
+
+
 def _split(lines: DataFrame, cut: float | None) -> tuple[Graph, DataFrame | None]:
-    """The graph of the baskets below the ``cut``, and the members of the others, if any."""
-    size = F.col("size")
+    """The graph of the baskets below the ``cut``, and the members of the others, if any.
+
+    The graph belongs to a session that suits its size.
+    """
+    spark, size, small = lines.sparkSession, F.col("size"), Observation()
+    is_large = size >= min(cut or math.inf, _LARGE_BASKET)
     sizes = lines.groupBy("clique").agg(F.count("*").alias("size"))
-    large = materialize(sizes.where(size >= min(cut or math.inf, _LARGE_BASKET)))
+    sizes = sizes.observe(small, total(F.when(~is_large, pair_count(size))).alias("n_pairs"))
+    large = materialize(sizes.where(is_large))
     if not large.n_rows:
-        return Graph.from_edges(_pairs_in_rows(lines)), None
+        session = _session_for(spark, small.get["n_pairs"])
+        return Graph.from_edges(_pairs_in_rows(settings.in_session(session, lines))), None
 
     sized = skew_safe_join(lines, large.rows, ["clique"], "left", table_rows=large.n_rows)
     members = materialize(sized.dropna().distinct(), size_bits=F.collect_set(F.length(F.bin(size))))
     cut = cut or _cheapest_cut(members, lines.count())
-    paired = pairs_within(members.rows.where(size < cut).drop("size"), ["clique"], "vertex", cut)
+    medium = members.rows.where(size < cut).drop("size")
+    [n_medium_pairs] = medium.groupBy("clique").count().agg(total(pair_count("count"))).first()
+    session = _session_for(spark, small.get["n_pairs"] + n_medium_pairs)
+    sized, medium = (settings.in_session(session, rows) for rows in (sized, medium))
+    paired = pairs_within(medium, ["clique"], "vertex", cut)
     pairs = paired.select("vertex", "other_vertex").toDF("u", "v")
     graph = Graph.from_edges(stack(_pairs_in_rows(sized.where(size.isNull())), pairs))
     return graph, None if cut == math.inf else members.rows.where(size >= cut)
@@ -112,8 +139,10 @@ def count_cooccurrence_triangles(
         in_layer(layer, "triangles") * coloring.size**2
         for layer, coloring in enumerate(colorings, start=1)
     )
-    return stack(*counts).agg(
+    result = stack(*counts).agg(
         in_layer(0, "n_edges").alias("n_edges"),
         in_layer(0, "triangles").alias("triangles"),
         array_median(F.array(*estimates)).alias("median_estimate"),
     )
+    # The row is computed in the graph's session, and only then handed to the caller's.
+    return settings.in_session(lines.sparkSession, materialize(result).rows)

@@ -1,10 +1,12 @@
 """The Spark settings that steer the library. All are read from the caller's session."""
 
+import uuid
 from collections.abc import Mapping
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+COALESCE_PARTITIONS = "spark.sql.adaptive.coalescePartitions.enabled"
 MAX_BROADCAST_VALUES = "spark.tritally.maxBroadcastValues"
 MIN_HOT_KEY_ROWS = "spark.tritally.minHotKeyRows"
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
@@ -36,3 +38,16 @@ def session_like(spark: SparkSession, changes: Mapping[str, object]) -> SparkSes
         if name != _REJECT_CORE_SETTINGS and inherited.get(name) != value:
             session.conf.set(name, str(value))
     return session
+
+
+def in_session(session: SparkSession, rows: DataFrame) -> DataFrame:
+    """The same rows in ``session``, whose settings then hold for all that is made of them."""
+    if rows.sparkSession is session:
+        return rows
+    view = f"rows_{uuid.uuid4().hex}"
+    rows.createGlobalTempView(view)
+    try:
+        database = session.conf.get("spark.sql.globalTempDatabase")
+        return session.table(f"{database}.{view}")
+    finally:
+        session.catalog.dropGlobalTempView(view)
